@@ -1,0 +1,107 @@
+"""The whole batch job: seven raw CSV exports in, the sales fact and its three reports out."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.functions.formats import from_dollars
+from tillroll.functions.money import total
+from tillroll.operators.joins import union_all
+from tillroll.plans.audit import AuditedSales
+from tillroll.plans.catalogue import count_selected_items
+from tillroll.plans.features import add_features
+from tillroll.plans.report_files import write_reports
+from tillroll.reports import products, quality, source_audits
+from tillroll.session import concurrently
+from tillroll.settings import STANDARD, SalesSettings
+from tillroll.sources.csv_exports import read_exports, write_csv
+from tillroll.sources.folders import Location, child
+from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import SalesSources
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class BatchResult:
+    """What a run wrote, read back from the files, and what its checks found."""
+
+    outputs: dict[str, DataFrame]
+    findings: dict[str, list[Row]]
+
+    def reconciliation(self) -> DataFrame:
+        """Each output's size and total revenue. The four totals agree after a sound run."""
+        amounts = {
+            "sales_fact": "revenue",
+            "summary_statistics": F.when(F.col("Metric") == "Total Revenue", from_dollars("Value")),
+            "category_summary": "total_revenue",
+            "monthly_trend": "revenue",
+        }
+        return union_all(
+            output.agg(
+                F.lit(name).alias("output_name"),
+                F.count("*").alias("row_count"),
+                F.lit(len(output.columns)).alias("column_count"),
+                total(amounts[name]).alias("total_revenue"),
+            )
+            for name, output in self.outputs.items()
+        )
+
+
+def run_sales_batch(
+    spark: SparkSession,
+    input_dir: Location,
+    output_dir: Location,
+    settings: SalesSettings = STANDARD,
+    *,
+    file_names: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
+) -> BatchResult:
+    """Write ``sales_fact`` and the three reports as CSV below `output_dir`, and log the checks.
+
+    Each output replaces its earlier version whole, so a run that was stopped is simply run again.
+    The checks only report; none of them fails the run. See `read_exports` for the last arguments.
+
+    Raises:
+        SourceError: An export or a needed column is missing. Nothing has been written then.
+    """
+    exports = read_exports(spark, input_dir, file_names, single_line).by_name()
+    # Every source is read several times below, so its text is parsed once, up front.
+    sources = SalesSources.load(spark, lambda name: materialize(exports[name]))
+
+    audited = AuditedSales(sources, settings)
+    fact = add_features(audited.cleaned(), settings)
+    initial_rows = materialize(count_selected_items(sources, settings))
+    catalogue = (sources.products, sources.category_translation)
+    checks = {
+        "source_row_counts": source_audits.row_counts(sources.by_name()),
+        "translation_coverage": products.translation_coverage(*catalogue),
+        "category_share": products.category_share(*catalogue, settings),
+        "cleaning_audit": audited.log(),
+        "quality_report": quality.quality_report(fact),
+        "dataset_summary": quality.dataset_summary(fact, initial_rows, len(fact.columns)),
+    }
+
+    done = concurrently(
+        spark,
+        {
+            "fact": lambda: write_csv(fact, child(output_dir, "sales_fact")),
+            "reports": lambda: write_reports(fact, initial_rows, output_dir, settings),
+            **{name: check.collect for name, check in checks.items()},
+        },
+    )
+    findings = {name: done[name] for name in checks}
+    _log(findings)
+    return BatchResult({"sales_fact": done["fact"], **done["reports"]}, findings)
+
+
+def _log(findings: Mapping[str, list[Row]]) -> None:
+    for check, rows in findings.items():
+        for row in rows:
+            fields = (f"{key}={value}" for key, value in row.asDict().items() if value is not None)
+            logger.info("%s: %s", check, ", ".join(fields))

@@ -1,0 +1,113 @@
+"""A stored sales fact and its reports, kept up to date from the order log."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.operators.cleaning import Bounds
+from tillroll.operators.joins import attach
+from tillroll.plans.catalogue import count_selected_items
+from tillroll.plans.cleaning import CleaningFigures, eligible_sales, measure, trim_and_fill
+from tillroll.plans.features import add_features
+from tillroll.plans.order_store import VERSION, OrderStore
+from tillroll.plans.report_files import write_reports
+from tillroll.settings import STANDARD, SalesSettings
+from tillroll.sources.folders import Location, child
+from tillroll.sources.scratch import materialize
+from tillroll.sources.stored import KeyedTable
+from tillroll.sources.tables import SalesSources
+
+
+class FactStore:
+    """Refreshes the fact to exactly what a full rebuild would give, while writing only changes.
+
+    Price bounds and the median score depend on all rows, so an update can move rows of other orders
+    in or out of the fact. The store therefore keeps the eligible rows, untrimmed and unfilled, and
+    the figures that the fact was made with. A refresh joins only the updated orders again, measures
+    anew, and rewrites those orders plus the ones on which the old and new figures disagree.
+
+    Every step can be repeated and the figures are stored last, so a refresh that was stopped is run
+    again with the same updates. The six other sources are taken not to change.
+    """
+
+    def __init__(self, folder: Location, sources: SalesSources, settings: SalesSettings = STANDARD):
+        self._spark = sources.shop_orders.sparkSession
+        self._folder = folder
+        self._sources = sources
+        self._settings = settings
+        self._updated_orders = OrderStore(self._spark, child(folder, "updated_orders"))
+        self._eligible = KeyedTable(self._spark, child(folder, "eligible_sales"), "order_id")
+        self._fact = KeyedTable(self._spark, child(folder, "sales_fact"), "order_id")
+        self._figures = KeyedTable(self._spark, child(folder, "cleaning_figures"), "figure")
+
+    def build(self) -> None:
+        """Store the fact of the sources as they are, forgetting any earlier updates."""
+        self._updated_orders.start(self._sources.shop_orders.limit(0))
+        self._eligible.overwrite(eligible_sales(self._sources, self._settings))
+        eligible = self._eligible.read()
+        figures = measure(eligible, self._settings)
+        self._fact.overwrite(self._finish(eligible, figures))
+        self._store_figures(figures)
+
+    def refresh(self, updates: DataFrame) -> dict[str, DataFrame]:
+        """Apply a batch of the order log, rewrite the three reports and return them."""
+        self._updated_orders.merge(updates)
+        updated_ids = updates.select("order_id").distinct()
+        current = attach(self._updated_orders.read(), updated_ids, "order_id", "semi")
+        orders = materialize(current.drop(*VERSION))
+        self._eligible.replace(eligible_sales(self._sources_of(orders), self._settings), orders)
+
+        eligible = self._eligible.read()
+        figures = measure(eligible, self._settings)
+        stale = orders.select("order_id").union(self._orders_moved_by(figures, eligible))
+        stale = materialize(stale.distinct())
+        renewed = self._finish(attach(eligible, stale, "order_id", "semi"), figures)
+        self._fact.replace(renewed, stale)
+        self._store_figures(figures)
+        return self.write_reports()
+
+    def read(self) -> DataFrame:
+        """The fact as it stands."""
+        return self._fact.read()
+
+    def write_reports(self) -> dict[str, DataFrame]:
+        """Write the three reports from the stored fact, below ``reports``, and return them."""
+        initial_rows = count_selected_items(self._sources, self._settings)
+        folder = child(self._folder, "reports")
+        return write_reports(self.read(), initial_rows, folder, self._settings)
+
+    def _finish(self, eligible: DataFrame, figures: CleaningFigures) -> DataFrame:
+        return add_features(trim_and_fill(eligible, figures), self._settings)
+
+    def _sources_of(self, orders: DataFrame) -> SalesSources:
+        """The sources cut down to what these orders refer to, ahead of the other joins."""
+        tables = self._sources.by_name()
+        links = {
+            "order_items": "order_id",
+            "reviews": "order_id",
+            "payments": "order_id",
+            "shop_customers": "customer_id",
+        }
+        narrowed = {name: attach(tables[name], orders, key, "semi") for name, key in links.items()}
+        return self._sources.replace(shop_orders=orders, **narrowed)
+
+    def _orders_moved_by(self, figures: CleaningFigures, eligible: DataFrame) -> DataFrame:
+        """The orders with a row that these figures trim or fill otherwise than the stored ones."""
+        before = self._stored_figures()
+        was_kept, is_kept = (each.price_bounds.contain("price") for each in (before, figures))
+        differs = ~was_kept.eqNullSafe(is_kept)
+        if before.median_score != figures.median_score:
+            differs |= F.isnull("review_score")
+        return eligible.where(differs).select("order_id")
+
+    def _store_figures(self, figures: CleaningFigures) -> None:
+        median_score = F.lit(figures.median_score).cast("double")
+        values = figures.price_bounds.as_columns() | {"median_score": median_score}
+        row = self._spark.range(0, 1, numPartitions=1).withColumns(values)
+        self._figures.overwrite(row.unpivot([], list(values), "figure", "value"))
+
+    def _stored_figures(self) -> CleaningFigures:
+        stored = dict(self._figures.read().collect())
+        bounds = Bounds(stored["lower_bound"], stored["upper_bound"])
+        return CleaningFigures(bounds, stored["median_score"])

@@ -1,0 +1,66 @@
+"""A stored order table that takes in the log of changed and new orders."""
+
+from __future__ import annotations
+
+from itertools import pairwise
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.operators.cleaning import require
+from tillroll.operators.joins import attach
+from tillroll.sources.folders import Location
+from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.stored import KeyedTable
+
+# Of two updates to an order, the one that is greater in these columns wins.
+VERSION = ("updated_at", "update_id")
+
+_ORDER_COLUMNS = SCHEMAS["shop_orders"].names
+_NO_VERSION = ("CAST(NULL AS bigint) AS update_id", "CAST(NULL AS timestamp_ntz) AS updated_at")
+
+
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Each order's winning update, whole, as a row of the order table with its version."""
+    winner = F.max(F.struct(*VERSION, *_ORDER_COLUMNS[1:])).alias("winner")
+    winners = require(updates, ["order_id"]).groupBy("order_id").agg(winner)
+    return winners.select("order_id", "winner.*").select(*_ORDER_COLUMNS, "update_id", "updated_at")
+
+
+def arrival_batches(updates: DataFrame, count: int) -> list[DataFrame]:
+    """Cut a log into `count` batches of similar size, in the order in which it was received."""
+    received = F.expr("CAST(received_at - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS bigint)")
+    shares = [number / count for number in range(count + 1)]
+    cuts = updates.agg(F.percentile_approx(received, shares)).first()[0]
+    if cuts is None:
+        return []
+    edges = [float("-inf"), *cuts[1:-1], float("inf")]
+    return [updates.where((received > start) & (received <= end)) for start, end in pairwise(edges)]
+
+
+class OrderStore:
+    """Orders with the version of the update that last changed them.
+
+    An update is applied only if it is newer than the stored row. So batches may come late, out of
+    order or twice, and a merge that was stopped is simply run again.
+    """
+
+    def __init__(self, spark: SparkSession, path: Location):
+        self._table = KeyedTable(spark, path, "order_id")
+
+    def start(self, orders: DataFrame) -> None:
+        """Begin, or begin anew, from an export of the orders."""
+        self._table.overwrite(orders.selectExpr(*_ORDER_COLUMNS, *_NO_VERSION))
+
+    def merge(self, updates: DataFrame) -> None:
+        """Replace all rows of each updated order by its winning update, or add the order."""
+        versions = require(self.read(), ["update_id"]).select(
+            "order_id", F.struct(*VERSION).alias("stored")
+        )
+        compared = attach(latest_updates(updates), versions, "order_id")
+        newer = compared.where(F.isnull("stored") | (F.struct(*VERSION) > F.col("stored")))
+        self._table.replace(newer.drop("stored"))
+
+    def read(self) -> DataFrame:
+        """The orders as they stand; the version is null where no update has come."""
+        return self._table.read()

@@ -1,0 +1,45 @@
+"""The fact as a Parquet table split by purchase month."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.money import total
+from tillroll.sources.folders import Location
+from tillroll.sources.schemas import PURCHASED
+from tillroll.sources.tables import write_table
+
+MONTH = ("order_year", "order_month")
+
+
+def _by_month(fact: DataFrame) -> DataFrame:
+    """Gather each month into few files. Unlike a repartition, this splits a month that is large."""
+    return fact.hint("rebalance", *MONTH)
+
+
+def publish_fact(fact: DataFrame, path: Location) -> DataFrame:
+    """Replace the whole table, and return it as stored."""
+    return write_table(_by_month(fact), path, partition_by=MONTH)
+
+
+def republish_months(rows: DataFrame, path: Location) -> DataFrame:
+    """Replace just the months that occur in `rows`, and return the whole table as stored."""
+    return write_table(_by_month(rows), path, partition_by=MONTH, keep_other_partitions=True)
+
+
+def latest_month(fact: DataFrame) -> DataFrame:
+    """The rows of the last month that has any."""
+    month = F.struct(*MONTH)
+    return fact.where(month == fact.agg(F.max(month)).scalar())
+
+
+def month_inventory(table: DataFrame) -> DataFrame:
+    """What each stored month holds: rows, orders, revenue and its first and last purchase."""
+    return table.groupBy(*MONTH).agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("order_id").alias("orders"),
+        total("revenue").alias("revenue"),
+        F.min(PURCHASED).alias("first_purchase"),
+        F.max(PURCHASED).alias("last_purchase"),
+    )

@@ -1,0 +1,47 @@
+"""The three standard reports, each written as one ordered CSV file in a folder of its name."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tillroll.reports import headline
+from tillroll.session import concurrently
+from tillroll.settings import STANDARD, SalesSettings
+from tillroll.sources.csv_exports import write_report
+from tillroll.sources.folders import Location, child
+
+
+def write_summary_statistics(
+    fact: DataFrame, initial_rows: DataFrame, folder: Location, settings: SalesSettings = STANDARD
+) -> DataFrame:
+    """Write the ten headline figures, and return them as stored."""
+    report = headline.summary_statistics(fact, initial_rows, settings)
+    return write_report(report, child(folder, "summary_statistics"), headline.metric_order())
+
+
+def write_category_summary(fact: DataFrame, folder: Location) -> DataFrame:
+    """Write the category report, highest revenue first, and return it as stored."""
+    report = headline.category_summary(fact)
+    return write_report(report, child(folder, "category_summary"), headline.revenue_order())
+
+
+def write_monthly_trend(fact: DataFrame, folder: Location) -> DataFrame:
+    """Write the monthly report, earliest month first, and return it as stored."""
+    report = headline.monthly_trend(fact)
+    return write_report(report, child(folder, "monthly_trend"), headline.month_order())
+
+
+def write_reports(
+    fact: DataFrame, initial_rows: DataFrame, folder: Location, settings: SalesSettings = STANDARD
+) -> dict[str, DataFrame]:
+    """Write all three side by side, and return them by name."""
+    return concurrently(
+        fact.sparkSession,
+        {
+            "summary_statistics": lambda: write_summary_statistics(
+                fact, initial_rows, folder, settings
+            ),
+            "category_summary": lambda: write_category_summary(fact, folder),
+            "monthly_trend": lambda: write_monthly_trend(fact, folder),
+        },
+    )

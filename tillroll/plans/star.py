@@ -1,0 +1,108 @@
+"""The fact as a star of sales, date, product and customer tables, for dashboard tools."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.money import total
+from tillroll.operators.calendar import date_span, each_day
+from tillroll.operators.joins import union_all
+from tillroll.plans.features import add_features
+from tillroll.settings import STANDARD, SalesSettings
+from tillroll.sources.folders import Location
+from tillroll.sources.schemas import CATEGORY, PRODUCT_MEASURES, PURCHASED, SCHEMAS
+from tillroll.sources.tables import write_tables
+
+DIMENSION_KEYS = {"dates": "date_key", "products": "product_key", "customers": "customer_key"}
+
+_DATE_COLUMNS = (
+    "order_year",
+    "quarter",
+    "order_month",
+    "month_name",
+    "order_week",
+    "order_day",
+    "order_dayofweek",
+    "is_weekend",
+    "season",
+    "vn_season",
+)
+_PRODUCT_COLUMNS = ("product_id", CATEGORY, *PRODUCT_MEASURES, "product_size")
+_CUSTOMER_COLUMNS = tuple(SCHEMAS["shop_customers"].names)
+
+
+def _surrogate_key(columns: Sequence[str]) -> Column:
+    """A digest of a member's values, since one id may stand for several products or addresses.
+
+    It is the same in every export and needs no join to get into the sales table.
+    """
+    return F.md5(F.to_json(F.struct(*columns)))
+
+
+def star_tables(fact: DataFrame, settings: SalesSettings = STANDARD) -> dict[str, DataFrame]:
+    """Split the fact so that joining the tables on `DIMENSION_KEYS` gives it back exactly.
+
+    The date table has every day from the first to the last purchase, as time charts need.
+    """
+    keys = {
+        "date_key": F.to_date(PURCHASED),
+        "product_key": _surrogate_key(_PRODUCT_COLUMNS),
+        "customer_key": _surrogate_key(_CUSTOMER_COLUMNS),
+    }
+
+    def dimension(members: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+        return members.select(keys[key].alias(key), *columns)
+
+    days = fact.sparkSession.range(1).select(each_day(*date_span(fact, PURCHASED)).alias(PURCHASED))
+    products = fact.select(*_PRODUCT_COLUMNS).distinct()
+    customers = fact.select(*_CUSTOMER_COLUMNS).distinct()
+    return {
+        "sales": fact.withColumns(keys).drop(*_DATE_COLUMNS, *_PRODUCT_COLUMNS, *_CUSTOMER_COLUMNS),
+        "dates": dimension(add_features(days, settings, _DATE_COLUMNS), "date_key", _DATE_COLUMNS),
+        "products": dimension(products, "product_key", _PRODUCT_COLUMNS),
+        "customers": dimension(customers, "customer_key", _CUSTOMER_COLUMNS),
+    }
+
+
+def publish_star(
+    fact: DataFrame, folder: Location, settings: SalesSettings = STANDARD
+) -> dict[str, DataFrame]:
+    """Write the four tables below the folder, and return them as stored."""
+    return write_tables(fact.sparkSession, star_tables(fact, settings), folder)
+
+
+def check_star(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per table: its size, and the sales rows and revenue that can be reached from it.
+
+    In a sound star no key is repeated, no sales row is an orphan and all revenues agree.
+    """
+    sales = tables["sales"]
+
+    def check(name: str, key: str) -> DataFrame:
+        members = tables[name].selectExpr(key, "1 AS member")
+        references = sales.selectExpr(key, "1 AS sale", "revenue")
+        per_key = union_all([members, references]).groupBy(key)
+        counts = per_key.agg(
+            F.count("member").alias("members"),
+            F.count("sale").alias("sales"),
+            F.sum("revenue").alias("revenue"),
+        )
+        return counts.agg(
+            F.lit(name).alias("table_name"),
+            total("members").alias("row_count"),
+            F.expr("count_if(members > 1) AS repeated_keys"),
+            total(F.expr("if(members = 0, sales, 0)")).alias("orphan_rows"),
+            total(F.expr("members * sales")).alias("sales_rows"),
+            total(F.expr("members * revenue")).alias("revenue"),
+        )
+
+    centre = sales.agg(
+        F.lit("sales").alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.count("*").alias("sales_rows"),
+        total("revenue").alias("revenue"),
+    )
+    return union_all([*(check(name, key) for name, key in DIMENSION_KEYS.items()), centre])

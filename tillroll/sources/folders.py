@@ -1,0 +1,56 @@
+"""Folders on any file system that Spark can reach, through Hadoop's file system interface."""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql import SparkSession
+
+Location = str | os.PathLike
+
+# What a Spark write leaves in a folder: part files, partition folders, markers and staging areas.
+_WRITTEN_BY_SPARK = re.compile(r"part-.*|[^=]+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+
+
+def child(folder: Location, name: str) -> str:
+    """The path of an entry in a folder. Works for URIs too, which `pathlib` would damage."""
+    return f"{os.fspath(folder).rstrip('/')}/{name}"
+
+
+def _open(spark: SparkSession, location: Location):
+    path = spark._jvm.org.apache.hadoop.fs.Path(os.fspath(location))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def exists(spark: SparkSession, location: Location) -> bool:
+    """Whether there is a file or folder at the location."""
+    file_system, path = _open(spark, location)
+    return file_system.exists(path)
+
+
+def entries(spark: SparkSession, folder: Location) -> list[str]:
+    """The sorted names in a folder; none if it does not exist."""
+    file_system, path = _open(spark, folder)
+    if not file_system.exists(path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(path))
+
+
+def create_temporary(spark: SparkSession, folder: Location) -> None:
+    """Create a new folder that is removed again when the application ends."""
+    file_system, path = _open(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(f"{folder} already exists")
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+
+
+def require_replaceable(spark: SparkSession, folder: Location) -> None:
+    """Refuse an output folder that holds anything but an earlier Spark output.
+
+    Spark's overwrite mode empties its target, so a mistyped path must not get that far.
+    """
+    for name in entries(spark, folder):
+        if not _WRITTEN_BY_SPARK.fullmatch(name):
+            raise FileExistsError(f"will not overwrite {folder}: {name} is not an earlier output")

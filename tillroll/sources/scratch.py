@@ -1,0 +1,62 @@
+"""Intermediate tables in the cluster's shared folder, which outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+import threading
+import uuid
+from functools import cache
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillroll.sources.folders import Location, child, create_temporary
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_creation = threading.Lock()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()
+
+
+@cache
+def _session_folder(spark: SparkSession, shared_folder: str) -> str:
+    folder = child(shared_folder, f"tillroll-{uuid.uuid4().hex}")
+    create_temporary(spark, folder)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path below ``spark.checkpoint.dir`` that lasts until the application ends.
+
+    Only a local session may leave that setting out; it then uses the machine's temporary folder.
+    """
+    with _creation:
+        return child(_session_folder(spark, _shared_folder(spark)), uuid.uuid4().hex)
+
+
+def output_folder(spark: SparkSession, chosen: Location | None) -> Location:
+    """The folder that the caller chose, or else a scratch one."""
+    return scratch_folder(spark) if chosen is None else chosen
+
+
+def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, into a scratch Parquet table, and return that table.
+
+    This cuts the lineage like a checkpoint does, but later passes read only the columns they need
+    and Spark plans joins with the table's real size.
+
+    Args:
+        spark: The session to read the table in, if not that of `df`. A stateful stream's own
+            session has adaptive execution switched off, and so would not split heavy join keys.
+    """
+    spark = spark or df.sparkSession
+    path = scratch_folder(spark)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

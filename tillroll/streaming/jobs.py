@@ -1,0 +1,57 @@
+"""Starting a stream and getting at what it stores."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from tillroll.session import fallback_conf
+from tillroll.sources.folders import Location, child
+from tillroll.sources.stored import KeyedTable
+
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """A running query, and a function that reads what it has stored so far."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+    def result(self) -> DataFrame:
+        """Wait for the query to end, and return what is stored then."""
+        self.query.awaitTermination()
+        return self.read()
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, folder: Location, every: str | None
+) -> StreamingQuery:
+    """Start a stream, with its checkpoint below the folder.
+
+    Args:
+        every: An interval such as "5 minutes" to keep running, or None to stop once everything that
+            has arrived by now is done.
+    """
+    trigger = {"availableNow": True} if every is None else {"processingTime": every}
+    with fallback_conf(spark, _STATE_ON_DISK):
+        return writer.trigger(**trigger).start(checkpointLocation=child(folder, "checkpoint"))
+
+
+def keep_current(summary: DataFrame, key: str, folder: Location, every: str | None) -> StreamJob:
+    """Mirror a streaming aggregate in a stored table, writing only the keys that changed."""
+    spark = summary.sparkSession
+    table = KeyedTable(spark, child(folder, "table"), key, summary.schema)
+    changes = summary.writeStream.outputMode("update")
+    writer = changes.foreachBatch(lambda rows, _: table.replace(rows))
+    return StreamJob(start(spark, writer, folder, every), table.read)
