@@ -1,2 +1,2 @@
 -- The payments, with NaN as null.
-SELECT * REPLACE (nullif(payment_value, 'NaN'::DOUBLE) AS payment_value) FROM payments
+SELECT * REPLACE (if(isnan(payment_value), NULL, payment_value) AS payment_value) FROM payments

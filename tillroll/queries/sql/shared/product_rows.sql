@@ -1,4 +1,8 @@
 -- The products, with NaN as null.
-SELECT product_id, product_category_name,
-       nullif(COLUMNS('^product_.*_(g|cm)$'), 'NaN'::DOUBLE) AS '\0'
+SELECT * REPLACE (
+    if(isnan(product_weight_g), NULL, product_weight_g) AS product_weight_g,
+    if(isnan(product_length_cm), NULL, product_length_cm) AS product_length_cm,
+    if(isnan(product_height_cm), NULL, product_height_cm) AS product_height_cm,
+    if(isnan(product_width_cm), NULL, product_width_cm) AS product_width_cm
+)
 FROM products

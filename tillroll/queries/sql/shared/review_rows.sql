@@ -1,2 +1,2 @@
 -- The reviews, with NaN as null.
-SELECT * REPLACE (nullif(review_score, 'NaN'::DOUBLE) AS review_score) FROM reviews
+SELECT * REPLACE (if(isnan(review_score), NULL, review_score) AS review_score) FROM reviews
