@@ -1,10 +1,10 @@
 """Joins that tolerate null and heavy keys.
 
 Nothing here asks for a broadcast: Spark chooses one only after checking the size of that side.
-When a join shuffles, adaptive execution splits each oversized partition over many tasks. It can do
-so only if both sides come straight from a shuffle and nothing later relies on their partitioning.
-A null-safe condition sees to that, because it partitions differently from a grouping on the same
-key. The one thing left to callers is not to put two joins on the same key back to back.
+When a join shuffles, adaptive execution splits each oversized partition over many tasks, but only
+if the join shares its partitioning with no grouping or join next to it. The two conditions that
+`attach` uses are therefore partitioned unlike a grouping on the key and unlike each other. What is
+left to callers is not to put two joins with the same key and null rule back to back.
 """
 
 from __future__ import annotations
@@ -40,10 +40,9 @@ def attach(
         match_nulls: Whether a null key equals another null key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if not match_nulls:
-        right = right.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
-    equal = " AND ".join(f"{quoted(key)} <=> {other}" for key, other in renamed.items())
+    test = "{0} <=> {1}" if match_nulls else "{0} = {1} AND hash({0}) = hash({1})"
+    equal = " AND ".join(test.format(quoted(key), other) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 

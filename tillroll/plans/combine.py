@@ -4,14 +4,12 @@ Null keys match each other and repeated keys multiply, so an order with two revi
 its items twice.
 
 Everything about an order is put together before it meets the items, so the wide rows are made by
-the last join and never shuffled. Successive joins use different keys or have a shuffle between
-them, which lets Spark split a heavy product, order or customer in every one of them.
+the last join and never shuffled. No two successive joins share a partitioning, which lets Spark
+split a heavy product, order or customer in every one of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +39,8 @@ JOINED_COLUMNS = (
 
 def join_sales(sources: SalesSources, settings: SalesSettings = STANDARD) -> DataFrame:
     """Every combination of a selected item with its partners. Nothing is parsed or removed."""
-    payments = rollup_payments(sources.payments, settings)
-    orders = attach(orders_of_all_items(sources), payments, "order_id").hint("rebalance")
-    details = _with_reviews_and_customers(orders, sources, lambda table, _: table)
+    orders = _with_reviews_and_customers(orders_of_all_items(sources), sources, distinct=False)
+    details = _with_payments(orders, sources, settings)
     return enrich_items(sources.order_items, _products(sources, settings), details)
 
 
@@ -74,11 +71,9 @@ def distinct_order_details(
     sources: SalesSources, settings: SalesSettings = STANDARD, *, with_payments: bool = True
 ) -> DataFrame:
     """The order side of `distinct_sales`."""
-    orders = parse_order_times(sources.shop_orders)
-    if with_payments:
-        orders = attach(orders, rollup_payments(sources.payments, settings), "order_id")
-    orders = count_copies(orders, f"{COPIES}_orders")
-    return _with_reviews_and_customers(orders, sources, count_copies)
+    orders = count_copies(parse_order_times(sources.shop_orders), f"{COPIES}_orders")
+    details = _with_reviews_and_customers(orders, sources, distinct=True)
+    return _with_payments(details, sources, settings) if with_payments else details
 
 
 def enrich_items(items: DataFrame, products: DataFrame, order_details: DataFrame) -> DataFrame:
@@ -112,13 +107,15 @@ def _products(sources: SalesSources, settings: SalesSettings) -> DataFrame:
 
 
 def _with_reviews_and_customers(
-    orders: DataFrame, sources: SalesSources, prepare: Callable[[DataFrame, str], DataFrame]
+    orders: DataFrame, sources: SalesSources, *, distinct: bool
 ) -> DataFrame:
     reviews = sources.reviews.selectExpr("order_id", *REVIEW_COLUMNS)
-    for name, table, key in (
-        ("reviews", reviews, "order_id"),
-        ("customers", sources.shop_customers, "customer_id"),
-    ):
-        partners = prepare(table, f"{COPIES}_{name}")
+    for key, table in {"order_id": reviews, "customer_id": sources.shop_customers}.items():
+        partners = count_copies(table, f"{COPIES}_by_{key}") if distinct else table
         orders = attach_many(orders, partners, key, heavy_keys(table, key))
     return orders
+
+
+def _with_payments(orders: DataFrame, sources: SalesSources, settings: SalesSettings) -> DataFrame:
+    payments = rollup_payments(sources.payments, settings)
+    return attach(orders, payments, "order_id", match_nulls=False)

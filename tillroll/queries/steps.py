@@ -75,7 +75,7 @@ def join_reviews(spark: SparkSession, data_dir: Location) -> DataFrame:
 def join_payments(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The selected items with their order's payment summary."""
     payments = rollup_payments(read_table(spark, data_dir, "payments"))
-    return attach(semi_join_items(spark, data_dir), payments, "order_id")
+    return attach(semi_join_items(spark, data_dir), payments, "order_id", match_nulls=False)
 
 
 def _add_all(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
