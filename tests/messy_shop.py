@@ -172,6 +172,6 @@ class _Shop:
         line_end = self.rng.choice(["\n", "\r\n"])
         csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(records)
         whole = text.getvalue()
-        variants = [whole] * 6 + ["﻿" + whole, line_end + whole, whole.removesuffix(line_end)]
-        text = self._mostly(self.rng.choice(variants), "", "﻿", "\r\n\n")
+        variants = [whole] * 6 + ["\ufeff" + whole, line_end + whole, whole.removesuffix(line_end)]
+        text = self._mostly(self.rng.choice(variants), "", "\ufeff", "\r\n\n")
         return f"file {number}+.csv", self._mostly(source, source, "payments"), text

@@ -38,12 +38,11 @@ def running_totals(
 
     in_slice = Window.partitionBy(*slice_keys).orderBy(*order)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return attach(sliced, offsets, slice_keys, "inner").withColumns(
-        {
-            f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(name).over(so_far)
-            for name in columns
-        }
-    )
+    lifted = {
+        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(name).over(so_far)
+        for name in columns
+    }
+    return attach(sliced, offsets, slice_keys, "inner").withColumns(lifted).drop("_slice")
 
 
 def top_per_group(
