@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import executed_plan
 from tillroll import SalesSources, read_sources
@@ -16,9 +15,10 @@ from tillroll.sources.tables import conform
 
 ROWS = 12_000
 
-# Lets a few thousand rows count as skewed, and makes every join shuffle as it would at scale.
+# Makes every join shuffle between many tasks, and lets a few thousand rows count as skewed.
 LIKE_A_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",

@@ -92,7 +92,8 @@ def test_files_in_a_landing_folder_are_loaded_once_by_name(spark, tmp_path):
     command = ["ingest", str(landing.parent), str(tmp_path / "out")]
 
     (landing / "week 1+é%.csv").write_bytes(text.encode())
-    (landing / "empty.csv").touch()
+    (landing / "empty.csv").write_bytes(b"\n")
+    (landing / "passed over.csv").touch()
     assert main(command) == 0
     (landing / "again.csv").write_bytes(text.encode())
     assert main(command) == 0

@@ -24,7 +24,8 @@ def watch_landing_folder(
 ) -> DataFrame:
     """Stream deliveries as they appear at ``<folder>/<source_name>/<file_name>``.
 
-    Senders must move a file into place only when it is complete.
+    Senders must move a file into place only when it is complete. Spark passes over files of zero
+    bytes and names that start with a dot or an underscore.
     """
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     files = reader.text(child(folder, "{" + ",".join(DELIVERED_SOURCES) + "}"), wholetext=True)
