@@ -71,10 +71,11 @@ class _Shop:
     def tables(self) -> dict[str, list[tuple]]:
         order_ids = [*self.purchases, None]
         self.purchases |= {None: self._purchase_time(), "lost": self._purchase_time()}
+        customer_ids = [*self.customer_ids, None]
         tables = {
             "category_translation": TRANSLATIONS,
             "products": self._rows(self._product, [*self.product_ids, None], [1] * 7 + [2]),
-            "shop_customers": self._rows(self._customer, [*self.customer_ids, None], [0, 1, 1, 1, 2]),
+            "shop_customers": self._rows(self._customer, customer_ids, [0, 1, 1, 1, 2]),
             "shop_orders": self._rows(self._order, order_ids, [1] * 9 + [2]),
             "order_items": self._rows(self._item, self.purchases, [1, 1, 2, 3, 4, 6]),
             "reviews": self._rows(self._review, self.purchases, [0, 1, 1, 1, 2, 3]),
@@ -160,7 +161,8 @@ class _Shop:
         source = self.rng.choice(["reviews", "order_items"])
         names = SCHEMAS[source].names
         header = self.rng.sample(names, len(names))
-        header = self.rng.choice([header] * 4 + [header[1:], [*header, "Note", header[0], "", "Note"]])
+        faulty_headers = [header[1:], [*header, "Note", header[0], "", "Note"]]
+        header = self.rng.choice([header] * 4 + faulty_headers)
         records = [header]
         for values in self.rng.sample(tables[source], self.rng.choice([0, 5, 12])):
             known = dict(zip(names, values))

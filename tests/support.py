@@ -86,7 +86,8 @@ def assert_same_rows(actual, expected) -> None:
 
     def order(values):
         exact = [repr(value) for value in values if not isinstance(value, float)]
-        return exact, [round(value, 5) for value in values if isinstance(value, float)], repr(values)
+        rough = [round(value, 5) for value in values if isinstance(value, float)]
+        return exact, rough, repr(values)
 
     def same(one, other):
         if isinstance(one, float) and isinstance(other, float):

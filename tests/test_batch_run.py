@@ -55,7 +55,8 @@ def test_a_run_replaces_what_a_stopped_one_left(spark, exports, tmp_path, caplog
     assert tuple(line["Metric"] for line in report_lines(out / "summary_statistics")) == METRICS
     revenues = [float(line["total_revenue"]) for line in report_lines(out / "category_summary")]
     assert revenues == sorted(revenues, reverse=True)
-    months = [(int(line["year"]), int(line["month"])) for line in report_lines(out / "monthly_trend")]
+    trend = report_lines(out / "monthly_trend")
+    months = [(int(line["year"]), int(line["month"])) for line in trend]
     assert months == sorted(months)
 
 

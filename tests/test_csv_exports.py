@@ -11,7 +11,8 @@ from tillroll.sources.csv_exports import read_export, write_csv, write_report
 from tillroll.sources.tables import SourceError
 
 # Awkward text, made up for the test.
-TEXTS = [*filter(None, MESSAGES), '"', '""', '\\"so\\"', "a\rb", "\n", "\t", " ", "#1", "007", "a\0b"]
+TEXTS = ['"', '""', '\\"so\\"', "a\rb", "\n", "\t", " ", "#1", "007", "a\0b"]
+TEXTS += filter(None, MESSAGES)
 REVIEW_HEADER = "order_id,review_score,review_comment_message,review_creation_date"
 
 
@@ -91,7 +92,8 @@ def test_extra_item_columns_pass_through(spark, tmp_path):
 def test_a_single_line_export_is_split_over_tasks(spark, tmp_path, set_conf, line_end):
     set_conf({"spark.sql.files.maxPartitionBytes": "1024"})
     lines = [REVIEW_HEADER, *(f"o{n},5,,{n}" for n in range(500))]
-    reviews = read_export(spark, export(tmp_path, line_end.join(lines)), "reviews", single_line=True)
+    path = export(tmp_path, line_end.join(lines))
+    reviews = read_export(spark, path, "reviews", single_line=True)
     assert reviews.rdd.getNumPartitions() > 1
     assert set(values_of(reviews, "review_creation_date")) == set(map(str, range(500)))
 

@@ -49,7 +49,6 @@ def test_bad_input_is_kept_with_its_text(spark, tmp_path):
 def test_very_long_fields_and_files_are_read_whole(spark):
     message = 'a "quote",\r\n' * 100_000
     long_field = '{}\no,1,"{}",d'.format(REVIEW_HEADER, message.replace('"', '""'))
-    text = long_field + "\no,2,é,d" * 100_000
-    records = deliveries.parse_records(table(spark, "csv_files", [("f", "reviews", text)]), "reviews")
-    counts = records.groupBy("review_comment_message").count()
+    files = table(spark, "csv_files", [("f", "reviews", long_field + "\no,2,é,d" * 100_000)])
+    counts = deliveries.parse_records(files, "reviews").groupBy("review_comment_message").count()
     assert_same_rows(counts, [(message, 1), ("é", 100_000)])

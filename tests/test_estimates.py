@@ -44,7 +44,7 @@ def test_trimming_is_exact_given_the_estimated_bounds(spark, data_dir):
         assert_near_in_rank(bound, quantile, [price for _, price, _ in eligible])
     assert sum(line.input_rows for line in summary) == len(eligible)
     for line in summary:
-        kept = [r or 0 for c, price, r in eligible if c == line.category and lower <= price <= upper]
+        kept = [r or 0 for c, p, r in eligible if c == line.category and lower <= p <= upper]
         assert (line.kept_rows, line.total_revenue) == (len(kept), pytest.approx(sum(kept)))
 
 
@@ -60,7 +60,7 @@ def test_distinct_counts(spark, data_dir):
 def test_rolling_customers(spark, data_dir):
     columns = "order_year * 12 + order_month, customer_id, order_status"
     orders = exact(data_dir, columns, "shared/order_features")
-    sales = [(m, customer) for m, customer, status in orders if m and customer and status == "delivered"]
+    sales = [(m, buyer) for m, buyer, status in orders if m and buyer and status == "delivered"]
     estimates = approximations.approx_rolling_customers(spark, data_dir).collect()
     assert len(estimates) == len({month for month, _ in sales})
     for start, order_rows, *counts in estimates:
@@ -74,7 +74,8 @@ def test_best_sellers(spark, data_dir):
     counts.pop(None)
     rows = sum(counts.values())
     found = approximations.approx_best_sellers(spark, data_dir).collect()
-    assert {p for p, n in counts.items() if n >= 0.005 * rows} <= {line.product_id for line in found}
+    required = {product_id for product_id, count in counts.items() if count >= 0.005 * rows}
+    assert required <= {line.product_id for line in found}
     for product_id, estimate, total_rows in found:
         assert counts[product_id] >= 0.004 * rows
         assert (estimate, total_rows) == (pytest.approx(counts[product_id], abs=0.001 * rows), rows)

@@ -32,8 +32,8 @@ def test_categories_are_matched_exactly_after_falling_back_to_the_source_name(sp
 
 def test_an_item_without_an_order_still_finds_reviews_payments_and_the_null_customer(spark):
     sources = shop(spark, shop_orders=[], shop_customers=[{"customer_id": None}])
-    joined = join_sales(sources).select("order_status", "customer_city", "review_score", "payment_type")
-    assert rows_of(joined) == [(None, "vila nova", 5.0, "voucher")]
+    columns = ["order_status", "customer_city", "review_score", "payment_type"]
+    assert rows_of(join_sales(sources).select(columns)) == [(None, "vila nova", 5.0, "voucher")]
 
 
 def test_different_reviews_repeat_an_item_and_equal_ones_do_not(spark):
@@ -56,7 +56,11 @@ def test_only_orders_without_any_payment_row_are_filled(spark):
     columns = ["order_id", "payment_value", "payment_installments", "payment_type"]
     assert_same_rows(
         build_fact(sources, columns=columns),
-        [("tie", 55.0, 3, "bank_slip"), ("blank", 0.0, 1, "credit_card"), ("unpaid", 45.0, None, None)],
+        [
+            ("tie", 55.0, 3, "bank_slip"),
+            ("blank", 0.0, 1, "credit_card"),
+            ("unpaid", 45.0, None, None),
+        ],
     )
 
 
@@ -70,7 +74,8 @@ def test_the_median_score_comes_from_the_rows_that_survive_trimming(spark):
         reviews=[{"order_id": key, "review_score": score} for key, score in scores.items()],
     )
     fact = build_fact(sources, columns=["order_id", "review_score", "satisfaction"])
-    assert_same_rows(fact, [("a", 4.0, "Good"), ("b", 5.0, "Excellent"), ("unrated", 4.5, "Excellent")])
+    rated = [("a", 4.0, "Good"), ("b", 5.0, "Excellent")]
+    assert_same_rows(fact, [*rated, ("unrated", 4.5, "Excellent")])
 
 
 def test_without_any_score_nothing_is_filled(spark):

@@ -72,7 +72,13 @@ def test_features_are_traced_to_their_source_columns():
         ),
         (
             settings.DELIVERY_SPEEDS,
-            {"Unknown": [None], "Fast": [-1, 7], "Normal": [8, 14], "Slow": [15, 21], "Very Slow": [22]},
+            {
+                "Unknown": [None],
+                "Fast": [-1, 7],
+                "Normal": [8, 14],
+                "Slow": [15, 21],
+                "Very Slow": [22],
+            },
         ),
         (
             settings.SATISFACTION_LEVELS,
@@ -84,7 +90,12 @@ def test_features_are_traced_to_their_source_columns():
         ),
         (
             settings.INSTALLMENT_TERMS,
-            {"Cash/Single": [None, 1], "Short-term": [0, 3], "Medium-term": [4, 6], "Long-term": [7]},
+            {
+                "Cash/Single": [None, 1],
+                "Short-term": [0, 3],
+                "Medium-term": [4, 6],
+                "Long-term": [7],
+            },
         ),
     ],
 )

@@ -13,7 +13,7 @@ from tillroll.operators.ranking import running_totals, top_per_group
 from tillroll.operators.sampling import stratified_sample
 
 RNG = random.Random(2)
-GROUPED = [(RNG.choice(["hot", "hot", "hot", "a", None]), n, RNG.randint(-5, 50)) for n in range(900)]
+GROUPED = [(RNG.choice(["hot"] * 3 + ["a", None]), n, RNG.randint(-5, 50)) for n in range(900)]
 GROUPED.append(("alone", 900, 7))
 
 
@@ -76,7 +76,8 @@ def test_each_column_gets_its_own_aggregate(spark):
         "values": ("x", "distinct"),
         "spread": ("x", lambda name: F.max(name) - F.min(name)),
     }
-    assert_same_rows(aggregate_by(df, ["k"], spec), [("a", "x", 9, 3, 3), ("b", "none", 0, 0, None)])
+    expected = [("a", "x", 9, 3, 3), ("b", "none", 0, 0, None)]
+    assert_same_rows(aggregate_by(df, ["k"], spec), expected)
     with pytest.raises(ValueError, match="unknown aggregate"):
         aggregate_by(df, ["k"], {"x": ("x", "middle")})
 
@@ -89,9 +90,9 @@ def test_copies_are_counted_and_expanded_again(spark, monkeypatch):
     assert_same_rows(copies.repeat_rows(copies.count_copies(df)), rows)
 
 
-@pytest.mark.parametrize("few_cells", [1, 100])
-def test_cube_counts_each_id_once_at_every_level(spark, monkeypatch, few_cells):
-    monkeypatch.setattr(cube, "FEW_CELLS", few_cells)
+@pytest.mark.parametrize("max_cells", [1, 100])
+def test_cube_counts_each_id_once_at_every_level(spark, monkeypatch, max_cells):
+    monkeypatch.setattr(cube, "MAX_CELLS", max_cells)
     ids = [*range(60), None]
     rows = [(RNG.choice(["x", "y", None]), RNG.randint(1, 3), RNG.choice(ids)) for _ in range(150)]
     cells = defaultdict(set)

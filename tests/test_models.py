@@ -87,7 +87,7 @@ def test_every_faulty_order_gets_one_score(spark, messy_dir):
 def test_scores_of_the_holdout_are_not_learned(spark):
     old = row("shop_orders", order_id="old", order_purchase_timestamp="2020-01-01 00:00:00")
     orders = table(spark, "shop_orders", [old, row("shop_orders")])
-    reviews = table(spark, "reviews", [row("reviews", order_id="old", review_score=2.0), row("reviews")])
+    reviews = table(spark, "reviews", [("old", 2.0, None, None), row("reviews")])
     imputed = impute_scores(orders, reviews, table(spark, "order_items", []))
     assert values_of(imputed, "predicted_score") == [2, 2]
 
@@ -200,7 +200,9 @@ def test_recommendations_prefer_rules_and_skip_what_was_bought(spark):
     items = [row("order_items", order_id=o, product_id=p) for o, ps in baskets.items() for p in ps]
     orders = [row("shop_orders", order_id=o, customer_id=c) for o, c in buyers.items()] * 2
     orders.append(row("shop_orders", order_id="void", order_status="canceled"))
-    suggested = recommend_products(table(spark, "order_items", items), table(spark, "shop_orders", orders))
+    suggested = recommend_products(
+        table(spark, "order_items", items), table(spark, "shop_orders", orders)
+    )
     assert_same_rows(
         suggested, [("y", 1, "b", 2 / 3, "bought_together"), ("y", 2, "z", 0.25, "best_seller")]
     )

@@ -5,7 +5,12 @@ import pytest
 
 from tests.support import assert_same_rows, frame, values_of
 from tillroll.operators.cleaning import median, quantile_bounds
-from tillroll.operators.quantiles import SortedColumn, exact_quantiles, grouped_quantiles
+from tillroll.operators.quantiles import (
+    SortedColumn,
+    exact_quantiles,
+    quantile_of_ranked,
+    ranked_values,
+)
 
 RNG = random.Random(1)
 PROBABILITIES = [0, 0.01, 0.25, 0.5, 0.99, 1]
@@ -36,9 +41,9 @@ def test_grouped_quantiles_hold_when_groups_span_several_tasks(spark, set_conf):
     groups = SHAPES | {None: [1.0, 2.0]}
     rows = [(name, value) for name, values in groups.items() for value in values]
     df = frame(spark, "shape string, x double", [*rows, ("no values", None)])
-    named = {f"q{position}": p for position, p in enumerate(PROBABILITIES)}
+    ranked = ranked_values(df, ["shape"], "x").groupBy("shape")
     expected = [(name, *np.quantile(v, PROBABILITIES).tolist()) for name, v in groups.items()]
-    assert_same_rows(grouped_quantiles(df, ["shape"], "x", named), expected)
+    assert_same_rows(ranked.agg(*map(quantile_of_ranked, PROBABILITIES)), expected)
 
 
 def test_infinite_values_take_their_place_at_the_ends(spark):

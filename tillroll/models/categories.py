@@ -76,12 +76,13 @@ def _votes(placed: DataFrame) -> DataFrame:
     """Add the ``choice`` of the cell's other products, with a ``weight`` that rewards agreement."""
 
     def without_self(leader: Column) -> Column:
-        is_own = leader["category"].eqNullSafe(F.col("known_category")).cast("int")
-        return F.struct((is_own - leader["products"]).alias("deficit"), leader["category"].alias("name"))
+        name = leader["category"]
+        is_own = name.eqNullSafe(F.col("known_category")).cast("int")
+        return F.struct((is_own - leader["products"]).alias("minus_votes"), name.alias("name"))
 
     ballots = placed.withColumn("best", F.array_min(F.transform("leaders", without_self)))
     others = F.col("cell_products") - F.isnotnull("known_category").cast("int")
-    agreement = -F.col("best.deficit") / (others + _DOUBT)
+    agreement = -F.col("best.minus_votes") / (others + _DOUBT)
+    choice = F.when(agreement > 0, F.col("best.name"))
     # Whole weights add up to the same in any order, so that ties are settled alike in every run.
-    weight = (agreement * agreement * 1e9).cast("bigint")
-    return ballots.withColumns({"choice": F.when(agreement > 0, F.col("best.name")), "weight": weight})
+    return ballots.withColumns({"choice": choice, "weight": F.ceil(agreement * agreement * 1e9)})

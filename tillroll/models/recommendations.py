@@ -10,6 +10,7 @@ from tillroll.operators.joins import attach, union_all
 from tillroll.operators.ranking import running_totals, top_per_group
 from tillroll.plans.orders import is_sale
 from tillroll.reports.baskets import order_contents, product_orders, product_pairs
+from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.scratch import materialize
 
@@ -35,16 +36,35 @@ def recommend_products(
     buyers = require(orders.where(is_sale(settings)), ids).select(*ids).distinct()
     sold = attach(items.select("order_id", "product_id").distinct(), buyers, "order_id", "inner")
     sold = materialize(require(sold, ["product_id"]))
-    contents = order_contents(sold)
-    owned = sold.select(*_PURCHASE).distinct()
+    contents, owned = concurrently(
+        items.sparkSession,
+        {
+            "contents": lambda: order_contents(sold),
+            "owned": lambda: materialize(sold.select(*_PURCHASE).distinct()),
+        },
+    ).values()
 
     rules = _rules(product_pairs(contents, min_shared), min_confidence)
-    suggestions = union_all([_by_rules(owned, rules), _by_popularity(owned, contents, places)])
-    merit = F.max(F.struct("by_rule", "score")).alias("merit")
-    candidates = suggestions.groupBy(*_PURCHASE).agg(merit).join(owned, _PURCHASE, "anti")
-    best = top_per_group(candidates, ["customer_id"], [F.desc("merit"), "product_id"], places)
-    reason = F.when(F.col("merit.by_rule"), "bought_together").otherwise("best_seller")
-    return best.select("customer_id", "place", "product_id", "merit.score", reason.alias("reason"))
+    by_rule = attach(owned, rules, "product_id", "inner").selectExpr(
+        "customer_id", "suggested AS product_id", "confidence"
+    )
+    by_popularity = _best_sellers_for(owned, contents, places)
+    mentions = union_all([by_rule, by_popularity, owned.withColumn("is_owned", F.lit(True))])
+    merged = mentions.groupBy(*_PURCHASE).agg(
+        # Rounded, so that the order of addition cannot reorder equal scores.
+        (F.rint(F.sum("confidence") * 1e9) / 1e9).alias("confidence"),
+        F.max("popularity").alias("popularity"),
+        F.max("is_owned").alias("is_owned"),
+    )
+    best_first = [F.desc("confidence"), F.desc("popularity"), "product_id"]
+    unbought = merged.where("is_owned IS NULL")
+    return top_per_group(unbought, ["customer_id"], best_first, places, salted=False).selectExpr(
+        "customer_id",
+        "place",
+        "product_id",
+        "coalesce(confidence, popularity) AS score",
+        "if(confidence IS NULL, 'best_seller', 'bought_together') AS reason",
+    )
 
 
 def _rules(pairs: DataFrame, min_confidence: float) -> DataFrame:
@@ -56,14 +76,7 @@ def _rules(pairs: DataFrame, min_confidence: float) -> DataFrame:
     return directed.where(F.col("confidence") >= min_confidence)
 
 
-def _by_rules(owned: DataFrame, rules: DataFrame) -> DataFrame:
-    suggested = attach(owned, rules, "product_id", "inner")
-    return suggested.groupBy("customer_id", F.col("suggested").alias("product_id")).agg(
-        F.lit(True).alias("by_rule"), F.sum("confidence").alias("score")
-    )
-
-
-def _by_popularity(owned: DataFrame, contents: DataFrame, places: int) -> DataFrame:
+def _best_sellers_for(owned: DataFrame, contents: DataFrame, places: int) -> DataFrame:
     """As many best sellers for each customer as leave `places` once their own are taken out."""
     popular = product_orders(contents).withColumn("products", F.lit(1))
     ranked = running_totals(popular, [], [F.desc("orders"), "product_id"], ["products"])
@@ -71,8 +84,7 @@ def _by_popularity(owned: DataFrame, contents: DataFrame, places: int) -> DataFr
     chart = ranked.select(
         F.col("running_products").alias("position"),
         "product_id",
-        F.lit(False).alias("by_rule"),
-        (F.col("orders") / all_orders).alias("score"),
+        (F.col("orders") / all_orders).alias("popularity"),
     )
     positions = F.sequence(F.lit(1).cast("bigint"), F.col("count") + places)
     wanted = owned.groupBy("customer_id").count().withColumn("position", F.explode(positions))

@@ -21,6 +21,9 @@ _MEAN_AND_DEVIATION = "struct(avg({0}), if(min({0}) < max({0}), stddev({0}), 0D)
 _MAX_ITERATIONS = 60
 # Centres that move less than this many standard deviations have settled.
 _TOLERANCE = 0.01
+# A start that wastes centres on outliers leaves more than this share of the variance unexplained.
+_GOOD_FIT = 0.35
+_MAX_STARTS = 4
 
 Point = tuple[float, ...]
 
@@ -50,11 +53,20 @@ def _standardised(values: DataFrame) -> DataFrame:
 
 
 def _fit(points: DataFrame, segments: int, seed: int) -> list[Point]:
-    if points.isEmpty():
+    """The centres of the first good fit, or else of the best of a few."""
+    customers = points.count()
+    if not customers:
         return []
     vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE).fit(vectors)
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    fits = {}
+    for attempt in range(_MAX_STARTS):
+        k_means = KMeans(k=segments, seed=seed + attempt, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+        model = k_means.fit(vectors)
+        unexplained = model.summary.trainingCost / (customers * len(_AXES))
+        fits[unexplained] = [tuple(centre.tolist()) for centre in model.clusterCenters()]
+        if unexplained <= _GOOD_FIT:
+            break
+    return fits[min(fits)]
 
 
 def _nearest(centres: Sequence[Point]) -> Column:

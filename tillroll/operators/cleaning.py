@@ -25,7 +25,8 @@ class Bounds(NamedTuple):
 
     def as_columns(self) -> dict[str, Column]:
         """The ends as the constant columns ``lower_bound`` and ``upper_bound``."""
-        return {f"{end}_bound": F.lit(value).cast("double") for end, value in self._asdict().items()}
+        ends = {"lower_bound": self.lower, "upper_bound": self.upper}
+        return {name: F.lit(end).cast("double") for name, end in ends.items()}
 
 
 def parse_times(df: DataFrame, columns: Iterable[str]) -> DataFrame:

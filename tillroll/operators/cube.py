@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import total
-from tillroll.operators.groups import split_by_group_size
-from tillroll.sources.scratch import materialize
 
-FEW_CELLS = 256
+# One id may occur in all of the finest cells. With more than these, no id's cells are gathered.
+MAX_CELLS = 100_000
 
 
 def cube_distinct_counts(
@@ -31,11 +30,11 @@ def cube_distinct_counts(
         ``rolled_up`` (Spark's grouping id), the dimensions and the counts.
     """
     ids = df.unpivot(list(dimensions), list(counts.values()), "_kind", "_id")
-    cells = materialize(ids.where("_id IS NOT NULL").distinct())
-    few, many = split_by_group_size(cells, ["_kind", "_id"], FEW_CELLS)
-    weighted = _stand_ins(few, dimensions)
-    if many is not None:
-        weighted = weighted.unionByName(many.drop("group_rows").withColumn("_ids", F.lit(1)))
+    ids = ids.where("_id IS NOT NULL")
+    if df.select(*dimensions).distinct().count() <= MAX_CELLS:
+        weighted = _stand_ins(ids, dimensions)
+    else:
+        weighted = ids.withColumn("_ids", F.lit(1))
 
     fixed = ["_kind", "_id", "_ids"]
     subsets = [compress(dimensions, on) for on in product((True, False), repeat=len(dimensions))]
@@ -49,11 +48,11 @@ def cube_distinct_counts(
     )
 
 
-def _stand_ins(cells: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+def _stand_ins(ids: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """For each set of cells, the rows of one id that has it, with the number of such ids."""
-    footprint = F.sort_array(F.collect_list(F.struct(*dimensions))).alias("_cells")
+    footprint = F.sort_array(F.collect_set(F.struct(*dimensions))).alias("_cells")
     return (
-        cells.groupBy("_kind", "_id")
+        ids.groupBy("_kind", "_id")
         .agg(footprint)
         .groupBy("_kind", "_cells")
         .agg(F.min("_id").alias("_id"), F.count("*").alias("_ids"))

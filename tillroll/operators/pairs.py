@@ -24,7 +24,7 @@ _PAIR = ["item_a", "item_b"]
 
 
 def frequent_pairs(contents: DataFrame, basket: str, item: str, min_shared: int) -> DataFrame:
-    """The pairs ``item_a`` < ``item_b`` whose number of ``shared`` baskets is at least `min_shared`.
+    """The pairs ``item_a`` < ``item_b`` with at least `min_shared` ``shared`` baskets.
 
     Args:
         contents: Distinct, non-null (basket, item) rows. They are read several times.

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import quoted
-from tillroll.operators.joins import attach
-from tillroll.operators.quantiles import grouped_quantiles
+from tillroll.operators.cleaning import median
+from tillroll.session import concurrently
 
 # Aggregates in SQL, in which {0} stands for the profiled column.
 MISSING = {
@@ -23,7 +24,7 @@ _SPREAD = {"value_count": "count({0})", "mean_value": "avg({0})", "std_value": "
 def profile(df: DataFrame, columns: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     """One row per column, with its ``column_name`` and the measures, from a single scan."""
 
-    def row(column: str):
+    def row(column: str) -> Column:
         values = (f"{sql.format(quoted(column))} AS {name}" for name, sql in measures.items())
         return F.struct(F.lit(column).alias("column_name"), *map(F.expr, values))
 
@@ -32,9 +33,13 @@ def profile(df: DataFrame, columns: Sequence[str], measures: Mapping[str, str])
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, exact median, sample standard deviation and range of numeric columns."""
-    numbers = df.selectExpr(*(f"double({quoted(name)}) AS {quoted(name)}" for name in columns))
-    values = numbers.unpivot([], None, "column_name", "number")
-    medians = grouped_quantiles(values, ["column_name"], "number", {"median_value": 0.5})
-    return attach(profile(numbers, columns, _SPREAD | RANGE), medians, "column_name").select(
-        "column_name", "value_count", "mean_value", "median_value", "std_value", *RANGE
+    medians = concurrently(df.sparkSession, {name: partial(median, df, name) for name in columns})
+    by_name = F.create_map(*(F.lit(each) for pair in medians.items() for each in pair))
+    return profile(df, columns, _SPREAD | RANGE).select(
+        "column_name",
+        "value_count",
+        "mean_value",
+        by_name[F.col("column_name")].cast("double").alias("median_value"),
+        "std_value",
+        *RANGE,
     )

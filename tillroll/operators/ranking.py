@@ -46,16 +46,27 @@ def running_totals(
 
 
 def top_per_group(
-    df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], places: int
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    places: int,
+    *,
+    salted: bool = True,
 ) -> DataFrame:
     """Keep the first rows of each group, numbered from 1 in ``place``.
 
-    A salted heat comes before the final, so a task sees at most `places` rows per salt of a group.
+    Spark drops all but each input partition's leaders before it shuffles.
+
+    Args:
+        salted: Spread a group's remaining rows over several tasks for a heat before the final. Not
+            worth its shuffle if most groups have hardly more rows than places.
     """
 
     def leaders(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn("place", place).where(F.col("place") <= places)
 
-    salted = df.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    return leaders(leaders(salted, [*keys, "_salt"]).drop("_salt"), keys)
+    if salted:
+        with_salt = df.withColumn("_salt", F.spark_partition_id() % _SALTS)
+        df = leaders(with_salt, [*keys, "_salt"]).drop("_salt")
+    return leaders(df, keys)

@@ -43,8 +43,8 @@ class AuditedSales:
     ):
         """`columns` narrows what is stored, for example to `LOGGED_COLUMNS`."""
         sales = distinct_sales(sources.replace(shop_orders=orders_of_all_items(sources)), settings)
-        is_incomplete = ~is_complete(settings.critical_columns)
-        refusal = F.when(~is_sale(settings), "not_delivered").when(is_incomplete, "missing_critical")
+        has_gap = ~is_complete(settings.critical_columns)
+        refusal = F.when(~is_sale(settings), "not_delivered").when(has_gap, "missing_critical")
         judged = sales.withColumn(_REFUSAL, refusal)
         self._rows = materialize(judged.select(*columns, COPIES, _REFUSAL) if columns else judged)
         self._eligible = self._rows.where(F.isnull(_REFUSAL)).drop(_REFUSAL)
@@ -81,11 +81,11 @@ class AuditedSales:
             f"fill_{name}": F.count_if(survives & F.isnull(name))
             for name in ("review_score", "payment_value")
         }
-        entries = (
-            F.struct(F.lit(step).alias("step"), F.lit(rule).alias("rule"), rows.alias("rows_affected"))
-            for step, (rule, rows) in enumerate((removals | fills).items())
+        counts = (removals | fills).items()
+        entries = F.create_map(*(part for rule, rows in counts for part in (F.lit(rule), rows)))
+        steps = self._rows.agg(entries.alias("steps")).select(
+            F.posexplode("steps").alias("step", "rule", "rows_affected")
         )
-        steps = self._rows.agg(F.array(*entries).alias("steps")).select(F.inline("steps"))
 
         rule = F.col("rule")
         bounds = self.figures.price_bounds.as_columns()

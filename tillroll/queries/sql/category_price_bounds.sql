@@ -1,4 +1,6 @@
-WITH categories AS (SELECT product_id, min(product_category_name) AS category FROM products GROUP BY 1),
+WITH categories AS (
+    SELECT product_id, min(product_category_name) AS category FROM products GROUP BY 1
+),
 bounded AS (
     SELECT category, price,
            quantile_cont(price, [0.01, 0.5, 0.99]) OVER (PARTITION BY category) AS quantiles

@@ -5,7 +5,8 @@ WITH totals AS (
 ),
 ranked AS (
     SELECT *,
-           dense_rank() OVER (PARTITION BY month_start ORDER BY revenue DESC)::INTEGER AS revenue_rank,
+           dense_rank() OVER (PARTITION BY month_start ORDER BY revenue DESC)::INTEGER
+               AS revenue_rank,
            100 * revenue / nullif(sum(revenue) OVER (PARTITION BY month_start), 0) AS share_pct
     FROM totals
 )

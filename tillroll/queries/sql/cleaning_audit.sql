@@ -6,7 +6,8 @@ kept AS {{shared/trimmed_eligible}},
 steps (step, rule, rows_affected) AS (
     SELECT 0, 'initial_rows', count(*) FROM joined
     UNION ALL SELECT 1, 'not_delivered', (SELECT count(*) FROM joined) - count(*) FROM delivered
-    UNION ALL SELECT 2, 'missing_critical', (SELECT count(*) FROM delivered) - count(*) FROM complete
+    UNION ALL SELECT 2, 'missing_critical', (SELECT count(*) FROM delivered) - count(*)
+    FROM complete
     UNION ALL SELECT 3, 'duplicate', (SELECT count(*) FROM complete) - count(*) FROM eligible
     UNION ALL SELECT 4, 'price_outlier', (SELECT count(*) FROM eligible) - count(*) FROM kept
     UNION ALL SELECT 5, 'fill_review_score', count(*) - count(review_score) FROM kept

@@ -6,7 +6,8 @@ WITH bills AS (
     GROUP BY order_id
 ),
 receipts AS (
-    SELECT order_id, sum(coalesce(payment_value, 0)::VARCHAR::DECIMAL(18, 2))::DECIMAL(18, 2) AS paid
+    SELECT order_id, sum(coalesce(payment_value, 0)::VARCHAR::DECIMAL(18, 2))::DECIMAL(18, 2)
+               AS paid
     FROM {{shared/payment_rows}}
     GROUP BY order_id
 )

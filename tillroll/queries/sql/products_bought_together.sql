@@ -11,6 +11,7 @@ pairs AS (
     GROUP BY ALL
 )
 SELECT *,
-       shared_orders * (SELECT count(DISTINCT order_id) FROM contents) / (orders_a * orders_b) AS lift
+       shared_orders * (SELECT count(DISTINCT order_id) FROM contents) / (orders_a * orders_b)
+           AS lift
 FROM pairs
 WHERE shared_orders >= 3

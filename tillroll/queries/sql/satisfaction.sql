@@ -1 +1,2 @@
-SELECT order_id, review_score, {{shared/satisfaction_label}} AS satisfaction FROM {{shared/review_rows}}
+SELECT order_id, review_score, {{shared/satisfaction_label}} AS satisfaction
+FROM {{shared/review_rows}}

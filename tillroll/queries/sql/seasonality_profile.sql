@@ -1,6 +1,7 @@
 WITH fact AS {{shared/reported_fact}},
 grid AS (
-    SELECT category, unnest((SELECT list(month_start) FROM {{shared/months_of_fact}})) AS month_start
+    SELECT category, unnest((SELECT list(month_start) FROM {{shared/months_of_fact}}))
+               AS month_start
     FROM (SELECT DISTINCT category FROM fact)
 ),
 series AS (

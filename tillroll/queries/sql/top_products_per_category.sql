@@ -6,7 +6,8 @@ WITH totals AS (
     GROUP BY category, product_id
 )
 SELECT category,
-       row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id)::INTEGER AS place,
+       row_number() OVER (PARTITION BY category ORDER BY revenue DESC, product_id)::INTEGER
+           AS place,
        * EXCLUDE (category)
 FROM totals
 QUALIFY place <= 10

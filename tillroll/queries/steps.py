@@ -145,8 +145,8 @@ def impute_review_median(spark: SparkSession, data_dir: Location) -> DataFrame:
 def fill_payment_value(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each kept row's payment value before and after filling."""
     kept, _ = _measured(spark, data_dir, *_LINE, "payment_value")
-    filled = fill_missing(kept.withColumn("paid", F.col("payment_value")), "payment_value", revenue())
-    return filled.select(*_LINE, "paid", "payment_value")
+    rows = kept.withColumn("paid", F.col("payment_value"))
+    return fill_missing(rows, "payment_value", revenue()).select(*_LINE, "paid", "payment_value")
 
 
 def retention_rate(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -117,8 +117,8 @@ def parse_records(files: DataFrame, source: str) -> DataFrame:
     for name, number in numbers.items():
         reason = reason.when(F.isnotnull(name) & number.isNull(), "bad_number")
     is_accepted = F.isnull("reject_reason")
-    values = [F.when(is_accepted, numbers.get(name, F.col(name))).alias(name) for name in schema.names]
-    judged = _text_records(files, source).withColumn("reject_reason", reason)
+    values = {name: F.when(is_accepted, numbers.get(name, F.col(name))) for name in schema.names}
+    judged = _text_records(files, source).withColumn("reject_reason", reason).withColumns(values)
     return judged.select("file_name", "record_no", "record_text", "reject_reason", *values)
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -37,13 +40,30 @@ def entries(spark: SparkSession, folder: Location) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def create_temporary(spark: SparkSession, folder: Location) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def _create_unique(spark: SparkSession, parent: Location) -> str:
+    folder = child(parent, f"tillroll-{uuid.uuid4().hex}")
     file_system, path = _open(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(f"{folder} already exists")
     file_system.mkdirs(path)
+    return folder
+
+
+def folder_until_exit(spark: SparkSession, parent: Location) -> str:
+    """A new folder below the parent, removed again when the application ends."""
+    folder = _create_unique(spark, parent)
+    file_system, path = _open(spark, folder)
     file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: Location) -> Iterator[str]:
+    """A new folder below the parent, removed again at the end of the block."""
+    folder = _create_unique(spark, parent)
+    file_system, path = _open(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
 
 
 def require_replaceable(spark: SparkSession, folder: Location) -> None:

@@ -5,13 +5,16 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.folders import Location, child, create_temporary
+from tillroll.sources.folders import Location, child, folder_until_exit, temporary_folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_session_folder = cache(folder_until_exit)
 _creation = threading.Lock()
 
 
@@ -25,13 +28,6 @@ def _shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-@cache
-def _session_folder(spark: SparkSession, shared_folder: str) -> str:
-    folder = child(shared_folder, f"tillroll-{uuid.uuid4().hex}")
-    create_temporary(spark, folder)
-    return folder
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """An unused path below ``spark.checkpoint.dir`` that lasts until the application ends.
 
@@ -46,17 +42,25 @@ def output_folder(spark: SparkSession, chosen: Location | None) -> Location:
     return scratch_folder(spark) if chosen is None else chosen
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch Parquet table, and return that table.
 
     This cuts the lineage like a checkpoint does, but later passes read only the columns they need
     and Spark plans joins with the table's real size.
+    """
+    return _through(scratch_folder(df.sparkSession), df, df.sparkSession)
+
 
-    Args:
-        spark: The session to read the table in, if not that of `df`. A stateful stream's own
-            session has adaptive execution switched off, and so would not split heavy join keys.
+@contextmanager
+def staged(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Hand a micro-batch to the main session through a table that lasts for one block.
+
+    A stateful stream runs without adaptive execution, so its joins would not split heavy keys.
     """
-    spark = spark or df.sparkSession
-    path = scratch_folder(spark)
+    with temporary_folder(spark, _shared_folder(spark)) as folder:
+        yield _through(child(folder, "batch"), batch, spark)
+
+
+def _through(path: str, df: DataFrame, reader: SparkSession) -> DataFrame:
     df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return reader.read.schema(df.schema).parquet(path)

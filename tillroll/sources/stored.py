@@ -38,6 +38,7 @@ class _NumberedFolders:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._written_schemas: dict[str, StructType] = {}
 
     def _commit(self, number: int, kind: str) -> _Commit:
         return _Commit(number, kind, child(self._path, f"{number:010d}-{kind}"))
@@ -52,10 +53,12 @@ class _NumberedFolders:
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.mode("overwrite").parquet(commit.path)
+        self._written_schemas[commit.kind] = rows.schema
 
     def _read(self, commits: list[_Commit]) -> DataFrame:
         if commits:
-            return self._spark.read.parquet(*(commit.path for commit in commits))
+            known_schema = self._written_schemas.get(commits[0].kind)
+            return self._spark.read.load([each.path for each in commits], "parquet", known_schema)
         if self._schema is None:
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
         return self._spark.createDataFrame([], self._schema).limit(0)
@@ -140,7 +143,9 @@ class KeyedTable(_NumberedFolders):
         if len(current) <= 1:
             return snapshot
         changes = self._read(current[1:])
-        latest = changes.groupBy(self._key).agg(F.max("_commit").alias("_commit"))
-        changed = attach(changes.where("NOT _removed"), latest, [self._key, "_commit"], "semi")
-        untouched = attach(snapshot, latest, self._key, "anti")
+        changed = changes.where("NOT _removed")
+        if len(current) > 2:
+            latest = changes.groupBy(self._key).agg(F.max("_commit").alias("_commit"))
+            changed = attach(changed, latest, [self._key, "_commit"], "semi")
+        untouched = attach(snapshot, changes.select(self._key).distinct(), self._key, "anti")
         return untouched.unionByName(changed.drop("_removed", "_commit"))

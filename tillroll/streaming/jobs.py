@@ -1,4 +1,4 @@
-"""Starting a stream and getting at what it stores."""
+"""What the streaming jobs share: starting, deduplicating and storing."""
 
 from __future__ import annotations
 
@@ -6,8 +6,10 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillroll.functions.columns import quoted
 from tillroll.session import fallback_conf
 from tillroll.sources.folders import Location, child
 from tillroll.sources.stored import KeyedTable
@@ -48,6 +50,18 @@ def start(
         return writer.trigger(**trigger).start(checkpointLocation=child(folder, "checkpoint"))
 
 
+def first_arrivals(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that brings it first.
+
+    ``dropDuplicates`` would send all copies of a row to one task, while an aggregate merges them
+    before the shuffle. All rows of a micro-batch share one timestamp, so a row is new exactly if it
+    has been seen at a single time. Write the result in update mode.
+    """
+    arrivals = rows.withColumn("_seen", F.current_timestamp()).groupBy(*map(quoted, rows.columns))
+    marked = arrivals.agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
+    return marked.where("_is_new").drop("_is_new")
+
+
 def keep_current(summary: DataFrame, key: str, folder: Location, every: str | None) -> StreamJob:
     """Mirror a streaming aggregate in a stored table, writing only the keys that changed."""
     spark = summary.sparkSession

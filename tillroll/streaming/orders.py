@@ -97,12 +97,12 @@ def match_reviews(
     which keeps its state small and its output distinct.
     """
     spark = orders.sparkSession
-    sales = dated_sales(orders, settings).select(
+    sales = dated_sales(require(orders, ["order_id"]), settings).select(
         "order_id", "customer_id", F.col(PURCHASED).alias("purchased_at")
     )
     scores = reviews.select(
         "order_id", parse_time("review_creation_date").alias("reviewed_at"), "review_score"
-    ).where("reviewed_at IS NOT NULL")
+    ).where(is_complete(["order_id", "reviewed_at"]))
     purchased = F.col("purchased_at")
     deadline = purchased + F.make_dt_interval(F.lit(REVIEW_PERIOD_DAYS))
     pairs = sales.dropDuplicates().join(scores.dropDuplicates(), "order_id")

@@ -15,10 +15,10 @@ from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.folders import Location, child
 from tillroll.sources.schemas import PURCHASED
-from tillroll.sources.scratch import materialize
+from tillroll.sources.scratch import materialize, staged
 from tillroll.sources.stored import BatchTable
 from tillroll.sources.tables import SalesSources
-from tillroll.streaming.jobs import StreamJob, start
+from tillroll.streaming.jobs import StreamJob, first_arrivals, start
 
 _TREND_SCHEMA = "year int, month int, item_rows bigint, orders bigint, revenue double"
 
@@ -50,10 +50,11 @@ def clean_arriving_sales(
     table = BatchTable(spark, child(folder, "table"), eligible(sources.order_items).schema)
 
     def append(new_items: DataFrame, batch_id: int) -> None:
-        table.write(eligible(materialize(new_items, spark)), batch_id)
+        with staged(new_items, spark) as items:
+            table.write(eligible(items), batch_id)
 
-    writer = sources.order_items.dropDuplicates().writeStream.foreachBatch(append)
-    return StreamJob(start(spark, writer, folder, every), table.read)
+    writer = first_arrivals(sources.order_items).writeStream.outputMode("update")
+    return StreamJob(start(spark, writer.foreachBatch(append), folder, every), table.read)
 
 
 def keep_monthly_trend(
@@ -83,13 +84,15 @@ def keep_monthly_trend(
             F.count_if(F.isnull("item")).alias("orders"),
             F.sum(revenue(F.col("item.price"), F.col("item.freight_value"))).alias("revenue"),
         )
-        gains = attach(materialize(per_order, spark), order_months, "order_id", "inner")
-        months = gains.drop("order_id").unionByName(reports.read_latest()).groupBy("year", "month")
         totals = (total(name).alias(name) for name in ("item_rows", "orders", "revenue"))
-        reports.write(months.agg(*totals), batch_id)
+        with staged(per_order, spark) as gains:
+            dated = attach(gains, order_months, "order_id", "inner").drop("order_id")
+            months = dated.unionByName(reports.read_latest()).groupBy("year", "month")
+            reports.write(months.agg(*totals), batch_id)
 
     announcements = require(items, ["order_id"]).selectExpr(
         "order_id", "explode(array(struct(* EXCEPT (order_id)), NULL)) AS item"
     )
-    writer = announcements.dropDuplicates().writeStream.foreachBatch(add_to_report)
-    return StreamJob(start(spark, writer, folder, every), reports.read_latest)
+    writer = first_arrivals(announcements).writeStream.outputMode("update")
+    query = start(spark, writer.foreachBatch(add_to_report), folder, every)
+    return StreamJob(query, reports.read_latest)
