@@ -2,12 +2,13 @@ import csv
 from datetime import datetime
 
 import pytest
-from py4j.protocol import Py4JJavaError
 
 from tests.messy_shop import MESSAGES
-from tests.support import assert_same_rows, frame, rows_of, values_of
+from tests.support import assert_same_rows, frame, rows_of
 from tillroll.functions.csv_text import MISSING_TOKENS
+from tillroll.sources import csv_exports
 from tillroll.sources.csv_exports import read_export, write_csv, write_report
+from tillroll.sources.csv_splitting import read_lines
 from tillroll.sources.tables import SourceError
 
 # Awkward text, made up for the test.
@@ -16,6 +17,19 @@ TEXTS += filter(None, MESSAGES)
 REVIEW_HEADER = "order_id,review_score,review_comment_message,review_creation_date"
 
 
+@pytest.fixture
+def large_files(monkeypatch, set_conf):
+    """Treat every file as too large for one task."""
+    monkeypatch.setattr(csv_exports, "ONE_TASK_FILE_BYTES", 0)
+    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
+
+
+@pytest.fixture(params=["small files", "large files"])
+def any_files(request):
+    if request.param == "large files":
+        request.getfixturevalue("large_files")
+
+
 def export(tmp_path, text, name="export.csv"):
     path = tmp_path / name
     path.write_bytes(text.encode())
@@ -55,7 +69,7 @@ def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("last_name", ["order_id", '"order_id"'])
-def test_columns_bind_by_name_and_quoted_line_breaks_stay(spark, tmp_path, line_end, last_name):
+def test_columns_bind_by_name_and_line_breaks_stay(spark, tmp_path, any_files, line_end, last_name):
     lines = [
         f"\ufeffreview_creation_date,extra,review_comment_message,review_score,{last_name}",
         'today,x,"one\r\ntwo\nthree",4,007',
@@ -65,12 +79,13 @@ def test_columns_bind_by_name_and_quoted_line_breaks_stay(spark, tmp_path, line_
         ",,,,",
     ]
     path = export(tmp_path, line_end.join(lines) + line_end)
-    assert rows_of(read_export(spark, path, "reviews")) == [
+    expected = [
         ("007", 4.0, "one\r\ntwo\nthree", "today"),
         ("o2", None, ' "hi", there\\', None),
         (None, None, None, "short"),
         (None, None, None, None),
     ]
+    assert_same_rows(read_export(spark, path, "reviews"), expected)
 
 
 def test_missing_value_tokens_are_null_whether_quoted_or_not(spark, tmp_path):
@@ -89,13 +104,20 @@ def test_extra_item_columns_pass_through(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_single_line_export_is_split_over_tasks(spark, tmp_path, set_conf, line_end):
-    set_conf({"spark.sql.files.maxPartitionBytes": "1024"})
-    lines = [REVIEW_HEADER, *(f"o{n},5,,{n}" for n in range(500))]
-    path = export(tmp_path, line_end.join(lines))
-    reviews = read_export(spark, path, "reviews", single_line=True)
-    assert reviews.rdd.getNumPartitions() > 1
-    assert set(values_of(reviews, "review_creation_date")) == set(map(str, range(500)))
+@pytest.mark.parametrize("texts", [["plain", '"a", b'], [*TEXTS, '"many"\n\n' * 300]])
+def test_a_large_file_is_read_in_blocks(spark, tmp_path, large_files, line_end, texts):
+    rows = [(f"o{n}", 5.0, texts[n % len(texts)], texts[n // 9 % len(texts)]) for n in range(300)]
+    with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([REVIEW_HEADER.split(","), *rows])
+    assert read_lines(spark, str(tmp_path)).select("block").distinct().count() > 5
+    expected = [[None if value in MISSING_TOKENS else value for value in each] for each in rows]
+    assert_same_rows(read_export(spark, tmp_path, "reviews"), expected)
+
+
+def test_a_stray_quote_in_a_large_file_fails_instead_of_merging_rows(spark, tmp_path, large_files):
+    path = export(tmp_path, f'{REVIEW_HEADER}\no,1,a 5" brush,d\no,2,,d\no,3,a 7" one,d\n')
+    with pytest.raises(Exception, match="stray quote"):
+        read_export(spark, path, "reviews").collect()
 
 
 @pytest.mark.parametrize("text", ["order_id,Review_Score\n", ""])
@@ -110,8 +132,8 @@ def test_a_missing_file_names_its_source(spark, tmp_path, name):
         read_export(spark, tmp_path / name, "reviews")
 
 
-def test_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path):
-    export(tmp_path, f"{REVIEW_HEADER}\no,1,text,date\n", "a.csv")
+def test_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path, any_files):
+    export(tmp_path, f'{REVIEW_HEADER}\no,1,"two\nlines",date\n', "a.csv")
     export(tmp_path, ",".join(reversed(REVIEW_HEADER.split(","))) + "\ndate,text,1,o\n", "b.csv")
-    with pytest.raises(Py4JJavaError, match="header does not conform"):
+    with pytest.raises(Exception, match="header does not conform"):
         read_export(spark, tmp_path, "reviews").collect()

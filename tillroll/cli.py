@@ -15,7 +15,6 @@ from tillroll.plans.batch_run import run_sales_batch
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.deliveries import watch_landing_folder
 from tillroll.sources.folders import child
-from tillroll.sources.schemas import SOURCE_KEYS
 from tillroll.sources.tables import SourceError, write_table
 from tillroll.streaming.files import ingest_files
 
@@ -82,14 +81,6 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("TABLE", "NAME"),
         help="read a table from a file of another name",
     )
-    run.add_argument(
-        "--single-line",
-        nargs="+",
-        default=(),
-        choices=SOURCE_KEYS,
-        metavar="TABLE",
-        help="tables without line breaks in fields, whose files can be split over tasks",
-    )
 
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
@@ -119,12 +110,7 @@ def _run(arguments: argparse.Namespace) -> None:
         exchange_rate=arguments.exchange_rate,
     )
     result = run_sales_batch(
-        _session(),
-        arguments.input_dir,
-        arguments.output_dir,
-        settings,
-        file_names=dict(arguments.file),
-        single_line=arguments.single_line,
+        _session(), arguments.input_dir, arguments.output_dir, settings, dict(arguments.file)
     )
     result.outputs["summary_statistics"].show(truncate=False)
 

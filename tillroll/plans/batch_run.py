@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -58,19 +58,17 @@ def run_sales_batch(
     input_dir: Location,
     output_dir: Location,
     settings: SalesSettings = STANDARD,
-    *,
     file_names: Mapping[str, str] | None = None,
-    single_line: Collection[str] = (),
 ) -> BatchResult:
     """Write ``sales_fact`` and the three reports as CSV below `output_dir`, and log the checks.
 
     Each output replaces its earlier version whole, so a run that was stopped is simply run again.
-    The checks only report; none of them fails the run. See `read_exports` for the last arguments.
+    The checks only report; none of them fails the run. See `read_exports` for `file_names`.
 
     Raises:
         SourceError: An export or a needed column is missing. Nothing has been written then.
     """
-    exports = read_exports(spark, input_dir, file_names, single_line).by_name()
+    exports = read_exports(spark, input_dir, file_names).by_name()
     # Every source is read several times below, so its text is parsed once, up front.
     sources = SalesSources.load(spark, lambda name: materialize(exports[name]))
 

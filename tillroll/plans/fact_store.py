@@ -89,7 +89,10 @@ class FactStore:
             "payments": "order_id",
             "shop_customers": "customer_id",
         }
-        narrowed = {name: attach(tables[name], orders, key, "semi") for name, key in links.items()}
+        narrowed = {
+            name: attach(tables[name], orders.select(key).distinct(), key, "semi")
+            for name, key in links.items()
+        }
         return self._sources.replace(shop_orders=orders, **narrowed)
 
     def _orders_moved_by(self, figures: CleaningFigures, eligible: DataFrame) -> DataFrame:

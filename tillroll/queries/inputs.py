@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.joins import union_all
 from tillroll.plans.catalogue import select_products
 from tillroll.plans.payments import rollup_payments
-from tillroll.reports import orders, products, source_audits
+from tillroll.reports import losses, orders, products, source_audits
 from tillroll.settings import INSTALLMENT_TERMS, PRODUCT_SIZES, SATISFACTION_LEVELS
 from tillroll.sources import deliveries
 from tillroll.sources.folders import Location, child
@@ -76,6 +76,17 @@ def source_value_profile(spark: SparkSession, data_dir: Location) -> DataFrame:
     return source_audits.value_profile(dict(zip(names, read_tables(spark, data_dir, *names))))
 
 
+def time_text_faults(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The time text that cannot be read, grouped by what it looks like."""
+    names = list(losses.TIME_COLUMNS)
+    return losses.time_text_faults(dict(zip(names, read_tables(spark, data_dir, *names))))
+
+
+def respelling_losses(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The items and revenue lost to a category or status that differs only in case or spaces."""
+    return losses.respelling_losses(read_sources(spark, data_dir))
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: Location) -> DataFrame:
     """What each order paid against its prices plus freight."""
     items, payments = read_tables(spark, data_dir, "order_items", "payments")

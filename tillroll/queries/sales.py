@@ -8,14 +8,14 @@ from tillroll.operators.profiles import describe
 from tillroll.plans import report_files
 from tillroll.plans.audit import LOGGED_COLUMNS, AuditedSales
 from tillroll.plans.catalogue import count_selected_items
-from tillroll.plans.cleaning import clean_sales
+from tillroll.plans.cleaning import clean_sales, eligible_sales
 from tillroll.plans.combine import join_sales
 from tillroll.plans.fact import build_fact, fact_columns, load_fact
-from tillroll.reports import headline, quality
+from tillroll.reports import headline, losses, quality
 from tillroll.settings import SalesSettings
 from tillroll.sources.folders import Location, child
 from tillroll.sources.schemas import CATEGORY, ID_COLUMNS, ITEM_COLUMNS, PURCHASED
-from tillroll.sources.scratch import output_folder
+from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.tables import read_sources, write_table
 
 _REPORTED = ("order_id", "revenue", "review_score")
@@ -83,6 +83,12 @@ def quarantine_rejected_rows(
     return write_table(removed, path, partition_by=["rule"])
 
 
+def trim_sensitivity(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """The rows and revenue that other choices of price quantiles would keep."""
+    eligible = eligible_sales(read_sources(spark, data_dir), columns=["price", "freight_value"])
+    return losses.trim_sensitivity(materialize(eligible))
+
+
 def quality_report(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The fact's missing values, value ranges, date coverage and distinct ids."""
     fact = load_fact(spark, data_dir, *quality.WATCHED_COLUMNS, *ID_COLUMNS, PURCHASED)

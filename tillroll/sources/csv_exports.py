@@ -7,7 +7,7 @@ of which would damage review messages.
 from __future__ import annotations
 
 import os
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
 from tillroll.functions.columns import ColumnOrName, as_column
-from tillroll.functions.csv_text import null_if_missing
+from tillroll.functions.csv_text import null_if_missing, split_fields
 from tillroll.functions.times import TIME_FORMAT
-from tillroll.sources.folders import Location, child, require_replaceable
-from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.csv_splitting import has_multi_line_records, join_records, read_lines
+from tillroll.sources.folders import Location, child, largest_file, require_replaceable
+from tillroll.sources.schemas import SCHEMAS, SOURCE_KEYS
 from tillroll.sources.tables import SalesSources, SourceError, conform
 
+ONE_TASK_FILE_BYTES = 512 * 2**20
+
 # Left to detect the line end, the parser would also rewrite the line breaks inside quoted text.
 _DIALECT = {
     "header": True,
@@ -52,34 +55,46 @@ def read_csv(spark: SparkSession, path: Location, schema: StructType | str) -> D
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(os.fspath(path))
 
 
-def read_export(
-    spark: SparkSession, path: Location, name: str, *, single_line: bool = False
-) -> DataFrame:
+def read_export(spark: SparkSession, path: Location, name: str) -> DataFrame:
     """Load the raw CSV export of one table: a file, or a folder of files with the same header.
 
     Columns bind by header name. Missing-value tokens and unreadable numbers become null; other
-    text is left alone, so ids and postal codes keep their leading zeros.
-
-    Args:
-        single_line: Promise that no field holds a line break. Spark can then split one large
-            file over many tasks; otherwise each file is one task.
+    text is left alone, so ids and postal codes keep their leading zeros. A file over
+    `ONE_TASK_FILE_BYTES` is read by many tasks, even if its fields hold line breaks.
 
     Raises:
         SourceError: The export or one of its columns is missing.
     """
-    path = os.fspath(path)
-    reader = spark.read.options(**_DIALECT, multiLine=not single_line, enforceSchema=False)
     try:
-        text = reader.csv(path)
+        text = _read_text(spark, os.fspath(path))
     except AnalysisException as error:
         raise SourceError(f"source {name} cannot be read from {path}") from error
-    header = spark.read.text(path, lineSep="\n").first()
-    if header is not None and header.value.endswith("\r"):
-        text = _without_carriage_returns(text)
     text = text.withColumns({column: null_if_missing(column) for column in text.columns})
     return conform(_without_zero_fractions(text, name), name)
 
 
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    """All fields as text, under the header's names."""
+    lines = read_lines(spark, path)
+    is_large = largest_file(spark, path) > ONE_TASK_FILE_BYTES
+    text = spark.read.options(**_DIALECT, multiLine=not is_large, enforceSchema=False).csv(path)
+    header = lines.first()
+    if header is not None and header.value.endswith("\r"):
+        text = _without_carriage_returns(text)
+    if is_large and has_multi_line_records(lines):
+        return _split_into(text.columns, join_records(lines))
+    return text
+
+
+def _split_into(names: list[str], records: DataFrame) -> DataFrame:
+    """Split the records of `join_records` into columns, which every header must name alike."""
+    record = F.regexp_replace("record", r"\r\z", "")
+    rows = records.where(record != "").select("is_header", split_fields(record).alias("fields"))
+    complaint = F.raise_error(F.lit(f"CSV header does not conform to {names}"))
+    is_data = F.when(~F.col("is_header"), True).when(F.col("fields") != F.lit(names), complaint)
+    return rows.where(is_data).select(*(F.get("fields", i) for i in range(len(names)))).toDF(*names)
+
+
 def _without_carriage_returns(text: DataFrame) -> DataFrame:
     """Finish reading CRLF records, which were split at the LF and so still end in CR."""
     fields = [as_column(name) for name in text.columns]
@@ -101,20 +116,18 @@ def _without_zero_fractions(text: DataFrame, name: str) -> DataFrame:
 
 
 def read_exports(
-    spark: SparkSession,
-    folder: Location,
-    file_names: Mapping[str, str] | None = None,
-    single_line: Collection[str] = (),
+    spark: SparkSession, folder: Location, file_names: Mapping[str, str] | None = None
 ) -> SalesSources:
     """Load the seven inputs of a sales run from a folder of CSV exports.
 
     Args:
         file_names: The file of each table that is not called ``<table>.csv``.
-        single_line: Tables none of whose fields holds a line break; see `read_export`.
     """
+    files = {name: f"{name}.csv" for name in SOURCE_KEYS} | dict(file_names or {})
+    if unknown := files.keys() - SOURCE_KEYS.keys():
+        raise SourceError(f"there is no source called {', '.join(sorted(unknown))}")
 
     def read(name: str) -> DataFrame:
-        path = child(folder, (file_names or {}).get(name, f"{name}.csv"))
-        return read_export(spark, path, name, single_line=name in single_line)
+        return read_export(spark, child(folder, files[name]), name)
 
     return SalesSources.load(spark, read)

@@ -1,0 +1,69 @@
+"""Finding the records of a CSV file that is too large for one task.
+
+Spark reads a file whose fields hold line breaks in a single task, because a task that starts in the
+middle cannot tell whether it is inside quotes. But that follows from a count: a line with an odd
+number of quotes either opens a record that runs on or closes one. So the file is read as plain
+lines in parallel, and a running count of such lines says which belong together.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+_HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+# Whole fields, then a quoted one that is still open.
+_OPENS_A_FIELD = r'^(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
+_BLOCK = ["file", "block"]
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files' lines as ``value``, split at LF only, with their file and block."""
+    return spark.read.text(path, lineSep="\n").selectExpr(
+        "value",
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS block",
+        f"{_HAS_ODD_QUOTES} AS is_odd",
+    )
+
+
+def has_multi_line_records(lines: DataFrame) -> bool:
+    """Whether any line ends inside quotes."""
+    return not lines.where("is_odd = 1").isEmpty()
+
+
+def join_records(lines: DataFrame) -> DataFrame:
+    """The text of each ``record``, and whether it ``is_header`` of its file.
+
+    A quote in the middle of an unquoted field would throw the count off, and fails the job.
+    """
+    numbered = _number(lines)
+    whole = numbered.where("is_odd = 0 AND odd_lines % 2 = 0")
+    parts = numbered.where("is_odd = 1 OR odd_lines % 2 = 1")
+
+    value = F.col("value")
+    is_stray = F.expr("is_odd = 1 AND odd_lines % 2 = 1") & ~value.rlike(_OPENS_A_FIELD)
+    complaint = F.raise_error(F.format_string("stray quote in %s: %s", "file", "value"))
+    part = F.struct("block", "line", F.when(is_stray, complaint).otherwise(value).alias("text"))
+    joined = parts.groupBy("file", F.expr("(odd_lines + 1) DIV 2")).agg(
+        F.array_join(F.sort_array(F.collect_list(part))["text"], "\n").alias("value"),
+        F.max("is_header").alias("is_header"),
+    )
+    columns = ("value AS record", "is_header")
+    return whole.selectExpr(*columns).union(joined.selectExpr(*columns))
+
+
+def _number(lines: DataFrame) -> DataFrame:
+    """Add ``odd_lines``, counted from the start of the file through the line, and ``is_header``."""
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy(*_BLOCK).agg(F.sum("is_odd").alias("odd"))
+    offsets = blocks.select(*_BLOCK, F.sum("odd").over(earlier).alias("offset")).fillna(0)
+
+    so_far = Window.partitionBy(*_BLOCK).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    ordered = lines.withColumn("line", F.monotonically_increasing_id())
+    return ordered.join(offsets, _BLOCK).withColumns(
+        {
+            "odd_lines": F.col("offset") + F.sum("is_odd").over(so_far),
+            "is_header": (F.col("block") == 0) & (F.row_number().over(so_far) == 1),
+        }
+    )

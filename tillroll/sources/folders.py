@@ -40,6 +40,12 @@ def entries(spark: SparkSession, folder: Location) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def largest_file(spark: SparkSession, location: Location) -> int:
+    """The size in bytes of a file, or of the largest file in a folder."""
+    file_system, path = _open(spark, location)
+    return max((status.getLen() for status in file_system.listStatus(path)), default=0)
+
+
 def _create_unique(spark: SparkSession, parent: Location) -> str:
     folder = child(parent, f"tillroll-{uuid.uuid4().hex}")
     file_system, path = _open(spark, folder)
