@@ -2,9 +2,9 @@
 
 from tests.support import assert_same_rows, rows_of, shop
 from tillroll import SalesSettings, build_fact
-from tillroll.plans.audit import AuditedSales
+from tillroll.plans.audit import AuditedSales, removed_rows
 from tillroll.plans.catalogue import count_selected_items, select_products
-from tillroll.plans.combine import join_sales
+from tillroll.plans.combine import count_joined_rows, join_sales
 from tillroll.plans.fact import fact_columns
 from tillroll.reports import headline
 
@@ -115,23 +115,22 @@ def test_extra_item_columns_reach_the_fact_and_tell_rows_apart(spark):
 
 
 def test_each_removed_row_is_charged_to_the_first_rule_it_fails(spark):
-    audited = AuditedSales(
-        shop(
-            spark,
-            shop_orders=[
-                {"order_delivered_customer_date": "junk"},
-                {"order_delivered_customer_date": "other junk"},
-                {"order_id": "void", "order_status": None, "customer_id": None},
-            ],
-            order_items=[
-                *orders("void", "void"),
-                {"price": None},
-                {"order_item_id": 1},
-                {"order_item_id": 2},
-                {"price": 140.0},
-            ],
-        )
+    sources = shop(
+        spark,
+        shop_orders=[
+            {"order_delivered_customer_date": "junk"},
+            {"order_delivered_customer_date": "other junk"},
+            {"order_id": "void", "order_status": None, "customer_id": None},
+        ],
+        order_items=[
+            *orders("void", "void"),
+            {"price": None},
+            {"order_item_id": 1},
+            {"order_item_id": 2},
+            {"price": 140.0},
+        ],
     )
+    audited = AuditedSales(sources)
     assert rows_of(audited.log()) == [
         (0, "initial_rows", 10, None, None, None),
         (1, "not_delivered", 2, None, None, None),
@@ -140,7 +139,17 @@ def test_each_removed_row_is_charged_to_the_first_rule_it_fails(spark):
         (4, "price_outlier", 1, 40.0, 138.0, None),
     ]
     assert_same_rows(
-        audited.removed().groupBy("rule").count(),
+        removed_rows(sources).groupBy("rule").count(),
         [("not_delivered", 2), ("missing_critical", 2), ("duplicate", 3), ("price_outlier", 1)],
     )
     assert audited.cleaned().count() == 2
+
+
+def test_an_enormous_join_is_counted_without_being_run(spark):
+    sources = shop(
+        spark,
+        order_items=orders(None) * 10_000 + [{}],
+        reviews=orders(None) * 10_000,
+        shop_customers=[{"customer_id": None}] * 10_000,
+    )
+    assert rows_of(count_joined_rows(sources)) == [(10**12 + 1, 1)]

@@ -204,5 +204,5 @@ def test_recommendations_prefer_rules_and_skip_what_was_bought(spark):
         table(spark, "order_items", items), table(spark, "shop_orders", orders)
     )
     assert_same_rows(
-        suggested, [("y", 1, "b", 2 / 3, "bought_together"), ("y", 2, "z", 0.25, "best_seller")]
+        suggested, [("y", 1, "b", 2 / 3, "bought_together"), ("y", 2, "z", None, "best_seller")]
     )

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import require
 from tillroll.operators.joins import attach, union_all
-from tillroll.operators.ranking import running_totals, top_per_group
+from tillroll.operators.ranking import top_per_group
 from tillroll.plans.orders import is_sale
 from tillroll.reports.baskets import order_contents, product_orders, product_pairs
-from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.scratch import materialize
 
-_PURCHASE = ["customer_id", "product_id"]
+# The length of the shop's best-seller list.
+BEST_SELLERS = 20
 
 
 def recommend_products(
@@ -29,41 +29,25 @@ def recommend_products(
 
     One product suggests another if they share `min_shared` orders and these are `min_confidence` of
     its own. A suggestion's ``score`` adds up the confidences from all that the customer bought, and
-    its ``reason`` is bought_together. Places that stay open go to the most ordered products, with
-    the reason best_seller and their share of all orders as the score.
+    its ``reason`` is bought_together. Places that stay open are filled from the best-seller list,
+    with the reason best_seller and no score.
     """
     ids = ["order_id", "customer_id"]
     buyers = require(orders.where(is_sale(settings)), ids).select(*ids).distinct()
-    sold = attach(items.select("order_id", "product_id").distinct(), buyers, "order_id", "inner")
-    sold = materialize(require(sold, ["product_id"]))
-    contents, owned = concurrently(
-        items.sparkSession,
-        {
-            "contents": lambda: order_contents(sold),
-            "owned": lambda: materialize(sold.select(*_PURCHASE).distinct()),
-        },
-    ).values()
-
-    rules = _rules(product_pairs(contents, min_shared), min_confidence)
-    by_rule = attach(owned, rules, "product_id", "inner").selectExpr(
-        "customer_id", "suggested AS product_id", "confidence"
-    )
-    by_popularity = _best_sellers_for(owned, contents, places)
-    mentions = union_all([by_rule, by_popularity, owned.withColumn("is_owned", F.lit(True))])
-    merged = mentions.groupBy(*_PURCHASE).agg(
-        # Rounded, so that the order of addition cannot reorder equal scores.
-        (F.rint(F.sum("confidence") * 1e9) / 1e9).alias("confidence"),
-        F.max("popularity").alias("popularity"),
-        F.max("is_owned").alias("is_owned"),
-    )
-    best_first = [F.desc("confidence"), F.desc("popularity"), "product_id"]
-    unbought = merged.where("is_owned IS NULL")
-    return top_per_group(unbought, ["customer_id"], best_first, places, salted=False).selectExpr(
+    contents = require(items, ["product_id"]).select("order_id", "product_id").distinct()
+    sold = materialize(attach(contents, buyers, "order_id", "inner"))
+    delivered = order_contents(sold)
+    owned = sold.select("customer_id", "product_id").distinct()
+
+    rules = _rules(product_pairs(delivered, min_shared), min_confidence)
+    lists = _suggestion_lists(owned, _best_by_rules(owned, rules, places), _best_sellers(delivered))
+    numbered = lists.select("*", F.posexplode(F.slice("products", 1, places)).alias("i", "product"))
+    return numbered.selectExpr(
         "customer_id",
-        "place",
-        "product_id",
-        "coalesce(confidence, popularity) AS score",
-        "if(confidence IS NULL, 'best_seller', 'bought_together') AS reason",
+        "i + 1 AS place",
+        "product AS product_id",
+        "get(scores, i) AS score",
+        "if(i < size(scores), 'bought_together', 'best_seller') AS reason",
     )
 
 
@@ -76,16 +60,41 @@ def _rules(pairs: DataFrame, min_confidence: float) -> DataFrame:
     return directed.where(F.col("confidence") >= min_confidence)
 
 
-def _best_sellers_for(owned: DataFrame, contents: DataFrame, places: int) -> DataFrame:
-    """As many best sellers for each customer as leave `places` once their own are taken out."""
-    popular = product_orders(contents).withColumn("products", F.lit(1))
-    ranked = running_totals(popular, [], [F.desc("orders"), "product_id"], ["products"])
-    all_orders = contents.agg(F.count_distinct("order_id")).scalar()
-    chart = ranked.select(
-        F.col("running_products").alias("position"),
-        "product_id",
-        (F.col("orders") / all_orders).alias("popularity"),
+def _best_by_rules(owned: DataFrame, rules: DataFrame, places: int) -> DataFrame:
+    suggested = attach(owned, rules, "product_id", "inner").selectExpr(
+        "customer_id", "suggested AS product_id", "confidence"
+    )
+    mentions = union_all([suggested, owned.withColumn("is_owned", F.lit(True))])
+    # The sum is rounded, so that the order of addition cannot reorder equal scores.
+    scored = mentions.groupBy("customer_id", "product_id").agg(
+        (F.rint(F.sum("confidence") * 1e9) / 1e9).alias("score"),
+        F.max("is_owned").alias("is_owned"),
+    )
+    unbought = scored.where("is_owned IS NULL")
+    best_first = [F.desc("score"), "product_id"]
+    return top_per_group(unbought, ["customer_id"], best_first, places, salted=False)
+
+
+def _best_sellers(contents: DataFrame) -> list[str]:
+    most_ordered = product_orders(contents).orderBy(F.desc("orders"), "product_id")
+    return [row.product_id for row in most_ordered.take(BEST_SELLERS)]
+
+
+def _suggestion_lists(owned: DataFrame, picks: DataFrame, best_sellers: list[str]) -> DataFrame:
+    """Per customer, their picks and then the best sellers they lack, with the picks' scores."""
+
+    def gathered(condition: Column, value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(condition, value)))
+
+    product, is_pick = F.col("product_id"), F.isnotnull("place")
+    customers = union_all([picks, owned]).groupBy("customer_id")
+    lists = customers.agg(
+        gathered(is_pick, F.struct("place", "product_id", "score")).alias("picks"),
+        gathered(product.isin(best_sellers), product).alias("taken"),
+    )
+    fillers = F.array_except(F.lit(best_sellers).cast("array<string>"), "taken")
+    return lists.select(
+        "customer_id",
+        F.concat("picks.product_id", fillers).alias("products"),
+        F.col("picks.score").alias("scores"),
     )
-    positions = F.sequence(F.lit(1).cast("bigint"), F.col("count") + places)
-    wanted = owned.groupBy("customer_id").count().withColumn("position", F.explode(positions))
-    return attach(wanted, chart, "position", "inner").drop("count", "position")

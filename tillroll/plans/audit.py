@@ -1,23 +1,24 @@
 """Cleaning that accounts for every row it removes or repairs.
 
-Plain cleaning lets Spark drop unwanted orders at the scan. An audit has to join them too, which is
-why it is a plan of its own.
+A removed row is charged to the first rule that it fails: not_delivered, missing_critical, duplicate
+or price_outlier.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import total
 from tillroll.operators.cleaning import is_complete
 from tillroll.operators.copies import repeat_rows
 from tillroll.operators.joins import union_all
-from tillroll.plans.cleaning import measure, trim_and_fill
-from tillroll.plans.combine import COPIES, distinct_sales, orders_of_all_items
+from tillroll.plans.cleaning import keep_complete_sales, measure, trim_and_fill
+from tillroll.plans.combine import COPIES, count_joined_rows, distinct_sales, orders_of_all_items
 from tillroll.plans.orders import is_sale
+from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import SalesSources
@@ -25,14 +26,11 @@ from tillroll.sources.tables import SalesSources
 # All that `AuditedSales.log` reads.
 LOGGED_COLUMNS = ("price", "review_score", "payment_value")
 
-_REFUSAL = "_refusal"
-
 
 class AuditedSales:
-    """Runs the joins once, on creation, and gives the cleaned rows, the removed rows and the log.
+    """Runs the joins once, on creation, and gives both the cleaned rows and their log.
 
-    A removed row is charged to the first rule that it fails: not_delivered, missing_critical,
-    duplicate, price_outlier.
+    The rows that fail the first two rules are counted, but never put together.
     """
 
     def __init__(
@@ -42,40 +40,32 @@ class AuditedSales:
         columns: Sequence[str] | None = None,
     ):
         """`columns` narrows what is stored, for example to `LOGGED_COLUMNS`."""
-        sales = distinct_sales(sources.replace(shop_orders=orders_of_all_items(sources)), settings)
-        has_gap = ~is_complete(settings.critical_columns)
-        refusal = F.when(~is_sale(settings), "not_delivered").when(has_gap, "missing_critical")
-        judged = sales.withColumn(_REFUSAL, refusal)
-        self._rows = materialize(judged.select(*columns, COPIES, _REFUSAL) if columns else judged)
-        self._eligible = self._rows.where(F.isnull(_REFUSAL)).drop(_REFUSAL)
-        self.figures = measure(self._eligible, settings)
+        eligible = keep_complete_sales(distinct_sales(sources, settings), settings)
+        if columns:
+            eligible = eligible.select(*columns, COPIES)
+        joined = count_joined_rows(sources, settings)
+        done = concurrently(
+            eligible.sparkSession,
+            {"eligible": lambda: materialize(eligible), "joined": joined.first},
+        )
+        self._eligible = done["eligible"]
+        self._joined = done["joined"]
+        self._figures = measure(self._eligible, settings)
 
     def cleaned(self) -> DataFrame:
         """The rows that survive, filled."""
-        return trim_and_fill(self._eligible.drop(COPIES), self.figures)
-
-    def removed(self) -> DataFrame:
-        """Every row that does not survive, unfilled, with the ``rule`` that removed it."""
-        refused = self._rows.where(F.isnotnull(_REFUSAL)).withColumnRenamed(_REFUSAL, "rule")
-        duplicates = self._eligible.withColumns(
-            {COPIES: F.col(COPIES) - 1, "rule": F.lit("duplicate")}
-        )
-        outliers = self._eligible.where(~self._is_kept()).withColumns(
-            {COPIES: F.lit(1), "rule": F.lit("price_outlier")}
-        )
-        return repeat_rows(union_all([refused, duplicates, outliers]), COPIES)
+        return trim_and_fill(self._eligible.drop(COPIES), self._figures)
 
     def log(self) -> DataFrame:
         """One row per step, with the rows it removed or filled. A fill of no rows is left out."""
-        copies, refusal = F.col(COPIES), F.col(_REFUSAL)
-        is_eligible = refusal.isNull()
-        survives = is_eligible & self._is_kept()
+        joined_rows, sale_rows = self._joined
+        survives = self._figures.price_bounds.contain("price")
         removals = {
-            "initial_rows": total(copies),
-            "not_delivered": total(F.when(refusal == "not_delivered", copies)),
-            "missing_critical": total(F.when(refusal == "missing_critical", copies)),
-            "duplicate": total(F.when(is_eligible, copies - 1)),
-            "price_outlier": F.count_if(is_eligible & ~survives),
+            "initial_rows": F.lit(joined_rows),
+            "not_delivered": F.lit(joined_rows - sale_rows),
+            "missing_critical": sale_rows - total(COPIES),
+            "duplicate": total(COPIES) - F.count("*"),
+            "price_outlier": F.count("*") - F.count_if(survives),
         }
         fills = {
             f"fill_{name}": F.count_if(survives & F.isnull(name))
@@ -83,13 +73,13 @@ class AuditedSales:
         }
         counts = (removals | fills).items()
         entries = F.create_map(*(part for rule, rows in counts for part in (F.lit(rule), rows)))
-        steps = self._rows.agg(entries.alias("steps")).select(
+        steps = self._eligible.agg(entries.alias("steps")).select(
             F.posexplode("steps").alias("step", "rule", "rows_affected")
         )
 
         rule = F.col("rule")
-        bounds = self.figures.price_bounds.as_columns()
-        median_score = F.lit(self.figures.median_score).cast("double")
+        bounds = self._figures.price_bounds.as_columns()
+        median_score = F.lit(self._figures.median_score).cast("double")
         return steps.where(rule.isin(*removals) | (F.col("rows_affected") > 0)).withColumns(
             {
                 **{name: F.when(rule == "price_outlier", end) for name, end in bounds.items()},
@@ -97,5 +87,18 @@ class AuditedSales:
             }
         )
 
-    def _is_kept(self) -> Column:
-        return self.figures.price_bounds.contain("price").eqNullSafe(True)
+
+def removed_rows(sources: SalesSources, settings: SalesSettings = STANDARD) -> DataFrame:
+    """Every joined row that cleaning removes, unfilled, with the ``rule`` that removes it."""
+    sales = distinct_sales(sources.replace(shop_orders=orders_of_all_items(sources)), settings)
+    has_gap = ~is_complete(settings.critical_columns)
+    refusal = F.when(~is_sale(settings), "not_delivered").when(has_gap, "missing_critical")
+    judged = materialize(sales.withColumn("rule", refusal))
+
+    eligible = judged.where("rule IS NULL")
+    is_kept = measure(eligible.select("price"), settings).price_bounds.contain("price")
+    duplicates = eligible.withColumns({COPIES: F.col(COPIES) - 1, "rule": F.lit("duplicate")})
+    outliers = eligible.where(~is_kept.eqNullSafe(True)).withColumns(
+        {COPIES: F.lit(1), "rule": F.lit("price_outlier")}
+    )
+    return repeat_rows(union_all([judged.where("rule IS NOT NULL"), duplicates, outliers]), COPIES)

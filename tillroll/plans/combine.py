@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import quoted
+from tillroll.functions.money import total
 from tillroll.operators.copies import count_copies
 from tillroll.operators.joins import attach, attach_many, heavy_keys, union_all
 from tillroll.plans.catalogue import select_products
-from tillroll.plans.orders import parse_order_times
+from tillroll.plans.orders import is_sale, parse_order_times
 from tillroll.plans.payments import PAYMENT_COLUMNS, rollup_payments
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import CATEGORY, PRODUCT_MEASURES, SCHEMAS, SOURCE_CATEGORY
@@ -101,6 +102,42 @@ def orders_of_all_items(sources: SalesSources) -> DataFrame:
     return union_all([sources.shop_orders, ids.where("NOT is_known").select("order_id")])
 
 
+def count_joined_rows(sources: SalesSources, settings: SalesSettings = STANDARD) -> DataFrame:
+    """One row: how many rows `join_sales` has, and how many of them have the status of a sale.
+
+    Each side is counted per key and the counts are multiplied. The work is thus linear in the
+    sources, even where repeated or null keys would make the join itself enormous.
+    """
+    listings = _products(sources, settings).groupBy("product_id").count()
+    items = sources.order_items.select("order_id", "product_id")
+    lines = attach(items, listings, "product_id", "inner")
+    addresses = sources.shop_customers.groupBy("customer_id").count()
+    orders = attach(sources.shop_orders, addresses, "customer_id").fillna(1, ["count"])
+    sides = [
+        lines.selectExpr("order_id", "count AS lines"),
+        orders.select(
+            "order_id",
+            F.col("count").alias("orders"),
+            F.when(is_sale(settings), F.col("count")).alias("sales"),
+        ),
+        sources.reviews.selectExpr("order_id", "1 AS reviews"),
+    ]
+    sums = (F.sum(name).alias(name) for name in ("lines", "orders", "sales", "reviews"))
+    # An unknown order has a null customer, and so meets every customer row that has a null id.
+    nameless = sources.shop_customers.selectExpr("greatest(count_if(customer_id IS NULL), 1)")
+    reviewed_lines = F.expr("lines * coalesce(reviews, 1)")
+    return (
+        union_all(sides)
+        .groupBy("order_id")
+        .agg(*sums)
+        .withColumn("orders", F.coalesce("orders", nameless.scalar()))
+        .agg(
+            total(reviewed_lines * F.col("orders")).alias("joined_rows"),
+            total(reviewed_lines * F.col("sales")).alias("sale_rows"),
+        )
+    )
+
+
 def _products(sources: SalesSources, settings: SalesSettings) -> DataFrame:
     selected = select_products(sources.products, sources.category_translation, settings)
     return selected.drop(SOURCE_CATEGORY)

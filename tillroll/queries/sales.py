@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.profiles import describe
 from tillroll.plans import report_files
-from tillroll.plans.audit import LOGGED_COLUMNS, AuditedSales
+from tillroll.plans.audit import LOGGED_COLUMNS, AuditedSales, removed_rows
 from tillroll.plans.catalogue import count_selected_items
 from tillroll.plans.cleaning import clean_sales, eligible_sales
 from tillroll.plans.combine import join_sales
@@ -78,7 +78,7 @@ def quarantine_rejected_rows(
     spark: SparkSession, data_dir: Location, output_dir: Location | None = None
 ) -> DataFrame:
     """Store every row that cleaning removes, in one folder per rule."""
-    removed = AuditedSales(read_sources(spark, data_dir)).removed()
+    removed = removed_rows(read_sources(spark, data_dir))
     path = child(output_folder(spark, output_dir), "quarantine")
     return write_table(removed, path, partition_by=["rule"])
 
