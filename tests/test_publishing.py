@@ -5,11 +5,11 @@ import pytest
 
 from tests.support import assert_same_rows, row, rows_of, shop, table
 from tillroll import SalesSettings
+from tillroll.jobs import publish, star
+from tillroll.jobs.fact_store import FactStore
+from tillroll.jobs.order_store import OrderStore
 from tillroll.operators.joins import attach
-from tillroll.plans import publish, star
 from tillroll.plans.fact import load_fact
-from tillroll.plans.fact_store import FactStore
-from tillroll.plans.order_store import OrderStore
 from tillroll.queries.publishing import spreadsheet_sample
 from tillroll.sources.stored import KeyedTable
 

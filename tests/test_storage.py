@@ -1,9 +1,9 @@
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of
-from tillroll.sources.scratch import materialize
 from tillroll.sources.stored import BatchTable, KeyedTable
 from tillroll.sources.tables import SourceError, read_table
+from tillroll.storage.scratch import materialize
 
 SCHEMA = "k string, x int"
 

@@ -1,6 +1,6 @@
 """Tillroll: clean, enrich and report on an online shop's sales with PySpark."""
 
-from tillroll.plans.batch_run import run_sales_batch
+from tillroll.jobs.batch_run import run_sales_batch
 from tillroll.plans.fact import build_fact
 from tillroll.settings import SalesSettings
 from tillroll.sources.csv_exports import read_exports

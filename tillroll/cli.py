@@ -11,11 +11,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans.batch_run import run_sales_batch
-from tillroll.settings import STANDARD, SalesSettings
+from tillroll.jobs.batch_run import run_sales_batch
+from tillroll.settings import STANDARD, SalesSettings, SettingsError
 from tillroll.sources.deliveries import watch_landing_folder
-from tillroll.sources.folders import child
 from tillroll.sources.tables import SourceError, write_table
+from tillroll.storage.folders import child
 from tillroll.streaming.files import ingest_files
 
 _QUERY_MODULES = (
@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (SourceError, FileExistsError) as error:
+    except (SettingsError, SourceError, FileExistsError) as error:
         print(f"tillroll: {error}", file=sys.stderr)
         return 1
     return 0

@@ -11,18 +11,18 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.formats import from_dollars
 from tillroll.functions.money import total
+from tillroll.jobs.report_files import write_reports
 from tillroll.operators.joins import union_all
 from tillroll.plans.audit import AuditedSales
 from tillroll.plans.catalogue import count_selected_items
 from tillroll.plans.features import add_features
-from tillroll.plans.report_files import write_reports
 from tillroll.reports import products, quality, source_audits
 from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.csv_exports import read_exports, write_csv
-from tillroll.sources.folders import Location, child
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import SalesSources
+from tillroll.storage.folders import Location, child
+from tillroll.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

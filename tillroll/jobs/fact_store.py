@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.jobs.order_store import OrderStore
+from tillroll.jobs.report_files import write_reports
 from tillroll.operators.cleaning import Bounds
 from tillroll.operators.joins import attach
 from tillroll.plans.catalogue import count_selected_items
 from tillroll.plans.cleaning import CleaningFigures, eligible_sales, measure, trim_and_fill
 from tillroll.plans.features import add_features
-from tillroll.plans.order_store import VERSION, OrderStore
-from tillroll.plans.report_files import write_reports
 from tillroll.settings import STANDARD, SalesSettings
-from tillroll.sources.folders import Location, child
-from tillroll.sources.scratch import materialize
+from tillroll.sources.schemas import UPDATE_VERSION
 from tillroll.sources.stored import KeyedTable
 from tillroll.sources.tables import SalesSources
+from tillroll.storage.folders import Location, child
+from tillroll.storage.scratch import materialize
 
 
 class FactStore:
@@ -55,7 +56,7 @@ class FactStore:
         self._updated_orders.merge(updates)
         updated_ids = updates.select("order_id").distinct()
         current = attach(self._updated_orders.read(), updated_ids, "order_id", "semi")
-        orders = materialize(current.drop(*VERSION))
+        orders = materialize(current.drop(*UPDATE_VERSION))
         self._eligible.replace(eligible_sales(self._sources_of(orders), self._settings), orders)
 
         eligible = self._eligible.read()

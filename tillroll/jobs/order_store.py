@@ -9,12 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import require
 from tillroll.operators.joins import attach
-from tillroll.sources.folders import Location
-from tillroll.sources.schemas import SCHEMAS
+from tillroll.sources.schemas import SCHEMAS, UPDATE_VERSION
 from tillroll.sources.stored import KeyedTable
-
-# Of two updates to an order, the one that is greater in these columns wins.
-VERSION = ("updated_at", "update_id")
+from tillroll.storage.folders import Location
 
 _ORDER_COLUMNS = SCHEMAS["shop_orders"].names
 _NO_VERSION = ("CAST(NULL AS bigint) AS update_id", "CAST(NULL AS timestamp_ntz) AS updated_at")
@@ -22,7 +19,7 @@ _NO_VERSION = ("CAST(NULL AS bigint) AS update_id", "CAST(NULL AS timestamp_ntz)
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each order's winning update, whole, as a row of the order table with its version."""
-    winner = F.max(F.struct(*VERSION, *_ORDER_COLUMNS[1:])).alias("winner")
+    winner = F.max(F.struct(*UPDATE_VERSION, *_ORDER_COLUMNS[1:])).alias("winner")
     winners = require(updates, ["order_id"]).groupBy("order_id").agg(winner)
     return winners.select("order_id", "winner.*").select(*_ORDER_COLUMNS, "update_id", "updated_at")
 
@@ -55,10 +52,10 @@ class OrderStore:
     def merge(self, updates: DataFrame) -> None:
         """Replace all rows of each updated order by its winning update, or add the order."""
         versions = require(self.read(), ["update_id"]).select(
-            "order_id", F.struct(*VERSION).alias("stored")
+            "order_id", F.struct(*UPDATE_VERSION).alias("stored")
         )
         compared = attach(latest_updates(updates), versions, "order_id")
-        newer = compared.where(F.isnull("stored") | (F.struct(*VERSION) > F.col("stored")))
+        newer = compared.where(F.isnull("stored") | (F.struct(*UPDATE_VERSION) > F.col("stored")))
         self._table.replace(newer.drop("stored"))
 
     def read(self) -> DataFrame:

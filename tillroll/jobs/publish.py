@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import total
-from tillroll.sources.folders import Location
 from tillroll.sources.schemas import PURCHASED
 from tillroll.sources.tables import write_table
+from tillroll.storage.folders import Location
 
 MONTH = ("order_year", "order_month")
 

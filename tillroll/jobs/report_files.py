@@ -8,7 +8,7 @@ from tillroll.reports import headline
 from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.csv_exports import write_report
-from tillroll.sources.folders import Location, child
+from tillroll.storage.folders import Location, child
 
 
 def write_summary_statistics(

@@ -12,9 +12,9 @@ from tillroll.operators.calendar import date_span, each_day
 from tillroll.operators.joins import union_all
 from tillroll.plans.features import add_features
 from tillroll.settings import STANDARD, SalesSettings
-from tillroll.sources.folders import Location
 from tillroll.sources.schemas import CATEGORY, PRODUCT_MEASURES, PURCHASED, SCHEMAS
 from tillroll.sources.tables import write_tables
+from tillroll.storage.folders import Location
 
 DIMENSION_KEYS = {"dates": "date_key", "products": "product_key", "customers": "customer_key"}
 

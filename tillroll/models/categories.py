@@ -17,7 +17,7 @@ from tillroll.operators.groups import most_frequent
 from tillroll.operators.joins import attach
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.schemas import PRODUCT_MEASURES, SOURCE_CATEGORY
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 # The width of each grid's cells, in natural logarithms of a length.
 _CELL_WIDTHS = (0.3, 0.35, 0.4, 0.45, 0.55, 0.7, 1.0)

@@ -15,7 +15,7 @@ from tillroll.operators.cleaning import require
 from tillroll.operators.joins import attach
 from tillroll.plans.orders import parse_order_times, with_customer_state
 from tillroll.sources.schemas import DELIVERED, PURCHASED
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 _FACTORS = ("state", "month")
 # Each effect is pulled towards none, as if by this many further orders that show none.

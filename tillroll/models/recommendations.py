@@ -11,7 +11,7 @@ from tillroll.operators.ranking import top_per_group
 from tillroll.plans.orders import is_sale
 from tillroll.reports.baskets import order_contents, product_orders, product_pairs
 from tillroll.settings import STANDARD, SalesSettings
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 # The length of the shop's best-seller list.
 BEST_SELLERS = 20

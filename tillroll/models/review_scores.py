@@ -13,7 +13,7 @@ from tillroll.operators.cleaning import require
 from tillroll.plans.orders import dated_sales
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import DELIVERED, PURCHASED
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 LOWEST_SCORE = 1.0
 HIGHEST_SCORE = 5.0

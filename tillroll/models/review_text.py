@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.times import parse_time
 from tillroll.models.holdout import mark_holdout
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 POOR_BELOW = 3
 

@@ -9,7 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 # Orders and money are skewed towards a few resellers, so both are taken on a log scale.
 _AXES = {

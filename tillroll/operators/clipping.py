@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.groups import split_by_group_size
 from tillroll.operators.joins import attach, union_all
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 SMALL_GROUP_VALUES = 2048
 

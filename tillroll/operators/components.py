@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from tillroll.functions.columns import ColumnOrName
 from tillroll.functions.money import total
 from tillroll.operators.cleaning import require
 from tillroll.operators.joins import attach
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 # Each skips nulls.
 NAMED_AGGREGATES: dict[str, Callable[[str], Column]] = {

@@ -77,3 +77,9 @@ def heavy_keys(table: DataFrame, key: str) -> list[object]:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def side_by_side(*rows: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row tables, which Spark computes at the same time."""
+    stacked = union_all(rows)
+    return stacked.selectExpr(*(f"max({name}) AS {name}" for name in map(quoted, stacked.columns)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import ColumnOrName
 from tillroll.operators.joins import attach
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 _SALTS = 256
 

@@ -1 +1 @@
-"""The dataflows that turn the raw sources into the sales fact and keep it stored and current."""
+"""The dataflows that select, join, clean and enrich the raw sources into the sales fact."""

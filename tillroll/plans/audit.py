@@ -20,8 +20,8 @@ from tillroll.plans.combine import COPIES, count_joined_rows, distinct_sales, or
 from tillroll.plans.orders import is_sale
 from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import SalesSources
+from tillroll.storage.scratch import materialize
 
 # All that `AuditedSales.log` reads.
 LOGGED_COLUMNS = ("price", "review_score", "payment_value")

@@ -18,8 +18,8 @@ from tillroll.plans.combine import COPIES, distinct_sales
 from tillroll.plans.orders import is_sale
 from tillroll.plans.payments import PAYMENT_COLUMNS
 from tillroll.settings import STANDARD, SalesSettings
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import SalesSources
+from tillroll.storage.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -11,8 +11,8 @@ from tillroll.plans.cleaning import clean_sales
 from tillroll.plans.combine import JOINED_COLUMNS
 from tillroll.plans.features import add_features, feature_definitions, source_columns
 from tillroll.settings import STANDARD, SalesSettings
-from tillroll.sources.folders import Location
 from tillroll.sources.tables import SalesSources, read_sources
+from tillroll.storage.folders import Location
 
 
 def fact_columns(sources: SalesSources) -> list[str]:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.fact import load_fact
 from tillroll.reports import baskets, customers, delivery, orders, prices, products, trends
-from tillroll.sources.folders import Location
 from tillroll.sources.schemas import CATEGORY, ITEM_COLUMNS, PURCHASED
 from tillroll.sources.tables import read_table, read_tables
+from tillroll.storage.folders import Location
 
 
 def month_over_month(spark: SparkSession, data_dir: Location) -> DataFrame:

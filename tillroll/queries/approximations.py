@@ -8,10 +8,10 @@ from tillroll.plans.cleaning import eligible_sales, measure
 from tillroll.plans.fact import load_fact
 from tillroll.reports import estimates
 from tillroll.settings import SalesSettings
-from tillroll.sources.folders import Location, child
 from tillroll.sources.schemas import CATEGORY, ID_COLUMNS
-from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.tables import read_sources, read_table, write_table
+from tillroll.storage.folders import Location, child
+from tillroll.storage.scratch import materialize, output_folder
 
 
 def approx_price_bounds(spark: SparkSession, data_dir: Location) -> DataFrame:

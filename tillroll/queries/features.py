@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.plans.features import add_features, source_columns
 from tillroll.plans.orders import parse_order_times
-from tillroll.sources.folders import Location
 from tillroll.sources.schemas import PURCHASED, SOURCE_KEYS
 from tillroll.sources.tables import read_table
+from tillroll.storage.folders import Location
 
 
 def _preview(spark: SparkSession, data_dir: Location, table: str, *features: str) -> DataFrame:

@@ -10,10 +10,10 @@ from tillroll.plans.payments import rollup_payments
 from tillroll.reports import losses, orders, products, source_audits
 from tillroll.settings import INSTALLMENT_TERMS, PRODUCT_SIZES, SATISFACTION_LEVELS
 from tillroll.sources import deliveries
-from tillroll.sources.folders import Location, child
 from tillroll.sources.schemas import ITEM_COLUMNS
-from tillroll.sources.scratch import output_folder
 from tillroll.sources.tables import read_sources, read_table, read_tables
+from tillroll.storage.folders import Location, child
+from tillroll.storage.scratch import output_folder
 
 _CATALOGUE = ("products", "category_translation")
 

@@ -13,9 +13,9 @@ from tillroll.models.review_text import judge_messages
 from tillroll.models.segments import segment_customers
 from tillroll.plans.fact import load_fact
 from tillroll.reports.customers import customer_values
-from tillroll.sources.folders import Location
 from tillroll.sources.schemas import CATEGORY, PURCHASED
 from tillroll.sources.tables import read_table, read_tables
+from tillroll.storage.folders import Location
 
 
 def revenue_forecast(spark: SparkSession, data_dir: Location) -> DataFrame:

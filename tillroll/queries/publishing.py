@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import publish, star
+from tillroll.jobs import publish, star
+from tillroll.jobs.fact_store import FactStore
+from tillroll.jobs.order_store import OrderStore, arrival_batches
 from tillroll.plans.fact import load_fact
-from tillroll.plans.fact_store import FactStore
-from tillroll.plans.order_store import OrderStore, arrival_batches
 from tillroll.reports import dashboard
 from tillroll.sources.csv_exports import write_csv, write_report
-from tillroll.sources.folders import Location, child
 from tillroll.sources.schemas import CATEGORY, PURCHASED
-from tillroll.sources.scratch import output_folder
 from tillroll.sources.tables import read_sources, read_table, read_tables, write_table
+from tillroll.storage.folders import Location, child
+from tillroll.storage.scratch import output_folder
 
 
 def export_fact_csv(

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.jobs import report_files
 from tillroll.operators.profiles import describe
-from tillroll.plans import report_files
 from tillroll.plans.audit import LOGGED_COLUMNS, AuditedSales, removed_rows
 from tillroll.plans.catalogue import count_selected_items
 from tillroll.plans.cleaning import clean_sales, eligible_sales
@@ -13,10 +13,10 @@ from tillroll.plans.combine import join_sales
 from tillroll.plans.fact import build_fact, fact_columns, load_fact
 from tillroll.reports import headline, losses, quality
 from tillroll.settings import SalesSettings
-from tillroll.sources.folders import Location, child
 from tillroll.sources.schemas import CATEGORY, ID_COLUMNS, ITEM_COLUMNS, PURCHASED
-from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.tables import read_sources, write_table
+from tillroll.storage.folders import Location, child
+from tillroll.storage.scratch import materialize, output_folder
 
 _REPORTED = ("order_id", "revenue", "review_score")
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import revenue
+from tillroll.jobs.report_files import write_reports
 from tillroll.operators import copies, groups
 from tillroll.operators.cleaning import fill_missing
 from tillroll.operators.joins import attach, attach_many, heavy_keys, union_all
@@ -15,14 +16,13 @@ from tillroll.plans.combine import REVIEW_COLUMNS, join_sales
 from tillroll.plans.fact import build_fact, load_fact
 from tillroll.plans.orders import is_sale, parse_order_times
 from tillroll.plans.payments import rollup_payments
-from tillroll.plans.report_files import write_reports
 from tillroll.queries.sales import dataset_summary
 from tillroll.reports import headline, measures, quality
 from tillroll.settings import STANDARD
-from tillroll.sources.folders import Location
 from tillroll.sources.schemas import CATEGORY, ID_COLUMNS, PURCHASED, SOURCE_CATEGORY
-from tillroll.sources.scratch import materialize, output_folder
 from tillroll.sources.tables import read_sources, read_table, read_tables
+from tillroll.storage.folders import Location
+from tillroll.storage.scratch import materialize, output_folder
 
 _CATALOGUE = ("products", "category_translation")
 _LINE = ("order_id", "order_item_id")
@@ -185,8 +185,7 @@ def sales_kpis(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def global_modes(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The category and the price segment with most rows."""
-    fact = load_fact(spark, data_dir, CATEGORY, "price_segment")
-    return fact.agg(measures.row_count()).select("row_count", *headline.most_common(fact))
+    return headline.most_common(load_fact(spark, data_dir, CATEGORY, "price_segment"))
 
 
 def format_metrics(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -7,9 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.folders import Location, child
-from tillroll.sources.scratch import output_folder
 from tillroll.sources.tables import read_sources, read_table, stream_table
+from tillroll.storage.folders import Location, child
+from tillroll.storage.scratch import output_folder
 from tillroll.streaming import files, orders, sales
 
 

@@ -9,7 +9,7 @@ from tillroll.operators.cleaning import require
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import attach
 from tillroll.operators.pairs import frequent_pairs
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 
 def order_contents(items: DataFrame) -> DataFrame:

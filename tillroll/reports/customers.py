@@ -14,7 +14,7 @@ from tillroll.operators.ranking import top_per_group
 from tillroll.reports import measures
 from tillroll.session import concurrently
 from tillroll.sources.schemas import PURCHASED
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 _TOP_SCORE = 5
 

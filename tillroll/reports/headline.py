@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import formats
 from tillroll.functions.money import percent, total
 from tillroll.operators.groups import grouped_mode
+from tillroll.operators.joins import side_by_side
 from tillroll.reports import measures
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import CATEGORY, ID_COLUMNS, PURCHASED
@@ -34,13 +35,13 @@ METRICS = (
 SUMMARISED_COLUMNS = (*ID_COLUMNS, PURCHASED, CATEGORY, "price_segment", "revenue", "review_score")
 
 
-def most_common(fact: DataFrame, settings: SalesSettings = STANDARD) -> list[Column]:
+def most_common(fact: DataFrame, settings: SalesSettings = STANDARD) -> DataFrame:
     """``top_category`` and ``top_price_segment`` by rows; ties go to the first and the cheapest."""
     cheapest_first = settings.price_segments.position("price_segment")
-    return [
-        grouped_mode(fact, [], CATEGORY).scalar().alias("top_category"),
-        grouped_mode(fact, [], "price_segment", cheapest_first).scalar().alias("top_price_segment"),
-    ]
+    return side_by_side(
+        grouped_mode(fact, [], CATEGORY).toDF("top_category"),
+        grouped_mode(fact, [], "price_segment", cheapest_first).toDF("top_price_segment"),
+    )
 
 
 def headline_figures(
@@ -58,8 +59,8 @@ def headline_figures(
         *measures.revenue_figures(),
         measures.avg_rating(),
     )
-    retention = percent("row_count", initial_rows.scalar()).alias("retention_pct")
-    return totals.select("*", *most_common(fact, settings), retention)
+    figures = side_by_side(totals, most_common(fact, settings), initial_rows)
+    return figures.withColumn("retention_pct", percent("row_count", "initial_rows"))
 
 
 def format_figures(figures: DataFrame) -> DataFrame:

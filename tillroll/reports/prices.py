@@ -14,7 +14,7 @@ from tillroll.operators.quantiles import quantile_of_ranked, ranked_values
 from tillroll.plans.features import add_features
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import SOURCE_CATEGORY
-from tillroll.sources.scratch import materialize
+from tillroll.storage.scratch import materialize
 
 
 def _distinct_priced(items: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import percent, total
+from tillroll.operators.joins import side_by_side
 from tillroll.operators.profiles import MISSING
 from tillroll.reports import measures
 from tillroll.sources.schemas import ITEM_COLUMNS, PRODUCT_MEASURES
@@ -57,7 +58,7 @@ def dataset_summary(fact: DataFrame, initial_rows: DataFrame, column_count: int)
         column_count: The width of the whole fact, of which `fact` may be a part.
     """
     totals = fact.agg(measures.row_count(), measures.span_days(), *measures.revenue_figures())
-    return totals.withColumn("initial_rows", initial_rows.scalar()).select(
+    return side_by_side(totals, initial_rows).select(
         "initial_rows",
         "row_count",
         F.lit(column_count).alias("column_count"),

@@ -84,6 +84,10 @@ INSTALLMENT_TERMS = RuleSet(
 )
 
 
+class SettingsError(ValueError):
+    """A setting has an impossible value."""
+
+
 @dataclass(frozen=True)
 class SalesSettings:
     """What a run selects, how it cleans and how it labels.
@@ -117,9 +121,9 @@ class SalesSettings:
     def __post_init__(self) -> None:
         lower, upper = self.price_quantiles
         if not 0 <= lower <= upper <= 1:
-            raise ValueError(f"price_quantiles must rise within 0 to 1, got {lower} and {upper}")
+            raise SettingsError(f"price_quantiles must rise within 0 to 1, got {lower}, {upper}")
         if self.quantile_error is not None and not 0 < self.quantile_error < 1:
-            raise ValueError(f"quantile_error must lie between 0 and 1, got {self.quantile_error}")
+            raise SettingsError(f"quantile_error must lie within 0 to 1, got {self.quantile_error}")
 
 
 STANDARD = SalesSettings()

@@ -1 +1 @@
-"""Where tables come from and go to: schemas, Parquet, CSV, scratch space and stored tables."""
+"""Where tables come from and go to: schemas, Parquet, CSV and tables that change over time."""

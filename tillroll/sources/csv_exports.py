@@ -18,9 +18,9 @@ from tillroll.functions.columns import ColumnOrName, as_column
 from tillroll.functions.csv_text import null_if_missing, split_fields
 from tillroll.functions.times import TIME_FORMAT
 from tillroll.sources.csv_splitting import has_multi_line_records, join_records, read_lines
-from tillroll.sources.folders import Location, child, largest_file, require_replaceable
 from tillroll.sources.schemas import SCHEMAS, SOURCE_KEYS
 from tillroll.sources.tables import SalesSources, SourceError, conform
+from tillroll.storage.folders import Location, child, largest_file, require_replaceable
 
 ONE_TASK_FILE_BYTES = 512 * 2**20
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.functions.csv_text import null_if_missing, parse_number, split_fields, split_records
-from tillroll.sources.folders import Location, child
 from tillroll.sources.schemas import SCHEMAS
-from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import MICRO_BATCH_BYTES, write_tables
+from tillroll.storage.folders import Location, child
+from tillroll.storage.scratch import materialize
 
 DELIVERED_SOURCES = ("order_items", "reviews")
 

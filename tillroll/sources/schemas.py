@@ -96,6 +96,9 @@ SCHEMAS = {
 ITEM_COLUMNS = tuple(SCHEMAS["order_items"].names)
 ID_COLUMNS = ("order_id", "customer_id", "product_id")
 
+# Of two updates to an order, the one that is greater in these columns wins.
+UPDATE_VERSION = ("updated_at", "update_id")
+
 # The seven inputs of a sales run, each with the key by which it is joined.
 SOURCE_KEYS = {
     "order_items": ("order_id", "order_item_id"),

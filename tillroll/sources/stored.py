@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import attach
-from tillroll.sources.folders import Location, child, entries, exists
+from tillroll.storage.folders import Location, child, entries, exists
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"

@@ -14,8 +14,8 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StructField
 
 from tillroll.functions.columns import quoted
 from tillroll.session import concurrently
-from tillroll.sources.folders import Location, child, require_replaceable
 from tillroll.sources.schemas import OPEN_TABLES, SCHEMAS, SOURCE_KEYS
+from tillroll.storage.folders import Location, child, require_replaceable
 
 MICRO_BATCH_BYTES = 32 * 2**30
 

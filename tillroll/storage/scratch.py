@@ -11,20 +11,20 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.sources.folders import Location, child, folder_until_exit, temporary_folder
+from tillroll.session import is_local
+from tillroll.storage.folders import Location, child, folder_until_exit, temporary_folder
 
-_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SETTING = "spark.checkpoint.dir"
 _session_folder = cache(folder_until_exit)
 _creation = threading.Lock()
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    if not is_local(spark):
+        raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()
 
 

@@ -16,9 +16,9 @@ from tillroll.sources.deliveries import (
     parse_records,
     rejected_records,
 )
-from tillroll.sources.folders import Location, child
 from tillroll.sources.stored import BatchTable
-from tillroll.streaming.jobs import StreamJob, start
+from tillroll.storage.folders import Location, child
+from tillroll.streaming.runner import StreamJob, start
 
 FILE_LOG = "files"
 QUARANTINE = "rejected_records"

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import total
 from tillroll.functions.times import parse_time
 from tillroll.operators.cleaning import is_complete, require
-from tillroll.plans.order_store import VERSION
 from tillroll.plans.orders import dated_sales, is_sale, parse_order_times
 from tillroll.settings import STANDARD, SalesSettings
-from tillroll.sources.folders import Location, child
-from tillroll.sources.schemas import DELIVERED, PURCHASED
-from tillroll.streaming.jobs import StreamJob, keep_current, start
+from tillroll.sources.schemas import DELIVERED, PURCHASED, UPDATE_VERSION
+from tillroll.storage.folders import Location, child
+from tillroll.streaming.runner import StreamJob, keep_current, start
 
 LATE_AFTER_DAYS = 1
 REVIEW_PERIOD_DAYS = 60
@@ -29,7 +28,7 @@ def track_order_states(
     distinct = require(updates, ["order_id"]).dropDuplicates(["update_id"])
     histories = distinct.groupBy("order_id").agg(
         F.count("*").alias("updates"),
-        F.max(F.struct(*VERSION, "order_status")).alias("latest"),
+        F.max(F.struct(*UPDATE_VERSION, "order_status")).alias("latest"),
         F.min(F.when(is_sale(settings), F.col("updated_at"))).alias("first_delivered_at"),
     )
     states = histories.select(

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.functions.columns import quoted
-from tillroll.session import fallback_conf
-from tillroll.sources.folders import Location, child
+from tillroll.session import fallback_conf, is_local
 from tillroll.sources.stored import KeyedTable
+from tillroll.storage.folders import Location, child
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -46,7 +46,11 @@ def start(
             has arrived by now is done.
     """
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
-    with fallback_conf(spark, _STATE_ON_DISK):
+    defaults = dict(_STATE_ON_DISK)
+    if is_local(spark):
+        # Each state partition is a database of its own, and Spark's usual 200 swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    with fallback_conf(spark, defaults):
         return writer.trigger(**trigger).start(checkpointLocation=child(folder, "checkpoint"))
 
 

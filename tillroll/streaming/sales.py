@@ -13,12 +13,12 @@ from tillroll.plans.combine import COPIES, distinct_order_details, distinct_prod
 from tillroll.plans.orders import dated_sales, is_sale
 from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
-from tillroll.sources.folders import Location, child
 from tillroll.sources.schemas import PURCHASED
-from tillroll.sources.scratch import materialize, staged
 from tillroll.sources.stored import BatchTable
 from tillroll.sources.tables import SalesSources
-from tillroll.streaming.jobs import StreamJob, first_arrivals, start
+from tillroll.storage.folders import Location, child
+from tillroll.storage.scratch import materialize, staged
+from tillroll.streaming.runner import StreamJob, first_arrivals, start
 
 _TREND_SCHEMA = "year int, month int, item_rows bigint, orders bigint, revenue double"
 
