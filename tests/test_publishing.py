@@ -51,11 +51,13 @@ def test_joining_the_star_gives_the_fact_back(fact, tmp_path):
     assert {check.sales_rows for check in checks} == {fact.count()}
 
 
-def test_a_small_fact_is_sampled_whole_into_one_file(spark, messy_dir, fact, tmp_path):
+def test_the_sample_has_unchanged_rows_of_every_stratum(spark, messy_dir, fact, tmp_path):
     stratum = ["product_category_name_english", "price_segment"]
     sizes = Counter(rows_of(fact.select(stratum)))
-    sample = spreadsheet_sample(spark, messy_dir, tmp_path).select(*stratum, "stratum_rows")
-    assert Counter(rows_of(sample)) == {(*key, n): min(n, 200) for key, n in sizes.items()}
+    sample = spreadsheet_sample(spark, messy_dir, tmp_path)
+    drawn = Counter(rows_of(sample.select(*stratum, "stratum_rows")))
+    assert drawn == {(*key, rows): min(rows, 200) for key, rows in sizes.items()}
+    assert Counter(rows_of(sample.drop("stratum_rows"))) <= Counter(rows_of(fact))
     assert len(list(tmp_path.glob("*/*.csv"))) == 1
 
 

@@ -83,8 +83,8 @@ def check_star(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def check(name: str, key: str) -> DataFrame:
         members = tables[name].selectExpr(key, "1 AS member")
-        references = sales.selectExpr(key, "1 AS sale", "revenue")
-        per_key = union_all([members, references]).groupBy(key)
+        mentions = sales.selectExpr(key, "1 AS sale", "revenue")
+        per_key = union_all([members, mentions]).groupBy(key)
         counts = per_key.agg(
             F.count("member").alias("members"),
             F.count("sale").alias("sales"),

@@ -56,5 +56,7 @@ def _stand_ins(ids: DataFrame, dimensions: Sequence[str]) -> DataFrame:
         .agg(footprint)
         .groupBy("_kind", "_cells")
         .agg(F.min("_id").alias("_id"), F.count("*").alias("_ids"))
+        # What follows multiplies these few rows, so they must not end up in few tasks.
+        .repartition(ids.sparkSession.sparkContext.defaultParallelism, "_id")
         .select("_kind", "_id", "_ids", F.inline("_cells"))
     )

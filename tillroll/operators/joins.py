@@ -41,6 +41,7 @@ def attach(
     """
     keys = [on] if isinstance(on, str) else list(on)
     renamed = {key: f"_right_key_{position}" for position, key in enumerate(keys)}
+    # The hashes add nothing to the equality; they only give the join its own partitioning.
     test = "{0} <=> {1}" if match_nulls else "{0} = {1} AND hash({0}) = hash({1})"
     equal = " AND ".join(test.format(quoted(key), other) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())

@@ -13,7 +13,7 @@ from tillroll.sources.csv_exports import write_csv, write_report
 from tillroll.sources.schemas import CATEGORY, PURCHASED
 from tillroll.sources.tables import read_sources, read_table, read_tables, write_table
 from tillroll.storage.folders import Location, child
-from tillroll.storage.scratch import output_folder
+from tillroll.storage.scratch import materialize, output_folder
 
 
 def export_fact_csv(
@@ -28,9 +28,10 @@ def spreadsheet_sample(
     spark: SparkSession, data_dir: Location, output_dir: Location | None = None
 ) -> DataFrame:
     """Write one CSV file with 200 random fact rows of each category and price segment."""
-    sample = dashboard.spreadsheet_sample(load_fact(spark, data_dir))
+    sample = materialize(dashboard.spreadsheet_sample(load_fact(spark, data_dir)))
     path = child(output_folder(spark, output_dir), "spreadsheet_sample")
-    return write_report(sample, path, [CATEGORY, "price_segment", PURCHASED])
+    write_report(sample, path, [CATEGORY, "price_segment", PURCHASED])
+    return sample
 
 
 def dashboard_cube(

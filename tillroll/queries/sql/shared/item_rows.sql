@@ -1,6 +1,6 @@
--- The order items, with NaN as null.
+-- The order items, with NaN as null. It is found as text, as Parquet statistics hide it.
 SELECT * REPLACE (
-    if(isnan(price), NULL, price) AS price,
-    if(isnan(freight_value), NULL, freight_value) AS freight_value
+    if(price::VARCHAR LIKE '%nan', NULL, price) AS price,
+    if(freight_value::VARCHAR LIKE '%nan', NULL, freight_value) AS freight_value
 )
 FROM order_items

@@ -1,2 +1,5 @@
--- The reviews, with NaN as null.
-SELECT * REPLACE (if(isnan(review_score), NULL, review_score) AS review_score) FROM reviews
+-- The reviews, with NaN as null. It is found as text, as Parquet statistics hide it.
+SELECT * REPLACE (
+    if(review_score::VARCHAR LIKE '%nan', NULL, review_score) AS review_score
+)
+FROM reviews

@@ -98,14 +98,14 @@ def _split_into(names: list[str], records: DataFrame) -> DataFrame:
 def _without_carriage_returns(text: DataFrame) -> DataFrame:
     """Finish reading CRLF records, which were split at the LF and so still end in CR."""
     fields = [as_column(name) for name in text.columns]
-    cleaned = []
-    is_last = F.lit(True)
-    for field in reversed(fields):
-        is_empty_line = is_last & field.eqNullSafe("\r")
-        cleaned.append(F.when(is_last, F.regexp_replace(field, r"\r\z", "")).otherwise(field))
-        is_last = is_last & field.isNull()
+    is_last = [F.coalesce(*fields[i + 1 :], F.lit(None)).isNull() for i in range(len(fields))]
+    is_empty_line = is_last[0] & fields[0].eqNullSafe("\r")
+    cleaned = (
+        F.when(last, F.regexp_replace(field, r"\r\z", "")).otherwise(field)
+        for field, last in zip(fields, is_last)
+    )
     names = [name.removesuffix("\r") for name in text.columns]
-    return text.where(~is_empty_line).select(*reversed(cleaned)).toDF(*names)
+    return text.where(~is_empty_line).select(*cleaned).toDF(*names)
 
 
 def _without_zero_fractions(text: DataFrame, name: str) -> DataFrame:

@@ -110,10 +110,6 @@ class KeyedTable(_NumberedFolders):
     def _next(self, kind: str) -> _Commit:
         return self._commit(max((c.number for c in self._attempts()), default=0) + 1, kind)
 
-    def exists(self) -> bool:
-        """Whether anything has been stored yet."""
-        return bool(self._current())
-
     def overwrite(self, rows: DataFrame) -> None:
         """Make these rows the whole table. They may be derived from the table itself."""
         self._write(rows, self._next(_SNAPSHOT))
