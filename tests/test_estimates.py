@@ -2,10 +2,10 @@
 
 import pytest
 
-from tests.support import rows_of, run_sql
+from tests.support import rows_of, run_sql, shop
 from tillroll.queries import approximations
 from tillroll.queries.definitions import sql_definition
-from tillroll.reports.estimates import best_sellers
+from tillroll.reports.estimates import best_sellers, monthly_customer_sketches, rolling_customers
 
 
 @pytest.fixture(params=["messy", "sample"])
@@ -69,6 +69,14 @@ def test_rolling_customers(spark, data_dir):
         assert (order_rows, *counts) == (len(periods[0]), *map(near_count, periods))
 
 
+def test_sketches_of_new_orders_merge_with_stored_ones(spark):
+    old, new = (
+        monthly_customer_sketches(shop(spark, shop_orders=orders).shop_orders)
+        for orders in ([{}], [{}, {"customer_id": "newcomer"}])
+    )
+    assert rows_of(rolling_customers(old.union(new)).drop("month_start")) == [(3, 2, 2, 2)]
+
+
 def test_best_sellers(spark, data_dir):
     counts = dict(run_sql(data_dir, "SELECT product_id, count(*) FROM order_items GROUP BY 1")[1])
     counts.pop(None)

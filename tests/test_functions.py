@@ -119,6 +119,20 @@ def test_conversion_rounds_half_to_even_and_cents_half_up(spark):
     assert rounded == [Decimal("0.13"), Decimal("-0.13"), Decimal("10.01")]
 
 
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_money_adds_up_without_rounding_error(spark, partitions):
+    amounts = spark.range(0, 1_000_000, numPartitions=partitions).selectExpr("19.99D + 0.1D AS x")
+    assert values_of(amounts, money.total_amount("x")) == [20_090_000.0]
+
+
+@pytest.mark.parametrize(
+    ("amounts", "expected"),
+    [([None], 0), ([0.0625, 0.0625, -1.0], -0.875), ([1.0, float("inf")], float("inf"))],
+)
+def test_totals_keep_fractions_of_a_cent(spark, amounts, expected):
+    assert apply(spark, money.total_amount, "double", amounts) == [expected]
+
+
 def test_a_share_of_nothing_is_null(spark):
     assert apply(spark, lambda x: money.percent(F.lit(1), x), "int", [0, 8]) == [None, 12.5]
 

@@ -9,6 +9,9 @@ from tillroll.functions.columns import ColumnOrName, as_column
 
 MONEY = "decimal(18,2)"
 
+# How finely `total_amount` keeps fractions of a cent.
+_STEPS_PER_DOLLAR = 1e10
+
 
 def revenue(price: ColumnOrName = "price", freight: ColumnOrName = "freight_value") -> Column:
     """What one unit brings in: its price plus its freight, null if either is missing."""
@@ -25,16 +28,26 @@ def cents(amount: ColumnOrName) -> Column:
     return as_column(amount).cast(MONEY)
 
 
-def total(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of the non-null amounts, 0 if there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0))
+def total(number: ColumnOrName) -> Column:
+    """Aggregate: the sum of the non-null numbers, 0 if there are none."""
+    return F.coalesce(F.sum(number), F.lit(0))
 
 
-def total_cents(amount: ColumnOrName) -> Column:
-    """Aggregate: like `total`, over amounts rounded to cents.
+def total_amount(amount: ColumnOrName) -> Column:
+    """Aggregate: like `total` for dollars held as doubles, but the same in any row order.
 
-    The sum is exact and so independent of row order, which is what ranking by it needs.
+    A plain sum of doubles gathers a rounding error that differs from run to run and reaches cents
+    on a large table. Whole numbers add up exactly, so the cents and what is left below a cent are
+    summed as such.
     """
+    amount = as_column(amount)
+    whole_cents = F.rint(amount * 100)
+    remainder = F.rint((amount - whole_cents / 100) * _STEPS_PER_DOLLAR)
+    return total(whole_cents) / 100 + F.nanvl(total(remainder), F.lit(0.0)) / _STEPS_PER_DOLLAR
+
+
+def total_cents(amount: ColumnOrName) -> Column:
+    """Aggregate: the total of the amounts as a decimal, each rounded to cents first."""
     return total(cents(amount)).cast(MONEY)
 
 

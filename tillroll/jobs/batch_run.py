@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.formats import from_dollars
-from tillroll.functions.money import total
+from tillroll.functions.money import total_amount
 from tillroll.jobs.report_files import write_reports
 from tillroll.operators.joins import union_all
 from tillroll.plans.audit import AuditedSales
@@ -47,7 +47,7 @@ class BatchResult:
                 F.lit(name).alias("output_name"),
                 F.count("*").alias("row_count"),
                 F.lit(len(output.columns)).alias("column_count"),
-                total(amounts[name]).alias("total_revenue"),
+                total_amount(amounts[name]).alias("total_revenue"),
             )
             for name, output in self.outputs.items()
         )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
+from tillroll.functions.money import total_amount
 from tillroll.sources.schemas import PURCHASED
 from tillroll.sources.tables import write_table
 from tillroll.storage.folders import Location
@@ -39,7 +39,7 @@ def month_inventory(table: DataFrame) -> DataFrame:
     return table.groupBy(*MONTH).agg(
         F.count("*").alias("row_count"),
         F.count_distinct("order_id").alias("orders"),
-        total("revenue").alias("revenue"),
+        total_amount("revenue").alias("revenue"),
         F.min(PURCHASED).alias("first_purchase"),
         F.max(PURCHASED).alias("last_purchase"),
     )

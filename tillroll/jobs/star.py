@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
+from tillroll.functions.money import total, total_amount
 from tillroll.operators.calendar import date_span, each_day
 from tillroll.operators.joins import union_all
 from tillroll.plans.features import add_features
@@ -88,7 +88,7 @@ def check_star(tables: Mapping[str, DataFrame]) -> DataFrame:
         counts = per_key.agg(
             F.count("member").alias("members"),
             F.count("sale").alias("sales"),
-            F.sum("revenue").alias("revenue"),
+            total_amount("revenue").alias("revenue"),
         )
         return counts.agg(
             F.lit(name).alias("table_name"),
@@ -96,13 +96,13 @@ def check_star(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("count_if(members > 1) AS repeated_keys"),
             total(F.expr("if(members = 0, sales, 0)")).alias("orphan_rows"),
             total(F.expr("members * sales")).alias("sales_rows"),
-            total(F.expr("members * revenue")).alias("revenue"),
+            total_amount(F.expr("members * revenue")).alias("revenue"),
         )
 
     centre = sales.agg(
         F.lit("sales").alias("table_name"),
         F.count("*").alias("row_count"),
         F.count("*").alias("sales_rows"),
-        total("revenue").alias("revenue"),
+        total_amount("revenue").alias("revenue"),
     )
     return union_all([*(check(name, key) for name, key in DIMENSION_KEYS.items()), centre])

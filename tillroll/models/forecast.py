@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
 from tillroll.functions.times import month_number
 from tillroll.operators.calendar import date_span, each_month, fill_gaps
 from tillroll.reports import measures
@@ -30,7 +29,7 @@ def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
     """
     first, last = date_span(fact, PURCHASED)
     months = fact.groupBy(measures.category(), measures.purchase_month())
-    totals = months.agg(total("revenue").alias("revenue"))
+    totals = months.agg(measures.revenue())
     series = fill_gaps(totals, ["category"], "month_start", each_month(first, last, horizon))
 
     first_month, last_month = (month_number(F.lit(day).cast("date")) for day in (first, last))

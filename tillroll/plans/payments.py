@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
+from tillroll.functions.money import total_amount
 from tillroll.operators.cleaning import require
 from tillroll.operators.groups import most_frequent
 from tillroll.settings import STANDARD, SalesSettings
@@ -24,13 +24,13 @@ def rollup_payments(payments: DataFrame, settings: SalesSettings = STANDARD) ->
         .groupBy("order_id", "payment_type")
         .agg(
             F.expr("count(*) AS payments"),
-            F.expr("sum(payment_value) AS payment_value"),
+            total_amount("payment_value").alias("payment_value"),
             F.expr("max(payment_installments) AS payment_installments"),
         )
     )
     usual_type = most_frequent("payment_type", "payments")
     return by_type.groupBy("order_id").agg(
-        total("payment_value").alias("payment_value"),
+        total_amount("payment_value").alias("payment_value"),
         F.max("payment_installments").alias("payment_installments"),
         F.coalesce(usual_type, F.lit(settings.default_payment_type)).alias("payment_type"),
     )

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import percent, total, total_cents
+from tillroll.functions.money import percent, total_cents
 from tillroll.functions.times import month_number
 from tillroll.operators.quantiles import SortedColumn
 from tillroll.operators.ranking import top_per_group
@@ -23,10 +23,10 @@ def cohort_retention(fact: DataFrame) -> DataFrame:
     """For the customers who first bought in a month, how many buy again in each later month."""
     months = fact.groupBy("customer_id", measures.purchase_month())
     first_month = F.min("month_start").over(Window.partitionBy("customer_id"))
-    activity = months.agg(F.sum("revenue").alias("revenue")).withColumn("cohort_month", first_month)
+    activity = months.agg(measures.revenue()).withColumn("cohort_month", first_month)
     months_since = month_number("month_start") - month_number("cohort_month")
     cells = activity.groupBy("cohort_month", months_since.alias("months_since")).agg(
-        F.count("*").alias("active_customers"), total("revenue").alias("revenue")
+        F.count("*").alias("active_customers"), measures.revenue()
     )
     # Everyone is active in their cohort's first month.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
@@ -84,7 +84,7 @@ def top_cities_per_state(fact: DataFrame, places: int = 5) -> DataFrame:
     located = fact.withColumns(
         {"state": F.upper(F.trim("customer_state")), "city": F.lower(F.trim("customer_city"))}
     ).where("state != '' AND city != ''")
-    cities = located.groupBy("state", "city").agg(measures.exact_revenue(), measures.customers())
+    cities = located.groupBy("state", "city").agg(measures.revenue_in_cents(), measures.customers())
     states = located.groupBy("state").agg(total_cents("revenue").alias("state_revenue"))
     leaders = top_per_group(cities, ["state"], [F.desc("revenue"), "city"], places)
     share = percent("revenue", "state_revenue").alias("state_share_pct")

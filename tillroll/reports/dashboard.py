@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
 from tillroll.operators.cube import cube_distinct_counts
 from tillroll.operators.joins import attach
 from tillroll.operators.sampling import stratified_sample
@@ -24,14 +23,14 @@ def dashboard_cube(fact: DataFrame) -> DataFrame:
     rows = fact.withColumnRenamed(CATEGORY, "category")
     finest = rows.groupBy(*SLICERS).agg(
         measures.row_count(),
-        F.sum("revenue").alias("revenue"),
+        measures.revenue(),
         F.sum("review_score").alias("score_sum"),
         F.count("review_score").alias("scores"),
     )
     sums = finest.cube(*SLICERS).agg(
         F.grouping_id().cast("int").alias("rolled_up"),
         F.sum("row_count").alias("row_count"),
-        total("revenue").alias("revenue"),
+        measures.revenue(),
         F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("avg_rating"),
     )
     ids = {"orders": "order_id", "customers": "customer_id"}

@@ -10,7 +10,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import revenue, total
+from tillroll.functions.money import revenue, total, total_amount
 from tillroll.functions.times import month_number
 from tillroll.operators.cleaning import Bounds, require
 from tillroll.operators.quantiles import estimated_quantiles
@@ -51,7 +51,7 @@ def trimmed_summary(eligible: DataFrame, bounds: Bounds) -> DataFrame:
         F.count("*").alias("input_rows"),
         *(end.alias(name) for name, end in bounds.as_columns().items()),
         F.count_if(is_kept).alias("kept_rows"),
-        total(F.when(is_kept, revenue())).alias("total_revenue"),
+        total_amount(F.when(is_kept, revenue())).alias("total_revenue"),
     )
 
 
@@ -79,14 +79,20 @@ def monthly_customer_sketches(orders: DataFrame, settings: SalesSettings = STAND
 
 
 def rolling_customers(sketches: DataFrame) -> DataFrame:
-    """Buyers per month, in the twelve months to it and in all months to it, from sketches alone."""
+    """Buyers per month, in the twelve months to it and in all months to it, from sketches alone.
+
+    A month may have several sketches, so those of new orders can simply be appended to the old.
+    """
+    months = sketches.groupBy("month_start").agg(
+        F.sum("order_rows").alias("order_rows"), F.hll_union_agg("customers").alias("customers")
+    )
     history = Window.orderBy(month_number("month_start"))
 
     def customers_since(months_back: int) -> Column:
         merged = F.hll_union_agg("customers").over(history.rangeBetween(months_back, 0))
         return F.hll_sketch_estimate(merged)
 
-    return sketches.select(
+    return months.select(
         "month_start",
         "order_rows",
         customers_since(0).alias("month_customers"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import formats
-from tillroll.functions.money import percent, total
+from tillroll.functions.money import percent, total_amount
 from tillroll.operators.groups import grouped_mode
 from tillroll.operators.joins import side_by_side
 from tillroll.reports import measures
@@ -92,7 +92,7 @@ def category_summary(fact: DataFrame) -> DataFrame:
     """Rows with an order id, revenue and mean rating of each category that has sales."""
     return fact.groupBy(measures.category()).agg(
         F.count("order_id").alias("order_count"),
-        total("revenue").alias("total_revenue"),
+        total_amount("revenue").alias("total_revenue"),
         measures.avg_rating(),
     )
 
@@ -100,7 +100,7 @@ def category_summary(fact: DataFrame) -> DataFrame:
 def monthly_trend(fact: DataFrame) -> DataFrame:
     """Distinct orders, revenue and mean rating of each purchase month that has sales."""
     months = fact.groupBy(F.col("order_year").alias("year"), F.col("order_month").alias("month"))
-    return months.agg(measures.orders(), total("revenue").alias("revenue"), measures.avg_rating())
+    return months.agg(measures.orders(), measures.revenue(), measures.avg_rating())
 
 
 def metric_order() -> list[Column]:

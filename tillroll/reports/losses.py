@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import percent, revenue, total
+from tillroll.functions.money import percent, revenue, total_amount
 from tillroll.functions.times import parse_time
 from tillroll.operators.cleaning import Bounds
 from tillroll.operators.joins import attach, union_all
@@ -34,13 +34,13 @@ def trim_sensitivity(eligible: DataFrame, tails: Sequence[float] = USUAL_TAILS)
 
     def outcome(tail: float, bounds: Bounds) -> Column:
         is_kept = bounds.contain("price")
-        kept_revenue = total(F.when(is_kept, revenue()))
+        kept_revenue = total_amount(F.when(is_kept, revenue()))
         return F.struct(
             F.lit(float(tail)).alias("tail_share"),
             *(end.alias(name) for name, end in bounds.as_columns().items()),
             F.count_if(is_kept).alias("kept_rows"),
             kept_revenue.alias("kept_revenue"),
-            percent(kept_revenue, F.sum(revenue())).alias("kept_revenue_pct"),
+            percent(kept_revenue, total_amount(revenue())).alias("kept_revenue_pct"),
         )
 
     outcomes = map(outcome, tails, map(Bounds, quantiles, quantiles[len(tails) :]))
@@ -82,7 +82,7 @@ def respelling_losses(sources: SalesSources, settings: SalesSettings = STANDARD)
     return (
         lost.distinct()
         .groupBy(F.col(CATEGORY).alias("category"), "order_status")
-        .agg(F.count("*").alias("item_rows"), total(revenue()).alias("revenue"))
+        .agg(F.count("*").alias("item_rows"), total_amount(revenue()).alias("revenue"))
     )
 
 

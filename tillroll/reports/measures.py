@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total, total_cents
+from tillroll.functions.money import total_amount, total_cents
 from tillroll.functions.times import elapsed_days, month_start
 from tillroll.sources.schemas import CATEGORY, PURCHASED
 
@@ -40,7 +40,12 @@ def avg_rating() -> Column:
     return F.avg("review_score").alias("avg_rating")
 
 
-def exact_revenue() -> Column:
+def revenue() -> Column:
+    """Revenue, unrounded."""
+    return total_amount("revenue").alias("revenue")
+
+
+def revenue_in_cents() -> Column:
     """Revenue as a decimal, each row rounded to cents first."""
     return total_cents("revenue").alias("revenue")
 
@@ -65,4 +70,6 @@ def distinct_counts() -> list[Column]:
 
 def revenue_figures() -> list[Column]:
     """Total revenue, and mean revenue per row, which the reports call average order value."""
-    return [total("revenue").alias("total_revenue"), F.avg("revenue").alias("avg_order_value")]
+    amount = total_amount("revenue")
+    mean = F.try_divide(amount, F.count("revenue"))
+    return [amount.alias("total_revenue"), mean.alias("avg_order_value")]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import percent, total
+from tillroll.functions.money import percent, total_amount
 from tillroll.operators.cleaning import require
 from tillroll.operators.groups import most_frequent
 from tillroll.operators.quantiles import quantile_of_ranked, ranked_values
@@ -47,7 +47,7 @@ def order_level_sales(fact: DataFrame) -> DataFrame:
     contents = lines.groupBy("order_id").agg(
         F.count("*").alias("quantity"),
         F.count_distinct("product_id").alias("products"),
-        total("revenue").alias("revenue"),
+        measures.revenue(),
     )
     parts = rows.groupBy("order_id", measures.category()).agg(
         measures.row_count(),
@@ -69,8 +69,8 @@ def order_level_sales(fact: DataFrame) -> DataFrame:
 def category_order_value(fact: DataFrame) -> DataFrame:
     """Each category's mean and exact median value per order. An order counts in all it touches."""
     orders = require(fact, ["order_id"]).groupBy(measures.category(), "order_id")
-    ranked = ranked_values(orders.agg(total("revenue").alias("revenue")), ["category"], "revenue")
-    count, revenue = F.sum("rows"), F.sum(F.col("value") * F.col("rows"))
+    ranked = ranked_values(orders.agg(measures.revenue()), ["category"], "revenue")
+    count, revenue = F.sum("rows"), total_amount(F.col("value") * F.col("rows"))
     return ranked.groupBy("category").agg(
         count.alias("orders"),
         revenue.alias("total_revenue"),
@@ -84,7 +84,7 @@ def payment_mix(payments: DataFrame, settings: SalesSettings = STANDARD) -> Data
     orders = add_features(rollup_payments(payments, settings), settings, ["installment_category"])
     mix = orders.groupBy("payment_type", "installment_category").agg(
         F.count("*").alias("orders"),
-        F.sum("payment_value").alias("total_paid"),
+        total_amount("payment_value").alias("total_paid"),
         F.avg("payment_value").alias("avg_paid"),
     )
     all_paid = F.sum("total_paid").over(Window.partitionBy())

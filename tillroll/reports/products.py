@@ -40,7 +40,7 @@ def category_share(
 def top_products_per_category(fact: DataFrame, places: int = 10) -> DataFrame:
     """The products that earn most in each category, with their orders and rating."""
     products = require(fact, ["product_id"]).groupBy(measures.category(), "product_id")
-    totals = products.agg(measures.exact_revenue(), measures.orders(), measures.avg_rating())
+    totals = products.agg(measures.revenue_in_cents(), measures.orders(), measures.avg_rating())
     leaders = top_per_group(totals, ["category"], [F.desc("revenue"), "product_id"], places)
     return leaders.select("category", "place", "product_id", "revenue", "orders", "avg_rating")
 

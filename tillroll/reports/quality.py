@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import percent, total
+from tillroll.functions.money import percent, total_amount
 from tillroll.operators.joins import side_by_side
 from tillroll.operators.profiles import MISSING
 from tillroll.reports import measures
@@ -76,6 +76,6 @@ def revenue_double_counting(fact: DataFrame) -> DataFrame:
         F.sum("count").alias("fact_rows"),
         F.count("*").alias("item_lines"),
         F.count_if(F.col("count") > 1).alias("multiplied_lines"),
-        total(F.col("revenue") * F.col("count")).alias("reported_revenue"),
-        total("revenue").alias("line_revenue"),
+        total_amount(F.col("revenue") * F.col("count")).alias("reported_revenue"),
+        total_amount("revenue").alias("line_revenue"),
     )

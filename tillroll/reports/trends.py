@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import MONEY, percent, total
+from tillroll.functions.money import MONEY, percent, total, total_amount
 from tillroll.functions.times import month_number, week_start
 from tillroll.operators.calendar import date_span, each_day, each_month, fill_gaps
 from tillroll.operators.cleaning import fill_missing
@@ -15,7 +15,7 @@ from tillroll.sources.schemas import PURCHASED
 
 def month_over_month(fact: DataFrame) -> DataFrame:
     """Each month's revenue against the month and the year before. Months without trade count."""
-    totals = fact.groupBy(measures.purchase_month()).agg(measures.exact_revenue())
+    totals = fact.groupBy(measures.purchase_month()).agg(measures.revenue_in_cents())
     months = fill_gaps(totals, [], "month_start", each_month(*date_span(fact, PURCHASED)))
     revenue = F.col("revenue")
     last_month, last_year = (F.lag(revenue, n).over(Window.orderBy("month_start")) for n in (1, 12))
@@ -32,7 +32,7 @@ def category_ranking(fact: DataFrame) -> DataFrame:
     """The categories' rank and share in each month, and their rank in the calendar month before."""
     totals = fact.groupBy(measures.purchase_month(), measures.category())
     month = Window.partitionBy("month_start")
-    ranked = totals.agg(measures.exact_revenue()).withColumns(
+    ranked = totals.agg(measures.revenue_in_cents()).withColumns(
         {
             "revenue_rank": F.dense_rank().over(month.orderBy(F.desc("revenue"))),
             "share_pct": percent("revenue", F.sum("revenue").over(month)),
@@ -49,10 +49,10 @@ def seasonality_profile(fact: DataFrame) -> DataFrame:
     Growth is not removed, so months that fall late in the span look stronger.
     """
     months = fact.groupBy(measures.category(), measures.purchase_month())
-    totals = months.agg(total("revenue").alias("revenue"))
+    totals = months.agg(measures.revenue())
     series = fill_gaps(totals, ["category"], "month_start", each_month(*date_span(fact, PURCHASED)))
     seasons = series.groupBy("category", F.month("month_start").alias("month")).agg(
-        F.count("*").cast("int").alias("months_seen"), total("revenue").alias("revenue")
+        F.count("*").cast("int").alias("months_seen"), measures.revenue()
     )
     category = Window.partitionBy("category")
     mean = F.col("revenue") / F.col("months_seen")
@@ -70,8 +70,8 @@ def weekly_trend(fact: DataFrame) -> DataFrame:
         F.weekofyear(monday).alias("iso_week"),
     ).agg(
         measures.orders(),
-        total("revenue").alias("revenue"),
-        total(F.when(F.col("is_weekend") == 1, F.col("revenue"))).alias("weekend_revenue"),
+        measures.revenue(),
+        total_amount(F.expr("if(is_weekend = 1, revenue, NULL)")).alias("weekend_revenue"),
         measures.avg_rating(),
     )
 
@@ -79,7 +79,7 @@ def weekly_trend(fact: DataFrame) -> DataFrame:
 def daily_rolling_revenue(fact: DataFrame) -> DataFrame:
     """Each category's revenue on every day, over the last 7 and 28 days and in the year so far."""
     days = fact.groupBy(measures.category(), F.to_date(PURCHASED).alias("order_date"))
-    totals = days.agg(measures.exact_revenue())
+    totals = days.agg(measures.revenue_in_cents())
     series = fill_gaps(totals, ["category"], "order_date", each_day(*date_span(fact, PURCHASED)))
 
     def revenue_over(window: WindowSpec) -> Column:

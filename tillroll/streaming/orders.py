@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import total
+from tillroll.functions.money import total_amount
 from tillroll.functions.times import parse_time
 from tillroll.operators.cleaning import is_complete, require
 from tillroll.plans.orders import dated_sales, is_sale, parse_order_times
@@ -76,7 +76,7 @@ def keep_payment_rollup(
     orders = require(payments, ["order_id"]).groupBy("order_id")
     summaries = orders.agg(
         F.count("*").alias("payment_rows"),
-        total("payment_value").alias("payment_value"),
+        total_amount("payment_value").alias("payment_value"),
         F.max("payment_installments").alias("payment_installments"),
         F.coalesce(usual_type, F.lit(settings.default_payment_type)).alias("payment_type"),
     )

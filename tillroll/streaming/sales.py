@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import revenue, total
+from tillroll.functions.money import revenue, total_amount
 from tillroll.operators.cleaning import require
 from tillroll.operators.joins import attach
 from tillroll.plans.cleaning import keep_complete_sales
 from tillroll.plans.combine import COPIES, distinct_order_details, distinct_products, enrich_items
 from tillroll.plans.orders import dated_sales, is_sale
+from tillroll.reports import measures
 from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import PURCHASED
@@ -79,16 +80,17 @@ def keep_monthly_trend(
     reports = BatchTable(spark, child(folder, "table"), _TREND_SCHEMA)
 
     def add_to_report(news: DataFrame, batch_id: int) -> None:
-        per_order = news.groupBy("order_id").agg(
+        amounts = news.select("*", "item.price", "item.freight_value")
+        per_order = amounts.groupBy("order_id").agg(
             F.count("item").alias("item_rows"),
             F.count_if(F.isnull("item")).alias("orders"),
-            F.sum(revenue(F.col("item.price"), F.col("item.freight_value"))).alias("revenue"),
+            total_amount(revenue()).alias("revenue"),
         )
-        totals = (total(name).alias(name) for name in ("item_rows", "orders", "revenue"))
+        counts = (F.sum(name).alias(name) for name in ("item_rows", "orders"))
         with staged(per_order, spark) as gains:
             dated = attach(gains, order_months, "order_id", "inner").drop("order_id")
             months = dated.unionByName(reports.read_latest()).groupBy("year", "month")
-            reports.write(months.agg(*totals), batch_id)
+            reports.write(months.agg(*counts, measures.revenue()), batch_id)
 
     announcements = require(items, ["order_id"]).selectExpr(
         "order_id", "explode(array(struct(* EXCEPT (order_id)), NULL)) AS item"
