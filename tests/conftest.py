@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 from tests.messy_shop import messy_tables
 from tests.support import save_tables
 
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +21,8 @@ def spark():
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with clock changes, so that any dependence on the session's zone shows.
         .config("spark.sql.session.timeZone", "America/New_York")
-        # The tests run many small, similar plans; these two settings only make that quicker.
+        # The tests run many small, similar plans; these settings only make that quicker.
+        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()

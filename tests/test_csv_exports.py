@@ -76,6 +76,7 @@ def test_columns_bind_by_name_and_line_breaks_stay(spark, tmp_path, any_files, l
         "",
         ',," ""hi"", there\\",five,"o2"',
         "short",
+        "long,x,text,1,o3,surplus",
         ",,,,",
     ]
     path = export(tmp_path, line_end.join(lines) + line_end)
@@ -83,6 +84,7 @@ def test_columns_bind_by_name_and_line_breaks_stay(spark, tmp_path, any_files, l
         ("007", 4.0, "one\r\ntwo\nthree", "today"),
         ("o2", None, ' "hi", there\\', None),
         (None, None, None, "short"),
+        ("o3", 1.0, "text", "long"),
         (None, None, None, None),
     ]
     assert_same_rows(read_export(spark, path, "reviews"), expected)

@@ -16,7 +16,14 @@ from tillroll.operators.cleaning import is_complete
 from tillroll.operators.copies import repeat_rows
 from tillroll.operators.joins import union_all
 from tillroll.plans.cleaning import keep_complete_sales, measure, trim_and_fill
-from tillroll.plans.combine import COPIES, count_joined_rows, distinct_sales, orders_of_all_items
+from tillroll.plans.combine import (
+    COPIES,
+    Copies,
+    combine,
+    count_joined_rows,
+    with_parsed_times,
+    with_unknown_orders,
+)
 from tillroll.plans.orders import is_sale
 from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
@@ -40,7 +47,8 @@ class AuditedSales:
         columns: Sequence[str] | None = None,
     ):
         """`columns` narrows what is stored, for example to `LOGGED_COLUMNS`."""
-        eligible = keep_complete_sales(distinct_sales(sources, settings), settings)
+        sales = combine(with_parsed_times(sources), settings, Copies.COUNT)
+        eligible = keep_complete_sales(sales, settings)
         if columns:
             eligible = eligible.select(*columns, COPIES)
         joined = count_joined_rows(sources, settings)
@@ -90,7 +98,7 @@ class AuditedSales:
 
 def removed_rows(sources: SalesSources, settings: SalesSettings = STANDARD) -> DataFrame:
     """Every joined row that cleaning removes, unfilled, with the ``rule`` that removes it."""
-    sales = distinct_sales(sources.replace(shop_orders=orders_of_all_items(sources)), settings)
+    sales = combine(with_parsed_times(with_unknown_orders(sources)), settings, Copies.COUNT)
     has_gap = ~is_complete(settings.critical_columns)
     refusal = F.when(~is_sale(settings), "not_delivered").when(has_gap, "missing_critical")
     judged = materialize(sales.withColumn("rule", refusal))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.functions.money import revenue
 from tillroll.operators.cleaning import Bounds, fill_missing, median, quantile_bounds, require
-from tillroll.plans.combine import COPIES, distinct_sales
+from tillroll.plans.combine import Copies, combine, with_parsed_times
 from tillroll.plans.orders import is_sale
 from tillroll.plans.payments import PAYMENT_COLUMNS
 from tillroll.settings import STANDARD, SalesSettings
@@ -46,8 +46,8 @@ def eligible_sales(
         columns: Keep only these and what is needed to clean them. The rows stay the same.
     """
     with_payments = columns is None or any(name in columns for name in PAYMENT_COLUMNS)
-    sales = distinct_sales(sources, settings, with_payments=with_payments)
-    eligible = keep_complete_sales(sales, settings).drop(COPIES)
+    sales = combine(with_parsed_times(sources), settings, Copies.DROP, with_payments=with_payments)
+    eligible = keep_complete_sales(sales, settings)
     if columns is None:
         return eligible
     needed = {*columns, "price", "freight_value"} if with_payments else {*columns, "price"}

@@ -10,6 +10,8 @@ split a heavy product, order or customer in every one of them.
 
 from __future__ import annotations
 
+from enum import Enum, auto
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,49 +40,67 @@ JOINED_COLUMNS = (
 )
 
 
+class Copies(Enum):
+    """What to do with rows that are equal in all columns."""
+
+    KEEP = auto()
+    DROP = auto()
+    COUNT = auto()
+
+    def apply(self, side: DataFrame, name: str) -> DataFrame:
+        """Treat one side of the joins; a count gets a column of that side's own."""
+        if self is Copies.COUNT:
+            return count_copies(side, f"{COPIES}_{name}")
+        return side.distinct() if self is Copies.DROP else side
+
+
 def join_sales(sources: SalesSources, settings: SalesSettings = STANDARD) -> DataFrame:
     """Every combination of a selected item with its partners. Nothing is parsed or removed."""
-    orders = _with_reviews_and_customers(orders_of_all_items(sources), sources, distinct=False)
-    details = _with_payments(orders, sources, settings)
-    return enrich_items(sources.order_items, _products(sources, settings), details)
+    return combine(with_unknown_orders(sources), settings, Copies.KEEP)
 
 
-def distinct_sales(
-    sources: SalesSources, settings: SalesSettings = STANDARD, *, with_payments: bool = True
+def combine(
+    sources: SalesSources, settings: SalesSettings, copies: Copies, *, with_payments: bool = True
 ) -> DataFrame:
-    """The distinct joined rows of items that have an order, with times parsed and their `COPIES`.
+    """The joined rows of the selected items that have an order.
 
-    Two joined rows are equal exactly if all their parts are. So each narrow input is deduplicated
-    on its own, and copies never get to multiply one another.
+    Two joined rows are equal exactly if all their parts are. So copies are dropped, or counted into
+    `COPIES`, in each narrow input on its own, and never get to multiply one another.
 
     Args:
         with_payments: Payments change no row count, so they can be left out where not needed.
     """
     return enrich_items(
-        count_copies(sources.order_items, f"{COPIES}_items"),
-        distinct_products(sources, settings),
-        distinct_order_details(sources, settings, with_payments=with_payments),
+        copies.apply(sources.order_items, "items"),
+        product_details(sources, settings, copies),
+        order_details(sources, settings, copies, with_payments=with_payments),
     )
 
 
-def distinct_products(sources: SalesSources, settings: SalesSettings = STANDARD) -> DataFrame:
-    """The product side of `distinct_sales`."""
-    return count_copies(_products(sources, settings), f"{COPIES}_products")
+def product_details(sources: SalesSources, settings: SalesSettings, copies: Copies) -> DataFrame:
+    """The product side of `combine`."""
+    selected = select_products(sources.products, sources.category_translation, settings)
+    return copies.apply(selected.drop(SOURCE_CATEGORY), "products")
 
 
-def distinct_order_details(
-    sources: SalesSources, settings: SalesSettings = STANDARD, *, with_payments: bool = True
+def order_details(
+    sources: SalesSources, settings: SalesSettings, copies: Copies, *, with_payments: bool = True
 ) -> DataFrame:
-    """The order side of `distinct_sales`."""
-    orders = count_copies(parse_order_times(sources.shop_orders), f"{COPIES}_orders")
-    details = _with_reviews_and_customers(orders, sources, distinct=True)
-    return _with_payments(details, sources, settings) if with_payments else details
+    """The order side of `combine`: orders with their reviews, customers and payments."""
+    details = copies.apply(sources.shop_orders, "orders")
+    reviews = sources.reviews.selectExpr("order_id", *REVIEW_COLUMNS)
+    for key, table in {"order_id": reviews, "customer_id": sources.shop_customers}.items():
+        details = attach_many(details, copies.apply(table, key), key, heavy_keys(table, key))
+    if not with_payments:
+        return details
+    payments = rollup_payments(sources.payments, settings)
+    return attach(details, payments, "order_id", match_nulls=False)
 
 
-def enrich_items(items: DataFrame, products: DataFrame, order_details: DataFrame) -> DataFrame:
+def enrich_items(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
     """Join the three sides. Where they count their copies, the counts multiply into `COPIES`."""
     lines = attach(items, products, "product_id", "inner")
-    sales = attach(lines, order_details, "order_id", "inner")
+    sales = attach(lines, orders, "order_id", "inner")
     available = sales.columns
     counts = [name for name in available if name.startswith(COPIES)]
     wanted = (*items.columns, *JOINED_COLUMNS)
@@ -90,16 +110,21 @@ def enrich_items(items: DataFrame, products: DataFrame, order_details: DataFrame
     return sales.selectExpr(*output)
 
 
-def orders_of_all_items(sources: SalesSources) -> DataFrame:
-    """The orders, plus an otherwise empty row for each order id that only the items know.
+def with_parsed_times(sources: SalesSources) -> SalesSources:
+    """The sources with the orders' times parsed, which makes all unreadable ones equal."""
+    return sources.replace(shop_orders=parse_order_times(sources.shop_orders))
+
+
+def with_unknown_orders(sources: SalesSources) -> SalesSources:
+    """The sources with an otherwise empty order for each order id that only the items know.
 
-    An inner join to these keeps every item, and an unknown order still finds its reviews and
-    payments.
+    `combine` then keeps every item, and an unknown order still finds its reviews and payments.
     """
     known = sources.shop_orders.selectExpr("order_id", "true AS is_known")
     ordered = sources.order_items.selectExpr("order_id", "false AS is_known")
     ids = known.union(ordered).groupBy("order_id").agg(F.max("is_known").alias("is_known"))
-    return union_all([sources.shop_orders, ids.where("NOT is_known").select("order_id")])
+    unknown = ids.where("NOT is_known").select("order_id")
+    return sources.replace(shop_orders=union_all([sources.shop_orders, unknown]))
 
 
 def count_joined_rows(sources: SalesSources, settings: SalesSettings = STANDARD) -> DataFrame:
@@ -108,7 +133,7 @@ def count_joined_rows(sources: SalesSources, settings: SalesSettings = STANDARD)
     Each side is counted per key and the counts are multiplied. The work is thus linear in the
     sources, even where repeated or null keys would make the join itself enormous.
     """
-    listings = _products(sources, settings).groupBy("product_id").count()
+    listings = product_details(sources, settings, Copies.KEEP).groupBy("product_id").count()
     items = sources.order_items.select("order_id", "product_id")
     lines = attach(items, listings, "product_id", "inner")
     addresses = sources.shop_customers.groupBy("customer_id").count()
@@ -136,23 +161,3 @@ def count_joined_rows(sources: SalesSources, settings: SalesSettings = STANDARD)
             total(reviewed_lines * F.col("sales")).alias("sale_rows"),
         )
     )
-
-
-def _products(sources: SalesSources, settings: SalesSettings) -> DataFrame:
-    selected = select_products(sources.products, sources.category_translation, settings)
-    return selected.drop(SOURCE_CATEGORY)
-
-
-def _with_reviews_and_customers(
-    orders: DataFrame, sources: SalesSources, *, distinct: bool
-) -> DataFrame:
-    reviews = sources.reviews.selectExpr("order_id", *REVIEW_COLUMNS)
-    for key, table in {"order_id": reviews, "customer_id": sources.shop_customers}.items():
-        partners = count_copies(table, f"{COPIES}_by_{key}") if distinct else table
-        orders = attach_many(orders, partners, key, heavy_keys(table, key))
-    return orders
-
-
-def _with_payments(orders: DataFrame, sources: SalesSources, settings: SalesSettings) -> DataFrame:
-    payments = rollup_payments(sources.payments, settings)
-    return attach(orders, payments, "order_id", match_nulls=False)

@@ -10,11 +10,11 @@ import os
 from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tillroll.functions.columns import ColumnOrName, as_column
+from tillroll.functions.columns import ColumnOrName, as_column, quoted
 from tillroll.functions.csv_text import null_if_missing, split_fields
 from tillroll.functions.times import TIME_FORMAT
 from tillroll.sources.csv_splitting import has_multi_line_records, join_records, read_lines
@@ -22,7 +22,8 @@ from tillroll.sources.schemas import SCHEMAS, SOURCE_KEYS
 from tillroll.sources.tables import SalesSources, SourceError, conform
 from tillroll.storage.folders import Location, child, largest_file, require_replaceable
 
-ONE_TASK_FILE_BYTES = 512 * 2**20
+# One task reads about this much CSV in a minute.
+ONE_TASK_FILE_BYTES = 2 * 2**30
 
 # Left to detect the line end, the parser would also rewrite the line breaks inside quoted text.
 _DIALECT = {
@@ -88,11 +89,13 @@ def _read_text(spark: SparkSession, path: str) -> DataFrame:
 
 def _split_into(names: list[str], records: DataFrame) -> DataFrame:
     """Split the records of `join_records` into columns, which every header must name alike."""
-    record = F.regexp_replace("record", r"\r\z", "")
-    rows = records.where(record != "").select("is_header", split_fields(record).alias("fields"))
+    record = _without_final_return(F.col("record"))
     complaint = F.raise_error(F.lit(f"CSV header does not conform to {names}"))
-    is_data = F.when(~F.col("is_header"), True).when(F.col("fields") != F.lit(names), complaint)
-    return rows.where(is_data).select(*(F.get("fields", i) for i in range(len(names)))).toDF(*names)
+    differs = split_fields(record) != F.lit(names)
+    is_data = F.when(~F.col("is_header"), ~F.col("record").isin("", "\r")).when(differs, complaint)
+    schema = ", ".join(f"{quoted(name)} string" for name in names)
+    fields = F.from_csv(record, schema, {"escape": _DIALECT["escape"]})
+    return records.where(is_data).select(F.inline(F.array(fields)))
 
 
 def _without_carriage_returns(text: DataFrame) -> DataFrame:
@@ -101,13 +104,17 @@ def _without_carriage_returns(text: DataFrame) -> DataFrame:
     is_last = [F.coalesce(*fields[i + 1 :], F.lit(None)).isNull() for i in range(len(fields))]
     is_empty_line = is_last[0] & fields[0].eqNullSafe("\r")
     cleaned = (
-        F.when(last, F.regexp_replace(field, r"\r\z", "")).otherwise(field)
+        F.when(last, _without_final_return(field)).otherwise(field)
         for field, last in zip(fields, is_last)
     )
     names = [name.removesuffix("\r") for name in text.columns]
     return text.where(~is_empty_line).select(*cleaned).toDF(*names)
 
 
+def _without_final_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
 def _without_zero_fractions(text: DataFrame, name: str) -> DataFrame:
     """Accept ``3.0`` for 3, as tools write whole numbers once a column has a gap."""
     whole = [field.name for field in SCHEMAS[name] if isinstance(field.dataType, IntegralType)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 _HAS_ODD_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 # Whole fields, then a quoted one that is still open.
 _OPENS_A_FIELD = r'^(?:(?:(?:"[^"]*+")++|[^",]*+),)*+(?:"[^"]*+")*+"[^"]*+\z'
-_BLOCK = ["file", "block"]
+_BLOCK = ["block", "file"]
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from tillroll.functions.money import revenue, total_amount
 from tillroll.operators.cleaning import require
 from tillroll.operators.joins import attach
 from tillroll.plans.cleaning import keep_complete_sales
-from tillroll.plans.combine import COPIES, distinct_order_details, distinct_products, enrich_items
-from tillroll.plans.orders import dated_sales, is_sale
+from tillroll.plans.combine import Copies, enrich_items, order_details, product_details
+from tillroll.plans.orders import dated_sales, is_sale, parse_order_times
 from tillroll.reports import measures
 from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
@@ -36,17 +38,15 @@ def clean_arriving_sales(
     before the joins, so the state holds narrow item rows only.
     """
     spark = sources.order_items.sparkSession
-    sold = sources.replace(shop_orders=sources.shop_orders.where(is_sale(settings)))
-    static = concurrently(
-        spark,
-        {
-            "products": lambda: materialize(distinct_products(sold, settings)),
-            "order_details": lambda: materialize(distinct_order_details(sold, settings)),
-        },
-    )
+    orders = parse_order_times(sources.shop_orders.where(is_sale(settings)))
+    sides = {
+        "products": product_details(sources, settings, Copies.DROP),
+        "orders": order_details(sources.replace(shop_orders=orders), settings, Copies.DROP),
+    }
+    static = concurrently(spark, {name: partial(materialize, df) for name, df in sides.items()})
 
     def eligible(items: DataFrame) -> DataFrame:
-        return keep_complete_sales(enrich_items(items, **static), settings).drop(COPIES)
+        return keep_complete_sales(enrich_items(items, **static), settings)
 
     table = BatchTable(spark, child(folder, "table"), eligible(sources.order_items).schema)
 
