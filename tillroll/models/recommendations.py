@@ -88,6 +88,7 @@ def _suggestion_lists(owned: DataFrame, picks: DataFrame, best_sellers: list[str
 
     product, is_pick = F.col("product_id"), F.isnotnull("place")
     customers = union_all([picks, owned]).groupBy("customer_id")
+    # Neither list can outgrow the number of places or of best sellers.
     lists = customers.agg(
         gathered(is_pick, F.struct("place", "product_id", "score")).alias("picks"),
         gathered(product.isin(best_sellers), product).alias("taken"),

@@ -12,7 +12,7 @@ from tillroll.plans.orders import dated_sales, is_sale, parse_order_times
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import DELIVERED, PURCHASED, UPDATE_VERSION
 from tillroll.storage.folders import Location, child
-from tillroll.streaming.runner import StreamJob, keep_current, start
+from tillroll.streaming.runner import StreamJob, drop_copies, keep_current, start
 
 LATE_AFTER_DAYS = 1
 REVIEW_PERIOD_DAYS = 60
@@ -25,7 +25,7 @@ def track_order_states(
     every: str | None = None,
 ) -> StreamJob:
     """Keep each order's latest status, and flag as ``reversed`` a delivered one that lost it."""
-    distinct = require(updates, ["order_id"]).dropDuplicates(["update_id"])
+    distinct = drop_copies(require(updates, ["order_id"]), ["update_id"])
     histories = distinct.groupBy("order_id").agg(
         F.count("*").alias("updates"),
         F.max(F.struct(*UPDATE_VERSION, "order_status")).alias("latest"),
@@ -49,7 +49,7 @@ def monitor_update_quality(
     every: str | None = None,
 ) -> StreamJob:
     """Count, per day of change, the updates that came late or that cleaning would drop."""
-    distinct = parse_order_times(updates.dropDuplicates(["update_id"]))
+    distinct = parse_order_times(drop_copies(updates, ["update_id"]))
     due = F.col("updated_at") + F.make_dt_interval(F.lit(LATE_AFTER_DAYS))
     days = distinct.groupBy(F.to_date("updated_at").alias("update_date")).agg(
         F.count("*").alias("updates"),
@@ -104,7 +104,7 @@ def match_reviews(
     ).where(is_complete(["order_id", "reviewed_at"]))
     purchased = F.col("purchased_at")
     deadline = purchased + F.make_dt_interval(F.lit(REVIEW_PERIOD_DAYS))
-    pairs = sales.dropDuplicates().join(scores.dropDuplicates(), "order_id")
+    pairs = drop_copies(sales, sales.columns).join(drop_copies(scores, scores.columns), "order_id")
     timely = pairs.where(F.col("reviewed_at").between(purchased, deadline))
 
     path = child(folder, "table")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +66,16 @@ def first_arrivals(rows: DataFrame) -> DataFrame:
     return marked.where("_is_new").drop("_is_new")
 
 
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like `first_arrivals`, for a stream that goes on into an aggregate or a join.
+
+    Spark allows neither after an aggregate without a watermark. So each input partition's copies
+    are dropped on their own first, and only one from each meets the others.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id()).dropDuplicates([*keys, "_salt"])
+    return salted.drop("_salt").dropDuplicates(list(keys))
+
+
 def keep_current(summary: DataFrame, key: str, folder: Location, every: str | None) -> StreamJob:
     """Mirror a streaming aggregate in a stored table, writing only the keys that changed."""
     spark = summary.sparkSession
