@@ -1,13 +1,22 @@
+from types import SimpleNamespace
+
 import pytest
 
 from tests.support import assert_same_rows, frame, rows_of
 from tillroll.sources.stored import BatchTable, KeyedTable
 from tillroll.sources.tables import SourceError, read_table
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import materialize, scratch_folder, staged
 
 SCHEMA = "k string, x int"
 
 
+@pytest.fixture
+def shared_folder(tmp_path, set_conf):
+    set_conf({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    set_conf({"spark.checkpoint.dir": str(tmp_path)})
+    return tmp_path
+
+
 def stop_midway(folder):
     """Make the latest write look as if its job had died just before finishing."""
     (max(folder.iterdir()) / "_SUCCESS").unlink()
@@ -56,12 +65,22 @@ def test_a_batch_is_stored_exactly_once(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 0), ("a", 1)])
 
 
-def test_scratch_tables_lie_in_the_shared_folder(spark, tmp_path, set_conf):
-    set_conf({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
-    set_conf({"spark.checkpoint.dir": str(tmp_path)})
+def test_scratch_tables_lie_in_the_shared_folder(spark, shared_folder):
     stored = materialize(spark.range(3))
     assert stored.count() == 3
-    assert all(str(tmp_path) in path for path in stored.inputFiles())
+    assert all(str(shared_folder) in path for path in stored.inputFiles())
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_staged_batch_leaves_nothing_behind(spark, shared_folder):
+    with staged(spark.range(3), spark) as batch:
+        assert batch.count() == 3
+    assert list(shared_folder.iterdir()) == []
 
 
 def test_a_missing_table_or_column_names_its_source(spark, tmp_path):

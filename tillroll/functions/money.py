@@ -37,8 +37,8 @@ def total_amount(amount: ColumnOrName) -> Column:
     """Aggregate: like `total` for dollars held as doubles, but the same in any row order.
 
     A plain sum of doubles gathers a rounding error that differs from run to run and reaches cents
-    on a large table. Whole numbers add up exactly, so the cents and what is left below a cent are
-    summed as such.
+    on a large table. Whole numbers add up exactly, so the cents (up to 90 trillion dollars) and
+    what is left below a cent are summed as such.
     """
     amount = as_column(amount)
     whole_cents = F.rint(amount * 100)

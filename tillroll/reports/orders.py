@@ -1,4 +1,4 @@
-"""Reports that count each order once, where the standard ones count fact rows."""
+"""Reports about orders, where the standard ones are about fact rows."""
 
 from __future__ import annotations
 
@@ -62,8 +62,9 @@ def order_level_sales(fact: DataFrame) -> DataFrame:
         most_frequent("category", "row_count").alias("main_category"),
         F.try_divide(F.sum("score_sum"), F.sum("scores")).alias("avg_rating"),
     )
-    orders = headers.join(contents, "order_id")
-    return orders.select(*orders.drop("avg_rating").columns, "avg_rating")
+    described = ["order_id", "customer_id", "purchased_at", "main_category"]
+    measured = ["quantity", "products", "revenue", "avg_rating"]
+    return headers.join(contents, "order_id").select(*described, *measured)
 
 
 def category_order_value(fact: DataFrame) -> DataFrame:
