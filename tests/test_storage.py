@@ -5,7 +5,7 @@ import pytest
 from tests.support import assert_same_rows, frame, rows_of
 from tillroll.sources.stored import BatchTable, KeyedTable
 from tillroll.sources.tables import SourceError, read_table
-from tillroll.storage.scratch import materialize, scratch_folder, staged
+from tillroll.storage.scratch import Scratch, materialize, scratch_folder, staged
 
 SCHEMA = "k string, x int"
 
@@ -83,6 +83,19 @@ def test_a_staged_batch_leaves_nothing_behind(spark, shared_folder):
     assert list(shared_folder.iterdir()) == []
 
 
+def test_scoped_tables_go_when_replaced_and_at_the_end(spark, shared_folder):
+    def tables():
+        return len(list(shared_folder.rglob("_SUCCESS")))
+
+    spark.range(3).write.parquet(str(shared_folder / "input"))
+    given = spark.read.parquet(str(shared_folder / "input"))
+    with Scratch(spark) as scratch:
+        first = scratch.replace(given, given)
+        second = scratch.replace(first, first.union(first))
+        assert (tables(), second.count()) == (2, 6)
+    assert (tables(), given.count()) == (1, 3)
+
+
 def test_a_missing_table_or_column_names_its_source(spark, tmp_path):
     with pytest.raises(SourceError, match="payments"):
         read_table(spark, tmp_path, "payments")

@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import Scratch, materialize
+
+# Two passes in one order collapse a star of any size; a fresh order only halves it.
+_PASSES_PER_ORDER = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,19 +20,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes therefore grows with the logarithm of a component's size, even for a long chain, and a
     node with very many neighbours costs no more than an aggregate and a join.
     """
-    edges = materialize(edges.toDF("one", "other"))
-    choices = []
-    while not choices or not edges.isEmpty():
-        choices.append(_choose_neighbours(edges, seed=len(choices)))
-        edges = materialize(_contract(edges, choices[-1]))
-
-    components = choices.pop()
-    for earlier in reversed(choices):
-        later = components.toDF("component", "merged_into")
-        components = attach(earlier, later, "component").select(
-            "node", F.coalesce("merged_into", "component").alias("component")
-        )
-    return components
+    with Scratch(edges.sparkSession) as scratch:
+        edges = scratch.store(edges.toDF("one", "other"))
+        choices = []
+        while not choices or not edges.isEmpty():
+            seed = len(choices) // _PASSES_PER_ORDER
+            choices.append(scratch.store(_choose_neighbours(edges, seed)))
+            edges = scratch.replace(edges, _contract(edges, choices[-1]))
+
+        components = choices.pop()
+        for earlier in reversed(choices):
+            later = components.toDF("component", "merged_into")
+            components = attach(earlier, later, "component").select(
+                "node", F.coalesce("merged_into", "component").alias("component")
+            )
+        return materialize(components)
 
 
 def _choose_neighbours(edges: DataFrame, seed: int) -> DataFrame:

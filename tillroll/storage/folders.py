@@ -5,8 +5,6 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,15 +59,16 @@ def folder_until_exit(spark: SparkSession, parent: Location) -> str:
     return folder
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: Location) -> Iterator[str]:
-    """A new folder below the parent, removed again at the end of the block."""
-    folder = _create_unique(spark, parent)
-    file_system, path = _open(spark, folder)
-    try:
-        yield folder
-    finally:
-        file_system.delete(path, True)
+class TemporaryFolder:
+    """A new folder below a parent. Only a folder made this way can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: Location):
+        self.path = _create_unique(spark, parent)
+        self._file_system, self._made = _open(spark, self.path)
+
+    def remove(self) -> None:
+        """Remove the folder with all in it, if it is still there."""
+        self._file_system.delete(self._made, True)
 
 
 def require_replaceable(spark: SparkSession, folder: Location) -> None:

@@ -5,16 +5,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.session import is_local
-from tillroll.storage.folders import Location, child, folder_until_exit, temporary_folder
+from tillroll.session import fallback_conf, is_local
+from tillroll.storage.folders import Location, TemporaryFolder, child, folder_until_exit
 
 _SETTING = "spark.checkpoint.dir"
+# Once rows are stored, nothing reads the shuffles that led to them again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _session_folder = cache(folder_until_exit)
 _creation = threading.Lock()
 
@@ -43,12 +45,48 @@ def output_folder(spark: SparkSession, chosen: Location | None) -> Location:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute the rows once, into a scratch Parquet table, and return that table.
+    """Compute the rows once, into a Parquet table that lasts until the application ends.
 
     This cuts the lineage like a checkpoint does, but later passes read only the columns they need
-    and Spark plans joins with the table's real size.
+    and Spark plans joins with the table's real size. It is for tables that a returned DataFrame
+    still reads; all others belong in a `Scratch`.
     """
-    return _through(scratch_folder(df.sparkSession), df, df.sparkSession)
+    return _through(scratch_folder(df.sparkSession), df, df.sparkSession, {})
+
+
+class Scratch:
+    """Materialised tables that are removed at the end of a ``with`` block, or on request."""
+
+    def __init__(self, spark: SparkSession, write_options: Mapping[str, str] | None = None):
+        self._spark = spark
+        self._write_options = write_options or {}
+        self._tables: list[tuple[DataFrame, TemporaryFolder]] = []
+
+    def __enter__(self) -> Scratch:
+        self._root = TemporaryFolder(self._spark, _shared_folder(self._spark))
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._root.remove()
+
+    def store(self, df: DataFrame) -> DataFrame:
+        """Compute the rows now and return them as a table of this block's session."""
+        folder = TemporaryFolder(self._spark, self._root.path)
+        table = _through(child(folder.path, "rows"), df, self._spark, self._write_options)
+        self._tables.append((table, folder))
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that `store` returned. Any other DataFrame is left alone."""
+        for stored, folder in self._tables:
+            if any(stored is table for table in tables):
+                folder.remove()
+
+    def replace(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        """Store the next version of a table, which may read the old one, and release that."""
+        stored = self.store(new)
+        self.release(old)
+        return stored
 
 
 @contextmanager
@@ -57,10 +95,13 @@ def staged(batch: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 
     A stateful stream runs without adaptive execution, so its joins would not split heavy keys.
     """
-    with temporary_folder(spark, _shared_folder(spark)) as folder:
-        yield _through(child(folder, "batch"), batch, spark)
+    with Scratch(spark) as scratch:
+        yield scratch.store(batch)
 
 
-def _through(path: str, df: DataFrame, reader: SparkSession) -> DataFrame:
-    df.write.parquet(path)
+def _through(
+    path: str, df: DataFrame, reader: SparkSession, options: Mapping[str, str]
+) -> DataFrame:
+    with fallback_conf(reader, _FREE_SHUFFLES):
+        df.write.options(**options).parquet(path)
     return reader.read.schema(df.schema).parquet(path)
