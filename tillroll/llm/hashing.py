@@ -51,7 +51,7 @@ class Words:
     def of(cls, texts: pa.Array, translation: bytes = SPLIT_AT_WHITE_SPACE) -> Words:
         """Split whole texts by a translation from `word_bytes`. A null text has no words."""
         encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        # The padding lets `hashes` read eight bytes from any position in a word.
+        # The padding lets eight bytes be read from any position in a word.
         data = b" ".join([b"", *encoded, b" " * 8]).translate(translation)
         in_word = np.frombuffer(data, np.uint8) != ord(" ")
         edges = np.flatnonzero(in_word[1:] != in_word[:-1])
@@ -60,17 +60,25 @@ class Words:
         per_text = np.diff(np.searchsorted(starts, text_ends), prepend=0)
         return cls(data, starts, edges[1::2] - edges[::2], per_text)
 
-    def hashes(self, first_bytes: int | None = None) -> np.ndarray:
-        """The hash of each word, or of its beginning only."""
-        sizes = self.sizes if first_bytes is None else np.minimum(self.sizes, first_bytes)
+    def _first_bytes(self, starts: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """Up to eight bytes from each start, as one number."""
         eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
-        hashes = combine(sizes, eights[self.starts] & _LOW_BYTES[np.minimum(sizes, 8)])
+        return eights[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
+
+    def hashes(self) -> np.ndarray:
+        """The hash of each word."""
+        starts, sizes = self.starts, self.sizes
+        hashes = combine(sizes, self._first_bytes(starts, sizes))
         longer = np.flatnonzero(sizes > 8)
         for done in range(8, _LONG_WORD_BYTES, 8):
             left = sizes[longer] - done
-            eight = eights[self.starts[longer] + done] & _LOW_BYTES[np.minimum(left, 8)]
-            hashes[longer] = combine(hashes[longer], eight)
+            hashes[longer] = combine(hashes[longer], self._first_bytes(starts[longer] + done, left))
             longer = longer[left > 8]
-        for word, start in zip(longer, self.starts[longer]):
+        for word, start in zip(longer, starts[longer]):
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + sizes[word]]) >> 1
         return hashes
+
+    def stem_hashes(self, chosen: np.ndarray, size: int) -> np.ndarray:
+        """The hash of the first `size` bytes, eight at most, of the words in a mask."""
+        starts = self.starts[chosen]
+        return combine(np.full(len(starts), -size), self._first_bytes(starts, size))

@@ -2,8 +2,8 @@
 
 Each category has a logistic regression over the words and word beginnings present in a text, and
 over the probabilities of all categories before it. In training those probabilities come from models
-that did not see the row, so a later model learns how far to trust them on new texts. Features are
-present or absent, so a long clean text does not dilute a toxic passage.
+that did not see the row, so a later model learns how far to trust them on new texts. A feature
+counts by its presence as well as its density, so a long clean text does not hide a toxic passage.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ THRESHOLD = 0.5
 
 _SPLIT_AT_PUNCTUATION = word_bytes((string.whitespace + string.punctuation).encode())
 # Word beginnings of these many bytes let an inflected form count that training never saw.
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
+# A feature has a weight for each level: so many occurrences, making up such a share of the words.
+_LEVELS = ((1, 0), (2, 0), (1, 0.0025), (2, 0.01))
 _SLICE_BYTES = 2 * 2**20
 
 
@@ -53,7 +55,7 @@ class ChainSettings:
 
 @dataclass(frozen=True)
 class ClassifierChain:
-    """One model per category, with a weight per feature, a bias and one per earlier category."""
+    """One model per category, with weights for the features, a bias and the earlier categories."""
 
     categories: tuple[str, ...]
     features: np.ndarray
@@ -121,7 +123,7 @@ def fit_chain(
 
     def fit(category: int, left_out: int) -> np.ndarray:
         model = chosen.filter(pc.field("model") == category * (settings.folds + 1) + left_out)
-        used = np.isin(features, model["feature"].to_numpy())
+        used = np.isin(features, model["feature"].to_numpy()).repeat(len(_LEVELS))
         rows = (targets[:, category] >= 0) & (folds != left_out)
         return fit_logistic(design.subset(rows, used), targets[rows, category], settings.penalty)
 
@@ -153,29 +155,32 @@ def _sample(
     return once.withColumn("fold", F.pmod("lot", F.lit(settings.folds)))
 
 
-def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of a word or word beginning, the number of its text and its hash."""
-    words = Words.of(texts, _SPLIT_AT_PUNCTUATION)
     owners = run_numbers(words.per_text)
     rows, hashes = [owners], [words.hashes()]
     for size in _STEM_BYTES:
         has_stem = words.sizes >= size
         rows.append(owners[has_stem])
-        hashes.append(combine(words.hashes(size)[has_stem], size))
+        hashes.append(words.stem_hashes(has_stem, size))
     return np.concatenate(rows), np.concatenate(hashes)
 
 
-def _distinct(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    cells = np.sort(rows.astype(np.int64) << 32 | columns)
-    cells = cells[np.diff(cells, prepend=-1) > 0]
-    return cells >> 32, cells.astype(np.int32)
+def _tally(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    cells, counts = np.unique(rows.astype(np.int64) << 32 | columns, return_counts=True)
+    return cells >> 32, cells.astype(np.int32), counts
 
 
 def _present(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and the position of a feature that it has."""
-    rows, hashes = _features(texts)
+    """The cells that are 1 in a matrix with a row per text and a column per feature and level."""
+    words = Words.of(texts, _SPLIT_AT_PUNCTUATION)
+    rows, hashes = _features(words)
     positions = pc.index_in(hashes, pa.array(features, pa.int64())).fill_null(-1).to_numpy()
-    return _distinct(rows[positions >= 0], positions[positions >= 0])
+    rows, positions, counts = _tally(rows[positions >= 0], positions[positions >= 0])
+    shares = counts / words.per_text[rows]
+    reached = np.column_stack([(counts >= times) & (shares >= share) for times, share in _LEVELS])
+    cells, levels = np.nonzero(reached)
+    return rows[cells], (positions[cells] * len(_LEVELS) + levels).astype(np.int32)
 
 
 def _encode(examples: DataFrame, features: np.ndarray) -> DataFrame:
@@ -218,9 +223,9 @@ def _select_features(examples: DataFrame, categories: int, settings: ChainSettin
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in byte_ranges(batch["text"], 2 * _SLICE_BYTES):
-            rows, hashes = _features(batch["text"][part])
+            rows, hashes = _features(Words.of(batch["text"][part], _SPLIT_AT_PUNCTUATION))
             features, positions = np.unique(hashes, return_inverse=True)
-            rows, positions = _distinct(rows, positions)
+            rows, positions, _ = _tally(rows, positions)
             counts = {"feature": features}
             for name in batch.schema.names[1:]:
                 in_class = batch[name][part].to_numpy()[rows]
