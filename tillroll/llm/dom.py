@@ -64,6 +64,7 @@ _ENDED_BY = {
 }
 _NAMING_ATTRIBUTES = frozenset(["class", "id", "role", "itemprop"])
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_CUT_TAG = re.compile(r"<[a-zA-Z/!?][^>]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _NODE = np.dtype(
@@ -194,6 +195,8 @@ class _Builder(HTMLParser):
         self._open, self._open_tags = [root], Counter()
         self._add_node((root.node, 0, 0, 0, 0, 0, 0, 0, 0, 0))
         self.reset()
+        if cut_tag := _CUT_TAG.fullmatch(page, page.rfind("<")):
+            page = page[: cut_tag.start()]
         self.feed(page.removeprefix("\N{BYTE ORDER MARK}"))
         self.close()
         self._close_from(0)

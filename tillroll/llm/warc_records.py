@@ -128,14 +128,17 @@ def payload_of(response: Message) -> bytes:
 def decompress(payload: bytes, coding: str | None) -> bytes:
     """A payload without its content coding."""
     coding = (coding or "identity").lower()
-    if coding == "identity":
+    if coding == "identity" or not payload:
         return payload
     for window_bits in _CODINGS.get(coding, []):
+        stream = zlib.decompressobj(window_bits)
         try:
-            body = zlib.decompressobj(window_bits).decompress(payload, MAX_BODY_BYTES + 1)
+            body = stream.decompress(payload, MAX_BODY_BYTES + 1)
         except zlib.error:
             continue
         if len(body) > MAX_BODY_BYTES:
             raise RecordError("body_too_large")
-        return body
+        # A crawler may have cut the body short; its beginning is still of use.
+        if body or stream.eof:
+            return body
     raise RecordError("unreadable_coding")
