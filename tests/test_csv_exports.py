@@ -6,9 +6,7 @@ import pytest
 from tests.messy_shop import MESSAGES
 from tests.support import assert_same_rows, frame, rows_of
 from tillroll.functions.csv_text import MISSING_TOKENS
-from tillroll.sources import csv_exports
 from tillroll.sources.csv_exports import read_export, write_csv, write_report
-from tillroll.sources.csv_splitting import read_lines
 from tillroll.sources.tables import SourceError
 
 # Awkward text, made up for the test.
@@ -17,19 +15,6 @@ TEXTS += filter(None, MESSAGES)
 REVIEW_HEADER = "order_id,review_score,review_comment_message,review_creation_date"
 
 
-@pytest.fixture
-def large_files(monkeypatch, set_conf):
-    """Treat every file as too large for one task."""
-    monkeypatch.setattr(csv_exports, "ONE_TASK_FILE_BYTES", 0)
-    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
-
-
-@pytest.fixture(params=["small files", "large files"])
-def any_files(request):
-    if request.param == "large files":
-        request.getfixturevalue("large_files")
-
-
 def export(tmp_path, text, name="export.csv"):
     path = tmp_path / name
     path.write_bytes(text.encode())
@@ -69,7 +54,7 @@ def test_a_folder_with_other_files_is_not_overwritten(spark, tmp_path):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 @pytest.mark.parametrize("last_name", ["order_id", '"order_id"'])
-def test_columns_bind_by_name_and_line_breaks_stay(spark, tmp_path, any_files, line_end, last_name):
+def test_columns_bind_by_name_and_line_breaks_stay(spark, tmp_path, line_end, last_name):
     lines = [
         f"\ufeffreview_creation_date,extra,review_comment_message,review_score,{last_name}",
         'today,x,"one\r\ntwo\nthree",4,007',
@@ -106,20 +91,35 @@ def test_extra_item_columns_pass_through(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-@pytest.mark.parametrize("texts", [["plain", '"a", b'], [*TEXTS, '"many"\n\n' * 300]])
-def test_a_large_file_is_read_in_blocks(spark, tmp_path, large_files, line_end, texts):
+@pytest.mark.parametrize("single_line", [True, False])
+def test_only_single_line_files_are_read_in_blocks(
+    spark, tmp_path, set_conf, line_end, single_line
+):
+    set_conf({"spark.sql.files.maxPartitionBytes": "1000"})
+    texts = ["plain", '"a", b'] if single_line else [*TEXTS, '"many"\n\n' * 300]
     rows = [(f"o{n}", 5.0, texts[n % len(texts)], texts[n // 9 % len(texts)]) for n in range(300)]
     with (tmp_path / "large.csv").open("w", newline="", encoding="utf-8") as file:
         csv.writer(file, lineterminator=line_end).writerows([REVIEW_HEADER.split(","), *rows])
-    assert read_lines(spark, str(tmp_path)).select("block").distinct().count() > 5
+    reviews = read_export(spark, tmp_path, "reviews", single_line=single_line)
+    assert (reviews.rdd.getNumPartitions() > 5) == single_line
     expected = [[None if value in MISSING_TOKENS else value for value in each] for each in rows]
-    assert_same_rows(read_export(spark, tmp_path, "reviews"), expected)
+    assert_same_rows(reviews, expected)
 
 
-def test_a_stray_quote_in_a_large_file_fails_instead_of_merging_rows(spark, tmp_path, large_files):
+@pytest.mark.parametrize("single_line", [False, True])
+def test_a_stray_quote_is_ordinary_text(spark, tmp_path, single_line):
     path = export(tmp_path, f'{REVIEW_HEADER}\no,1,a 5" brush,d\no,2,,d\no,3,a 7" one,d\n')
-    with pytest.raises(Exception, match="stray quote"):
-        read_export(spark, path, "reviews").collect()
+    messages = read_export(spark, path, "reviews", single_line=single_line).collect()
+    assert [each[2] for each in messages] == ['a 5" brush', None, 'a 7" one']
+
+
+def test_line_ends_may_differ_between_files_and_a_quoted_final_return_stays(spark, tmp_path):
+    endings = ["text\r", "text\r\n", "\r", 'a"\r\nb']
+    quoted = ['o,1,m,"{}"'.format(text.replace('"', '""')) for text in endings]
+    for name, line_end in {"a.csv": "\n", "b.csv": "\r\n"}.items():
+        export(tmp_path, line_end.join([REVIEW_HEADER, *quoted, "o,1,m,NA", ""]), name)
+    expected = [("o", 1.0, "m", text) for text in [*endings, None]] * 2
+    assert_same_rows(read_export(spark, tmp_path, "reviews"), expected)
 
 
 @pytest.mark.parametrize("text", ["order_id,Review_Score\n", ""])
@@ -134,8 +134,9 @@ def test_a_missing_file_names_its_source(spark, tmp_path, name):
         read_export(spark, tmp_path / name, "reviews")
 
 
-def test_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path, any_files):
+@pytest.mark.parametrize("single_line", [False, True])
+def test_files_with_different_headers_fail_instead_of_mixing_columns(spark, tmp_path, single_line):
     export(tmp_path, f'{REVIEW_HEADER}\no,1,"two\nlines",date\n', "a.csv")
     export(tmp_path, ",".join(reversed(REVIEW_HEADER.split(","))) + "\ndate,text,1,o\n", "b.csv")
     with pytest.raises(Exception, match="header does not conform"):
-        read_export(spark, tmp_path, "reviews").collect()
+        read_export(spark, tmp_path, "reviews", single_line=single_line).collect()

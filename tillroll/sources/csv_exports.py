@@ -7,23 +7,21 @@ of which would damage review messages.
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from tillroll.functions.columns import ColumnOrName, as_column, quoted
-from tillroll.functions.csv_text import null_if_missing, split_fields
+from tillroll.functions.columns import ColumnOrName
+from tillroll.functions.csv_text import null_if_missing
 from tillroll.functions.times import TIME_FORMAT
-from tillroll.sources.csv_splitting import has_multi_line_records, join_records, read_lines
 from tillroll.sources.schemas import SCHEMAS, SOURCE_KEYS
 from tillroll.sources.tables import SalesSources, SourceError, conform
-from tillroll.storage.folders import Location, child, largest_file, require_replaceable
-
-# One task reads about this much CSV in a minute.
-ONE_TASK_FILE_BYTES = 2 * 2**30
+from tillroll.storage.folders import Location, as_pattern, child, first_lines, require_replaceable
 
 # Left to detect the line end, the parser would also rewrite the line breaks inside quoted text.
 _DIALECT = {
@@ -56,63 +54,44 @@ def read_csv(spark: SparkSession, path: Location, schema: StructType | str) -> D
     return spark.read.schema(schema).options(**_DIALECT, multiLine=True).csv(os.fspath(path))
 
 
-def read_export(spark: SparkSession, path: Location, name: str) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: Location, name: str, *, single_line: bool = False
+) -> DataFrame:
     """Load the raw CSV export of one table: a file, or a folder of files with the same header.
 
-    Columns bind by header name. Missing-value tokens and unreadable numbers become null; other
-    text is left alone, so ids and postal codes keep their leading zeros. A file over
-    `ONE_TASK_FILE_BYTES` is read by many tasks, even if its fields hold line breaks.
+    Columns bind by header name, and each file's records end as its header does, in LF or CRLF.
+    Missing-value tokens and unreadable numbers become null; other text is left alone, so ids and
+    postal codes keep their leading zeros. One task reads each file, as fields may hold line breaks.
+
+    Args:
+        single_line: Promise that no field holds a line break. Many tasks can then share a file.
 
     Raises:
         SourceError: The export or one of its columns is missing.
     """
     try:
-        text = _read_text(spark, os.fspath(path))
+        text = _read_text(spark, os.fspath(path), single_line)
     except AnalysisException as error:
         raise SourceError(f"source {name} cannot be read from {path}") from error
     text = text.withColumns({column: null_if_missing(column) for column in text.columns})
     return conform(_without_zero_fractions(text, name), name)
 
 
-def _read_text(spark: SparkSession, path: str) -> DataFrame:
+def _read_text(spark: SparkSession, path: str, single_line: bool) -> DataFrame:
     """All fields as text, under the header's names."""
-    lines = read_lines(spark, path)
-    is_large = largest_file(spark, path) > ONE_TASK_FILE_BYTES
-    text = spark.read.options(**_DIALECT, multiLine=not is_large, enforceSchema=False).csv(path)
-    header = lines.first()
-    if header is not None and header.value.endswith("\r"):
-        text = _without_carriage_returns(text)
-    if is_large and has_multi_line_records(lines):
-        return _split_into(text.columns, join_records(lines))
-    return text
-
-
-def _split_into(names: list[str], records: DataFrame) -> DataFrame:
-    """Split the records of `join_records` into columns, which every header must name alike."""
-    record = _without_final_return(F.col("record"))
-    complaint = F.raise_error(F.lit(f"CSV header does not conform to {names}"))
-    differs = split_fields(record) != F.lit(names)
-    is_data = F.when(~F.col("is_header"), ~F.col("record").isin("", "\r")).when(differs, complaint)
-    schema = ", ".join(f"{quoted(name)} string" for name in names)
-    fields = F.from_csv(record, schema, {"escape": _DIALECT["escape"]})
-    return records.where(is_data).select(F.inline(F.array(fields)))
-
-
-def _without_carriage_returns(text: DataFrame) -> DataFrame:
-    """Finish reading CRLF records, which were split at the LF and so still end in CR."""
-    fields = [as_column(name) for name in text.columns]
-    is_last = [F.coalesce(*fields[i + 1 :], F.lit(None)).isNull() for i in range(len(fields))]
-    is_empty_line = is_last[0] & fields[0].eqNullSafe("\r")
-    cleaned = (
-        F.when(last, _without_final_return(field)).otherwise(field)
-        for field, last in zip(fields, is_last)
-    )
-    names = [name.removesuffix("\r") for name in text.columns]
-    return text.where(~is_empty_line).select(*cleaned).toDF(*names)
-
-
-def _without_final_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+
+    def read(files: list[str], line_end: str | None) -> DataFrame:
+        options = {name: value for name, value in _DIALECT.items() if name != "lineSep"}
+        reader = spark.read.options(**options, multiLine=not single_line, enforceSchema=False)
+        return reader.csv(files, lineSep=line_end)
+
+    if single_line:
+        return read([path], None)
+    by_line_end = defaultdict(list)
+    for file, header in first_lines(spark, path).items():
+        by_line_end["\r\n" if header.endswith("\r") else "\n"].append(as_pattern(file))
+    parts = [part for end, files in by_line_end.items() if (part := read(files, end)).columns]
+    return reduce(lambda one, other: one.unionByName(other), parts or [read([path], "\n")])
 
 
 def _without_zero_fractions(text: DataFrame, name: str) -> DataFrame:
@@ -123,18 +102,22 @@ def _without_zero_fractions(text: DataFrame, name: str) -> DataFrame:
 
 
 def read_exports(
-    spark: SparkSession, folder: Location, file_names: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: Location,
+    file_names: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
 ) -> SalesSources:
     """Load the seven inputs of a sales run from a folder of CSV exports.
 
     Args:
         file_names: The file of each table that is not called ``<table>.csv``.
+        single_line: The tables in which no field holds a line break; see `read_export`.
     """
     files = {name: f"{name}.csv" for name in SOURCE_KEYS} | dict(file_names or {})
-    if unknown := files.keys() - SOURCE_KEYS.keys():
+    if unknown := {*files, *single_line} - SOURCE_KEYS.keys():
         raise SourceError(f"there is no source called {', '.join(sorted(unknown))}")
 
     def read(name: str) -> DataFrame:
-        return read_export(spark, child(folder, files[name]), name)
+        return read_export(spark, child(folder, files[name]), name, single_line=name in single_line)
 
     return SalesSources.load(spark, read)

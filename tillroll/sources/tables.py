@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,7 +14,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StructField
 from tillroll.functions.columns import quoted
 from tillroll.session import concurrently
 from tillroll.sources.schemas import OPEN_TABLES, SCHEMAS, SOURCE_KEYS
-from tillroll.storage.folders import Location, child, require_replaceable
+from tillroll.storage.folders import Location, as_pattern, child, require_replaceable
 
 MICRO_BATCH_BYTES = 32 * 2**30
 
@@ -107,7 +106,7 @@ def stream_table(
     that one key can send to a state partition at a time.
     """
     # A stream wants a folder or a pattern. As a pattern, the path may also be a single file.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", os.fspath(data_dir))
+    folder = as_pattern(data_dir)
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
     return conform(reader.parquet(child(folder, f"{{{name}.parquet}}")), name)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -38,10 +39,31 @@ def entries(spark: SparkSession, folder: Location) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def largest_file(spark: SparkSession, location: Location) -> int:
-    """The size in bytes of a file, or of the largest file in a folder."""
+def empty_files(spark: SparkSession, folder: Location) -> list[str]:
+    """The names of the files of zero bytes in a folder; none if it does not exist."""
+    file_system, path = _open(spark, folder)
+    found = file_system.listStatus(path) if file_system.exists(path) else []
+    return [one.getPath().getName() for one in found if not one.getLen() and one.isFile()]
+
+
+def first_lines(spark: SparkSession, location: Location) -> dict[str, str]:
+    """For a file, or each visible file in a folder, its path and its text up to the first LF."""
     file_system, path = _open(spark, location)
-    return max((status.getLen() for status in file_system.listStatus(path)), default=0)
+    hadoop, lines = spark._jvm.org.apache.hadoop, {}
+    codecs = hadoop.io.compress.CompressionCodecFactory(spark._jsc.hadoopConfiguration())
+    for status in file_system.listStatus(path) if file_system.exists(path) else []:
+        file = status.getPath()
+        if status.isFile() and file.getName()[0] not in "._":
+            stream, codec, line = file_system.open(file), codecs.getCodec(file), hadoop.io.Text()
+            with closing(codec.createInputStream(stream) if codec else stream) as text:
+                hadoop.util.LineReader(text, b"\n").readLine(line)
+            lines[file.toString()] = line.toString()
+    return lines
+
+
+def as_pattern(location: Location) -> str:
+    """The pattern that matches just this path, for readers that take patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", os.fspath(location))
 
 
 def _create_unique(spark: SparkSession, parent: Location) -> str:
