@@ -153,3 +153,9 @@ def test_an_enormous_join_is_counted_without_being_run(spark):
         shop_customers=[{"customer_id": None}] * 10_000,
     )
     assert rows_of(count_joined_rows(sources)) == [(10**12 + 1, 1)]
+
+
+def test_a_payment_column_can_be_critical_in_a_narrowed_fact(spark):
+    sources = shop(spark, shop_orders=orders("o1", "unpaid"), order_items=orders("o1", "unpaid"))
+    settings = SalesSettings(critical_columns=("price", "payment_value"))
+    assert rows_of(build_fact(sources, settings, ["order_id"])) == [("o1",)]

@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame
-from tillroll.operators import joins
-from tillroll.operators.joins import attach, attach_many, heavy_keys
+from tests.support import assert_same_rows, executed_plan, frame, values_of
+from tillroll.operators import fan_out
+from tillroll.operators.fan_out import attach_many
+from tillroll.operators.joins import attach
+from tillroll.operators.lookups import attach_bucketed, store_bucketed
 
 LEFT = [("a", 1), ("b", 2), (None, 3), ("", 4)]
 RIGHT = [("a", 10), ("a", 11), (None, 30), ("z", 99)]
@@ -27,14 +30,24 @@ def test_semi_and_anti_joins_never_repeat_rows(sides):
     assert_same_rows(attach(*sides, "k", "anti"), [("b", 2), ("", 4)])
 
 
-@pytest.mark.parametrize("heavy", [[], ["a"], [None], ["a", None]])
-def test_heavy_keys_change_the_plan_but_not_the_rows(sides, heavy):
-    assert_same_rows(attach_many(*sides, "k", heavy), [*MATCHED, (None, 3, 30)])
+@pytest.mark.parametrize("tile_rows", [1, 4, 100])
+def test_heavy_keys_change_the_plan_but_not_the_rows(sides, monkeypatch, tile_rows):
+    monkeypatch.setattr(fan_out, "TILE_ROWS", tile_rows)
+    doubled = (side.union(side) for side in sides)
+    expected = [*MATCHED[:2], (None, 3, 30)] * 4 + MATCHED[2:] * 2
+    assert_same_rows(attach_many(*doubled, "k"), expected)
 
 
-def test_heavy_keys_are_looked_for_only_in_large_tables(spark, monkeypatch):
-    keys = spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, if(id % 3 = 1, -1, id)) AS k")
-    monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", 2_000)
-    assert heavy_keys(keys, "k") == []
-    monkeypatch.setattr(joins, "ONE_TASK_BYTES", 1)
-    assert set(heavy_keys(keys, "k")) == {None, -1}
+def test_a_null_key_with_small_input_and_large_output_is_spread(spark):
+    left, right = (spark.range(2000).selectExpr("string(NULL) AS k", f"id AS {n}") for n in "xy")
+    per_task = attach_many(left, right, "k").groupBy(F.spark_partition_id()).count()
+    rows = values_of(per_task, "count")
+    assert sum(rows) == 2000**2 and max(rows) < sum(rows) / 3
+
+
+def test_a_bucketed_table_is_joined_without_being_shuffled(spark, sides, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    joined = attach_bucketed(sides[0], store_bucketed(sides[1], "k"), "k", "left")
+    assert_same_rows(joined, [*MATCHED, (None, 3, 30)])
+    plan = executed_plan(joined)
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan

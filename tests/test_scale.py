@@ -6,24 +6,15 @@ import pytest
 
 from tests.support import executed_plan
 from tillroll import SalesSources, read_sources
-from tillroll.operators import joins
+from tillroll.operators import fan_out
 from tillroll.plans.cleaning import eligible_sales
-from tillroll.plans.combine import join_sales
+from tillroll.plans.combine import count_joined_rows, join_sales
 from tillroll.plans.features import add_features
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.tables import conform
 
 ROWS = 12_000
 
-# Makes every join shuffle between many tasks, and lets a few thousand rows count as skewed.
-LIKE_A_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
-
 
 def one_to_one_shop(spark, heavy_table, heavy_key):
     """A shop whose keys are all unique, but for one that holds a third of one table."""
@@ -53,19 +44,32 @@ def one_to_one_shop(spark, heavy_table, heavy_key):
         ("order_items", "product_id", 1),
         ("order_items", "order_id", 1),
         ("shop_orders", "customer_id", 1),
-        ("shop_orders", "order_id", 3),
-        ("reviews", "order_id", 4),
+        ("shop_orders", "order_id", 2),
+        ("reviews", "order_id", 2),
         ("shop_customers", "customer_id", 3),
     ],
 )
-def test_every_join_that_a_heavy_key_reaches_is_split(
-    spark, set_conf, monkeypatch, table, key, split_joins
+def test_every_multiplying_join_that_a_heavy_key_reaches_is_tiled(
+    spark, monkeypatch, table, key, split_joins
 ):
-    set_conf(LIKE_A_CLUSTER)
-    monkeypatch.setattr(joins, "ONE_TASK_BYTES", 1)
-    monkeypatch.setattr(joins, "HEAVY_KEY_ROWS", ROWS // 10)
-    plan = executed_plan(eligible_sales(one_to_one_shop(spark, table, key)))
-    assert len(re.findall(r"Join\(skew=true\) \[(coalesce\()?\w+_id", plan)) >= split_joins
+    dealt, deal = [], fan_out._dealt
+    monkeypatch.setattr(fan_out, "TILE_ROWS", ROWS // 10)
+    monkeypatch.setattr(fan_out, "_dealt", lambda *side: dealt.append(side) or deal(*side))
+    sources = one_to_one_shop(spark, table, key)
+    rows = eligible_sales(sources).count()
+    assert len(dealt) == 2 * split_joins
+    assert rows == count_joined_rows(sources).first().sale_rows
+
+
+def test_review_messages_join_last_and_cross_two_shuffles(spark, messy_dir, set_conf):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    sales = eligible_sales(read_sources(spark, messy_dir))
+    nodes, shuffles = [sales._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        shuffles += node.nodeName() == "Exchange" and "review_comment" in node.output().toString()
+        nodes += map(node.children().apply, range(node.children().size()))
+    assert shuffles == 2
 
 
 def test_the_fact_needs_no_python_cross_join_or_forced_broadcast(spark, messy_dir, set_conf):

@@ -18,8 +18,13 @@ def count_copies(df: DataFrame, name: str = "copies") -> DataFrame:
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """One row: ``row_count``, and ``duplicate_rows``, the copies beyond the first."""
-    return count_copies(df, "_copies").agg(
-        total("_copies").alias("row_count"), total(F.expr("_copies - 1")).alias("duplicate_rows")
+    return summarise_copies(count_copies(df, "_copies"), "_copies")
+
+
+def summarise_copies(counted: DataFrame, count: str) -> DataFrame:
+    """`duplicate_count` for distinct rows that already carry their number of copies."""
+    return counted.agg(
+        total(count).alias("row_count"), total(F.col(count) - 1).alias("duplicate_rows")
     )
 
 

@@ -4,7 +4,8 @@ Nothing here asks for a broadcast: Spark chooses one only after checking the siz
 When a join shuffles, adaptive execution splits each oversized partition over many tasks, but only
 if the join shares its partitioning with no grouping or join next to it. The two conditions that
 `attach` uses are therefore partitioned unlike a grouping on the key and unlike each other. What is
-left to callers is not to put two joins with the same key and null rule back to back.
+left to callers is not to put two joins with the same key and null rule back to back where a key may
+be heavy, and to use `fan_out` where keys repeat on both sides.
 """
 
 from __future__ import annotations
@@ -15,14 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import as_column, quoted
-
-# A key is heavy from about this many rows; a table below this size is no burden for one task.
-HEAVY_KEY_ROWS = 1_000_000
-ONE_TASK_BYTES = 64 * 2**20
-
-_SAMPLED_ROWS_PER_HEAVY_KEY = 50
-_MAX_HEAVY_KEYS = 10_000
+from tillroll.functions.columns import quoted
 
 
 def attach(
@@ -47,34 +41,6 @@ def attach(
     return left.join(right.withColumnsRenamed(renamed), F.expr(equal), how).drop(*renamed.values())
 
 
-def attach_many(left: DataFrame, right: DataFrame, key: str, heavy: Sequence[object]) -> DataFrame:
-    """Left join to a table in which the `heavy` keys have too many rows for one task.
-
-    Spark splits only the left side of a left join. But a key that is heavy on the right is sure to
-    find a match, so it can go through an inner join instead, where both sides are split.
-    """
-    if not heavy:
-        return attach(left, right, key)
-    listed = as_column(key).isin([value for value in heavy if value is not None])
-    is_heavy = F.when(F.isnull(key), None in heavy).otherwise(listed)
-    usual = attach(left.where(~is_heavy), right.where(~is_heavy), key)
-    return usual.unionByName(attach(left.where(is_heavy), right.where(is_heavy), key, "inner"))
-
-
-def heavy_keys(table: DataFrame, key: str) -> list[object]:
-    """Find the heavy values of a key from a thin sample of that column. Null can be one.
-
-    The list only steers `attach_many`, whose rows are the same whichever keys it names.
-    """
-    estimated_bytes = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimated_bytes < ONE_TASK_BYTES:
-        return []
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HEAVY_KEY / HEAVY_KEY_ROWS)
-    counts = table.select(key).sample(fraction, seed=0).groupBy(key).count()
-    heaviest = counts.where(F.col("count") >= fraction * HEAVY_KEY_ROWS).orderBy(F.desc("count"))
-    return [row[key] for row in heaviest.take(_MAX_HEAVY_KEYS)]
-
-
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

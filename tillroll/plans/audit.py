@@ -15,7 +15,7 @@ from tillroll.functions.money import total
 from tillroll.operators.cleaning import is_complete
 from tillroll.operators.copies import repeat_rows
 from tillroll.operators.joins import union_all
-from tillroll.plans.cleaning import keep_complete_sales, measure, trim_and_fill
+from tillroll.plans.cleaning import complete_sales, measure, trim_and_fill
 from tillroll.plans.combine import (
     COPIES,
     Copies,
@@ -47,8 +47,7 @@ class AuditedSales:
         columns: Sequence[str] | None = None,
     ):
         """`columns` narrows what is stored, for example to `LOGGED_COLUMNS`."""
-        sales = combine(with_parsed_times(sources), settings, Copies.COUNT)
-        eligible = keep_complete_sales(sales, settings)
+        eligible = complete_sales(sources, settings, Copies.COUNT)
         if columns:
             eligible = eligible.select(*columns, COPIES)
         joined = count_joined_rows(sources, settings)

@@ -35,6 +35,26 @@ def keep_complete_sales(sales: DataFrame, settings: SalesSettings = STANDARD) ->
     return require(sales.where(is_sale(settings)), settings.critical_columns)
 
 
+def hopeful_sources(sources: SalesSources, settings: SalesSettings = STANDARD) -> SalesSources:
+    """The sources, with times parsed, without the items and orders that no join can make a sale."""
+
+    def complete(table: DataFrame) -> DataFrame:
+        own = [name for name in settings.critical_columns if name in table.columns]
+        return require(table, own) if own else table
+
+    orders = with_parsed_times(sources).shop_orders.where(is_sale(settings))
+    return sources.replace(order_items=complete(sources.order_items), shop_orders=complete(orders))
+
+
+def complete_sales(
+    sources: SalesSources, settings: SalesSettings, copies: Copies, *, with_payments: bool = True
+) -> DataFrame:
+    """The joined rows that are sales and have all critical values."""
+    hopeful = hopeful_sources(sources, settings)
+    sales = combine(hopeful, settings, copies, with_payments=with_payments)
+    return keep_complete_sales(sales, settings)
+
+
 def eligible_sales(
     sources: SalesSources,
     settings: SalesSettings = STANDARD,
@@ -45,11 +65,10 @@ def eligible_sales(
     Args:
         columns: Keep only these and what is needed to clean them. The rows stay the same.
     """
-    with_payments = columns is None or any(name in columns for name in PAYMENT_COLUMNS)
-    sales = combine(with_parsed_times(sources), settings, Copies.DROP, with_payments=with_payments)
-    eligible = keep_complete_sales(sales, settings)
     if columns is None:
-        return eligible
+        return complete_sales(sources, settings, Copies.DROP)
+    with_payments = not {*columns, *settings.critical_columns}.isdisjoint(PAYMENT_COLUMNS)
+    eligible = complete_sales(sources, settings, Copies.DROP, with_payments=with_payments)
     needed = {*columns, "price", "freight_value"} if with_payments else {*columns, "price"}
     return eligible.drop(*(name for name in eligible.columns if name not in needed))
 

@@ -3,13 +3,14 @@
 Null keys match each other and repeated keys multiply, so an order with two reviews lists each of
 its items twice.
 
-Everything about an order is put together before it meets the items, so the wide rows are made by
-the last join and never shuffled. No two successive joins share a partitioning, which lets Spark
-split a heavy product, order or customer in every one of them.
+Everything about an order is put together before it meets the items, its long review messages last,
+so the wide rows are made by the last join and never shuffled. If some key has enough rows, or
+multiplies enough, to overload a task, every join is split by the size of its output instead.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
@@ -17,11 +18,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import quoted
 from tillroll.functions.money import total
+from tillroll.operators import fan_out
 from tillroll.operators.copies import count_copies
-from tillroll.operators.joins import attach, attach_many, heavy_keys, union_all
+from tillroll.operators.joins import attach, union_all
 from tillroll.plans.catalogue import select_products
 from tillroll.plans.orders import is_sale, parse_order_times
 from tillroll.plans.payments import PAYMENT_COLUMNS, rollup_payments
+from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import CATEGORY, PRODUCT_MEASURES, SCHEMAS, SOURCE_CATEGORY
 from tillroll.sources.tables import SalesSources
@@ -39,6 +42,11 @@ JOINED_COLUMNS = (
     *PAYMENT_COLUMNS,
 )
 
+_USUAL_REPEATS = 64
+
+# Joins two tables on a key, as "left" or "inner".
+Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
+
 
 class Copies(Enum):
     """What to do with rows that are equal in all columns."""
@@ -70,11 +78,42 @@ def combine(
     Args:
         with_payments: Payments change no row count, so they can be left out where not needed.
     """
-    return enrich_items(
-        copies.apply(sources.order_items, "items"),
-        product_details(sources, settings, copies),
-        order_details(sources, settings, copies, with_payments=with_payments),
+    products = product_details(sources, settings, copies)
+    wanted = attach(sources.order_items, products, "product_id", "semi").select("order_id")
+    orders = attach(sources.shop_orders, wanted.distinct(), "order_id", "semi")
+
+    def joined_by(join: Join) -> DataFrame:
+        narrowed = sources.replace(shop_orders=orders)
+        details = order_details(narrowed, settings, copies, join, with_payments=with_payments)
+        return enrich_items(copies.apply(sources.order_items, "items"), products, details, join)
+
+    # Planning the usual joins takes about as long as finding out whether they will do.
+    done = concurrently(
+        orders.sparkSession,
+        {"plain": lambda: joined_by(attach), "join": lambda: suitable_join(sources)},
+    )
+    return done["plain"] if done["join"] is attach else joined_by(done["join"])
+
+
+def suitable_join(sources: SalesSources) -> Join:
+    """`attach`, unless one pass over the keys finds any that could overload a task."""
+    keys = {
+        "order_id": ("order_items", "shop_orders", "reviews"),
+        "customer_id": ("shop_orders", "shop_customers"),
+        "product_id": ("order_items", "products"),
+    }
+    rows = union_all(
+        getattr(sources, name).selectExpr(f"{kind} AS kind", f"hash({key}) AS key", f"{at} AS side")
+        for kind, (key, names) in enumerate(keys.items())
+        for at, name in enumerate(names)
     )
+    sides = [f"greatest(count_if(side = {side}), 1D)" for side in range(3)]
+    # A customer's or product's repeats multiply again in each order, so far fewer are too many.
+    is_heavy = F.expr(
+        f"{' * '.join(sides)} > {fan_out.TILE_ROWS} OR kind > 0 AND {sides[1]} > {_USUAL_REPEATS}"
+    )
+    heavy = rows.groupBy("kind", "key").agg(is_heavy.alias("is_heavy")).where("is_heavy")
+    return fan_out.attach_many if heavy.count() else attach
 
 
 def product_details(sources: SalesSources, settings: SalesSettings, copies: Copies) -> DataFrame:
@@ -84,23 +123,28 @@ def product_details(sources: SalesSources, settings: SalesSettings, copies: Copi
 
 
 def order_details(
-    sources: SalesSources, settings: SalesSettings, copies: Copies, *, with_payments: bool = True
+    sources: SalesSources,
+    settings: SalesSettings,
+    copies: Copies,
+    join: Join,
+    *,
+    with_payments: bool = True,
 ) -> DataFrame:
-    """The order side of `combine`: orders with their reviews, customers and payments."""
-    details = copies.apply(sources.shop_orders, "orders")
+    """The order side of `combine`: orders with their customers, payments and reviews."""
+    customers = copies.apply(sources.shop_customers, "customers")
+    details = join(copies.apply(sources.shop_orders, "orders"), customers, "customer_id", "left")
+    if with_payments:
+        payments = rollup_payments(sources.payments, settings)
+        details = attach(details, payments, "order_id", match_nulls=False)
     reviews = sources.reviews.selectExpr("order_id", *REVIEW_COLUMNS)
-    for key, table in {"order_id": reviews, "customer_id": sources.shop_customers}.items():
-        details = attach_many(details, copies.apply(table, key), key, heavy_keys(table, key))
-    if not with_payments:
-        return details
-    payments = rollup_payments(sources.payments, settings)
-    return attach(details, payments, "order_id", match_nulls=False)
+    return join(details, copies.apply(reviews, "reviews"), "order_id", "left")
 
 
-def enrich_items(items: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+def enrich_items(
+    items: DataFrame, products: DataFrame, orders: DataFrame, join: Join = attach
+) -> DataFrame:
     """Join the three sides. Where they count their copies, the counts multiply into `COPIES`."""
-    lines = attach(items, products, "product_id", "inner")
-    sales = attach(lines, orders, "order_id", "inner")
+    sales = join(join(items, products, "product_id", "inner"), orders, "order_id", "inner")
     available = sales.columns
     counts = [name for name in available if name.startswith(COPIES)]
     wanted = (*items.columns, *JOINED_COLUMNS)

@@ -62,10 +62,13 @@ def monthly_trend(
     return report_files.write_monthly_trend(fact, output_folder(spark, output_dir))
 
 
-def all_categories_summary(spark: SparkSession, data_dir: Location) -> DataFrame:
+def all_categories_summary(
+    spark: SparkSession,
+    data_dir: Location,
+    settings: SalesSettings = SalesSettings(categories=None),
+) -> DataFrame:
     """The category report over the whole catalogue, with its own price bounds and median."""
-    whole_catalogue = SalesSettings(categories=None)
-    fact = build_fact(read_sources(spark, data_dir), whole_catalogue, [CATEGORY, *_REPORTED])
+    fact = build_fact(read_sources(spark, data_dir), settings, [CATEGORY, *_REPORTED])
     return headline.category_summary(fact)
 
 

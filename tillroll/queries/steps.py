@@ -9,10 +9,11 @@ from tillroll.functions.money import revenue
 from tillroll.jobs.report_files import write_reports
 from tillroll.operators import copies, groups
 from tillroll.operators.cleaning import fill_missing
-from tillroll.operators.joins import attach, attach_many, heavy_keys, union_all
+from tillroll.operators.fan_out import attach_many
+from tillroll.operators.joins import attach, union_all
 from tillroll.operators.profiles import MISSING, RANGE, profile
 from tillroll.plans import catalogue, cleaning
-from tillroll.plans.combine import REVIEW_COLUMNS, join_sales
+from tillroll.plans.combine import COPIES, REVIEW_COLUMNS, Copies, join_sales
 from tillroll.plans.fact import build_fact, load_fact
 from tillroll.plans.orders import is_sale, parse_order_times
 from tillroll.plans.payments import rollup_payments
@@ -54,12 +55,13 @@ def join_products(spark: SparkSession, data_dir: Location) -> DataFrame:
 def join_orders(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The selected items with their order's customer, status and times."""
     orders = read_table(spark, data_dir, "shop_orders")
-    return _add_all(semi_join_items(spark, data_dir), orders, "order_id")
+    return attach_many(semi_join_items(spark, data_dir), orders, "order_id")
 
 
 def join_customers(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Every order with its customer's addresses."""
-    return _add_all(*read_tables(spark, data_dir, "shop_orders", "shop_customers"), "customer_id")
+    orders, customers = read_tables(spark, data_dir, "shop_orders", "shop_customers")
+    return attach_many(orders, customers, "customer_id")
 
 
 def project_columns(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -69,7 +71,8 @@ def project_columns(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def join_reviews(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The selected items, once for each review of their order."""
-    return _add_all(semi_join_items(spark, data_dir), project_columns(spark, data_dir), "order_id")
+    reviews = project_columns(spark, data_dir)
+    return attach_many(semi_join_items(spark, data_dir), reviews, "order_id")
 
 
 def join_payments(spark: SparkSession, data_dir: Location) -> DataFrame:
@@ -78,10 +81,6 @@ def join_payments(spark: SparkSession, data_dir: Location) -> DataFrame:
     return attach(semi_join_items(spark, data_dir), payments, "order_id", match_nulls=False)
 
 
-def _add_all(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
-    return attach_many(rows, partners, key, heavy_keys(partners, key))
-
-
 def grouped_mode(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Each order's usual payment type."""
     usual = {"payment_type": ("payment_type", groups.Mode(STANDARD.default_payment_type))}
@@ -100,12 +99,13 @@ def filter_delivered(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 def drop_missing_critical(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The delivered rows that have a customer, a price and a purchase time."""
-    return cleaning.keep_complete_sales(filter_delivered(spark, data_dir))
+    return cleaning.complete_sales(read_sources(spark, data_dir), STANDARD, Copies.KEEP)
 
 
 def duplicate_count(spark: SparkSession, data_dir: Location) -> DataFrame:
     """How many of the complete delivered rows are copies."""
-    return copies.duplicate_count(drop_missing_critical(spark, data_dir))
+    counted = cleaning.complete_sales(read_sources(spark, data_dir), STANDARD, Copies.COUNT)
+    return copies.summarise_copies(counted, COPIES)
 
 
 def drop_duplicates(spark: SparkSession, data_dir: Location) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs over the stream of order items. Their static tables are read once, when a job starts."""
+"""Jobs over the stream of order items. Their static tables are read once, when a job starts.
+
+They are then stored in buckets of their key, so a micro-batch shuffles only its own rows.
+"""
 
 from __future__ import annotations
 
@@ -9,10 +12,16 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import revenue, total_amount
 from tillroll.operators.cleaning import require
-from tillroll.operators.joins import attach
-from tillroll.plans.cleaning import keep_complete_sales
-from tillroll.plans.combine import Copies, enrich_items, order_details, product_details
-from tillroll.plans.orders import dated_sales, is_sale, parse_order_times
+from tillroll.operators.lookups import attach_bucketed, store_bucketed
+from tillroll.plans.cleaning import hopeful_sources, keep_complete_sales
+from tillroll.plans.combine import (
+    Copies,
+    enrich_items,
+    order_details,
+    product_details,
+    suitable_join,
+)
+from tillroll.plans.orders import dated_sales
 from tillroll.reports import measures
 from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
@@ -20,7 +29,7 @@ from tillroll.sources.schemas import PURCHASED
 from tillroll.sources.stored import BatchTable
 from tillroll.sources.tables import SalesSources
 from tillroll.storage.folders import Location, child
-from tillroll.storage.scratch import materialize, staged
+from tillroll.storage.scratch import staged
 from tillroll.streaming.runner import StreamJob, first_arrivals, start
 
 _TREND_SCHEMA = "year int, month int, item_rows bigint, orders bigint, revenue double"
@@ -34,27 +43,30 @@ def clean_arriving_sales(
 ) -> StreamJob:
     """Append the eligible sales rows of each new item; ``sources.order_items`` is the stream.
 
-    Trimming and filling need the whole table and are left to `plans.cleaning`. Copies are dropped
-    before the joins, so the state holds narrow item rows only.
+    Trimming and filling need the whole table and are left to `plans.cleaning`. Items that cannot
+    qualify, and then copies, are dropped before the joins, so the state holds few and narrow rows.
     """
     spark = sources.order_items.sparkSession
-    orders = parse_order_times(sources.shop_orders.where(is_sale(settings)))
+    sources = hopeful_sources(sources, settings)
+    no_items = spark.createDataFrame([], sources.order_items.schema).limit(0)
+    join = suitable_join(sources.replace(order_items=no_items))
     sides = {
-        "products": product_details(sources, settings, Copies.DROP),
-        "orders": order_details(sources.replace(shop_orders=orders), settings, Copies.DROP),
+        "products": (product_details(sources, settings, Copies.DROP), "product_id"),
+        "orders": (order_details(sources, settings, Copies.DROP, join), "order_id"),
     }
-    static = concurrently(spark, {name: partial(materialize, df) for name, df in sides.items()})
+    static = concurrently(spark, {name: partial(store_bucketed, *s) for name, s in sides.items()})
 
     def eligible(items: DataFrame) -> DataFrame:
-        return keep_complete_sales(enrich_items(items, **static), settings)
+        return keep_complete_sales(enrich_items(items, **static, join=attach_bucketed), settings)
 
-    table = BatchTable(spark, child(folder, "table"), eligible(sources.order_items).schema)
+    table = BatchTable(spark, child(folder, "table"), eligible(no_items).schema)
 
     def append(new_items: DataFrame, batch_id: int) -> None:
         with staged(new_items, spark) as items:
             table.write(eligible(items), batch_id)
 
-    writer = first_arrivals(sources.order_items).writeStream.outputMode("update")
+    selected = attach_bucketed(sources.order_items, static["products"], "product_id", "semi")
+    writer = first_arrivals(selected).writeStream.outputMode("update")
     return StreamJob(start(spark, writer.foreachBatch(append), folder, every), table.read)
 
 
@@ -72,10 +84,11 @@ def keep_monthly_trend(
     """
     spark = items.sparkSession
     purchased = F.min(PURCHASED)
-    order_months = materialize(
+    order_months = store_bucketed(
         dated_sales(orders, settings)
         .groupBy("order_id")
-        .agg(F.year(purchased).alias("year"), F.month(purchased).alias("month"))
+        .agg(F.year(purchased).alias("year"), F.month(purchased).alias("month")),
+        "order_id",
     )
     reports = BatchTable(spark, child(folder, "table"), _TREND_SCHEMA)
 
@@ -88,7 +101,7 @@ def keep_monthly_trend(
         )
         counts = (F.sum(name).alias(name) for name in ("item_rows", "orders"))
         with staged(per_order, spark) as gains:
-            dated = attach(gains, order_months, "order_id", "inner").drop("order_id")
+            dated = attach_bucketed(gains, order_months, "order_id", "inner").drop("order_id")
             months = dated.unionByName(reports.read_latest()).groupBy("year", "month")
             reports.write(months.agg(*counts, measures.revenue()), batch_id)
 
