@@ -13,7 +13,7 @@ from tillroll.queries import streams
 from tillroll.queries.definitions import sql_definition
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.files import FILE_LOG, QUARANTINE, read_ingested
-from tillroll.streaming.orders import keep_payment_rollup
+from tillroll.streaming.orders import keep_payment_rollup, match_reviews
 
 STREAMED_TABLES = {
     "stream_clean_sales": ["order_items"],
@@ -93,7 +93,7 @@ def test_files_in_a_landing_folder_are_loaded_once_by_name(spark, tmp_path):
 
     (landing / "week 1+é%.csv").write_bytes(text.encode())
     (landing / "empty.csv").write_bytes(b"\n")
-    (landing / "passed over.csv").touch()
+    (landing / "no bytes.csv").touch()
     assert main(command) == 0
     (landing / "again.csv").write_bytes(text.encode())
     assert main(command) == 0
@@ -105,5 +105,12 @@ def test_files_in_a_landing_folder_are_loaded_once_by_name(spark, tmp_path):
     messages = stored("reviews", "review_comment_message")
     assert_same_rows(messages, [(name, "two\r\nlines") for name in names])
     assert_same_rows(stored(QUARANTINE, "record_text"), [(name, "o2,five,,") for name in names])
-    statuses = [("empty.csv", "empty"), *((name, "ok") for name in names)]
+    statuses = [("empty.csv", "empty"), ("no bytes.csv", "empty"), *((n, "ok") for n in names)]
     assert_same_rows(stored(FILE_LOG, "status"), statuses)
+
+
+def test_salting_heavy_orders_changes_no_pair(spark, messy_dir, tmp_path):
+    expected = run_sql(messy_dir, sql_definition("stream_order_reviews"))[1]
+    sides = (stream_table(spark, messy_dir, name) for name in ("shop_orders", "reviews"))
+    job = match_reviews(*sides, tmp_path, heavy_orders={pair[0] for pair in expected[::2]})
+    assert_same_rows(job.result(), expected)

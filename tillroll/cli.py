@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.batch_run import run_sales_batch
 from tillroll.settings import STANDARD, SalesSettings, SettingsError
-from tillroll.sources.deliveries import watch_landing_folder
 from tillroll.sources.tables import SourceError, write_table
 from tillroll.storage.folders import child
-from tillroll.streaming.files import ingest_files
+from tillroll.streaming.files import ingest_folder
 
 _QUERY_MODULES = (
     "sales",
@@ -81,6 +80,13 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("TABLE", "NAME"),
         help="read a table from a file of another name",
     )
+    run.add_argument(
+        "--single-line",
+        nargs="+",
+        default=[],
+        metavar="TABLE",
+        help="tables without line breaks in their fields, whose files many tasks can then share",
+    )
 
     query = add("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
@@ -109,8 +115,9 @@ def _run(arguments: argparse.Namespace) -> None:
         quantile_error=arguments.quantile_error,
         exchange_rate=arguments.exchange_rate,
     )
+    folders = arguments.input_dir, arguments.output_dir
     result = run_sales_batch(
-        _session(), arguments.input_dir, arguments.output_dir, settings, dict(arguments.file)
+        _session(), *folders, settings, dict(arguments.file), arguments.single_line
     )
     result.outputs["summary_statistics"].show(truncate=False)
 
@@ -129,8 +136,8 @@ def _query(arguments: argparse.Namespace) -> None:
 
 def _ingest(arguments: argparse.Namespace) -> None:
     """Load the CSV files that have landed since the last time."""
-    files = watch_landing_folder(_session(), arguments.landing_dir)
-    ingest_files(files, arguments.output_dir, arguments.every).result().show(truncate=False)
+    job = ingest_folder(_session(), arguments.landing_dir, arguments.output_dir, arguments.every)
+    job.result().show(truncate=False)
 
 
 def _list(_: argparse.Namespace) -> None:

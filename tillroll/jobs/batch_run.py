@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,7 +16,7 @@ from tillroll.operators.joins import union_all
 from tillroll.plans.audit import AuditedSales
 from tillroll.plans.catalogue import count_selected_items
 from tillroll.plans.features import add_features
-from tillroll.reports import products, quality, source_audits
+from tillroll.reports import headline, products, quality, source_audits
 from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.csv_exports import read_exports, write_csv
@@ -59,37 +59,45 @@ def run_sales_batch(
     output_dir: Location,
     settings: SalesSettings = STANDARD,
     file_names: Mapping[str, str] | None = None,
+    single_line: Collection[str] = (),
 ) -> BatchResult:
     """Write ``sales_fact`` and the three reports as CSV below `output_dir`, and log the checks.
 
     Each output replaces its earlier version whole, so a run that was stopped is simply run again.
-    The checks only report; none of them fails the run. See `read_exports` for `file_names`.
+    The checks only report; none fails the run. `read_exports` explains the last two arguments.
 
     Raises:
         SourceError: An export or a needed column is missing. Nothing has been written then.
     """
-    exports = read_exports(spark, input_dir, file_names).by_name()
+    exports = read_exports(spark, input_dir, file_names, single_line).by_name()
     # Every source is read several times below, so its text is parsed once, up front.
     sources = SalesSources.load(spark, lambda name: materialize(exports[name]))
 
     audited = AuditedSales(sources, settings)
     fact = add_features(audited.cleaned(), settings)
-    initial_rows = materialize(count_selected_items(sources, settings))
+    shared = concurrently(
+        spark,
+        {
+            "initial_rows": lambda: materialize(count_selected_items(sources, settings)),
+            "totals": lambda: materialize(headline.fact_totals(fact)),
+        },
+    )
+    initial_rows, totals = shared.values()
     catalogue = (sources.products, sources.category_translation)
     checks = {
         "source_row_counts": source_audits.row_counts(sources.by_name()),
         "translation_coverage": products.translation_coverage(*catalogue),
         "category_share": products.category_share(*catalogue, settings),
         "cleaning_audit": audited.log(),
-        "quality_report": quality.quality_report(fact),
-        "dataset_summary": quality.dataset_summary(fact, initial_rows, len(fact.columns)),
+        "quality_report": quality.quality_report(fact, totals),
+        "dataset_summary": quality.dataset_summary(fact, initial_rows, len(fact.columns), totals),
     }
 
     done = concurrently(
         spark,
         {
             "fact": lambda: write_csv(fact, child(output_dir, "sales_fact")),
-            "reports": lambda: write_reports(fact, initial_rows, output_dir, settings),
+            "reports": lambda: write_reports(fact, initial_rows, output_dir, settings, totals),
             **{name: check.collect for name, check in checks.items()},
         },
     )

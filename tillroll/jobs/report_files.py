@@ -12,10 +12,14 @@ from tillroll.storage.folders import Location, child
 
 
 def write_summary_statistics(
-    fact: DataFrame, initial_rows: DataFrame, folder: Location, settings: SalesSettings = STANDARD
+    fact: DataFrame,
+    initial_rows: DataFrame,
+    folder: Location,
+    settings: SalesSettings = STANDARD,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """Write the ten headline figures, and return them as stored."""
-    report = headline.summary_statistics(fact, initial_rows, settings)
+    report = headline.summary_statistics(fact, initial_rows, settings, totals)
     return write_report(report, child(folder, "summary_statistics"), headline.metric_order())
 
 
@@ -32,14 +36,18 @@ def write_monthly_trend(fact: DataFrame, folder: Location) -> DataFrame:
 
 
 def write_reports(
-    fact: DataFrame, initial_rows: DataFrame, folder: Location, settings: SalesSettings = STANDARD
+    fact: DataFrame,
+    initial_rows: DataFrame,
+    folder: Location,
+    settings: SalesSettings = STANDARD,
+    totals: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Write all three side by side, and return them by name."""
     return concurrently(
         fact.sparkSession,
         {
             "summary_statistics": lambda: write_summary_statistics(
-                fact, initial_rows, folder, settings
+                fact, initial_rows, folder, settings, totals
             ),
             "category_summary": lambda: write_category_summary(fact, folder),
             "monthly_trend": lambda: write_monthly_trend(fact, folder),

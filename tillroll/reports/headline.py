@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import formats
 from tillroll.functions.money import percent, total_amount
-from tillroll.operators.groups import grouped_mode
+from tillroll.operators.groups import most_frequent
 from tillroll.operators.joins import side_by_side
 from tillroll.reports import measures
 from tillroll.settings import STANDARD, SalesSettings
@@ -38,27 +38,39 @@ SUMMARISED_COLUMNS = (*ID_COLUMNS, PURCHASED, CATEGORY, "price_segment", "revenu
 def most_common(fact: DataFrame, settings: SalesSettings = STANDARD) -> DataFrame:
     """``top_category`` and ``top_price_segment`` by rows; ties go to the first and the cheapest."""
     cheapest_first = settings.price_segments.position("price_segment")
-    return side_by_side(
-        grouped_mode(fact, [], CATEGORY).toDF("top_category"),
-        grouped_mode(fact, [], "price_segment", cheapest_first).toDF("top_price_segment"),
+    pairs = fact.groupBy(CATEGORY, "price_segment").count()
+    each_alone = pairs.groupingSets([[CATEGORY], ["price_segment"]], CATEGORY, "price_segment")
+    return each_alone.agg(F.sum("count").alias("rows")).agg(
+        most_frequent(CATEGORY, "rows").alias("top_category"),
+        most_frequent("price_segment", "rows", cheapest_first).alias("top_price_segment"),
+    )
+
+
+def fact_totals(fact: DataFrame) -> DataFrame:
+    """One row with the totals that the summary and the quality checks share."""
+    return fact.agg(
+        measures.row_count(),
+        *measures.distinct_counts(),
+        *measures.date_range(),
+        measures.span_days(),
+        *measures.revenue_figures(),
+        measures.avg_rating(),
     )
 
 
 def headline_figures(
-    fact: DataFrame, initial_rows: DataFrame, settings: SalesSettings = STANDARD
+    fact: DataFrame,
+    initial_rows: DataFrame,
+    settings: SalesSettings = STANDARD,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """One row with the figures behind `METRICS`, unformatted.
 
     Args:
         initial_rows: The result of `count_selected_items`.
+        totals: The result of `fact_totals`, if it is at hand.
     """
-    totals = fact.agg(
-        measures.row_count(),
-        *measures.distinct_counts(),
-        *measures.date_range(),
-        *measures.revenue_figures(),
-        measures.avg_rating(),
-    )
+    totals = fact_totals(fact) if totals is None else totals
     figures = side_by_side(totals, most_common(fact, settings), initial_rows)
     return figures.withColumn("retention_pct", percent("row_count", "initial_rows"))
 
@@ -81,10 +93,13 @@ def format_figures(figures: DataFrame) -> DataFrame:
 
 
 def summary_statistics(
-    fact: DataFrame, initial_rows: DataFrame, settings: SalesSettings = STANDARD
+    fact: DataFrame,
+    initial_rows: DataFrame,
+    settings: SalesSettings = STANDARD,
+    totals: DataFrame | None = None,
 ) -> DataFrame:
     """The ten headline figures as rows of ``Metric`` and ``Value``, formatted for reading."""
-    formatted = format_figures(headline_figures(fact, initial_rows, settings))
+    formatted = format_figures(headline_figures(fact, initial_rows, settings, totals))
     return formatted.unpivot([], None, "Metric", "Value")
 
 

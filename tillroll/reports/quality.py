@@ -29,25 +29,33 @@ MEASURE_COLUMNS = (
 )
 
 
-def quality_report(fact: DataFrame) -> DataFrame:
-    """One row of missing values, value ranges, date coverage and distinct ids."""
+def quality_report(fact: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """One row of missing values, value ranges, date coverage and distinct ids.
+
+    Args:
+        totals: The result of `fact_totals`, if it is at hand.
+    """
     missing = (
         F.expr(f"{sql.format(column)} AS {column}_{name}")
         for column in WATCHED_COLUMNS
         for name, sql in MISSING.items()
     )
-    return fact.agg(
+    checks = (
         *missing,
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.min("review_score").alias("min_score"),
         F.max("review_score").alias("max_score"),
-        *measures.date_range(),
-        *measures.distinct_counts(),
     )
+    if totals is None:
+        return fact.agg(*checks, *measures.date_range(), *measures.distinct_counts())
+    coverage = totals.select("first_date", "last_date", "customers", "products", "orders")
+    return side_by_side(fact.agg(*checks), coverage)
 
 
-def dataset_summary(fact: DataFrame, initial_rows: DataFrame, column_count: int) -> DataFrame:
+def dataset_summary(
+    fact: DataFrame, initial_rows: DataFrame, column_count: int, totals: DataFrame | None = None
+) -> DataFrame:
     """One row with the fact's size, time span, retention and revenue.
 
     Retention compares fact rows with the selected items, so several reviews of an order can lift it
@@ -56,8 +64,10 @@ def dataset_summary(fact: DataFrame, initial_rows: DataFrame, column_count: int)
     Args:
         initial_rows: The result of `count_selected_items`.
         column_count: The width of the whole fact, of which `fact` may be a part.
+        totals: The result of `fact_totals`, if it is at hand.
     """
-    totals = fact.agg(measures.row_count(), measures.span_days(), *measures.revenue_figures())
+    if totals is None:
+        totals = fact.agg(measures.row_count(), measures.span_days(), *measures.revenue_figures())
     return side_by_side(totals, initial_rows).select(
         "initial_rows",
         "row_count",

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tillroll.functions.csv_text import null_if_missing, parse_number, split_fields, split_records
+from tillroll.operators.joins import union_all
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.sources.tables import MICRO_BATCH_BYTES, write_tables
-from tillroll.storage.folders import Location, child
+from tillroll.storage.folders import Location, child, empty_files
 from tillroll.storage.scratch import materialize
 
 DELIVERED_SOURCES = ("order_items", "reviews")
@@ -24,8 +25,8 @@ def watch_landing_folder(
 ) -> DataFrame:
     """Stream deliveries as they appear at ``<folder>/<source_name>/<file_name>``.
 
-    Senders must move a file into place only when it is complete. Spark passes over files of zero
-    bytes and names that start with a dot or an underscore.
+    Senders must move a file into place only when it is complete. Spark passes over names that
+    start with a dot or an underscore, and makes no row of an empty file; see `empty_deliveries`.
     """
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
     files = reader.text(child(folder, "{" + ",".join(DELIVERED_SOURCES) + "}"), wholetext=True)
@@ -38,6 +39,18 @@ def watch_landing_folder(
     )
 
 
+def empty_deliveries(spark: SparkSession, folder: Location) -> DataFrame:
+    """The deliveries of zero bytes that lie in a landing folder now."""
+
+    def of(source: str) -> DataFrame:
+        names = [name for name in empty_files(spark, child(folder, source)) if name[0] not in "._"]
+        each = F.explode(F.lit(names).cast("array<string>"))
+        return spark.range(0, 1, numPartitions=1).select(each, F.lit(source), F.lit(""))
+
+    columns = "file_name", "source_name", "file_text"
+    return union_all(of(source).toDF(*columns) for source in DELIVERED_SOURCES)
+
+
 def _opened(files: DataFrame) -> DataFrame:
     """The files of known sources, with their records, their header and the names they need."""
     needed = F.coalesce(

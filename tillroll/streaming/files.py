@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,10 @@ from tillroll.sources.deliveries import (
     DELIVERED_SOURCES,
     accepted_records,
     check_headers,
+    empty_deliveries,
     parse_records,
     rejected_records,
+    watch_landing_folder,
 )
 from tillroll.sources.stored import BatchTable
 from tillroll.storage.folders import Location, child
@@ -24,11 +27,27 @@ FILE_LOG = "files"
 QUARANTINE = "rejected_records"
 
 
-def ingest_files(files: DataFrame, folder: Location, every: str | None = None) -> StreamJob:
+def ingest_folder(
+    spark: SparkSession, landing: Location, folder: Location, every: str | None = None
+) -> StreamJob:
+    """`ingest_files` for the files that arrive in a landing folder, empty ones included."""
+    files = watch_landing_folder(spark, landing)
+    return ingest_files(files, folder, every, partial(empty_deliveries, spark, landing))
+
+
+def ingest_files(
+    files: DataFrame,
+    folder: Location,
+    every: str | None = None,
+    passed_over: Callable[[], DataFrame] | None = None,
+) -> StreamJob:
     """Load a stream of deliveries, each exactly once. The job's result is one row per file.
 
     Below the folder there is a typed table per source, the `QUARANTINE` of malformed records and
     the `FILE_LOG`, which keeps the text of every file that was refused as a whole.
+
+    Args:
+        passed_over: Lists deliveries that the stream omits. Each batch adds those not yet logged.
     """
     spark = files.sparkSession
     tables = {
@@ -37,6 +56,9 @@ def ingest_files(files: DataFrame, folder: Location, every: str | None = None) -
     }
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        if passed_over and not (omitted := passed_over()).isEmpty():
+            new = omitted.join(tables[FILE_LOG].read(), ["file_name", "source_name"], "anti")
+            batch = batch.unionByName(new)
         records = {source: rows.persist() for source, rows in _parse(batch).items()}
         try:
             outputs = _outputs(batch, records).items()

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import total_amount
@@ -16,6 +18,7 @@ from tillroll.streaming.runner import StreamJob, drop_copies, keep_current, star
 
 LATE_AFTER_DAYS = 1
 REVIEW_PERIOD_DAYS = 60
+HEAVY_ORDER_SALTS = 64
 
 
 def track_order_states(
@@ -89,11 +92,17 @@ def match_reviews(
     folder: Location,
     settings: SalesSettings = STANDARD,
     every: str | None = None,
+    heavy_orders: Collection[str] = (),
 ) -> StreamJob:
     """Append each distinct pair of a delivered order and a review from its review period.
 
     Both sides are streams, and either may arrive first. They lose their copies before the join,
-    which keeps its state small and its output distinct.
+    which keeps its state small and its output distinct. The join's key includes a span of time, so
+    an order meets only the reviews of the two spans that its review period touches.
+
+    Args:
+        heavy_orders: Orders whose reviews are spread over many state partitions even within a span.
+            A stream must keep the list that it was first started with.
     """
     spark = orders.sparkSession
     sales = dated_sales(require(orders, ["order_id"]), settings).select(
@@ -104,9 +113,22 @@ def match_reviews(
     ).where(is_complete(["order_id", "reviewed_at"]))
     purchased = F.col("purchased_at")
     deadline = purchased + F.make_dt_interval(F.lit(REVIEW_PERIOD_DAYS))
-    pairs = drop_copies(sales, sales.columns).join(drop_copies(scores, scores.columns), "order_id")
+    salts = F.when(F.col("order_id").isin(list(heavy_orders)), HEAVY_ORDER_SALTS).otherwise(1)
+    sales = (
+        drop_copies(sales, sales.columns)
+        .withColumn("span", F.explode(F.array(_span(purchased), _span(deadline))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    )
+    scores = drop_copies(scores, scores.columns).withColumns(
+        {"span": _span(F.col("reviewed_at")), "salt": F.pmod(F.hash(*scores.columns), salts)}
+    )
+    pairs = sales.join(scores, ["order_id", "span", "salt"]).drop("span", "salt")
     timely = pairs.where(F.col("reviewed_at").between(purchased, deadline))
 
     path = child(folder, "table")
     query = start(spark, timely.writeStream.format("parquet").option("path", path), folder, every)
     return StreamJob(query, lambda: spark.read.schema(timely.schema).parquet(path))
+
+
+def _span(time: Column) -> Column:
+    return F.floor(F.unix_date(F.to_date(time)) / REVIEW_PERIOD_DAYS)
