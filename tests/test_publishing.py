@@ -111,3 +111,31 @@ def test_a_stopped_refresh_still_moves_the_rows_of_untouched_orders(spark, tmp_p
     reports = store.refresh(outdated)
     assert stored() == [("c", 1.0), ("d", 3.0), ("e", 5.0)]
     assert rows_of(reports["category_summary"]) == [("perfumery", 3, 135.0, 3.0)]
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_a_refresh_stopped_after_any_write_can_go_on_with_a_longer_log(
+    spark, tmp_path, monkeypatch, writes
+):
+    sources = shop(
+        spark,
+        shop_orders=[{"order_id": key} for key in "abcde"],
+        order_items=[{"order_id": key, "price": 10.0 + n} for n, key in enumerate("abcdefg")],
+    )
+    store = FactStore(tmp_path, sources, SalesSettings(price_quantiles=(0.25, 0.75)))
+    monkeypatch.setattr(store, "write_reports", dict)
+    store.build()
+    rebuilt, replace, done = store.read().collect(), KeyedTable.replace, []
+
+    def die_after_the_write(*arguments):
+        done.append(replace(*arguments))
+        if len(done) == writes:
+            raise InterruptedError
+
+    monkeypatch.setattr(KeyedTable, "replace", die_after_the_write)
+    delivered = [(n, 9, {"order_id": key}) for n, key in enumerate("fg")]
+    with pytest.raises(InterruptedError):
+        store.refresh(updates(spark, *delivered))
+    undone = [(n + 2, 10, order | {"order_status": "canceled"}) for n, _, order in delivered]
+    store.refresh(updates(spark, *delivered, *undone))
+    assert_same_rows(store.read(), rebuilt)

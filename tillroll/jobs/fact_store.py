@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillroll.jobs.order_store import OrderStore
 from tillroll.jobs.report_files import write_reports
-from tillroll.operators.cleaning import Bounds
 from tillroll.operators.joins import attach
 from tillroll.plans.catalogue import count_selected_items
 from tillroll.plans.cleaning import CleaningFigures, eligible_sales, measure, trim_and_fill
@@ -24,12 +23,13 @@ class FactStore:
     """Refreshes the fact to exactly what a full rebuild would give, while writing only changes.
 
     Price bounds and the median score depend on all rows, so an update can move rows of other orders
-    in or out of the fact. The store therefore keeps the eligible rows, untrimmed and unfilled, and
-    the figures that the fact was made with. A refresh joins only the updated orders again, measures
-    anew, and rewrites those orders plus the ones on which the old and new figures disagree.
+    in or out of the fact. The store therefore keeps the eligible rows, untrimmed and unfilled. A
+    refresh joins only the updated orders again, measures anew, and rewrites those orders plus the
+    ones whose stored prices and scores are no longer what the figures give.
 
-    Every step can be repeated and the figures are stored last, so a refresh that was stopped is run
-    again with the same updates. The six other sources are taken not to change.
+    Nothing about the fact is remembered apart from the fact itself, so a refresh that was stopped
+    anywhere is run again with the same updates, or with those and later ones. The six other sources
+    are taken not to change.
     """
 
     def __init__(self, folder: Location, sources: SalesSources, settings: SalesSettings = STANDARD):
@@ -40,7 +40,6 @@ class FactStore:
         self._updated_orders = OrderStore(self._spark, child(folder, "updated_orders"))
         self._eligible = KeyedTable(self._spark, child(folder, "eligible_sales"), "order_id")
         self._fact = KeyedTable(self._spark, child(folder, "sales_fact"), "order_id")
-        self._figures = KeyedTable(self._spark, child(folder, "cleaning_figures"), "figure")
 
     def build(self) -> None:
         """Store the fact of the sources as they are, forgetting any earlier updates."""
@@ -49,7 +48,6 @@ class FactStore:
         eligible = self._eligible.read()
         figures = measure(eligible, self._settings)
         self._fact.overwrite(self._finish(eligible, figures))
-        self._store_figures(figures)
 
     def refresh(self, updates: DataFrame) -> dict[str, DataFrame]:
         """Apply a batch of the order log, rewrite the three reports and return them."""
@@ -65,7 +63,6 @@ class FactStore:
         stale = materialize(stale.distinct())
         renewed = self._finish(attach(eligible, stale, "order_id", "semi"), figures)
         self._fact.replace(renewed, stale)
-        self._store_figures(figures)
         return self.write_reports()
 
     def read(self) -> DataFrame:
@@ -97,21 +94,9 @@ class FactStore:
         return self._sources.replace(shop_orders=orders, **narrowed)
 
     def _orders_moved_by(self, figures: CleaningFigures, eligible: DataFrame) -> DataFrame:
-        """The orders with a row that these figures trim or fill otherwise than the stored ones."""
-        before = self._stored_figures()
-        was_kept, is_kept = (each.price_bounds.contain("price") for each in (before, figures))
-        differs = ~was_kept.eqNullSafe(is_kept)
-        if before.median_score != figures.median_score:
-            differs |= F.isnull("review_score")
-        return eligible.where(differs).select("order_id")
-
-    def _store_figures(self, figures: CleaningFigures) -> None:
-        median_score = F.lit(figures.median_score).cast("double")
-        values = figures.price_bounds.as_columns() | {"median_score": median_score}
-        row = self._spark.range(0, 1, numPartitions=1).withColumns(values)
-        self._figures.overwrite(row.unpivot([], list(values), "figure", "value"))
-
-    def _stored_figures(self) -> CleaningFigures:
-        stored = dict(self._figures.read().collect())
-        bounds = Bounds(stored["lower_bound"], stored["upper_bound"])
-        return CleaningFigures(bounds, stored["median_score"])
+        """The orders that these figures trim or fill otherwise than the stored fact has them."""
+        columns = ["order_id", "price", "review_score"]
+        wanted = trim_and_fill(eligible.select(*columns), figures).withColumn("sign", F.lit(1))
+        both = wanted.unionByName(self.read().select(*columns, F.lit(-1).alias("sign")))
+        balances = both.groupBy(*columns).agg(F.sum("sign").alias("balance"))
+        return balances.where("balance != 0").select("order_id")
