@@ -5,10 +5,12 @@ from itertools import combinations, pairwise
 import pytest
 
 from tests.messy_shop import messy_tables
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, row, rows_of, table
+from tillroll.models.recommendations import recommend_products
 from tillroll.operators import pairs
 from tillroll.operators.components import connected_components
 from tillroll.queries.analyses import product_bundles
+from tillroll.reports import baskets as basket_reports
 
 
 def count_all_pairs(baskets):
@@ -69,3 +71,15 @@ def test_bundles_match_a_brute_force_grouping(spark, messy_dir):
     assert len(set(bundles.values())) > 1
     expected = [(product, own[product], min(b), len(b)) for product, b in bundles.items()]
     assert_same_rows(product_bundles(spark, messy_dir), expected)
+
+
+def test_two_orders_of_the_same_hundred_thousand_products_are_not_paired_up(spark):
+    items = spark.range(200_001).selectExpr(
+        "string(id DIV 100000) AS order_id", "lpad(id % 100000, 5, '0') AS product_id"
+    )
+    bundles = basket_reports.product_bundles(items).select("bundle_id", "bundle_size").distinct()
+    assert rows_of(bundles) == [("00000", 100_000)]
+
+    orders = [row("shop_orders", order_id=key, customer_id=key) for key in "012"]
+    suggested = recommend_products(items, table(spark, "shop_orders", orders), places=2)
+    assert_same_rows(suggested, [("2", n, f"0000{n}", 2 / 3, "bought_together") for n in (1, 2)])

@@ -1,21 +1,22 @@
-"""Products to suggest to each customer, from association rules over all delivered orders."""
+"""Products to suggest to each customer, from association rules over all delivered orders.
+
+Rules lead to families of products that are always bought together (see `product_families`), so two
+equal giant orders make one rule instead of one per pair of their products.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import require
 from tillroll.operators.joins import attach, union_all
-from tillroll.operators.ranking import top_per_group
+from tillroll.operators.ranking import running_totals, top_per_group
 from tillroll.plans.orders import is_sale
-from tillroll.reports.baskets import order_contents, product_orders, product_pairs
+from tillroll.reports.baskets import family_pairs, order_contents, product_families, product_orders
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.storage.scratch import materialize
 
-# The length of the shop's best-seller list.
-BEST_SELLERS = 20
-
 
 def recommend_products(
     items: DataFrame,
@@ -29,8 +30,8 @@ def recommend_products(
 
     One product suggests another if they share `min_shared` orders and these are `min_confidence` of
     its own. A suggestion's ``score`` adds up the confidences from all that the customer bought, and
-    its ``reason`` is bought_together. Places that stay open are filled from the best-seller list,
-    with the reason best_seller and no score.
+    its ``reason`` is bought_together. Places that stay open go to the best sellers, with the reason
+    best_seller and no score. A buyer gets fewer rows only if no other product was ever sold.
     """
     ids = ["order_id", "customer_id"]
     buyers = require(orders.where(is_sale(settings)), ids).select(*ids).distinct()
@@ -39,63 +40,70 @@ def recommend_products(
     delivered = order_contents(sold)
     owned = sold.select("customer_id", "product_id").distinct()
 
-    rules = _rules(product_pairs(delivered, min_shared), min_confidence)
-    lists = _suggestion_lists(owned, _best_by_rules(owned, rules, places), _best_sellers(delivered))
-    numbered = lists.select("*", F.posexplode(F.slice("products", 1, places)).alias("i", "product"))
-    return numbered.selectExpr(
+    families = product_families(delivered, min_shared)
+    rules = _rules(delivered, families, min_shared, min_confidence)
+    by_rules = _first_listed(
+        _family_scores(owned, families, rules, min_confidence),
+        _numbered(families, ["family"], ["product_id"]),
+        places,
+    )
+    best_sellers = _first_listed(
+        owned.groupBy("customer_id").agg(F.count("*").alias("owned")),
+        _numbered(product_orders(delivered), [], [F.desc("orders"), "product_id"]),
+        places,
+    )
+
+    mentions = [by_rules.drop("position"), best_sellers, owned.withColumn("is_owned", F.lit(True))]
+    merged = (F.max(name).alias(name) for name in ("score", "position", "is_owned"))
+    unbought = union_all(mentions).groupBy(*owned.columns).agg(*merged).where("is_owned IS NULL")
+    best_first = [F.desc("score"), F.expr("if(score IS NULL, position, 0)"), "product_id"]
+    return top_per_group(unbought, ["customer_id"], best_first, places, salted=False).selectExpr(
         "customer_id",
-        "i + 1 AS place",
-        "product AS product_id",
-        "get(scores, i) AS score",
-        "if(i < size(scores), 'bought_together', 'best_seller') AS reason",
+        "place",
+        "product_id",
+        "score",
+        "if(score IS NULL, 'best_seller', 'bought_together') AS reason",
     )
 
 
-def _rules(pairs: DataFrame, min_confidence: float) -> DataFrame:
-    """Both directions of each pair. A product has at most (mean order size / confidence) rules."""
-    directed = pairs.selectExpr(
-        "stack(2, product_a, product_b, shared_orders / orders_a,"
-        " product_b, product_a, shared_orders / orders_b) AS (product_id, suggested, confidence)"
+def _rules(
+    contents: DataFrame, families: DataFrame, min_shared: int, min_confidence: float
+) -> DataFrame:
+    """From each ``family`` to itself, and to every family that some member of it suggests."""
+    between = family_pairs(contents, families, min_shared).selectExpr(
+        "stack(2, product_a, product_b, orders_a, product_b, product_a, orders_b)"
+        " AS (family, suggested, orders)",
+        "shared_orders",
     )
-    return directed.where(F.col("confidence") >= min_confidence)
+    within = families.where("product_id = family").selectExpr("*", "family AS suggested")
+    rules = between.unionByName(within.drop("product_id"))
+    return rules.where(F.expr("shared_orders / orders") >= min_confidence).drop("orders")
 
 
-def _best_by_rules(owned: DataFrame, rules: DataFrame, places: int) -> DataFrame:
-    suggested = attach(owned, rules, "product_id", "inner").selectExpr(
-        "customer_id", "suggested AS product_id", "confidence"
+def _family_scores(
+    owned: DataFrame, families: DataFrame, rules: DataFrame, min_confidence: float
+) -> DataFrame:
+    """Per customer and suggested ``family``, its ``score`` and how many members are ``owned``."""
+    holdings = attach(owned, families, "product_id", "inner")
+    holdings = holdings.groupBy("customer_id", "family", "orders").agg(F.expr("count(*) AS owned"))
+    confidence = F.expr("shared_orders / orders")
+    votes = attach(holdings, rules, "family", "inner").where(confidence >= min_confidence)
+    votes = votes.selectExpr(
+        "customer_id", "suggested AS family", "owned * shared_orders / orders AS vote"
     )
-    mentions = union_all([suggested, owned.withColumn("is_owned", F.lit(True))])
     # The sum is rounded, so that the order of addition cannot reorder equal scores.
-    scored = mentions.groupBy("customer_id", "product_id").agg(
-        (F.rint(F.sum("confidence") * 1e9) / 1e9).alias("score"),
-        F.max("is_owned").alias("is_owned"),
-    )
-    unbought = scored.where("is_owned IS NULL")
-    best_first = [F.desc("score"), "product_id"]
-    return top_per_group(unbought, ["customer_id"], best_first, places, salted=False)
-
-
-def _best_sellers(contents: DataFrame) -> list[str]:
-    most_ordered = product_orders(contents).orderBy(F.desc("orders"), "product_id")
-    return [row.product_id for row in most_ordered.take(BEST_SELLERS)]
+    totals = F.expr("rint(sum(vote) * 1e9) / 1e9 AS score"), F.expr("nvl(sum(owned), 0) AS owned")
+    scores = union_all([votes, holdings]).groupBy("customer_id", "family").agg(*totals)
+    return scores.where("score IS NOT NULL")
 
 
-def _suggestion_lists(owned: DataFrame, picks: DataFrame, best_sellers: list[str]) -> DataFrame:
-    """Per customer, their picks and then the best sellers they lack, with the picks' scores."""
+def _numbered(products: DataFrame, keys: list[str], order: list) -> DataFrame:
+    """Lists of products, each with its ``position`` from 1."""
+    counted = running_totals(products.withColumn("rows", F.lit(1)), keys, order, ["rows"])
+    return counted.select(*keys, F.col("running_rows").alias("position"), "product_id")
 
-    def gathered(condition: Column, value: Column) -> Column:
-        return F.sort_array(F.collect_list(F.when(condition, value)))
 
-    product, is_pick = F.col("product_id"), F.isnotnull("place")
-    customers = union_all([picks, owned]).groupBy("customer_id")
-    # Neither list can outgrow the number of places or of best sellers.
-    lists = customers.agg(
-        gathered(is_pick, F.struct("place", "product_id", "score")).alias("picks"),
-        gathered(product.isin(best_sellers), product).alias("taken"),
-    )
-    fillers = F.array_except(F.lit(best_sellers).cast("array<string>"), "taken")
-    return lists.select(
-        "customer_id",
-        F.concat("picks.product_id", fillers).alias("products"),
-        F.col("picks.score").alias("scores"),
-    )
+def _first_listed(wanted: DataFrame, lists: DataFrame, places: int) -> DataFrame:
+    """Enough of the start of each wanted list to fill all places after removing the ``owned``."""
+    positions = wanted.withColumn("position", F.expr(f"explode(sequence(1L, owned + {places}))"))
+    return attach(positions.drop("owned"), lists, lists.columns[:-1], "inner")

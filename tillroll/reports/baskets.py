@@ -43,17 +43,49 @@ def products_bought_together(items: DataFrame, min_shared: int = 3) -> DataFrame
     return product_pairs(contents, min_shared).withColumn("lift", lift)
 
 
+def product_families(contents: DataFrame, min_shared: int) -> DataFrame:
+    """Group the products that share exactly the same orders with others, stored for rereading.
+
+    Each ``product_id`` has its ``orders``, its ``shared_orders`` with any other product that could
+    be paired, and its ``family``: the member with the fewest orders. A product with fewer than
+    `min_shared` shared orders is left out. Sets of orders are compared by a 128-bit fingerprint.
+    """
+    own = product_orders(contents).where(F.col("orders") >= min_shared)
+    repeated = attach(contents, own, "product_id", "inner")
+    with_company = repeated.groupBy("order_id").count().where("count > 1")
+    fingerprint = (F.bit_xor(F.xxhash64(F.lit(half), "order_id")) for half in range(2))
+    shared = attach(repeated, with_company, "order_id", "semi").groupBy("product_id", "orders")
+    products = shared.agg(F.count("*").alias("shared_orders"), F.array(*fingerprint).alias("set"))
+    products = products.where(F.col("shared_orders") >= min_shared)
+    first = F.min(F.struct("orders", "product_id"))["product_id"]
+    names = products.groupBy("set").agg(first.alias("family"))
+    return materialize(attach(products, names, "set", "inner").drop("set"))
+
+
+def family_pairs(contents: DataFrame, families: DataFrame, min_shared: int) -> DataFrame:
+    """`product_pairs` among the products that name a family. Each stands for all its members."""
+    naming = attach(contents, families.where("product_id = family"), "product_id", "semi")
+    return product_pairs(materialize(naming), min_shared)
+
+
 def product_bundles(items: DataFrame, min_shared: int = 2, one_in: int = 20) -> DataFrame:
     """Put every product in a bundle with all it is linked to, directly or through others.
 
     Two products are linked if they share `min_shared` orders and these are at least one in `one_in`
     of each one's orders. The second condition keeps a best seller from tying everything together.
     A bundle is named after its smallest product id.
+
+    Only one product of each family is paired. The others are linked to it if they can have a link
+    at all, and it has every link that they have, since it has the fewest orders.
     """
     contents = order_contents(items)
+    families = product_families(contents, min_shared)
+    families = families.where(F.col("shared_orders") * one_in >= F.col("orders"))
     is_link = F.col("shared_orders") * one_in >= F.greatest("orders_a", "orders_b")
-    links = product_pairs(contents, min_shared).where(is_link).select("product_a", "product_b")
-    members = materialize(connected_components(links).toDF("product_id", "component"))
+    between = family_pairs(contents, families, min_shared).where(is_link)
+    within = families.where("product_id != family").select("product_id", "family")
+    links = between.select("product_a", "product_b").union(within)
+    members = connected_components(links).toDF("product_id", "component")
     bundles = members.groupBy("component").agg(
         F.min("product_id").alias("bundle_id"), F.count("*").alias("bundle_size")
     )
