@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.groups import split_by_group_size
 from tillroll.operators.joins import attach, union_all
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import Scratch, materialize
 
 SMALL_GROUP_VALUES = 2048
 
@@ -37,7 +37,9 @@ def clip_outliers(
     clipped = _clip_in_arrays(small, key, deviations, tolerance)
     if large is None:
         return clipped
-    return clipped.unionByName(_clip_by_aggregation(large, key, deviations, tolerance))
+    with Scratch(df.sparkSession) as scratch:
+        settled = _clip_by_aggregation(large, key, deviations, tolerance, scratch)
+        return clipped.unionByName(materialize(settled))
 
 
 def _reach(squares: Column, rows: Column, deviations: float, tolerance: float) -> Column:
@@ -90,9 +92,9 @@ def _clip_in_arrays(counts: DataFrame, key: str, deviations: float, tolerance: f
 
 
 def _clip_by_aggregation(
-    counts: DataFrame, key: str, deviations: float, tolerance: float
+    counts: DataFrame, key: str, deviations: float, tolerance: float, scratch: Scratch
 ) -> DataFrame:
-    counts = materialize(counts.select(key, "value", "rows"))
+    counts = scratch.store(counts.select(key, "value", "rows"))
     state = counts.groupBy(key).agg(
         F.expr("sum(rows) AS input_rows"),
         F.expr("0L AS rows_before"),
@@ -102,7 +104,7 @@ def _clip_by_aggregation(
     reach = _reach(F.col("squares"), F.col("kept_rows"), deviations, tolerance)
     finished = []
     while not finished or not state.isEmpty():
-        measured = materialize(_measure(counts, state, key))
+        measured = scratch.store(_measure(counts, state, key))
         settled = measured.where("kept_rows = rows_before")
         finished.append(settled.withColumn("rounds", F.lit(len(finished) - 1)))
         state = measured.where("kept_rows != rows_before").select(
