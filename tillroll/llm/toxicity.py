@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import as_lists, byte_ranges, flat, list_lengths, run_numbers
 from tillroll.llm.blocks import long_row_scratch
-from tillroll.llm.hashing import Words, combine, word_bytes
+from tillroll.llm.hashing import Words, word_bytes
 from tillroll.llm.logistic import Design, fit_logistic, sigmoid
 from tillroll.operators.ranking import top_per_group
 
