@@ -1,14 +1,16 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, frame, values_of
 from tillroll.llm import bpe
-from tillroll.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts, merge_bytes
+from tillroll.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
 from tillroll.llm.documents import tokenizer_file
+from tillroll.llm.merges import merge_pieces, pair_table
 
 # Digits in threes: a chunk that begins inside a long number never falls into step there.
 IN_THREES = SPLIT_PATTERN.replace(r" ?\p{N}+", r"\p{N}{1,3}")
@@ -27,8 +29,10 @@ def library(vocabulary, pattern):
 def test_merges_equal_those_of_tiktoken(vocabulary):
     random, expected = Random(13), library(vocabulary, "(?s).+")
     pieces = ["".join(random.choices("aaeeinrst é漢", k=random.randint(1, 30))) for _ in range(3000)]
-    for piece in [*pieces, "a" * 20_001]:
-        assert merge_bytes(piece.encode(), vocabulary.ranks.value) == expected.encode(piece)
+    pieces, ranks = [*pieces, "a" * 20_001], vocabulary.ranks.value
+    merged = merge_pieces(pa.array(pieces), ranks, pair_table(ranks))
+    for piece, ids in zip(pieces, merged.to_pylist(), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == expected.encode(piece)
 
 
 @pytest.mark.parametrize(

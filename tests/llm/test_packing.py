@@ -50,7 +50,7 @@ def test_plans_cover_any_demand_close_to_the_lower_bound(scale):
 @pytest.fixture(scope="module")
 def rows():
     random = Random(12)
-    bits = [" ", " ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "'s", "a", "é", "1", "!", "<|endoftext|>"]
+    bits = [*"  \n\t\xa0\N{EM SPACE}\x1c", "'s", *"aé1!", "<|endoftext|>"]
     texts = ["".join(random.choices(bits, k=random.randrange(40))) for _ in range(400)]
     texts += [prose(random, 30_000), *(" a" * (CAPACITY + more) for more in (-1, 0, 63))]
     return [*enumerate(texts), *ODD_ROWS]

@@ -9,9 +9,7 @@ between seams are encoded separately, and their ids concatenated.
 from __future__ import annotations
 
 import base64
-import heapq
 from bisect import bisect_right
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -23,9 +21,10 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import as_lists
+from tillroll.llm.arrays import as_lists, byte_ranges
 from tillroll.llm.blocks import long_row_scratch
-from tillroll.llm.token_ids import ID_TYPE, encode_pieces
+from tillroll.llm.merges import merge_pieces, pair_table
+from tillroll.llm.token_ids import ID_TYPE, SLICE_BYTES, encode_pieces
 from tillroll.storage.scratch import materialize
 
 # The pre-token pattern of the public byte-level vocabularies with about 50,000 tokens.
@@ -63,29 +62,6 @@ class Vocabulary:
         return cls(spark.sparkContext.broadcast(ranks), pattern)
 
 
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: merge the lowest-ranked neighbours, leftmost first, while any can.
-
-    A heap keeps this at n log n for a pre-token of any length.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size, rank_of = len(piece), ranks.get
-    # Parts are named by their first byte. One that was merged into the part before it ends at 0.
-    ends, before = list(range(1, size + 2)), list(range(-1, size))
-    pairs = enumerate(map(rank_of, [piece[at : at + 2] for at in range(size - 1)]))
-    offers = sorted([(rank, at, at + 1, at + 2) for at, rank in pairs if rank is not None])
-    while offers:
-        _, start, middle, end = heapq.heappop(offers)
-        if ends[start] == middle and ends[middle] == end:
-            ends[start], ends[middle], before[end] = end, 0, start
-            if start and (rank := rank_of(piece[before[start] : end])) is not None:
-                heapq.heappush(offers, (rank, before[start], start, end))
-            if end < size and (rank := rank_of(piece[start : ends[end]])) is not None:
-                heapq.heappush(offers, (rank, start, end, ends[end]))
-    return [ranks[piece[start:end]] for start, end in enumerate(ends[:size]) if end]
-
-
 def encode_texts(
     docs: DataFrame,
     vocabulary: Vocabulary,
@@ -186,22 +162,26 @@ def _stitch(chunks: DataFrame, seams: DataFrame) -> DataFrame:
 
 
 def _stretch_encoder(spark: SparkSession, vocabulary: Vocabulary):
-    # A broadcast value lasts as long as a worker, so its tasks share the memo.
-    memo, pattern = spark.sparkContext.broadcast({}), regex.compile(vocabulary.pattern)
-
-    def merge_all(pieces: list[str]) -> Iterator[list[int]]:
-        ranks = vocabulary.ranks.value
-        return (merge_bytes(piece.encode(), ranks) for piece in pieces)
+    pattern = regex.compile(vocabulary.pattern)
+    pairs = spark.sparkContext.broadcast(pair_table(vocabulary.ranks.value))
 
-    def encode(text: pa.Scalar, own_chars: int) -> bytes:
+    def own_pieces(text: pa.Scalar, own_chars: int) -> list[str]:
         pieces = pattern.findall(whole := text.as_py())
         if own_chars < len(whole):
             del pieces[bisect_right(list(accumulate(map(len, pieces))), own_chars) :]
-        return encode_pieces(pieces, memo.value, merge_all)
+        return pieces
+
+    def merge(pieces: pa.Array) -> pa.Array:
+        return merge_pieces(pieces, vocabulary.ranks.value, pairs.value)
 
     @F.arrow_udf("binary")
     def encode_stretches(texts: pa.Array, own_chars: pa.Array) -> pa.Array:
-        return pa.array(map(encode, texts, own_chars.to_pylist()), pa.binary())
+        encoded = []
+        for rows in byte_ranges(texts, SLICE_BYTES):
+            lists = map(own_pieces, texts[rows], own_chars[rows].to_pylist())
+            pieces = pa.concat_arrays([pa.array([one], pa.list_(pa.string())) for one in lists])
+            encoded.append(encode_pieces(pieces, merge))
+        return pa.concat_arrays(encoded)
 
     return encode_stretches
 

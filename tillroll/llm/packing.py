@@ -7,8 +7,6 @@ and each piece takes the slot with its own number, so no task ever sees all piec
 
 from __future__ import annotations
 
-import os
-import re
 import struct
 import zlib
 from collections import Counter
@@ -19,17 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer, pre_tokenizers
 
+from tillroll.llm.arrays import byte_ranges
 from tillroll.llm.configurations import Configuration, plan_sequences
-from tillroll.llm.token_ids import ID_BYTES, encode_pieces
+from tillroll.llm.token_ids import ID_BYTES, SLICE_BYTES
+from tillroll.llm.tokenizing import text_encoder
 from tillroll.operators.ranking import running_totals
 from tillroll.storage.scratch import Scratch
 
-# A word with the white space before it. No byte-level pre-token reaches across two of these.
-_WORD = re.compile(r"\s*[^ \n]+|\s+")
-_WHOLE_TEXT = re.compile(r"(?s).+")
-
 _PIECES = "piece int, start long, length long, ids_crc32 long, ids binary"
 _SLOTS = "length long, first long, slots long, first_sequence long, each long, first_offset long"
 
@@ -58,33 +53,18 @@ def cut_into_pieces(
         Per piece: the id, ``piece`` (from 0), ``start`` (the document's tokens before it),
         ``length``, ``ids`` (see `token_ids`) and their ``ids_crc32``.
     """
-    loaded = Tokenizer.from_file(tokenizer_path)
-    loaded.no_truncation()
-    loaded.no_padding()
-    unit = _WORD if _encodes_word_by_word(loaded) else _WHOLE_TEXT
-    # A broadcast value lasts as long as a worker, so its tasks share the memo.
-    shared = docs.sparkSession.sparkContext.broadcast((loaded, {}))
-    end = struct.pack("<I", end_id)
+    encode, end = text_encoder(docs.sparkSession, tokenizer_path), struct.pack("<I", end_id)
+    types = pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, memo = shared.value
-        tokenizer.encode_special_tokens = True
-
-        def encode(texts: list[str]) -> Iterator[list[int]]:
-            return (one.ids for one in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-
-        for batch in batches:
+        for part in (one[at] for one in batches for at in byte_ranges(one["text"], SLICE_BYTES)):
             pieces = [
                 (row, *piece, ids if with_ids else None)
-                for row, text in enumerate(batch["text"])
-                for *piece, ids in _cut(
-                    encode_pieces(unit.findall(text.as_py() or ""), memo, encode) + end, capacity
-                )
+                for row, whole in enumerate(encode(part["text"]))
+                for *piece, ids in _cut(whole.as_py() + end, capacity)
             ]
-            rows, *columns = zip(*pieces)
-            types = pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()
-            arrays = [*map(pa.array, columns, types), batch["id"].take(list(rows))]
+            owners, *columns = zip(*pieces)
+            arrays = [*map(pa.array, columns, types), part["id"].take(list(owners))]
             yield pa.record_batch(arrays, names=schema.names)
 
     source = docs.select(docs[id_column], docs[text_column].cast("string")).toDF("id", "text")
@@ -92,17 +72,6 @@ def cut_into_pieces(
     return source.mapInArrow(cut, schema).select(F.col("id").alias(id_column), *schema.names[:-1])
 
 
-def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
-    return (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not splitter.add_prefix_space
-        and all(added.special for added in tokenizer.get_added_tokens_decoder().values())
-    )
-
-
 def _cut(ids: bytes, capacity: int) -> Iterator[tuple[int, int, int, int, bytes]]:
     tokens, start = len(ids) // ID_BYTES, 0
     for piece, end in enumerate(range((tokens - 1) % capacity + 1, tokens + 1, capacity)):

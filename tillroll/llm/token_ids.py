@@ -5,28 +5,22 @@ from __future__ import annotations
 import struct
 from collections.abc import Callable, Iterable, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
+
 ID_TYPE = "<u4"
 ID_BYTES = 4
+# The text that a task encodes at once. The more it is, the fewer of its pieces are distinct.
+SLICE_BYTES = 20 * 2**20
+
+
+def stored_ids(sequences: Iterable[Sequence[int]]) -> pa.Array:
+    """One binary value per sequence of ids."""
+    return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in sequences], pa.binary())
+
 
-_MEMO_ENTRIES = 1_000_000
-_MEMO_PIECE_CHARS = 32
-
-
-def encode_pieces(
-    pieces: list[str],
-    memo: dict[str, bytes],
-    encode: Callable[[list[str]], Iterable[Sequence[int]]],
-) -> bytes:
-    """The stored ids of all pieces in order, calling `encode` only for those not in the memo.
-
-    The memo keeps a bounded number of short pieces, and starts afresh when it is full.
-    """
-    if len(memo) > _MEMO_ENTRIES:
-        memo.clear()
-    new = list(set(pieces).difference(memo))
-    memo.update(zip(new, [struct.pack(f"<{len(ids)}I", *ids) for ids in encode(new)]))
-    stored = b"".join(map(memo.__getitem__, pieces))
-    for piece in new:
-        if len(piece) > _MEMO_PIECE_CHARS:
-            del memo[piece]
-    return stored
+def encode_pieces(pieces: pa.ListArray, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """The stored ids of each list's pieces end to end. `encode` sees each distinct piece once."""
+    coded = pieces.values.dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(pieces.offsets, ids), b"")
