@@ -13,6 +13,7 @@ yet connected through such links are enumerated.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -40,7 +41,7 @@ from tillroll.llm.blocks import (
 from tillroll.llm.documents import keep_rows
 from tillroll.llm.hashing import combine
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import attach
+from tillroll.operators.joins import attach, union_all
 from tillroll.operators.ranking import top_per_group
 from tillroll.storage.scratch import Scratch, materialize
 
@@ -233,19 +234,23 @@ def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _connect(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """The ``component`` of each ``node`` that has a link."""
-    postings = scratch.store(_postings(sets, similarity).withColumn("component", F.col("node")))
-    affordable = _PAIRS_PER_POSTING * postings.count()
-    links, earlier, pairs = [], float("inf"), _count_open_pairs(postings)
+    """The ``component`` of each ``node`` that has a link.
+
+    Passes with leaders go on while they halve the pairs left to enumerate, and those are many.
+    """
+    postings = _postings(sets, similarity).withColumn("component", F.col("node"))
+    affordable = _PAIRS_PER_POSTING * (sets.agg(F.sum("indexed")).first()[0] or 0)
+    links, earlier, pairs = [], math.inf, math.inf
     while affordable < pairs <= earlier / 2:
-        candidates = _leader_candidates(postings)
-        links.append(_verify(candidates, sets, similarity, scratch))
-        components = connected_components(reduce(DataFrame.union, links))
+        links.append(_verify(_leader_candidates(postings), sets, similarity, scratch))
+        components = connected_components(union_all(links))
         relabelled = _label(postings.drop("component"), components)
         postings = scratch.replace(postings, _still_open(relabelled))
         earlier, pairs = pairs, _count_open_pairs(postings)
     links.append(_verify(_all_candidates(postings), sets, similarity, scratch))
-    return connected_components(reduce(DataFrame.union, links))
+    if links[-1].isEmpty():
+        return components
+    return connected_components(union_all(links))
 
 
 def _label(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -254,10 +259,13 @@ def _label(nodes: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _still_open(postings: DataFrame) -> DataFrame:
-    """The entries of the tokens that could still join two components."""
-    is_open = F.expr("min(component) < max(component) AND any(reach >= size)")
-    tokens = postings.groupBy("token").agg(is_open.alias("is_open")).where("is_open")
-    return attach(postings, tokens, "token", "semi", match_nulls=False)
+    """The entries that could still join two components under their token."""
+    is_open = F.expr("min(component) < max(component) AND any(reach >= size) AS is_open")
+    tokens = postings.groupBy("token").agg(
+        is_open, F.min("size").alias("other_size"), F.max("reach").alias("other_reach")
+    )
+    met = attach(postings, tokens.where("is_open"), "token", "inner", match_nulls=False)
+    return met.where(_within_reach()).select(*postings.columns)
 
 
 def _count_open_pairs(postings: DataFrame) -> float:
@@ -322,9 +330,11 @@ def _verify(
     candidates: DataFrame, sets: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """The candidates that pass the prefix filter of every further order, and then the threshold."""
+    candidates = scratch.store(candidates)
+    involved = candidates.selectExpr("explode(array(node, other_node)) AS node")
 
     def with_both(pairs: DataFrame, *columns: str) -> DataFrame:
-        side = sets.select("node", *columns)
+        side = sets.select("node", *columns).join(involved, "node", "semi")
         return pairs.join(side, "node").join(_as_other(side, ""), "other_node")
 
     prefixes = similarity.prefix_columns
