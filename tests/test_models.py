@@ -56,6 +56,12 @@ def test_the_backtest_does_not_see_the_months_it_predicts(spark):
     assert [line.forecast_revenue for line in backtest] == pytest.approx([600, 700, 800])
 
 
+def test_spikes_do_not_carry_the_forecast_away(spark):
+    revenues = [5000.0 if month in (3, 14, 20, 25, 27, 35) else 100.0 for month in range(40)]
+    forecast = forecast_revenue(monthly_fact(spark, revenues))
+    assert values_of(forecast, "forecast_revenue") == [100] * 6
+
+
 def test_forecasts_need_four_months_and_are_never_negative(spark):
     assert forecast_revenue(monthly_fact(spark, [1.0, 2.0, 3.0])).isEmpty()
     falling = forecast_revenue(monthly_fact(spark, [-5.0, 900.0, 500.0, 100.0]))
@@ -164,6 +170,12 @@ def test_equal_customers_share_a_segment_and_none_is_needlessly_empty(spark, dis
     assert set(rows_of(segments)) == {(a, distinct_points - max(a, 0)) for a in amounts}
 
 
+def test_a_fit_that_was_cut_short_is_reported(spark, caplog):
+    rows = [(n, n * 7 % 101, n % 13, Decimal(n)) for n in range(200)]
+    segment_customers(frame(spark, CUSTOMER_VALUES, rows), 2, max_starts=1, max_iterations=1)
+    assert "may not have settled" in caplog.text and "variance unexplained" in caplog.text
+
+
 def test_suggested_categories_beat_the_most_common_one(spark, sample):
     products = predictions.missing_category_model(spark, sample).toPandas()
     assert products.product_id.is_unique
@@ -206,3 +218,19 @@ def test_recommendations_prefer_rules_and_skip_what_was_bought(spark):
     assert_same_rows(
         suggested, [("y", 1, "b", 2 / 3, "bought_together"), ("y", 2, "z", None, "best_seller")]
     )
+
+
+def test_every_buyer_gets_all_places_or_all_that_is_left(spark):
+    # Single-item orders: the collector owns the twenty best sellers of thirty products.
+    purchases = [(f"c{n}", n) for n in range(30)] + [("collector", n) for n in range(20)]
+    items = [row("order_items", order_id=f"{c} {n}", product_id=f"{n:02}") for c, n in purchases]
+    orders = [row("shop_orders", order_id=f"{c} {n}", customer_id=c) for c, n in purchases]
+    suggested = recommend_products(
+        table(spark, "order_items", items), table(spark, "shop_orders", orders), places=25
+    )
+    expected = [
+        (buyer, place, f"{n:02}")
+        for buyer in dict(purchases)
+        for place, n in zip(range(1, 26), (n for n in range(30) if (buyer, n) not in purchases))
+    ]
+    assert_same_rows(suggested.drop("score", "reason"), expected)

@@ -1,8 +1,12 @@
-"""Monthly revenue per category, forecast as a linear trend times a seasonal index.
+"""Monthly revenue per category, forecast by a blend of a seasonal and a robust model.
 
-A small category has too few sales to show its own seasons, so the index is pooled over all of them.
-The trend is fitted by least squares in which recent months weigh more, and months without trade,
-which mean a closed shop more often than no demand, not at all.
+The first is a linear trend times a seasonal index. A small category has too few sales to show its
+own seasons, so the index is pooled over all of them, and the trend is fitted by least squares in
+which recent months weigh more. Spikes mislead that model, so the second is the median of the last
+year. Both ignore months without trade, which mean a closed shop more often than no demand.
+
+The weights come from rolling validation: both models forecast from each of twelve earlier months,
+and are judged only on months that are known when the real forecast is made.
 """
 
 from __future__ import annotations
@@ -19,6 +23,9 @@ from tillroll.sources.schemas import PURCHASED
 _MONTHLY_DECAY = 0.93
 # Each seasonal index is pulled towards 1, as if by this many further years without seasons.
 _NEUTRAL_YEARS = 0.25
+_VALIDATION_RUNS = 12
+# The seasonal model gets all the weight once it saves this share of the robust one's error.
+_CONVINCING_SKILL = 0.5
 
 
 def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
@@ -33,28 +40,43 @@ def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
     series = fill_gaps(totals, ["category"], "month_start", each_month(first, last, horizon))
 
     first_month, last_month = (month_number(F.lit(day).cast("date")) for day in (first, last))
-    runs = series.where(last_month - first_month >= horizon).withColumn(
-        "is_future", F.explode(F.lit([False, True]))
-    )
-    last_known = F.when(F.col("is_future"), last_month).otherwise(last_month - horizon)
+    # One run per month from which a forecast is made, counted back from the last one.
+    lags = F.lit(list(range(2 * horizon + _VALIDATION_RUNS)))
+    runs = series.where(last_month - first_month >= horizon).withColumn("lag", F.explode(lags))
+    last_known = last_month - F.col("lag")
     runs = runs.withColumn("months_ahead", month_number("month_start") - last_known)
     known = F.when((F.col("months_ahead") <= 0) & (F.col("revenue") > 0), F.col("revenue"))
 
     fitted = _with_seasonal_index(_with_trend(runs.withColumn("known", known), F.col("known")))
     fitted = _with_trend(fitted, F.col("known") / F.col("seasonal_index"))
-    forecast = F.greatest(F.nanvl(F.col("trend") * F.col("seasonal_index"), F.lit(0.0)), F.lit(0.0))
-    return fitted.where(F.col("months_ahead").between(1, horizon)).select(
-        "category",
-        "month_start",
-        "is_future",
-        F.when(~F.col("is_future"), F.coalesce("revenue", F.lit(0.0))).alias("actual_revenue"),
-        forecast.alias("forecast_revenue"),
+    last_year = F.when(F.col("months_ahead") > -12, F.col("known"))
+    models = {
+        "seasonal": F.nanvl(F.col("trend") * F.col("seasonal_index"), F.lit(0.0)),
+        "robust": F.median(last_year).over(Window.partitionBy("category", "lag")),
+    }
+    forecasts = fitted.withColumns({name: F.greatest(models[name], F.lit(0.0)) for name in models})
+    forecasts = forecasts.where(F.col("months_ahead").between(1, horizon))
+
+    uses = forecasts.withColumn("is_future", F.explode(F.lit([False, True])))
+    earlier_by = F.col("lag") - F.when(F.col("is_future"), 0).otherwise(horizon)
+    is_test = earlier_by.between(horizon, horizon + _VALIDATION_RUNS - 1) & (F.col("revenue") > 0)
+    is_test &= last_known - first_month >= 12
+    errors = (F.when(is_test, F.abs(F.col(name) - F.col("revenue"))) for name in models)
+    totals = (F.sum(error).over(Window.partitionBy("is_future")) + 1e-9 for error in errors)
+    # Without any month to validate on, the skill is null and the weight is 1.
+    skill = 1 - F.try_divide(*totals)
+    weight = F.greatest(F.least(skill / _CONVINCING_SKILL, F.lit(1.0)), F.lit(0.0))
+    blend = weight * F.col("seasonal") + (1 - weight) * F.col("robust")
+    actual = F.when(~F.col("is_future"), F.coalesce("revenue", F.lit(0.0)))
+    results = uses.withColumns({"actual_revenue": actual, "forecast_revenue": blend})
+    return results.where(earlier_by == 0).select(
+        "category", "month_start", "is_future", "actual_revenue", "forecast_revenue"
     )
 
 
 def _with_trend(runs: DataFrame, level: Column) -> DataFrame:
     """Add ``trend``: the weighted least-squares line through a series' non-null levels."""
-    series = Window.partitionBy("category", "is_future")
+    series = Window.partitionBy("category", "lag")
     time = F.col("months_ahead").cast("double")
     weight = F.when(level.isNotNull(), F.pow(F.lit(_MONTHLY_DECAY), -time))
 
@@ -71,7 +93,7 @@ def _with_trend(runs: DataFrame, level: Column) -> DataFrame:
 
 def _with_seasonal_index(runs: DataFrame) -> DataFrame:
     """Add ``seasonal_index``: all categories' known revenue over trend in the calendar month."""
-    season = Window.partitionBy("is_future", F.month("month_start"))
+    season = Window.partitionBy("lag", F.month("month_start"))
     is_usable = F.isnotnull("known") & (F.col("trend") > 0)
     actual, expected = (F.sum(F.when(is_usable, F.col(c))).over(season) for c in ("known", "trend"))
     year = F.when(is_usable, F.year("month_start"))

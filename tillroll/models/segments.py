@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillroll.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Orders and money are skewed towards a few resellers, so both are taken on a log scale.
 _AXES = {
     "recency_axis": "double(recency_days)",
@@ -18,23 +21,30 @@ _AXES = {
     "monetary_axis": "log1p(greatest(monetary, 0))",
 }
 _MEAN_AND_DEVIATION = "struct(avg({0}), if(min({0}) < max({0}), stddev({0}), 0D))"
-_MAX_ITERATIONS = 60
 # Centres that move less than this many standard deviations have settled.
 _TOLERANCE = 0.01
 # A start that wastes centres on outliers leaves more than this share of the variance unexplained.
 _GOOD_FIT = 0.35
-_MAX_STARTS = 4
 
 Point = tuple[float, ...]
 
 
-def segment_customers(values: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_customers(
+    values: DataFrame,
+    segments: int = 5,
+    seed: int = 0,
+    max_starts: int = 4,
+    max_iterations: int = 60,
+) -> DataFrame:
     """Add ``segment`` to the result of `customer_values`, from 1 for those who spend most.
 
     No segment is empty unless the customers have fewer distinct points than there are segments.
+    A warning is logged if the chosen fit had not settled within `max_iterations`, or if none of
+    `max_starts` gave a good one.
     """
     points = _standardised(materialize(values))
-    ranked = _by_spending(points, _fit(points, segments, seed))
+    centres = _fit(points, segments, range(seed, seed + max_starts), max_iterations)
+    ranked = _by_spending(points, centres)
     # K-means can leave a centre without customers; the worst-served customer then becomes one.
     while len(ranked) < segments and (outsider := _farthest(points, ranked)):
         ranked = _by_spending(points, [*ranked, outsider])
@@ -52,21 +62,24 @@ def _standardised(values: DataFrame) -> DataFrame:
     )
 
 
-def _fit(points: DataFrame, segments: int, seed: int) -> list[Point]:
+def _fit(points: DataFrame, segments: int, seeds: range, max_iterations: int) -> list[Point]:
     """The centres of the first good fit, or else of the best of a few."""
     customers = points.count()
     if not customers:
         return []
     vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
     fits = {}
-    for attempt in range(_MAX_STARTS):
-        k_means = KMeans(k=segments, seed=seed + attempt, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
-        model = k_means.fit(vectors)
-        unexplained = model.summary.trainingCost / (customers * len(_AXES))
-        fits[unexplained] = [tuple(centre.tolist()) for centre in model.clusterCenters()]
-        if unexplained <= _GOOD_FIT:
+    for seed in seeds:
+        model = KMeans(k=segments, seed=seed, maxIter=max_iterations, tol=_TOLERANCE).fit(vectors)
+        fits[model.summary.trainingCost / (customers * len(_AXES))] = model
+        if min(fits) <= _GOOD_FIT:
             break
-    return fits[min(fits)]
+    else:
+        logger.warning("the segments leave %.0f%% of the variance unexplained", 100 * min(fits))
+    best = fits[min(fits)]
+    if best.summary.numIter >= max_iterations:
+        logger.warning("the segments may not have settled in %d iterations", max_iterations)
+    return [tuple(centre.tolist()) for centre in best.clusterCenters()]
 
 
 def _nearest(centres: Sequence[Point]) -> Column:
