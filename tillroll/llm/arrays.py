@@ -47,11 +47,3 @@ def byte_ranges(values: pa.Array, most_bytes: int) -> Iterator[slice]:
         inner = np.searchsorted(ends, np.arange(1, parts) * ends[-1] / parts) + 1
         cuts = np.unique([0, *inner, len(ends)]).tolist()
         yield from map(slice, cuts, cuts[1:])
-
-
-def places_in(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the keys occur among the sorted ones, and for those that do, where."""
-    places = np.searchsorted(sorted_keys, keys)
-    found = places < len(sorted_keys)
-    found[found] = sorted_keys[places[found]] == keys[found]
-    return found, places[found]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillroll.llm.arrays import as_lists, byte_ranges, flat, list_lengths
-from tillroll.llm.hashing import Words, combine
+from tillroll.llm.hashing import Words, combine, number_distinct
 from tillroll.storage.scratch import Scratch
 
 BLOCK_BYTES = 12 * 2**20
@@ -81,7 +81,7 @@ def to_blocks(docs: DataFrame, text: Column, row: Column, block_bytes: int) -> D
 
 def _packed(texts: pa.Array, rows: pa.StructArray) -> pa.RecordBatch:
     words = Words.of(texts)
-    vocabulary, tokens = np.unique(words.hashes(), return_inverse=True)
+    vocabulary, _, tokens = number_distinct(words.hashes())
     planes = tokens.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
     return pa.record_batch(
         {
@@ -151,7 +151,7 @@ def _shard_totals(counts: pa.Table) -> pa.Table:
     lots = combine(counts["block"].to_numpy(), counts["shard"].to_numpy())
     counts = counts.take(np.argsort(lots))
     lengths = list_lengths(counts["keys"])
-    _, first, which = np.unique(flat(counts["keys"]), return_index=True, return_inverse=True)
+    _, first, which = number_distinct(flat(counts["keys"]))
     totals = np.bincount(which, flat(counts["counts"])).astype(np.int64)
     owned = np.zeros(len(which), bool)
     owned[first] = True

@@ -30,6 +30,24 @@ def combine(hashes: np.ndarray, values: np.ndarray | int) -> np.ndarray:
     return state.view(np.int64)
 
 
+def number_distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct hashes, where each first occurs, and the number of each given one.
+
+    Sorting values is much faster than sorting positions, so the position rides in the low bits.
+    The few hashes that differ only there are then put right by a sort of almost ordered values.
+    """
+    bits = len(hashes).bit_length()
+    order = np.sort(hashes >> bits << bits | np.arange(len(hashes))) & (2**bits - 1)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        corrected = np.argsort(ordered, kind="stable")
+        order, ordered = order[corrected], ordered[corrected]
+    is_first = np.diff(ordered, prepend=-1) != 0
+    numbers = np.empty(len(hashes), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered[is_first], order[is_first], numbers
+
+
 def word_bytes(separators: bytes) -> bytes:
     """A byte translation that lower-cases A-Z and turns every separator into a space."""
     return bytes(range(256)).lower().translate(bytes.maketrans(separators, b" " * len(separators)))

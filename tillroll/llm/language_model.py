@@ -35,7 +35,7 @@ from tillroll.llm.blocks import (
     shard_count,
     to_blocks,
 )
-from tillroll.llm.hashing import combine
+from tillroll.llm.hashing import combine, number_distinct
 from tillroll.llm.seating import gamma, sample_tables
 from tillroll.storage.scratch import Scratch, materialize
 
@@ -145,11 +145,9 @@ class _Pairs:
     @classmethod
     def of(cls, block: Block) -> _Pairs:
         words, tokens = _with_ends(block)
-        before = np.roll(tokens, 1)
-        keys, of_token = np.unique(combine(words[before], words[tokens]), return_inverse=True)
-        contexts, dishes = np.empty((2, len(keys)), np.int32)
-        contexts[of_token], dishes[of_token] = before, tokens
-        return cls(words, keys, contexts, dishes, of_token)
+        hashes = words[tokens]
+        keys, first, of_token = number_distinct(combine(np.roll(hashes, 1), hashes))
+        return cls(words, keys, tokens[first - 1], tokens[first], of_token)
 
 
 def _with_ends(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -218,7 +216,8 @@ def _owned_repeated_pairs(stored: pa.Table, answers: pa.Table) -> pa.Table:
     pairs, customers = _Pairs.of(Block.read(stored)), gather(answers, "totals")
     chosen = gather(answers, "owned") & (customers > 1)
     both = np.append(pairs.contexts[chosen], pairs.dishes[chosen])
-    used, renumbered = np.unique(both, return_inverse=True)
+    used = np.bincount(both, minlength=len(pairs.words)) > 0
+    renumbered = np.cumsum(used)[both] - 1
     arrays = pairs.words[used], *np.split(renumbered, 2), customers[chosen]
     names = ["block", "keys", "contexts", "dishes", "customers"]
     return pa.table([stored["block"], *map(as_lists, arrays)], names)
@@ -277,7 +276,7 @@ def _state_rows(values: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _first_seating(counts: pa.Table) -> pa.Table:
-    words, which = np.unique(flat(counts["keys"]), return_inverse=True)
+    words, _, which = number_distinct(flat(counts["keys"]))
     state = np.zeros((3, len(words)), np.int64)
     state[0] = np.bincount(which, flat(counts["counts"]))
     return _word_shard(counts["shard"][0], words, state, np.count_nonzero(state[0]))
@@ -366,9 +365,12 @@ def _mean_predictive(
         _Seating.of(model, parent, pairs.words, state[: 2 * kept + 3])
         for kept, parent in enumerate(parents[-model.samples - 1 :])
     )
+    several, tables = np.flatnonzero(customers > 1), np.minimum(customers, 1)
+    repeated = pairs.contexts[several], pairs.dishes[several], customers[several]
     total, before = np.zeros(len(customers)), next(seatings)
     for after in seatings:
-        total += customers - model.discount * before.reseat(pairs.contexts, pairs.dishes, customers)
+        tables[several] = before.reseat(*repeated)
+        total += customers - model.discount * tables
         new_table = model.strength + model.discount * after.context_tables
         total += new_table[pairs.contexts] * after.parent_probabilities()[pairs.dishes]
         before = after
