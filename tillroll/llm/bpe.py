@@ -183,7 +183,8 @@ def _stretch_encoder(spark: SparkSession, vocabulary: Vocabulary):
             encoded.append(encode_pieces(pieces, merge))
         return pa.concat_arrays(encoded)
 
-    return encode_stretches
+    # Otherwise Spark would encode once more inside any Python function that reads the ids.
+    return encode_stretches.asNondeterministic()
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
