@@ -1,4 +1,4 @@
-"""Moving between Arrow's list columns and flat NumPy arrays, inside tasks."""
+"""Moving between Arrow's list or binary columns and flat NumPy arrays, inside tasks."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -35,6 +36,28 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).to_numpy(zero_copy_only=False)
 
 
+def as_blobs(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.Array:
+    """Like `as_lists`, but with each list as its raw bytes.
+
+    Spark converts a list element by element on every way into and out of Arrow or Parquet. Bytes
+    are only copied, which suits long arrays that Spark moves without looking into them.
+    """
+    offsets = offsets_of([len(values)] if lengths is None else lengths) * values.itemsize
+    data = pa.py_buffer(np.ascontiguousarray(values).view(np.uint8))
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], data]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
+def from_blobs(blobs: pa.Array | pa.ChunkedArray, kind: DTypeLike = np.int64) -> np.ndarray:
+    """The elements of a column of `as_blobs`, one blob after another."""
+    return np.frombuffer(b"".join([blob.as_buffer() for blob in blobs]), kind)
+
+
+def blob_lengths(blobs: pa.Array | pa.ChunkedArray, kind: DTypeLike = np.int64) -> np.ndarray:
+    """How many elements each blob has."""
+    return pc.binary_length(blobs).to_numpy(zero_copy_only=False) // np.dtype(kind).itemsize
+
+
 def byte_ranges(values: pa.Array, most_bytes: int) -> Iterator[slice]:
     """Cut a text or binary column into row ranges of about equal size, near `most_bytes` at most.
 

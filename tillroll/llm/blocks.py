@@ -14,11 +14,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillroll.llm.arrays import as_lists, byte_ranges, flat, list_lengths
+from tillroll.llm.arrays import as_blobs, as_lists, blob_lengths, byte_ranges, from_blobs
 from tillroll.llm.hashing import Words, combine, number_distinct
 from tillroll.storage.scratch import Scratch
 
@@ -112,15 +113,15 @@ def map_blocks(blocks: DataFrame, work: Callable[[Block], pa.Table], schema: str
 
 
 def deal(block: int, shards: int, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """Cut a block's sorted hashes, and any arrays aligned with them, into one row per shard."""
+    """Cut a block's sorted hashes, and any arrays aligned with them, into blobs by shard."""
     numbers, lengths = np.unique((keys >> 32) * shards >> 31, return_counts=True)
-    arrays = {name: as_lists(array, lengths) for name, array in {"keys": keys, **values}.items()}
+    arrays = {name: as_blobs(array, lengths) for name, array in {"keys": keys, **values}.items()}
     return pa.table({"block": np.full(len(numbers), block), "shard": numbers, **arrays})
 
 
-def gather(answers: pa.Table, column: str) -> np.ndarray:
+def gather(answers: pa.Table, column: str, kind: DTypeLike = np.int64) -> np.ndarray:
     """Put the shards' answers to one block together, in the order of the keys that it dealt."""
-    return flat(answers.select(["shard", column]).sort_by("shard")[column])
+    return from_blobs(answers.select(["shard", column]).sort_by("shard")[column].drop_null(), kind)
 
 
 def meet(
@@ -134,7 +135,7 @@ def meet(
     return left.groupBy(key).cogroup(right.groupBy(key)).applyInArrow(work, schema)
 
 
-COUNTS = "block long, shard long, keys array<long>, counts array<long>"
+COUNTS = "block long, shard long, keys binary, counts binary"
 
 
 def corpus_totals(counts: DataFrame) -> DataFrame:
@@ -142,7 +143,7 @@ def corpus_totals(counts: DataFrame) -> DataFrame:
 
     ``owned`` is true in exactly one of the blocks that have a key, for work to be done once.
     """
-    schema = "block long, shard long, totals array<long>, owned array<boolean>"
+    schema = "block long, shard long, totals binary, owned binary"
     return counts.groupBy("shard").applyInArrow(_shard_totals, schema)
 
 
@@ -150,10 +151,10 @@ def _shard_totals(counts: pa.Table) -> pa.Table:
     # Each shard ranks the blocks its own way, so that every block owns a fair share of the keys.
     lots = combine(counts["block"].to_numpy(), counts["shard"].to_numpy())
     counts = counts.take(np.argsort(lots))
-    lengths = list_lengths(counts["keys"])
-    _, first, which = number_distinct(flat(counts["keys"]))
-    totals = np.bincount(which, flat(counts["counts"])).astype(np.int64)
+    lengths = blob_lengths(counts["keys"])
+    _, first, which = number_distinct(from_blobs(counts["keys"]))
+    totals = np.bincount(which, from_blobs(counts["counts"])).astype(np.int64)
     owned = np.zeros(len(which), bool)
     owned[first] = True
-    answers = {"totals": as_lists(totals[which], lengths), "owned": as_lists(owned, lengths)}
+    answers = {"totals": as_blobs(totals[which], lengths), "owned": as_blobs(owned, lengths)}
     return pa.table({"block": counts["block"], "shard": counts["shard"], **answers})

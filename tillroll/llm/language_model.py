@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.llm.arrays import as_lists, flat, list_lengths, offsets_of
+from tillroll.llm.arrays import as_blobs, blob_lengths, from_blobs, offsets_of
 from tillroll.llm.blocks import (
     BLOCK_BYTES,
     COUNTS,
@@ -41,12 +41,11 @@ from tillroll.storage.scratch import Scratch, materialize
 
 # The end of a text, which is also the context of a text's first word. It sorts before all words.
 _END = 0
+_PAIRS_AT_ONCE = 2**17
 
-_REPEATED_PAIRS = (
-    "block long, keys array<long>, contexts array<long>, dishes array<long>, customers array<long>"
-)
-_SHARED = "block long, shard long, keys array<long>, as_context array<long>, as_dish array<long>"
-_WORDS = "shard long, keys array<long>, state array<long>, customers long, tables long"
+_REPEATED_PAIRS = "block long, keys binary, contexts binary, dishes binary, customers binary"
+_SHARED = "block long, shard long, keys binary, as_context binary, as_dish binary"
+_WORDS = "shard long, keys binary, state binary, customers long, tables long"
 _SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -123,9 +122,15 @@ class _Seating:
         model, sweep = self.model, self.parent.sweep
         shapes = model.strength / model.discount + self.context_tables
         pull = model.discount * gamma(shapes, _lots(self.words, model, sweep, 2))
-        rates = pull[contexts] * self.parent_probabilities(drawn=True)[dishes]
-        lots = combine(_lots(self.words, model, sweep, 3)[contexts], self.words[dishes])
-        return sample_tables(customers, rates, model.discount, lots)
+        shares = self.parent_probabilities(drawn=True)
+        context_lots = _lots(self.words, model, sweep, 3)
+        tables = np.empty_like(customers)
+        for start in range(0, len(customers), _PAIRS_AT_ONCE):
+            some = slice(start, start + _PAIRS_AT_ONCE)
+            rates = pull[contexts[some]] * shares[dishes[some]]
+            lots = combine(context_lots[contexts[some]], self.words[dishes[some]])
+            tables[some] = sample_tables(customers[some], rates, model.discount, lots)
+        return tables
 
 
 def _lots(words: np.ndarray, model: PitmanYor, sweep: int, purpose: int) -> np.ndarray:
@@ -214,13 +219,13 @@ def score_texts(
 
 def _owned_repeated_pairs(stored: pa.Table, answers: pa.Table) -> pa.Table:
     pairs, customers = _Pairs.of(Block.read(stored)), gather(answers, "totals")
-    chosen = gather(answers, "owned") & (customers > 1)
+    chosen = gather(answers, "owned", bool) & (customers > 1)
     both = np.append(pairs.contexts[chosen], pairs.dishes[chosen])
     used = np.bincount(both, minlength=len(pairs.words)) > 0
     renumbered = np.cumsum(used)[both] - 1
     arrays = pairs.words[used], *np.split(renumbered, 2), customers[chosen]
     names = ["block", "keys", "contexts", "dishes", "customers"]
-    return pa.table([stored["block"], *map(as_lists, arrays)], names)
+    return pa.table([stored["block"], *map(as_blobs, arrays)], names)
 
 
 def _run_chain(
@@ -230,13 +235,11 @@ def _run_chain(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, keys in zip(batch["block"].to_pylist(), batch["keys"]):
-                yield from deal(block, shards, keys.values.to_numpy()).to_batches()
+            for row, block in enumerate(batch["block"].to_pylist()):
+                yield from deal(block, shards, from_blobs(batch["keys"].slice(row, 1))).to_batches()
 
     repeated = scratch.store(repeated)
-    asked = repeated.select("block", "keys").mapInArrow(
-        ask, "block long, shard long, keys array<long>"
-    )
+    asked = repeated.select("block", "keys").mapInArrow(ask, "block long, shard long, keys binary")
     words = scratch.store(word_counts.groupBy("shard").applyInArrow(_first_seating, _WORDS))
     tokens, known_words = _parent_totals(words)
     parents = [_Parent(0, known_words + 1, model.parent_discount, tokens, known_words)]
@@ -263,8 +266,8 @@ def _word_shard(shard: pa.Scalar, words: np.ndarray, state: np.ndarray, tables:
     return pa.table(
         {
             "shard": [shard],
-            "keys": as_lists(words),
-            "state": as_lists(state.T.ravel()),
+            "keys": as_blobs(words),
+            "state": as_blobs(state.T.ravel()),
             "customers": [(state[0] - state[-1]).sum()],
             "tables": [tables],
         }
@@ -276,9 +279,9 @@ def _state_rows(values: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _first_seating(counts: pa.Table) -> pa.Table:
-    words, _, which = number_distinct(flat(counts["keys"]))
+    words, _, which = number_distinct(from_blobs(counts["keys"]))
     state = np.zeros((3, len(words)), np.int64)
-    state[0] = np.bincount(which, flat(counts["counts"]))
+    state[0] = np.bincount(which, from_blobs(counts["counts"]))
     return _word_shard(counts["shard"][0], words, state, np.count_nonzero(state[0]))
 
 
@@ -286,20 +289,20 @@ def _look_up(asked: DataFrame, words: DataFrame, rows: list | slice = slice(None
     """Answer dealt words with some rows of their state."""
 
     def answer(questions: pa.Table, shard: pa.Table) -> pa.Table:
-        keys = flat(shard["keys"])
-        state = _state_rows(flat(shard["state"]), keys)[rows]
-        found = state.T[np.searchsorted(keys, flat(questions["keys"]))]
-        values = as_lists(found.ravel(), list_lengths(questions["keys"]) * len(state))
+        keys = from_blobs(shard["keys"])
+        state = _state_rows(from_blobs(shard["state"]), keys)[rows]
+        found = state.T[np.searchsorted(keys, from_blobs(questions["keys"]))]
+        values = as_blobs(found.ravel(), blob_lengths(questions["keys"]) * len(state))
         return questions.select(["block", "shard"]).append_column("state", values)
 
     questions = asked.select("block", "shard", "keys")
-    return meet(questions, words, "shard", answer, "block long, shard long, state array<long>")
+    return meet(questions, words, "shard", answer, "block long, shard long, state binary")
 
 
 def _context_sweep(model: PitmanYor, parent: _Parent, shards: int):
     def sweep(pairs: pa.Table, answers: pa.Table) -> pa.Table:
         words, contexts, dishes, customers = (
-            flat(pairs[name]) for name in ("keys", "contexts", "dishes", "customers")
+            from_blobs(pairs[name]) for name in ("keys", "contexts", "dishes", "customers")
         )
         sums = np.zeros((2, len(words)), np.int64)
         if len(words):
@@ -313,11 +316,11 @@ def _context_sweep(model: PitmanYor, parent: _Parent, shards: int):
 
 def _parent_sweep(model: PitmanYor, parent: _Parent):
     def sweep(shard: pa.Table, shared: pa.Table) -> pa.Table:
-        words = flat(shard["keys"])
-        counts, *history = _state_rows(flat(shard["state"]), words)
-        which = np.searchsorted(words, flat(shared["keys"]))
+        words = from_blobs(shard["keys"])
+        counts, *history = _state_rows(from_blobs(shard["state"]), words)
+        which = np.searchsorted(words, from_blobs(shared["keys"]))
         sides = ("as_context", "as_dish")
-        latest = [np.bincount(which, flat(shared[side]), len(words)) for side in sides]
+        latest = [np.bincount(which, from_blobs(shared[side]), len(words)) for side in sides]
         state = np.array([counts, *history[-2 * model.samples :], *latest], np.int64)
         tables = _Seating.of(model, parent, words, state).parent_tables.sum()
         return _word_shard(shard["shard"][0], words, state, tables)
