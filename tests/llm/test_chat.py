@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import with_clashes
-from tests.support import executed_plan, frame
+from tests.support import assert_same_rows, executed_plan, frame
 from tillroll.llm.chat_layouts import TURNS_TYPE, Fields, canonical_turns
 from tillroll.llm.chat_template import ChatTemplate
 
@@ -88,3 +88,14 @@ def test_any_turns_can_be_read_back_and_only_answers_are_trained(spark, template
         assert [re.sub(r"(?s)\\(.)", r"\1", text[at : at + n]) for at, n in mask] == answers
         assert trained == "".join(answers)
         assert text.count(template.turn_end) == len(turns) and "[INST]" not in text
+
+
+def test_the_mask_is_right_for_any_number_of_turns(spark):
+    # Made-up turns: each says its own number, and the odd ones are the assistant's.
+    sizes, template = [1, 2, 3, 4, 7, 8, 9, 50_000], ChatTemplate()
+    turn = "struct(if(n % 2 = 1, 'assistant', 'user') AS role, string(n) AS text)"
+    chats = frame(spark, "size int", [(size,) for size in sizes]).select(
+        "size", template.render(F.expr(f"transform(sequence(1, size), n -> {turn})")).alias("chat")
+    )
+    masked = chats.select("size", template.masked_text(chats.chat.text, chats.chat.loss_mask))
+    assert_same_rows(masked, [(size, "".join(map(str, range(1, size + 1, 2)))) for size in sizes])

@@ -18,6 +18,21 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
+def _offsets(lengths: Column, count: Column) -> Column:
+    """0 and then the running sums of `count` lengths.
+
+    Appending sum after sum would copy the array each time. Here every pass adds to each element
+    the one twice as far back as in the pass before, so the passes are logarithmically few.
+    """
+
+    def add_earlier(sums: Column, done: Column) -> Column:
+        back = F.pow(2, done).cast("int")
+        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - back), F.lit(0)))
+
+    passes = F.sequence(F.lit(0), F.length(F.bin(count)) - 1)
+    return F.aggregate(passes, F.array_prepend(lengths, 0), add_earlier)
+
+
 @dataclass(frozen=True)
 class ChatTemplate:
     """Writes a turn as `turn_start`, the role, `role_end`, the text and `turn_end`.
@@ -76,14 +91,9 @@ class ChatTemplate:
             return F.array_compact(F.zip_with(parts, starts, span))
 
         def whole(parts: Column) -> Column:
-            starts = F.aggregate(
-                parts,
-                F.array(F.lit(0)),
-                lambda sums, part: F.concat(
-                    sums, F.array(F.element_at(sums, -1) + F.length(written(part)))
-                ),
-            )
-            text = F.array_join(F.transform(parts, written), "")
+            texts = F.transform(parts, written)
+            starts = _offsets(F.transform(texts, lambda text: F.length(text)), F.size(parts))
+            text = F.array_join(texts, "")
             return F.struct(text.alias("text"), mask(parts, starts).alias("loss_mask"))
 
         return _let(F.transform(turns, escaped), whole)
