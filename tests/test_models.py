@@ -234,3 +234,12 @@ def test_every_buyer_gets_all_places_or_all_that_is_left(spark):
         for place, n in zip(range(1, 26), (n for n in range(30) if (buyer, n) not in purchases))
     ]
     assert_same_rows(suggested.drop("score", "reason"), expected)
+
+
+def test_a_category_that_stopped_selling_is_forecast_at_nothing(spark):
+    months = [datetime(2021 + number // 12, number % 12 + 1, 5) for number in range(36)]
+    rows = [("soap", month, 100.0) for month in months]
+    rows += [("oil", month, 100.0) for month in months[:6]]
+    fact = frame(spark, f"{CATEGORY} string, {PURCHASED} timestamp_ntz, revenue double", rows)
+    forecasts = forecast_revenue(fact).where("category = 'oil'").collect()
+    assert len(forecasts) == 6 and all(row.forecast_revenue < 5 for row in forecasts)

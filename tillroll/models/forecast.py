@@ -3,7 +3,8 @@
 The first is a linear trend times a seasonal index. A small category has too few sales to show its
 own seasons, so the index is pooled over all of them, and the trend is fitted by least squares in
 which recent months weigh more. Spikes mislead that model, so the second is the median of the last
-year. Both ignore months without trade, which mean a closed shop more often than no demand.
+year. Both ignore months in which nothing at all was sold, which mean a closed shop more often than
+no demand. In any other month, a category without sales counts with 0.
 
 The weights come from rolling validation: both models forecast from each of twelve earlier months,
 and are judged only on months that are known when the real forecast is made.
@@ -38,6 +39,9 @@ def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
     months = fact.groupBy(measures.category(), measures.purchase_month())
     totals = months.agg(measures.revenue())
     series = fill_gaps(totals, ["category"], "month_start", each_month(first, last, horizon))
+    is_open = F.bool_or(F.col("revenue") > 0).over(Window.partitionBy("month_start"))
+    series = series.withColumn("revenue", F.coalesce("revenue", F.lit(0.0)))
+    series = series.withColumn("is_open", is_open)
 
     first_month, last_month = (month_number(F.lit(day).cast("date")) for day in (first, last))
     # One run per month from which a forecast is made, counted back from the last one.
@@ -45,7 +49,7 @@ def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
     runs = series.where(last_month - first_month >= horizon).withColumn("lag", F.explode(lags))
     last_known = last_month - F.col("lag")
     runs = runs.withColumn("months_ahead", month_number("month_start") - last_known)
-    known = F.when((F.col("months_ahead") <= 0) & (F.col("revenue") > 0), F.col("revenue"))
+    known = F.when((F.col("months_ahead") <= 0) & F.col("is_open"), F.col("revenue"))
 
     fitted = _with_seasonal_index(_with_trend(runs.withColumn("known", known), F.col("known")))
     fitted = _with_trend(fitted, F.col("known") / F.col("seasonal_index"))
@@ -59,7 +63,7 @@ def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
 
     uses = forecasts.withColumn("is_future", F.explode(F.lit([False, True])))
     earlier_by = F.col("lag") - F.when(F.col("is_future"), 0).otherwise(horizon)
-    is_test = earlier_by.between(horizon, horizon + _VALIDATION_RUNS - 1) & (F.col("revenue") > 0)
+    is_test = earlier_by.between(horizon, horizon + _VALIDATION_RUNS - 1) & F.col("is_open")
     is_test &= last_known - first_month >= 12
     errors = (F.when(is_test, F.abs(F.col(name) - F.col("revenue"))) for name in models)
     totals = (F.sum(error).over(Window.partitionBy("is_future")) + 1e-9 for error in errors)
@@ -67,7 +71,7 @@ def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
     skill = 1 - F.try_divide(*totals)
     weight = F.greatest(F.least(skill / _CONVINCING_SKILL, F.lit(1.0)), F.lit(0.0))
     blend = weight * F.col("seasonal") + (1 - weight) * F.col("robust")
-    actual = F.when(~F.col("is_future"), F.coalesce("revenue", F.lit(0.0)))
+    actual = F.when(~F.col("is_future"), F.col("revenue"))
     results = uses.withColumns({"actual_revenue": actual, "forecast_revenue": blend})
     return results.where(earlier_by == 0).select(
         "category", "month_start", "is_future", "actual_revenue", "forecast_revenue"
