@@ -8,6 +8,7 @@ from tillroll.models.categories import suggest_categories
 from tillroll.models.delivery_days import predict_delivery_days
 from tillroll.models.forecast import forecast_revenue
 from tillroll.models.recommendations import recommend_products
+from tillroll.models.repeat_purchases import predict_repeat_purchases
 from tillroll.models.review_scores import impute_scores
 from tillroll.models.review_text import judge_messages
 from tillroll.models.segments import segment_customers
@@ -52,3 +53,8 @@ def missing_category_model(spark: SparkSession, data_dir: Location) -> DataFrame
 def product_recommendations(spark: SparkSession, data_dir: Location) -> DataFrame:
     """Five products for each customer that they have not bought yet."""
     return recommend_products(*read_tables(spark, data_dir, "order_items", "shop_orders"))
+
+
+def repeat_purchase_model(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each customer's chance of buying again within 180 days, with a backtest on the last 180."""
+    return predict_repeat_purchases(load_fact(spark, data_dir, "customer_id", PURCHASED))
