@@ -5,7 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.fact import load_fact
-from tillroll.reports import baskets, customers, delivery, orders, prices, products, trends
+from tillroll.reports import (
+    baskets,
+    customers,
+    delivery,
+    movements,
+    orders,
+    prices,
+    products,
+    trends,
+)
 from tillroll.sources.schemas import CATEGORY, ITEM_COLUMNS, PURCHASED
 from tillroll.sources.tables import read_table, read_tables
 from tillroll.storage.folders import Location
@@ -16,6 +25,12 @@ def month_over_month(spark: SparkSession, data_dir: Location) -> DataFrame:
     return trends.month_over_month(load_fact(spark, data_dir, PURCHASED, "revenue"))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: Location) -> DataFrame:
+    """Each category's monthly change, split into units, prices and products that came or went."""
+    columns = (CATEGORY, "product_id", PURCHASED, "revenue")
+    return movements.revenue_bridge(load_fact(spark, data_dir, *columns))
+
+
 def category_ranking(spark: SparkSession, data_dir: Location) -> DataFrame:
     """The categories ranked by revenue in every month."""
     return trends.category_ranking(load_fact(spark, data_dir, CATEGORY, PURCHASED, "revenue"))
