@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.jobs import publish, star
+from tillroll.jobs import publish, spellings, star
 from tillroll.jobs.fact_store import FactStore
 from tillroll.jobs.order_store import OrderStore, arrival_batches
 from tillroll.plans.fact import load_fact
-from tillroll.reports import dashboard
+from tillroll.reports import dashboard, movements
 from tillroll.sources.csv_exports import write_csv, write_report
 from tillroll.sources.schemas import CATEGORY, PURCHASED
-from tillroll.sources.tables import read_sources, read_table, read_tables, write_table
-from tillroll.storage.folders import Location, child
-from tillroll.storage.scratch import materialize, output_folder
+from tillroll.sources.tables import (
+    read_as_stored,
+    read_sources,
+    read_table,
+    read_tables,
+    write_table,
+)
+from tillroll.storage.folders import Location, child, same_place
+from tillroll.storage.scratch import Scratch, materialize, output_folder
 
 
 def export_fact_csv(
@@ -83,3 +89,29 @@ def refresh_fact_from_updates(
     store.build()
     store.refresh(read_table(spark, data_dir, "order_updates"))
     return store.read()
+
+
+def revenue_restatement(
+    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+) -> DataFrame:
+    """Store and refresh the fact, and log which orders changed each month's revenue, and why."""
+    folder, updates = output_folder(spark, output_dir), read_table(spark, data_dir, "order_updates")
+    store = FactStore(child(folder, "fact_store"), read_sources(spark, data_dir))
+    store.build()
+    with Scratch(spark) as scratch:
+        before = scratch.store(movements.monthly_totals(store.read(), "order_id"))
+        store.refresh(updates)
+        after = movements.monthly_totals(store.read(), "order_id")
+        log = movements.restatement(before, after, updates)
+        return write_table(log, child(folder, "revenue_restatement"))
+
+
+def repair_spellings(
+    spark: SparkSession, data_dir: Location, output_dir: Location | None = None
+) -> DataFrame:
+    """Write the sources with one spelling per status, category, state and city, and log changes."""
+    folder = child(output_folder(spark, output_dir), "repaired")
+    if same_place(spark, folder, data_dir):
+        raise FileExistsError(f"will not overwrite the sources in {data_dir}")
+    tables = {name: read_as_stored(spark, data_dir, name) for name in spellings.REPAIRED_COLUMNS}
+    return spellings.write_repaired(tables, folder)

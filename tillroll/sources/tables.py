@@ -76,14 +76,18 @@ def _as_type(field: StructField, data_type: DataType) -> str:
     return f"{value} AS {quoted(field.name)}"
 
 
-def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files."""
+def read_as_stored(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder of files, without any change."""
     path = child(data_dir, f"{name}.parquet")
     try:
-        stored = spark.read.parquet(path)
+        return spark.read.parquet(path)
     except AnalysisException as error:
         raise SourceError(f"source {name} cannot be read from {path}") from error
-    return conform(stored, name)
+
+
+def read_table(spark: SparkSession, data_dir: Location, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet`` with its declared columns and types."""
+    return conform(read_as_stored(spark, data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: Location, *names: str) -> list[DataFrame]:

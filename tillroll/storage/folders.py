@@ -31,6 +31,12 @@ def exists(spark: SparkSession, location: Location) -> bool:
     return file_system.exists(path)
 
 
+def same_place(spark: SparkSession, one: Location, other: Location) -> bool:
+    """Whether two locations are one path, however they are written."""
+    places = (_open(spark, location) for location in (one, other))
+    return len({file_system.makeQualified(path).toString() for file_system, path in places}) == 1
+
+
 def entries(spark: SparkSession, folder: Location) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, path = _open(spark, folder)
