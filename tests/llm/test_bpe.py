@@ -71,3 +71,9 @@ def test_empty_tables_and_unknown_ids(spark, vocabulary):
     half_a_character = np.array([vocabulary.ranks.value[b"\xc3"]], "<u4").tobytes()
     table = frame(spark, "ids binary", [(None,), (b"\xff" * 4,), (half_a_character,)])
     assert values_of(table, decode_ids(table.ids, vocabulary)) == [None, None, b"\xc3"]
+
+
+def test_a_partition_of_only_empty_texts_has_no_ids(spark, vocabulary):
+    encoded = encode_texts(documents(spark, [(1, ""), (2, None)]), vocabulary)
+    decoded = encoded.withColumn("back", decode_ids(encoded.ids, vocabulary))
+    assert_same_rows(decoded, [(1, b"", b""), (2, b"", b"")])

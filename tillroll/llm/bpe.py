@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import as_lists, byte_ranges
+from tillroll.llm.arrays import as_lists, blob_lengths, byte_ranges, from_blobs, offsets_of
 from tillroll.llm.blocks import long_row_scratch
 from tillroll.llm.merges import merge_pieces, pair_table
 from tillroll.llm.token_ids import ID_TYPE, SLICE_BYTES, encode_pieces
@@ -34,6 +34,11 @@ CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 # A boundary this close to the end of a chunk may be due to the cut.
 _LOOKAHEAD_CHARS = 4
+# The text that is held as Python strings, or decoded, at once.
+_PORTION_BYTES = 2**20
+
+_WHITE_SPACE = [character for character in map(chr, range(2**16)) if character.isspace()]
+_CAN_END_WHITE_SPACE = np.isin(np.arange(256), [one.encode()[-1] for one in _WHITE_SPACE])
 
 
 @dataclass(frozen=True)
@@ -82,14 +87,16 @@ def encode_texts(
         raise ValueError(f"the overlap must be over {_LOOKAHEAD_CHARS} and at most one chunk")
     text = F.coalesce(docs[text_column].cast("string"), F.lit(""))
     rows = docs.select(docs[id_column].alias("id"), text.alias("text"))
-    is_long = F.length("text") > chunk_chars + overlap_chars
-    encode = _stretch_encoder(docs.sparkSession, vocabulary)
-    short = rows.where(~is_long).select("id", encode("text", F.length("text")).alias("ids"))
+    most = chunk_chars + overlap_chars
+    # The number of bytes is known without reading the text, and settles most rows.
+    is_long = (F.octet_length("text") > most) & (F.length("text") > most)
+    encode_whole, encode_stretches = _encoders(docs.sparkSession, vocabulary)
+    short = rows.where(~is_long).select("id", encode_whole("text").alias("ids"))
 
     with long_row_scratch(docs.sparkSession) as scratch:
         chunks = scratch.store(_cut(rows.where(is_long), chunk_chars, overlap_chars))
         stretches = _stitch(chunks, _find_seams(chunks, vocabulary, chunk_chars, overlap_chars))
-        encoded = stretches.withColumn("ids", encode("text", "own_chars"))
+        encoded = stretches.withColumn("ids", encode_stretches("text", "own_chars"))
         long = materialize(encoded.select("row", "id", "stretch", "ids"))
     whole = long.groupBy("row", "id").agg(_in_order("stretch", "ids").cast("binary").alias("ids"))
     return short.unionByName(whole.drop("row")).withColumnRenamed("id", id_column)
@@ -161,30 +168,55 @@ def _stitch(chunks: DataFrame, seams: DataFrame) -> DataFrame:
     return stretches.withColumn("own_chars", F.coalesce("own_chars", F.length("text")))
 
 
-def _stretch_encoder(spark: SparkSession, vocabulary: Vocabulary):
+def split_words(texts: pa.Array) -> pa.ListArray:
+    """Each text cut before spaces that follow other text, as `SPLIT_PATTERN` always does."""
+    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    data, starts = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = (data[1:] == ord(" ")) & ~_CAN_END_WHITE_SPACE[data[:-1]]
+    is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, starts).astype(np.int32), words)
+
+
+def _encoders(spark: SparkSession, vocabulary: Vocabulary):
+    """Column functions that give the ids of whole texts, and of stretches with their own size."""
     pattern = regex.compile(vocabulary.pattern)
     pairs = spark.sparkContext.broadcast(pair_table(vocabulary.ranks.value))
 
-    def own_pieces(text: pa.Scalar, own_chars: int) -> list[str]:
-        pieces = pattern.findall(whole := text.as_py())
-        if own_chars < len(whole):
+    def own_pieces(text: str, own_chars: int) -> list[str]:
+        pieces = pattern.findall(text)
+        if own_chars < len(text):
             del pieces[bisect_right(list(accumulate(map(len, pieces))), own_chars) :]
         return pieces
 
     def merge(pieces: pa.Array) -> pa.Array:
         return merge_pieces(pieces, vocabulary.ranks.value, pairs.value)
 
+    def encode(texts: pa.Array, own_chars: pa.Array | None = None) -> pa.Array:
+        sizes = (pc.utf8_length(texts) if own_chars is None else own_chars).to_numpy()
+        portions = [pa.array([], pa.list_(pa.string()))]
+        for rows in byte_ranges(texts, _PORTION_BYTES):
+            lists = map(own_pieces, texts[rows].to_numpy(zero_copy_only=False), sizes[rows])
+            portions.append(pa.array(lists, portions[0].type))
+        return encode_pieces(pa.concat_arrays(portions), merge)
+
+    @F.arrow_udf("binary")
+    def encode_whole(texts: pa.Array) -> pa.Array:
+        parts = (texts[rows] for rows in byte_ranges(texts, SLICE_BYTES))
+        if vocabulary.pattern != SPLIT_PATTERN:
+            return pa.concat_arrays([encode(part) for part in parts])
+        # Every word's start is a seam of this pattern, so each distinct word is split only once.
+        return pa.concat_arrays([encode_pieces(split_words(part), encode) for part in parts])
+
     @F.arrow_udf("binary")
     def encode_stretches(texts: pa.Array, own_chars: pa.Array) -> pa.Array:
-        encoded = []
-        for rows in byte_ranges(texts, SLICE_BYTES):
-            lists = map(own_pieces, texts[rows], own_chars[rows].to_pylist())
-            pieces = pa.concat_arrays([pa.array([one], pa.list_(pa.string())) for one in lists])
-            encoded.append(encode_pieces(pieces, merge))
-        return pa.concat_arrays(encoded)
+        parts = byte_ranges(texts, SLICE_BYTES)
+        return pa.concat_arrays([encode(texts[rows], own_chars[rows]) for rows in parts])
 
     # Otherwise Spark would encode once more inside any Python function that reads the ids.
-    return encode_stretches.asNondeterministic()
+    return encode_whole.asNondeterministic(), encode_stretches.asNondeterministic()
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -199,10 +231,11 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
         unknown = max(by_rank) + 1
         tokens = pa.array(map(by_rank.get, range(unknown + 1)), pa.binary())
 
-        def of(row: pa.Scalar) -> pa.Scalar:
-            numbers = np.frombuffer(row.as_buffer(), ID_TYPE) if row.is_valid else [unknown]
-            return pc.binary_join(as_lists(tokens.take(np.minimum(numbers, unknown))), b"")[0]
+        def of(rows: pa.Array) -> pa.Array:
+            rows = rows.fill_null(np.array([unknown], ID_TYPE).tobytes())
+            parts = tokens.take(np.minimum(from_blobs(rows, ID_TYPE), unknown))
+            return pc.binary_join(as_lists(parts, blob_lengths(rows, ID_TYPE)), b"")
 
-        return pa.array(map(of, stored), pa.binary())
+        return pa.concat_arrays([of(stored[rows]) for rows in byte_ranges(stored, _PORTION_BYTES)])
 
     return decode(ids)

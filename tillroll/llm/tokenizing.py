@@ -5,20 +5,16 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillroll.llm.arrays import offsets_of
-from tillroll.llm.bpe import SPLIT_PATTERN
+from tillroll.llm.bpe import SPLIT_PATTERN, split_words
 from tillroll.llm.token_ids import encode_pieces, stored_ids
 
 # Byte-level vocabularies write these bytes as themselves, and the others as characters from 256 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_WHITE_SPACE = [character for character in map(chr, range(2**16)) if character.isspace()]
-_CAN_END_WHITE_SPACE = np.isin(np.arange(256), [one.encode()[-1] for one in _WHITE_SPACE])
 
 
 def text_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], pa.Array]:
@@ -42,7 +38,9 @@ def text_encoder(spark: SparkSession, path: str) -> Callable[[pa.Array], pa.Arra
     def encode_words(words: pa.Array) -> pa.Array:
         return stored_ids(map(shared.value.encode_ordinary, words.to_numpy(zero_copy_only=False)))
 
-    return (lambda texts: encode_pieces(_words(texts), encode_words)) if by_ranks else encode_whole
+    if by_ranks is None:
+        return encode_whole
+    return lambda texts: encode_pieces(split_words(texts), encode_words)
 
 
 def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
@@ -65,15 +63,3 @@ def _as_ranks(definition: dict) -> tiktoken.Encoding | None:
         if rank < 256 + len(model["merges"])
     }
     return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def _words(texts: pa.Array) -> pa.ListArray:
-    """Each text cut before spaces that follow other text, which no pre-token reaches across."""
-    encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-    data, starts = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = (data[1:] == ord(" ")) & ~_CAN_END_WHITE_SPACE[data[:-1]]
-    is_cut[starts] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, starts).astype(np.int32), words)
