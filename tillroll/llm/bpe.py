@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import as_lists, blob_lengths, byte_ranges, from_blobs, offsets_of
 from tillroll.llm.blocks import long_row_scratch
 from tillroll.llm.merges import merge_pieces, pair_table
-from tillroll.llm.token_ids import ID_TYPE, SLICE_BYTES, encode_pieces
+from tillroll.llm.token_ids import ID_TYPE, encode_pieces
 from tillroll.storage.scratch import materialize
 
 # The pre-token pattern of the public byte-level vocabularies with about 50,000 tokens.
@@ -34,6 +34,8 @@ CHUNK_CHARS = 32_768
 OVERLAP_CHARS = 256
 # A boundary this close to the end of a chunk may be due to the cut.
 _LOOKAHEAD_CHARS = 4
+# The text that is encoded at once. Working memory is about ten times as much.
+_SLICE_BYTES = 6 * 2**20
 # The text that is held as Python strings, or decoded, at once.
 _PORTION_BYTES = 2**20
 
@@ -180,6 +182,12 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.searchsorted(cuts, starts).astype(np.int32), words)
 
 
+def _finish(parts: list[pa.Array]) -> pa.Array:
+    """A batch's result. Workers are reused, so its working memory goes back to the system."""
+    pa.default_memory_pool().release_unused()
+    return pa.concat_arrays(parts)
+
+
 def _encoders(spark: SparkSession, vocabulary: Vocabulary):
     """Column functions that give the ids of whole texts, and of stretches with their own size."""
     pattern = regex.compile(vocabulary.pattern)
@@ -204,16 +212,16 @@ def _encoders(spark: SparkSession, vocabulary: Vocabulary):
 
     @F.arrow_udf("binary")
     def encode_whole(texts: pa.Array) -> pa.Array:
-        parts = (texts[rows] for rows in byte_ranges(texts, SLICE_BYTES))
+        parts = (texts[rows] for rows in byte_ranges(texts, _SLICE_BYTES))
         if vocabulary.pattern != SPLIT_PATTERN:
-            return pa.concat_arrays([encode(part) for part in parts])
+            return _finish([encode(part) for part in parts])
         # Every word's start is a seam of this pattern, so each distinct word is split only once.
-        return pa.concat_arrays([encode_pieces(split_words(part), encode) for part in parts])
+        return _finish([encode_pieces(split_words(part), encode) for part in parts])
 
     @F.arrow_udf("binary")
     def encode_stretches(texts: pa.Array, own_chars: pa.Array) -> pa.Array:
-        parts = byte_ranges(texts, SLICE_BYTES)
-        return pa.concat_arrays([encode(texts[rows], own_chars[rows]) for rows in parts])
+        parts = byte_ranges(texts, _SLICE_BYTES)
+        return _finish([encode(texts[rows], own_chars[rows]) for rows in parts])
 
     # Otherwise Spark would encode once more inside any Python function that reads the ids.
     return encode_whole.asNondeterministic(), encode_stretches.asNondeterministic()
@@ -236,6 +244,6 @@ def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
             parts = tokens.take(np.minimum(from_blobs(rows, ID_TYPE), unknown))
             return pc.binary_join(as_lists(parts, blob_lengths(rows, ID_TYPE)), b"")
 
-        return pa.concat_arrays([of(stored[rows]) for rows in byte_ranges(stored, _PORTION_BYTES)])
+        return _finish([of(stored[rows]) for rows in byte_ranges(stored, _PORTION_BYTES)])
 
     return decode(ids)
