@@ -3,6 +3,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
@@ -11,6 +12,7 @@ from tillroll.llm import bpe
 from tillroll.llm.bpe import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts
 from tillroll.llm.documents import tokenizer_file
 from tillroll.llm.merges import merge_pieces, pair_table
+from tillroll.llm.patterns import compile_split_pattern
 
 # Digits in threes: a chunk that begins inside a long number never falls into step there.
 IN_THREES = SPLIT_PATTERN.replace(r" ?\p{N}+", r"\p{N}{1,3}")
@@ -49,6 +51,7 @@ def test_chunks_change_nothing_and_ids_decode_to_the_text(spark, vocabulary, pat
     bits = [" ", " ", "\n", "'", "ll", "'re", "s", "é", "🙂", "12", "1234567" * 4, "\x1c", "\u00a0"]
     texts = ["".join(random.choices(bits, k=random.randrange(90))) for _ in range(300)]
     texts += [prose(random, 20_000), "so " + "o" * 40_000 + " long", " " * 99 + "<|endoftext|>"]
+    texts.append("\U000323b0's a recent letter. " * 9)
     rows = [*enumerate(texts), *enumerate(texts[:5]), *ODD_ROWS]
 
     encoded = encode_texts(documents(spark, rows), Vocabulary(vocabulary.ranks, pattern), **sizes)
@@ -60,6 +63,16 @@ def test_chunks_change_nothing_and_ids_decode_to_the_text(spark, vocabulary, pat
     assert_same_rows(encoded.withColumn("back", decode_ids(encoded.ids, vocabulary)), expected)
 
 
+def test_every_letter_and_number_is_split_as_by_tiktoken(vocabulary):
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    # The ending is one pre-token only behind a letter or a number.
+    text = "".join(f"{character}'s" for character in characters)
+    merge = library(vocabulary, "(?s).+").encode_ordinary
+    pieces = compile_split_pattern(SPLIT_PATTERN).findall(text)
+    expected = library(vocabulary, SPLIT_PATTERN).encode_ordinary(text)
+    assert np.array_equal([token for piece in pieces for token in merge(piece)], expected)
+
+
 def test_ordinary_prose_has_a_seam_in_every_overlap(spark, vocabulary):
     chunks = bpe._cut(frame(spark, "id long, text string", [(1, prose(Random(15), 999))]), 100, 20)
     seams = bpe._find_seams(chunks, vocabulary, 100, 20).collect()

@@ -16,7 +16,6 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.arrays import as_lists, blob_lengths, byte_ranges, from_blobs, offsets_of
 from tillroll.llm.blocks import long_row_scratch
 from tillroll.llm.merges import merge_pieces, pair_table
+from tillroll.llm.patterns import compile_split_pattern
 from tillroll.llm.token_ids import ID_TYPE, encode_pieces
 from tillroll.storage.scratch import materialize
 
@@ -48,7 +48,7 @@ class Vocabulary:
     """A broadcast map from each token's bytes to its rank, and the pattern of pre-tokens.
 
     The pattern must match at every position, never look behind, and settle a match within four
-    characters after its end. Letters and numbers are those that the ``regex`` package knows.
+    characters after its end. Letters and numbers are those that ``tiktoken`` knows.
     """
 
     ranks: Broadcast
@@ -130,7 +130,7 @@ def _find_seams(
 
     ``own_chars`` is null in a text's last stretch, which runs to the end.
     """
-    pattern = regex.compile(vocabulary.pattern)
+    pattern = compile_split_pattern(vocabulary.pattern)
     trusted = overlap_chars - _LOOKAHEAD_CHARS
 
     @F.arrow_udf("struct<head: array<int>, tail: array<int>>")
@@ -190,7 +190,7 @@ def _finish(parts: list[pa.Array]) -> pa.Array:
 
 def _encoders(spark: SparkSession, vocabulary: Vocabulary):
     """Column functions that give the ids of whole texts, and of stretches with their own size."""
-    pattern = regex.compile(vocabulary.pattern)
+    pattern = compile_split_pattern(vocabulary.pattern)
     pairs = spark.sparkContext.broadcast(pair_table(vocabulary.ranks.value))
 
     def own_pieces(text: str, own_chars: int) -> list[str]:
