@@ -7,7 +7,8 @@ year. Both ignore months in which nothing at all was sold, which mean a closed s
 no demand. In any other month, a category without sales counts with 0.
 
 The weights come from rolling validation: both models forecast from each of twelve earlier months,
-and are judged only on months that are known when the real forecast is made.
+and are judged only on months that are known when the real forecast is made. A lucky month or two
+prove nothing, so the seasonal model is credited only with the lead that chance does not explain.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from tillroll.operators.calendar import date_span, each_month, fill_gaps
 from tillroll.reports import measures
 from tillroll.sources.schemas import PURCHASED
 
+_MODELS = ("seasonal", "robust")
 # A month weighs this much of the month after it.
 _MONTHLY_DECAY = 0.93
 # Each seasonal index is pulled towards 1, as if by this many further years without seasons.
@@ -27,6 +29,8 @@ _NEUTRAL_YEARS = 0.25
 _VALIDATION_RUNS = 12
 # The seasonal model gets all the weight once it saves this share of the robust one's error.
 _CONVINCING_SKILL = 0.5
+# This many standard errors of what it saves are put down to chance.
+_STANDARD_ERRORS = 2
 
 
 def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
@@ -65,11 +69,9 @@ def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
     earlier_by = F.col("lag") - F.when(F.col("is_future"), 0).otherwise(horizon)
     is_test = earlier_by.between(horizon, horizon + _VALIDATION_RUNS - 1) & F.col("is_open")
     is_test &= last_known - first_month >= 12
-    errors = (F.when(is_test, F.abs(F.col(name) - F.col("revenue"))) for name in models)
-    totals = (F.sum(error).over(Window.partitionBy("is_future")) + 1e-9 for error in errors)
+    uses = uses.join(_seasonal_skill(uses.where(is_test)), "is_future", "left")
     # Without any month to validate on, the skill is null and the weight is 1.
-    skill = 1 - F.try_divide(*totals)
-    weight = F.greatest(F.least(skill / _CONVINCING_SKILL, F.lit(1.0)), F.lit(0.0))
+    weight = F.greatest(F.least(F.col("skill") / _CONVINCING_SKILL, F.lit(1.0)), F.lit(0.0))
     blend = weight * F.col("seasonal") + (1 - weight) * F.col("robust")
     actual = F.when(~F.col("is_future"), F.col("revenue"))
     results = uses.withColumns({"actual_revenue": actual, "forecast_revenue": blend})
@@ -78,6 +80,19 @@ def forecast_revenue(fact: DataFrame, horizon: int = 3) -> DataFrame:
     )
 
 
+def _seasonal_skill(tests: DataFrame) -> DataFrame:
+    """The share of the robust model's error that the seasonal one saves beyond chance.
+
+    All forecasts of one month are hit by the same surprise, so a month is one observation.
+    """
+    errors = (F.sum(F.abs(tests[name] - tests.revenue)).alias(name) for name in _MODELS)
+    months = tests.groupBy("is_future", "month_start").agg(*errors)
+    saved = F.col("robust") - F.col("seasonal")
+    standard_error = F.coalesce(F.stddev(saved) * F.sqrt(F.count("*")), F.lit(0.0))
+    skill = (F.sum(saved) - _STANDARD_ERRORS * standard_error) / (F.sum("robust") + 1e-9)
+    return months.groupBy("is_future").agg(skill.alias("skill"))
+
+
 def _with_trend(runs: DataFrame, level: Column) -> DataFrame:
     """Add ``trend``: the weighted least-squares line through a series' non-null levels."""
     series = Window.partitionBy("category", "lag")
