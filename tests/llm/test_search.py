@@ -23,6 +23,13 @@ def test_the_tree_equals_brute_force(width, spread):
         assert matches.products_computed < scores.size / 3
 
 
+@pytest.mark.parametrize("size", [2_800, 2**12, 2**26 - 9, 2**27])
+def test_scores_that_differ_by_one_stay_apart_at_every_magnitude(size):
+    vectors = np.array([[size, small] for small in range(40)])
+    matches = MTree(vectors, page_size=8).search(np.array([[size, 1]]), 3, np.zeros((1, 2), int))
+    assert matches.scores.tolist() == [[size * size + small for small in (39, 38, 37)]]
+
+
 def test_shards_and_blocks_lose_nothing(spark):
     random = np.random.default_rng(10)
     rows = [*enumerate(random.integers(-3, 4, (200, 4)).tolist()), (300, [9]), (301, [])]

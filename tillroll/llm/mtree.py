@@ -84,6 +84,9 @@ class MTree:
         """
         squares = np.einsum("ij,ij->i", queries, queries) + self._square_norm
         tolerance = _TOLERANCE * np.sqrt(squares)
+        kind = _exact_type(squares.max(initial=0))
+        asked, paged = queries.astype(kind), self.vectors.astype(kind)[self.pages["row"]]
+        fields = [np.ascontiguousarray(self.pages[name]) for name in _ENTRY.names]
 
         def distances(asking: np.ndarray | slice, scores: np.ndarray) -> np.ndarray:
             return np.sqrt(np.maximum(squares[asking] - 2.0 * scores, 0))
@@ -103,22 +106,48 @@ class MTree:
             queue[active, nearest] = np.inf
 
             # The triangle inequality on stored distances rules entries out without touching them.
-            pages = self.pages[nearest]
-            gaps = np.abs(to_router[active, nearest, None] - pages["to_parent"]) - pages["radius"]
-            survives = (pages["row"] >= 0) & (gaps <= reach[:, None])
-            asking, entries = active[np.nonzero(survives)[0]], pages[survives]
-            products = np.einsum("ij,ij->i", queries[asking], self.vectors[entries["row"]])
-            computed += len(products)
-
-            routes = entries["child"] >= 0
-            child = asking[routes], entries["child"][routes]
-            to_router[child] = distances(asking[routes], products[routes])
-            queue[child] = to_router[child] - entries["radius"][routes]
-
-            found = entries["row"]
+            found, children, radii, to_parent = (field[nearest] for field in fields)
+            gaps = np.abs(to_router[active, nearest, None] - to_parent) - radii
+            survives = (found >= 0) & (gaps <= reach[:, None])
+            is_whole = (survives | (found < 0)).all(axis=1)
+            products = _products(asked[active], paged, nearest, survives, is_whole)
+            computed += np.count_nonzero(survives)
+
+            routes = np.nonzero(survives & (children >= 0))
+            child = active[routes[0]], children[routes]
+            to_router[child] = distances(child[0], products[routes])
+            queue[child] = to_router[child] - radii[routes]
+
+            # To displace the last match, a later row needs a higher score than it.
+            needed = scores[active, -1:] + (found > rows[active, -1:])
+            enters = np.nonzero(survives & (children < 0) & (products >= needed))
+            asking, found, products = active[enters[0]], found[enters], products[enters]
             allowed = (found < skipped[asking, 0]) | (found >= skipped[asking, 1])
-            enters = ~routes & allowed & (products >= scores[asking, -1])
-            _merge(rows, scores, asking[enters], found[enters], products[enters])
+            _merge(rows, scores, asking[allowed], found[allowed], products[allowed])
+
+
+def _exact_type(squares: float) -> type:
+    """The fastest type that is exact for two vectors whose squared norms add up to `squares`.
+
+    No partial sum of their inner product exceeds half of that.
+    """
+    exact = (kind for kind in (np.float32, np.float64) if squares <= 2 << np.finfo(kind).nmant)
+    return next(exact, np.int64)
+
+
+def _products(
+    queries: np.ndarray,
+    paged: np.ndarray,
+    pages: np.ndarray,
+    wanted: np.ndarray,
+    is_whole: np.ndarray,
+) -> np.ndarray:
+    """Each query's products with the wanted entries of its page; a whole page is one matrix."""
+    products = np.zeros(wanted.shape, np.int64)
+    products[is_whole] = (paged[pages[is_whole]] @ queries[is_whole, :, None])[..., 0]
+    some, slots = np.nonzero(wanted & ~is_whole[:, None])
+    products[some, slots] = np.einsum("ij,ij->i", queries[some], paged[pages[some], slots])
+    return products
 
 
 def _merge(

@@ -66,16 +66,20 @@ def top_inner_products(
     def dealt(table: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
         part = F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).alias(own)
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1))).alias(other)
-        # A unit does far more than it reads, so its tasks must not be merged by input size.
-        return table.select("*", part, every).repartition(tasks, "shard", "block")
+        # A unit does far more than it reads, so units take the tasks in turn: hashing would give
+        # some tasks several and others none, and adaptive execution would merge them by size.
+        task = F.pmod(F.col("block") * shards + F.col("shard"), F.lit(tasks)).cast("int")
+        copied = table.select("*", part, every).withColumn("task", task)
+        return copied.repartitionById(tasks, "task")
 
     vectors, shards = usable(vectors, shard_rows)
     queries, blocks = usable(queries, block_queries)
     tasks = max(shards, int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    unit = ["task", "shard", "block"]
     units = (
         dealt(vectors, "shard", shards, "block", blocks)
-        .groupBy("shard", "block")
-        .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block"))
+        .groupBy(unit)
+        .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy(unit))
     )
     matches = units.applyInArrow(
         lambda shard, block: _search_unit(shard, block, k), "query_id long, id long, score long"
