@@ -83,5 +83,6 @@ def test_filters_and_column_choices_reach_the_scans(spark, messy_dir, set_conf):
     set_conf({"spark.sql.maxMetadataStringLength": "1000"})
     plan = executed_plan(eligible_sales(read_sources(spark, messy_dir), columns=["order_id"]))
     assert re.search(r"PushedFilters: \[[^\]]*\(order_status,delivered\)", plan)
+    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(price\)", plan)
     assert "review_creation_date" not in plan
     assert "payments.parquet" not in plan

@@ -72,7 +72,8 @@ def _as_type(field: StructField, data_type: DataType) -> str:
     if field.dataType != data_type:
         value = f"try_cast({value} AS {data_type.simpleString()})"
     if isinstance(data_type, DoubleType | FloatType):
-        value = f"nanvl({value}, NULL)"
+        # Unlike nanvl, a product lets Spark push a test for null down to the scan.
+        value = f"{value} * if(isnan({value}), NULL, {data_type.simpleString()}(1))"
     return f"{value} AS {quoted(field.name)}"
 
 
