@@ -51,6 +51,41 @@ def test_later_models_trust_earlier_ones_only_as_far_as_they_generalise(spark, c
     assert memorised.weights[1][-1] < 0
 
 
+def test_copies_of_a_long_text_do_not_push_out_other_markers(spark):
+    # The markers are nonsense words, made up for the test.
+    random = Random(17)
+    markers = ["".join(random.choices("bdgkqxz", k=9)) for _ in range(30)]
+    long = f"{prose(random, 4000, 50_000)} {markers[0]}"
+    toxic = [f"{prose(random, 60)} {marker}" for marker in markers * 15]
+    toxic += [long] * 300 + [f"{long} copy{number}" for number in range(300)]
+    rows = list(enumerate(toxic + [prose(random, 60) for _ in range(1500)]))
+    labels = frame(spark, LABELS, [(key, int(key < len(toxic)), None) for key, _ in rows])
+    fitted = fit_chain(documents(spark, rows), labels, ["insult"])
+
+    def flagged(endings):
+        texts = pa.array([f"{prose(random, 60)} {ending}" for ending in endings])
+        return (fitted.predict(texts) > 0.5).mean()
+
+    assert flagged(markers * 10) > 0.95
+    assert flagged([""] * 1000) < 0.005
+    assert np.count_nonzero(fitted.weights[0][:-1].reshape(len(fitted.features), -1)[:, 0]) > 2000
+
+
+def test_copies_neither_add_evidence_nor_take_places_in_the_sample(spark):
+    # The insults are nonsense words, made up for the test.
+    copies = ["Zapyou," + " " * number + "NOW" for number in range(300)] + ["zapyou now"] * 300
+    others = [f"{number:03}" + " blorgh" * (number < 10) for number in range(39)]
+    rows = list(enumerate(copies + others))
+    labels = frame(spark, LABELS, [(key, int(0 < key < 610), None) for key, _ in rows])
+    docs = documents(spark, rows)
+
+    fitted = fit_chain(docs, labels, ["insult"], ChainSettings(max_examples=40))
+    assert (fitted.predict(pa.array(["blorgh", "now"])) > 0.5).tolist() == [[1], [0]]
+    # The first copy is labelled clean, but the text takes the highest label of them all.
+    fitted = fit_chain(docs, labels, ["insult"], ChainSettings(max_examples=40, min_evidence=0))
+    assert fitted.predict(pa.array(["zapyou now"])) > 0.5
+
+
 def test_held_out_sample_documents_are_judged_rightly(spark, sample_data):
     docs = read_corpus(spark, sample_data / "sf0.1", "documents")
     labels = read_corpus(spark, sample_data / "sf0.1", "labels")

@@ -10,6 +10,7 @@ import numpy as np
 _NEWTON_STEPS = 25
 _GRADIENT_STEPS = 25
 _CERTAIN_LOG_ODDS = 30.0
+_CELLS_AT_ONCE = 2**19
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -17,6 +18,15 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _sums(into: np.ndarray, values: np.ndarray, taken: np.ndarray, size: int) -> np.ndarray:
+    """The sums of ``values[taken]`` by `into`, in slices that keep the temporary arrays small."""
+    sums = np.zeros(size)
+    for start in range(0, len(into), _CELLS_AT_ONCE):
+        part = slice(start, start + _CELLS_AT_ONCE)
+        sums += np.bincount(into[part], values.take(taken[part]), size)
+    return sums
+
+
 @dataclass(frozen=True)
 class Design:
     """A matrix of some 0/1 columns, given by the cells that are 1, and then a few dense ones."""
@@ -37,12 +47,12 @@ class Design:
     def subset(self, rows: np.ndarray, columns: np.ndarray) -> Problem:
         """The rows of one mask, with the sparse columns outside another set to zero."""
         cells = rows[self.rows] & columns[self.columns]
-        renumbered = np.cumsum(rows)[self.rows[cells]] - 1
+        renumbered = np.cumsum(rows, dtype=np.int32)[self.rows[cells]] - 1
         return Problem(renumbered, self.columns[cells], self.dense[rows], len(columns))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector."""
-        sparse = np.bincount(self.rows, weights[self.columns], len(self.dense))
+        sparse = _sums(self.rows, weights, self.columns, len(self.dense))
         return sparse + self.dense @ weights[-self.dense.shape[1] :]
 
 
@@ -54,7 +64,7 @@ class Problem(Design):
 
     def transposed_times(self, values: np.ndarray) -> np.ndarray:
         """The product of the transposed matrix with a vector."""
-        sparse = np.bincount(self.columns, values[self.rows], self.width)
+        sparse = _sums(self.columns, values, self.rows, self.width)
         return np.append(sparse, values @ self.dense)
 
 

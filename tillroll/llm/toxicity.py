@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,6 @@ from tillroll.llm.arrays import as_lists, byte_ranges, flat, list_lengths, run_n
 from tillroll.llm.blocks import long_row_scratch
 from tillroll.llm.hashing import Words, word_bytes
 from tillroll.llm.logistic import Design, fit_logistic, sigmoid
-from tillroll.operators.ranking import top_per_group
 
 THRESHOLD = 0.5
 
@@ -39,15 +39,13 @@ class ChainSettings:
     """How a chain is fitted.
 
     Attributes:
-        max_examples: The bound on training rows: those labelled ids with the lowest hashes.
-        max_features: The most features of one model: those most associated with its category.
-        min_evidence: The likelihood-ratio statistic that a feature needs to be considered at all.
+        max_examples: The bound on training rows: distinct labelled texts, drawn by a hash.
+        min_evidence: The likelihood-ratio statistic from which on a feature gets a weight.
         folds: The parts into which the examples are split for out-of-fold probabilities.
         penalty: The weight of the squared coefficients against the summed log loss.
     """
 
     max_examples: int = 40_000
-    max_features: int = 1024
     min_evidence: float = 15.0
     folds: int = 3
     penalty: float = 0.1
@@ -106,17 +104,19 @@ def fit_chain(
     """Fit the categories, in this order, on a bounded sample of the labelled documents.
 
     `labels` has the id and one 0/1 or boolean column per category. A null label leaves the row out
-    of that category only. An id counts once, with its highest labels and its smallest text; rows
-    without an id or text are not learnt from. A category without positive examples, as in an empty
-    table, is never predicted. Other columns of either table are ignored.
+    of that category only. Texts that differ only in the case of A-Z, ASCII punctuation or spacing
+    count once, with the highest labels of their ids; rows without an id or text are not learnt
+    from. A category without positive examples, as in an empty table, is never predicted. Other
+    columns of either table are ignored.
     """
     with long_row_scratch(docs.sparkSession) as scratch:
         examples = _sample(docs, labels, categories, settings, id_column, text_column)
         examples = scratch.store(examples)
         chosen = _select_features(examples, len(categories), settings)
         features = np.unique(chosen["feature"].to_numpy())
-        table = _encode(examples, features).toArrow().sort_by("lot")
+        table = _encode(examples, features).toArrow()
 
+    table = table.sort_by([("lot", "ascending"), ("digest", "ascending")])
     design = Design.of(len(table), run_numbers(list_lengths(table["found"])), flat(table["found"]))
     targets = flat(table["labels"]).reshape(-1, len(categories))
     folds = table["fold"].to_numpy()
@@ -144,17 +144,38 @@ def _sample(
     id_column: str,
     text_column: str,
 ) -> DataFrame:
-    """At most `max_examples` texts, each with its fold and its labels; -1 stands for unknown."""
+    """At most `max_examples` distinct texts, each with its fold and labels; -1 stands for unknown.
+
+    Copies are merged before the draw, so they neither add evidence nor take other texts' places.
+    """
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
-    highest = (F.coalesce(F.max(labels[name].cast("int")), F.lit(-1)) for name in categories)
-    labelled = labels.groupBy(labels[id_column].alias("id")).agg(F.array(*highest).alias("labels"))
-    present = labelled.join(texts, "id", "semi").withColumn("lot", F.xxhash64("id"))
-    drawn = present.orderBy("lot").limit(settings.max_examples)
-    examples = texts.where("text IS NOT NULL").join(F.broadcast(drawn), "id")
-    once = examples.groupBy("lot", "labels").agg(F.min("text").alias("text"))
+    texts = texts.where("text IS NOT NULL")
+    digest = _words_digest(F.col("text"))
+    of_id = (F.coalesce(F.max(labels[name].cast("int")), F.lit(-1)) for name in categories)
+    labelled = labels.groupBy(labels[id_column].alias("id")).agg(F.array(*of_id).alias("labels"))
+    copies = texts.select("id", digest.alias("digest")).join(labelled, "id").groupBy("digest")
+    of_text = (F.max(F.col("labels")[number]) for number in range(len(categories)))
+    distinct = copies.agg(F.min("id").alias("id"), F.array(*of_text).alias("labels"))
+    in_order = distinct.withColumn("lot", F.xxhash64("id")).orderBy("lot", "digest")
+    drawn = texts.join(F.broadcast(in_order.limit(settings.max_examples)), "id")
+    # An id can have other texts besides the one that was drawn.
+    examples = drawn.withColumn("text", F.when(digest == F.col("digest"), F.col("text")))
+    once = examples.groupBy("lot", "digest", "labels").agg(F.min("text").alias("text"))
     return once.withColumn("fold", F.pmod("lot", F.lit(settings.folds)))
 
 
+def _words_digest(text: Column) -> Column:
+    """A 128-bit hash of a text's words, as the models see them."""
+
+    @F.arrow_udf("binary")
+    def digest(texts: pa.Array) -> pa.Array:
+        encoded = texts.cast(pa.large_binary()).fill_null(b"")
+        words = (one.as_py().translate(_SPLIT_AT_PUNCTUATION).split() for one in encoded)
+        return pa.array([xxhash.xxh3_128_digest(b" ".join(one)) for one in words], pa.binary())
+
+    return digest(text)
+
+
 def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """For each occurrence of a word or word beginning, the number of its text and its hash."""
     owners = run_numbers(words.per_text)
@@ -192,11 +213,11 @@ def _encode(examples: DataFrame, features: np.ndarray) -> DataFrame:
             lists.append(as_lists(positions, np.bincount(rows, minlength=part.stop - part.start)))
         return pa.concat_arrays(lists)
 
-    return examples.select("lot", "fold", "labels", found("text").alias("found"))
+    return examples.select("lot", "digest", "fold", "labels", found("text").alias("found"))
 
 
 def _select_features(examples: DataFrame, categories: int, settings: ChainSettings) -> pa.Table:
-    """The best features of each ``model``: a category, with each fold and then none left out."""
+    """All significant features per ``model``: a category, with each fold, then none, left out."""
     models = [(one, fold) for one in range(categories) for fold in range(settings.folds + 1)]
     classes = [
         f"int(labels[{category}] = {label} AND fold != {fold}) AS class_{model}_{label}"
@@ -215,9 +236,7 @@ def _select_features(examples: DataFrame, categories: int, settings: ChainSettin
         for clean, marked in zip(names[::2], names[1::2])
     )
     rated = counts.select("feature", F.posexplode(F.array(*statistics)).alias("model", "evidence"))
-    strong = rated.where(F.col("evidence") >= settings.min_evidence)
-    order = [F.desc("evidence"), "feature"]
-    return top_per_group(strong, ["model"], order, settings.max_features, salted=False).toArrow()
+    return rated.where(F.col("evidence") >= settings.min_evidence).drop("evidence").toArrow()
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
