@@ -53,6 +53,16 @@ def test_fingerprints_select_the_layouts(spark):
     assert canonical_turns(records.limit(0)).isEmpty()
 
 
+def test_an_oversized_record_is_not_taken_for_a_malformed_one(spark):
+    def record(ending):
+        text = F.concat(F.lit('{"prompt": "'), F.expr("repeat('q', int(id))"), F.lit(ending))
+        return spark.range(2**27, 2**27 + 1).select(F.lit(1).alias("conv_id"), text.alias("record"))
+
+    with pytest.raises(Exception, match="too large to read"):
+        canonical_turns(record('"}')).collect()
+    assert canonical_turns(record("")).first().turns is None
+
+
 def test_nested_columns_and_own_layouts_need_no_python_or_shuffle(spark):
     nested = "struct(struct(id AS ask) AS qa) AS record"
     records = spark.range(2).selectExpr("id AS conv_id", nested)

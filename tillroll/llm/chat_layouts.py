@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 TURNS_TYPE = "array<struct<role: string, text: string>>"
 _MAX_DEPTH = 6
+# JSON up to this size is within Spark's limits for a variant and for one string inside it.
+_SAFE_BYTES = 16 * 2**20
 
 
 def _at(value: Column, path: str, kind: str) -> Column:
@@ -138,6 +140,50 @@ def _fingerprints(layouts: Mapping[str, Layout]) -> dict[str, str]:
     return owners
 
 
+def _parse(text: Column) -> Column:
+    """JSON text as a variant, or null if it is malformed. A record that is too large raises."""
+    size = F.octet_length(text)
+    is_oversized = (size > _SAFE_BYTES) & F.json_object_keys(text).isNotNull()
+    message = F.format_string("a chat record of %d bytes is too large to read; split it", size)
+    return F.coalesce(F.try_parse_json(text), F.when(is_oversized, F.raise_error(message)))
+
+
+def _known_paths(layouts: Mapping[str, Layout]) -> list[str]:
+    return sorted({path for layout in layouts.values() for part in layout for path in part.paths})
+
+
+def _depth(layouts: Mapping[str, Layout]) -> int:
+    known = _known_paths(layouts)
+    return max(_MAX_DEPTH, *(1 + path.count(".") + path.count("[]") for path in known))
+
+
+def _fingerprint(paths: Column, layouts: Mapping[str, Layout]) -> Column:
+    return F.sha2(F.array_join(F.array_intersect(paths, F.lit(_known_paths(layouts))), "\n"), 256)
+
+
+def _turns_by(chosen: Column, record: Column, layouts: Mapping[str, Layout]) -> Column:
+    choices = (
+        F.when(chosen == name, F.concat(*(part.turns(record) for part in layout)))
+        for name, layout in layouts.items()
+    )
+    return F.coalesce(*choices)
+
+
+def joined_turns(records: Column, layouts: Mapping[str, Layout] = LAYOUTS) -> Column:
+    """The turns of an array of JSON records, end to end: a chat may be too long for one record.
+
+    Each record is read as by `canonical_turns`. If one of them has null turns, the result is null.
+    """
+
+    def turns(record: Column) -> Column:
+        fingerprint = _fingerprint(field_paths(record, _depth(layouts)), layouts)
+        # As an array's only element, the layout is looked up once for all the comparisons.
+        layout = F.array(_lookup(_fingerprints(layouts), fingerprint))
+        return F.transform(layout, lambda chosen: _turns_by(chosen, record, layouts))[0]
+
+    return F.flatten(F.transform(F.transform(records, _parse), turns))
+
+
 def canonical_turns(
     records: DataFrame,
     layouts: Mapping[str, Layout] = LAYOUTS,
@@ -150,6 +196,7 @@ def canonical_turns(
     A record that is null, is not JSON or fits no layout keeps its row, with a null layout and null
     turns; its paths show what a new layout would have to read. Rows are treated on their own, so
     repeated rows and null ids stay, and an empty table gives none. Other columns are ignored.
+    A record too large for a Spark variant raises an error; `joined_turns` reads a chat in parts.
 
     Returns:
         The id, ``field_paths``, ``fingerprint``, ``layout`` and ``turns`` of `TURNS_TYPE`.
@@ -157,20 +204,12 @@ def canonical_turns(
     text = records[record_column]
     if records.schema[record_column].dataType.typeName() in ("struct", "map", "variant"):
         text = F.to_json(text)
-    parsed = records.select(records[id_column].alias("id"), F.try_parse_json(text).alias("record"))
-
-    known = sorted({path for layout in layouts.values() for part in layout for path in part.paths})
-    depth = max(_MAX_DEPTH, *(1 + path.count(".") + path.count("[]") for path in known))
-    read_paths = F.array_join(F.array_intersect("field_paths", F.lit(known)), "\n")
-    choices = (
-        F.when(F.col("layout") == name, F.concat(*(part.turns(parsed.record) for part in layout)))
-        for name, layout in layouts.items()
-    )
+    parsed = records.select(records[id_column].alias("id"), _parse(text).alias("record"))
     return (
-        parsed.withColumn("field_paths", field_paths(parsed.record, depth))
-        .withColumn("fingerprint", F.sha2(read_paths, 256))
+        parsed.withColumn("field_paths", field_paths(parsed.record, _depth(layouts)))
+        .withColumn("fingerprint", _fingerprint(F.col("field_paths"), layouts))
         .withColumn("layout", _lookup(_fingerprints(layouts), F.col("fingerprint")))
-        .withColumn("turns", F.coalesce(*choices))
+        .withColumn("turns", _turns_by(F.col("layout"), parsed.record, layouts))
         .drop("record")
         .withColumnRenamed("id", id_column)
     )

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_PAGE_CHARS = 2**20
+
 
 def _literally(text: str) -> str:
     return rf"\Q{text}\E"
@@ -111,13 +113,23 @@ class ChatTemplate:
     def masked_text(self, text: Column, loss_mask: Column) -> Column:
         """All of a rendered text that lies under its mask, unescaped and end to end."""
 
-        def under(wide: Column, span: Column) -> Column:
-            # The cut begins one character early, as decoding would swallow a byte-order mark.
-            cut = F.substring(wide, 4 * span.start - 3, 4 * span.length + 4)
-            return self.unescape(F.substr(F.decode(cut, "UTF-32"), F.lit(2)))
+        def under(pages: Column, span: Column) -> Column:
+            bounds = span.start, span.start + span.length
+
+            def on_page(number: Column) -> Column:
+                start = F.greatest(bounds[0] - number * _PAGE_CHARS, F.lit(0))
+                end = F.least(bounds[1] - number * _PAGE_CHARS, F.lit(_PAGE_CHARS))
+                # The cut begins one character early, as decoding would swallow a byte-order mark.
+                cut = F.substring(F.get(pages, number), 4 * start + 1, 4 * (end - start) + 4)
+                return F.substr(F.decode(cut, "UTF-32"), F.lit(2))
+
+            numbers = F.sequence(*((bound / _PAGE_CHARS).cast("int") for bound in bounds))
+            return self.unescape(F.array_join(F.transform(numbers, on_page), ""))
 
         # At four bytes per code point, a span is found without counting from the start of the text.
+        # The encoder's buffers are several times its output, so it gets one page at a time.
+        pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}+"), 0)
         return _let(
-            F.encode(text, "UTF-32"),
+            F.transform(pages, lambda page: F.encode(F.concat(F.lit(" "), page), "UTF-32")),
             lambda wide: F.array_join(F.transform(loss_mask, lambda span: under(wide, span)), ""),
         )
