@@ -52,7 +52,29 @@ def test_few_candidates_are_all_returned(spark):
 def test_only_finite_vectors_are_quantised(spark):
     vectors = [[0.5, -0.001], [], None, [1.0, None], [np.nan], [-np.inf], [3e38]]
     table = frame(spark, "v array<float>", [(vector,) for vector in vectors])
-    assert values_of(table, quantise(table.v, 256)) == [[128, -1], [], *[None] * 5]
+    huge = [256 * int(np.float32(3e38))]
+    assert values_of(table, quantise(table.v, 256)) == [[128, -1], [], *[None] * 4, huge]
+
+
+def test_huge_vectors_are_scored_exactly_as_queries_and_as_candidates(spark):
+    rows = [(1, [2**55, 1]), (2, [0, 5, 2**100]), (3, [-(2**56), 3])]
+    rows += [(number, [3, number % 7]) for number in range(4, 20)]
+    raw = [(key, [component / 256 for component in vector]) for key, vector in rows]
+    table = frame(spark, "vec_id long, v array<float>", raw)
+    table = table.withColumn("vector", quantise(table.v, 256))
+    expected = []
+    for asking, query in rows:
+        others = [(-sum(map(int.__mul__, query, v)), key) for key, v in rows if key != asking]
+        best = enumerate(sorted(others)[:4], start=1)
+        expected += [(asking, rank, key, -score) for rank, (score, key) in best]
+    found = top_inner_products(table, table, 4, shard_rows=5, block_queries=7)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_a_best_score_beyond_a_long_raises(spark):
+    table = frame(spark, VECTORS, [(1, [2**32]), (2, [2**31]), (3, [1])])
+    with pytest.raises(Exception, match="does not fit a long"):
+        top_inner_products(table, table, 1).collect()
 
 
 def test_the_job_matches_its_sql(spark, sample_data):

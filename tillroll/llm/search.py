@@ -2,17 +2,20 @@
 
 The vectors are dealt into shards and the queries into blocks, both of bounded size. Each pair of a
 shard and a block is one unit of work, which yields k matches per query. Nothing is broadcast, so
-both sides may be of any size.
+both sides may be of any size. Vectors too large for the trees' 64-bit arithmetic are compared
+directly, in integers of unlimited width.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import flat, list_lengths
+from tillroll.llm.arrays import flat, list_lengths, run_numbers
 from tillroll.llm.mtree import MTree
 from tillroll.operators.ranking import top_per_group
 from tillroll.storage.scratch import materialize
@@ -20,18 +23,26 @@ from tillroll.storage.scratch import materialize
 SHARD_ROWS = 16_384
 BLOCK_QUERIES = 16_384
 _QUERIES_AT_ONCE = 256
+# Below this squared norm, no partial sum of two vectors' inner product can overflow a long.
+_WIDE_SQUARE = 2.0**62
+_LONG = np.iinfo(np.int64)
 
 
 def quantise(vector: Column, scale: float) -> Column:
     """Each component, as a double, times the scale and rounded down to an integer.
 
-    The result is null if the vector is, if a component is null or not finite, or if the squared
-    norm reaches 2 ** 62, beyond which inner products would not fit a long.
+    The integers are held as doubles, which is exact at any size. The result is null if the vector
+    is, or if a component is null or not finite.
     """
-    scaled = F.transform(vector, lambda component: component.cast("double") * scale)
+
+    def rounded(x: Column) -> Column:
+        # Larger doubles are whole already, and may not fit the long that floor returns.
+        return F.when(F.abs(x) < 2.0**52, F.floor(x).cast("double")).otherwise(x)
+
+    components = vector.cast("array<double>")
     # Null and NaN both fail the comparison.
-    fits = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x) < 2.0**62
-    return F.when(fits, F.transform(scaled, lambda x: F.floor(x)))
+    is_finite = F.forall(components, lambda x: F.abs(x) < float("inf"))
+    return F.when(is_finite, F.transform(components, lambda x: rounded(x * scale)))
 
 
 def top_inner_products(
@@ -50,15 +61,18 @@ def top_inner_products(
     take no part, and a repeated row counts once. Ties go to the smaller id. A shorter vector is
     padded with zeros. A query with fewer than k candidates gets them all, so an empty table gives
     an empty result. Different queries with one id share one ranking. Other columns are ignored.
+    If the score of one of the k best does not fit a long, reading it raises an error.
 
     Returns:
         ``query_id``, ``rank`` (from 1), the match's id and its ``score``.
     """
 
     def usable(table: DataFrame, rows_per_part: int) -> tuple[DataFrame, int]:
+        is_double = table.schema[vector_column].dataType.simpleString() == "array<double>"
+        kind = "array<double>" if is_double else "array<long>"
         rows = table.select(
             table[id_column].cast("long").alias("id"),
-            table[vector_column].cast("array<long>").alias("vector"),
+            table[vector_column].cast(kind).alias("vector"),
         )
         stored = materialize(rows.dropna().distinct())
         return stored, max(-(-stored.count() // rows_per_part), 1)
@@ -82,30 +96,69 @@ def top_inner_products(
         .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy(unit))
     )
     matches = units.applyInArrow(
-        lambda shard, block: _search_unit(shard, block, k), "query_id long, id long, score long"
+        lambda shard, block: _search_unit(shard, block, k),
+        "query_id long, id long, score long, overflow long",
     )
-    best = top_per_group(matches, ["query_id"], [F.desc("score"), "id"], k, salted=False)
-    return best.select("query_id", F.col("place").alias("rank"), best.id.alias(id_column), "score")
+    order = [F.desc("score"), F.desc("overflow"), "id"]
+    best = top_per_group(matches, ["query_id"], order, k, salted=False)
+    message = F.format_string("the score of ids %d and %d does not fit a long", "query_id", "id")
+    score = F.when(best.overflow == 0, best.score).otherwise(F.raise_error(message)).alias("score")
+    return best.select("query_id", F.col("place").alias("rank"), best.id.alias(id_column), score)
 
 
 def _search_unit(shard: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    """A score beyond a long is given as the nearest long, with ``overflow`` 1 above or -1 below."""
+    narrow_shard, wide_shard = _narrow_and_wide(shard)
+    narrow_block, wide_block = _narrow_and_wide(block)
+    found = [
+        np.empty((4, 0), np.int64),
+        *_tree_matches(narrow_shard, narrow_block, k),
+        *_wide_matches(wide_shard, narrow_block, k),
+        *_wide_matches(shard, wide_block, k),
+    ]
+    return pa.table(list(np.hstack(found)), ["query_id", "id", "score", "overflow"])
+
+
+def _narrow_and_wide(table: pa.Table) -> tuple[pa.Table, pa.Table]:
+    owners = run_numbers(list_lengths(table["vector"]))
+    squares = np.bincount(owners, flat(table["vector"]).astype(float) ** 2, len(table))
+    return table.filter(squares < _WIDE_SQUARE), table.filter(squares >= _WIDE_SQUARE)
+
+
+def _tree_matches(shard: pa.Table, block: pa.Table, k: int) -> Iterator[np.ndarray]:
     if len(shard) and len(block):
         shard = shard.sort_by("id")
         ids = shard["id"].to_numpy()
         width = max(list_lengths(table["vector"]).max() for table in (shard, block))
-        tree = MTree(_matrix(shard, width))
+        tree = MTree(_matrix(shard, width).astype(np.int64))
         for start in range(0, len(block), _QUERIES_AT_ONCE):
             queries = block.slice(start, _QUERIES_AT_ONCE)
             own = queries["id"].to_numpy()
             own_rows = np.column_stack([ids.searchsorted(own, side) for side in ("left", "right")])
-            matches = tree.search(_matrix(queries, width), k, own_rows)
+            matches = tree.search(_matrix(queries, width).astype(np.int64), k, own_rows)
             real = np.nonzero(matches.rows >= 0)
-            found.append([own[real[0]], ids[matches.rows[real]], matches.scores[real]])
-    return pa.table(list(np.hstack(found)), ["query_id", "id", "score"])
+            scores = matches.scores[real]
+            yield np.array([own[real[0]], ids[matches.rows[real]], scores, np.zeros_like(scores)])
+
+
+def _wide_matches(shard: pa.Table, block: pa.Table, k: int) -> Iterator[np.ndarray]:
+    if len(shard) and len(block):
+        shard = shard.sort_by("id")
+        ids = shard["id"].to_numpy()
+        width = max(list_lengths(table["vector"]).max() for table in (shard, block))
+        unlimited = np.frompyfunc(int, 1, 1)
+        vectors = unlimited(_matrix(shard, width))
+        for own, query in zip(block["id"].to_numpy(), _matrix(block, width)):
+            scores = vectors @ unlimited(query)
+            ranked = np.argsort(-scores, kind="stable")
+            best = ranked[ids[ranked] != own][:k]
+            nearest = np.clip(scores[best], _LONG.min, _LONG.max)
+            overflow = np.sign(scores[best] - nearest)
+            yield np.array([np.full(len(best), own), ids[best], nearest, overflow], np.int64)
 
 
 def _matrix(table: pa.Table, width: int) -> np.ndarray:
-    matrix = np.zeros((len(table), width), np.int64)
-    matrix[np.arange(width) < list_lengths(table["vector"])[:, None]] = flat(table["vector"])
+    components = flat(table["vector"])
+    matrix = np.zeros((len(table), width), components.dtype)
+    matrix[np.arange(width) < list_lengths(table["vector"])[:, None]] = components
     return matrix
