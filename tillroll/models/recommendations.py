@@ -1,21 +1,25 @@
 """Products to suggest to each customer, from association rules over all delivered orders.
 
 Rules lead to families of products that are always bought together (see `product_families`), so two
-equal giant orders make one rule instead of one per pair of their products.
+equal giant orders make one rule instead of one per pair of their products. Most products are a
+family of their own, and their votes go straight to the customer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.cleaning import require
 from tillroll.operators.joins import attach, union_all
 from tillroll.operators.ranking import running_totals, top_per_group
 from tillroll.plans.orders import is_sale
-from tillroll.reports.baskets import family_pairs, order_contents, product_families, product_orders
+from tillroll.reports.baskets import family_pairs, product_families, product_orders
 from tillroll.settings import STANDARD, SalesSettings
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import COMPACT, materialize
+
+# So many best sellers are sent to every task. Only buyers of nearly as many products need others.
+_LEADING_SELLERS = 4096
 
 
 def recommend_products(
@@ -33,29 +37,22 @@ def recommend_products(
     its ``reason`` is bought_together. Places that stay open go to the best sellers, with the reason
     best_seller and no score. A buyer gets fewer rows only if no other product was ever sold.
     """
-    ids = ["order_id", "customer_id"]
-    buyers = require(orders.where(is_sale(settings)), ids).select(*ids).distinct()
-    contents = require(items, ["product_id"]).select("order_id", "product_id").distinct()
-    sold = materialize(attach(contents, buyers, "order_id", "inner"))
-    delivered = order_contents(sold)
+    sold = _sold(items, orders, settings)
+    delivered = sold.where("is_first_buyer").select("order_id", "product_id")
     owned = sold.select("customer_id", "product_id").distinct()
 
     families = product_families(delivered, min_shared)
-    rules = _rules(delivered, families, min_shared, min_confidence)
-    by_rules = _first_listed(
-        _family_scores(owned, families, rules, min_confidence),
-        _numbered(families, ["family"], ["product_id"]),
-        places,
-    )
-    best_sellers = _first_listed(
-        owned.groupBy("customer_id").agg(F.count("*").alias("owned")),
-        _numbered(product_orders(delivered), [], [F.desc("orders"), "product_id"]),
-        places,
-    )
-
-    mentions = [by_rules.drop("position"), best_sellers, owned.withColumn("is_owned", F.lit(True))]
-    merged = (F.max(name).alias(name) for name in ("score", "position", "is_owned"))
-    unbought = union_all(mentions).groupBy(*owned.columns).agg(*merged).where("is_owned IS NULL")
+    shared = families.where("product_id != family").select("family").distinct()
+    members = materialize(attach(families, shared, "family", "semi"))
+    rules = materialize(_rules(delivered, families, shared, min_shared, min_confidence), COMPACT)
+    by_rules = _votes(owned, members, rules, min_confidence, places)
+    best_sellers = _best_sellers(owned, delivered, places)
+
+    mentions = union_all([by_rules, best_sellers, owned.withColumn("is_owned", F.lit(True))])
+    merged = (F.max(name).alias(name) for name in ("position", "is_owned"))
+    # One shuffle serves both the scores and the ranking. It holds no row per order or item.
+    candidates = mentions.repartition("customer_id").groupBy(*owned.columns).agg(_score(), *merged)
+    unbought = candidates.where("is_owned IS NULL")
     best_first = [F.desc("score"), F.expr("if(score IS NULL, position, 0)"), "product_id"]
     return top_per_group(unbought, ["customer_id"], best_first, places, salted=False).selectExpr(
         "customer_id",
@@ -66,10 +63,28 @@ def recommend_products(
     )
 
 
+def _sold(items: DataFrame, orders: DataFrame, settings: SalesSettings) -> DataFrame:
+    """Each delivered order's products, once for each of its buyers, stored for rereading."""
+    ids = ["order_id", "customer_id"]
+    buyers = require(orders.where(is_sale(settings)), ids).select(*ids)
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("customer_id")) == 1
+    buyers = buyers.repartition("order_id").distinct().withColumn("is_first_buyer", first)
+    contents = require(items, ["product_id"]).select("order_id", "product_id").distinct()
+    return materialize(attach(contents, buyers, "order_id", "inner"), COMPACT)
+
+
 def _rules(
-    contents: DataFrame, families: DataFrame, min_shared: int, min_confidence: float
+    contents: DataFrame,
+    families: DataFrame,
+    shared: DataFrame,
+    min_shared: int,
+    min_confidence: float,
 ) -> DataFrame:
-    """From each ``family`` to itself, and to every family that some member of it suggests."""
+    """From each ``family`` to every family that some member of it suggests.
+
+    The `shared` families, those of several products, also suggest themselves. ``from_shared`` and
+    ``to_shared`` tell whether a rule starts and ends at one.
+    """
     between = family_pairs(contents, families, min_shared).selectExpr(
         "stack(2, product_a, product_b, orders_a, product_b, product_a, orders_b)"
         " AS (family, suggested, orders)",
@@ -77,24 +92,54 @@ def _rules(
     )
     within = families.where("product_id = family").selectExpr("*", "family AS suggested")
     rules = between.unionByName(within.drop("product_id"))
-    return rules.where(F.expr("shared_orders / orders") >= min_confidence).drop("orders")
+    rules = rules.where(F.expr("shared_orders / orders") >= min_confidence)
+    for end, mark in (("family", "from_shared"), ("suggested", "to_shared")):
+        marks = shared.selectExpr(f"family AS {end}", f"true AS {mark}")
+        rules = attach(rules, marks, end).fillna(False, [mark])
+    return rules.where("from_shared OR family != suggested")
 
 
-def _family_scores(
-    owned: DataFrame, families: DataFrame, rules: DataFrame, min_confidence: float
+def _votes(
+    owned: DataFrame, members: DataFrame, rules: DataFrame, min_confidence: float, places: int
 ) -> DataFrame:
-    """Per customer and suggested ``family``, its ``score`` and how many members are ``owned``."""
-    holdings = attach(owned, families, "product_id", "inner")
+    """Each ``vote`` for a customer and product. `members` are the products of shared families."""
+    holdings = attach(owned, members, "product_id", "inner")
     holdings = holdings.groupBy("customer_id", "family", "orders").agg(F.expr("count(*) AS owned"))
-    confidence = F.expr("shared_orders / orders")
-    votes = attach(holdings, rules, "family", "inner").where(confidence >= min_confidence)
-    votes = votes.selectExpr(
-        "customer_id", "suggested AS family", "owned * shared_orders / orders AS vote"
+    singles = owned.selectExpr("customer_id", "product_id AS family")
+    fired = union_all(
+        [
+            attach(holdings, rules.where("from_shared").drop("orders"), "family", "inner"),
+            attach(singles, rules.where("NOT from_shared"), "family", "inner"),
+        ]
     )
+    votes = fired.where(F.expr("shared_orders / orders") >= min_confidence).selectExpr(
+        "customer_id",
+        "suggested AS family",
+        "nvl(owned, 1) * shared_orders / orders AS vote",
+        "to_shared",
+    )
+
+    by_family = union_all([votes.where("to_shared"), holdings]).groupBy("customer_id", "family")
+    scores = by_family.agg(_score(), F.expr("nvl(sum(owned), 0) AS owned"))
+    lists = _numbered(members, ["family"], ["product_id"])
+    wanted = _first_positions(scores.where("score IS NOT NULL"), places)
+    listed = attach(wanted, lists, ["family", "position"], "inner")
+    direct = votes.where("NOT to_shared").selectExpr("customer_id", "family AS product_id", "vote")
+    return direct.unionByName(listed.selectExpr("customer_id", "product_id", "score AS vote"))
+
+
+def _score() -> Column:
     # The sum is rounded, so that the order of addition cannot reorder equal scores.
-    totals = F.expr("rint(sum(vote) * 1e9) / 1e9 AS score"), F.expr("nvl(sum(owned), 0) AS owned")
-    scores = union_all([votes, holdings]).groupBy("customer_id", "family").agg(*totals)
-    return scores.where("score IS NOT NULL")
+    return F.expr("rint(sum(vote) * 1e9) / 1e9 AS score")
+
+
+def _best_sellers(owned: DataFrame, contents: DataFrame, places: int) -> DataFrame:
+    """Enough best sellers for each customer, with their ``position`` among all products."""
+    ranking = _numbered(materialize(product_orders(contents)), [], [F.desc("orders"), "product_id"])
+    wanted = _first_positions(owned.groupBy("customer_id").agg(F.expr("count(*) AS owned")), places)
+    leads = F.col("position") <= _LEADING_SELLERS
+    leading = attach(wanted.where(leads), F.broadcast(ranking.where(leads)), "position", "inner")
+    return leading.unionByName(attach(wanted.where(~leads), ranking, "position", "inner"))
 
 
 def _numbered(products: DataFrame, keys: list[str], order: list) -> DataFrame:
@@ -103,7 +148,7 @@ def _numbered(products: DataFrame, keys: list[str], order: list) -> DataFrame:
     return counted.select(*keys, F.col("running_rows").alias("position"), "product_id")
 
 
-def _first_listed(wanted: DataFrame, lists: DataFrame, places: int) -> DataFrame:
+def _first_positions(wanted: DataFrame, places: int) -> DataFrame:
     """Enough of the start of each wanted list to fill all places after removing the ``owned``."""
     positions = wanted.withColumn("position", F.expr(f"explode(sequence(1L, owned + {places}))"))
-    return attach(positions.drop("owned"), lists, lists.columns[:-1], "inner")
+    return positions.drop("owned")

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.session import fallback_conf, is_local
 from tillroll.storage.folders import Location, TemporaryFolder, child, folder_until_exit
 
+# Write options for large tables: ids and text take about a third less room than by default.
+COMPACT = {"compression": "zstd"}
+
 _SETTING = "spark.checkpoint.dir"
 # Once rows are stored, nothing reads the shuffles that led to them again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -44,14 +47,14 @@ def output_folder(spark: SparkSession, chosen: Location | None) -> Location:
     return scratch_folder(spark) if chosen is None else chosen
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, write_options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute the rows once, into a Parquet table that lasts until the application ends.
 
     This cuts the lineage like a checkpoint does, but later passes read only the columns they need
     and Spark plans joins with the table's real size. It is for tables that a returned DataFrame
     still reads; all others belong in a `Scratch`.
     """
-    return _through(scratch_folder(df.sparkSession), df, df.sparkSession, {})
+    return _through(scratch_folder(df.sparkSession), df, df.sparkSession, write_options or {})
 
 
 class Scratch:
