@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.jobs.order_store import OrderStore
 from tillroll.jobs.report_files import write_reports
-from tillroll.operators.joins import attach
+from tillroll.operators.sieve import with_keys
 from tillroll.plans.catalogue import count_selected_items
 from tillroll.plans.cleaning import CleaningFigures, eligible_sales, measure, trim_and_fill
 from tillroll.plans.features import add_features
+from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import UPDATE_VERSION
 from tillroll.sources.stored import KeyedTable
 from tillroll.sources.tables import SalesSources
 from tillroll.storage.folders import Location, child
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import COMPACT, materialize
 
 
 class FactStore:
@@ -38,8 +41,9 @@ class FactStore:
         self._sources = sources
         self._settings = settings
         self._updated_orders = OrderStore(self._spark, child(folder, "updated_orders"))
-        self._eligible = KeyedTable(self._spark, child(folder, "eligible_sales"), "order_id")
-        self._fact = KeyedTable(self._spark, child(folder, "sales_fact"), "order_id")
+        by_order = partial(KeyedTable, self._spark, key="order_id", write_options=COMPACT)
+        self._eligible = by_order(child(folder, "eligible_sales"))
+        self._fact = by_order(child(folder, "sales_fact"))
 
     def build(self) -> None:
         """Store the fact of the sources as they are, forgetting any earlier updates."""
@@ -52,8 +56,7 @@ class FactStore:
     def refresh(self, updates: DataFrame) -> dict[str, DataFrame]:
         """Apply a batch of the order log, rewrite the three reports and return them."""
         self._updated_orders.merge(updates)
-        updated_ids = updates.select("order_id").distinct()
-        current = attach(self._updated_orders.read(), updated_ids, "order_id", "semi")
+        current = with_keys(self._updated_orders.read(), updates, "order_id")
         orders = materialize(current.drop(*UPDATE_VERSION))
         self._eligible.replace(eligible_sales(self._sources_of(orders), self._settings), orders)
 
@@ -61,7 +64,7 @@ class FactStore:
         figures = measure(eligible, self._settings)
         stale = orders.select("order_id").union(self._orders_moved_by(figures, eligible))
         stale = materialize(stale.distinct())
-        renewed = self._finish(attach(eligible, stale, "order_id", "semi"), figures)
+        renewed = self._finish(with_keys(eligible, stale, "order_id"), figures)
         self._fact.replace(renewed, stale)
         return self.write_reports()
 
@@ -79,7 +82,7 @@ class FactStore:
         return add_features(trim_and_fill(eligible, figures), self._settings)
 
     def _sources_of(self, orders: DataFrame) -> SalesSources:
-        """The sources cut down to what these orders refer to, ahead of the other joins."""
+        """The sources cut down to what these orders refer to, stored ahead of the other joins."""
         tables = self._sources.by_name()
         links = {
             "order_items": "order_id",
@@ -88,10 +91,10 @@ class FactStore:
             "shop_customers": "customer_id",
         }
         narrowed = {
-            name: attach(tables[name], orders.select(key).distinct(), key, "semi")
+            name: partial(materialize, with_keys(tables[name], orders, key))
             for name, key in links.items()
         }
-        return self._sources.replace(shop_orders=orders, **narrowed)
+        return self._sources.replace(shop_orders=orders, **concurrently(self._spark, narrowed))
 
     def _orders_moved_by(self, figures: CleaningFigures, eligible: DataFrame) -> DataFrame:
         """The orders that these figures trim or fill otherwise than the stored fact has them."""

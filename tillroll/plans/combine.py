@@ -3,14 +3,15 @@
 Null keys match each other and repeated keys multiply, so an order with two reviews lists each of
 its items twice.
 
-Everything about an order is put together before it meets the items, its long review messages last,
-so the wide rows are made by the last join and never shuffled. If some key has enough rows, or
-multiplies enough, to overload a task, every join is split by the size of its output instead.
+Items meet their products, and orders their customers; then everything meets in one shuffle by
+order, the long review messages last, so the wide rows are made by the last join and never shuffled.
+The rows of a key that has enough of them, or multiplies enough, to overload a task are set apart,
+and only their joins are split by the size of the output.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
@@ -19,15 +20,17 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import quoted
 from tillroll.functions.money import total
 from tillroll.operators import fan_out
+from tillroll.operators.cleaning import require
 from tillroll.operators.copies import count_copies
+from tillroll.operators.gathering import gather, restore_key
 from tillroll.operators.joins import attach, union_all
 from tillroll.plans.catalogue import select_products
 from tillroll.plans.orders import is_sale, parse_order_times
 from tillroll.plans.payments import PAYMENT_COLUMNS, rollup_payments
-from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import CATEGORY, PRODUCT_MEASURES, SCHEMAS, SOURCE_CATEGORY
 from tillroll.sources.tables import SalesSources
+from tillroll.storage.scratch import materialize
 
 COPIES = "_copies"
 REVIEW_COLUMNS = ("review_score", "review_comment_message")
@@ -44,6 +47,13 @@ JOINED_COLUMNS = (
 
 _USUAL_REPEATS = 64
 
+# The tables that meet on each key. Payments come fourth, as their rows multiply nothing.
+_TABLES_BY_KEY = {
+    "order_id": ("order_items", "shop_orders", "reviews", "payments"),
+    "customer_id": ("shop_orders", "shop_customers"),
+    "product_id": ("order_items", "products"),
+}
+
 # Joins two tables on a key, as "left" or "inner".
 Join = Callable[[DataFrame, DataFrame, str, str], DataFrame]
 
@@ -78,42 +88,113 @@ def combine(
     Args:
         with_payments: Payments change no row count, so they can be left out where not needed.
     """
-    products = product_details(sources, settings, copies)
+    heavy = _hashes_to_set_apart(sources, with_payments)
+    if "order_id" not in heavy:
+        return _combine_gathered(sources, settings, copies, heavy, with_payments)
+
+    def orders(how: str) -> SalesSources:
+        tables = {
+            name: _by_hash(getattr(sources, name), "order_id", heavy["order_id"], how)
+            for name in _TABLES_BY_KEY["order_id"]
+        }
+        return sources.replace(**tables)
+
+    usual = _combine_gathered(orders("anti"), settings, copies, heavy, with_payments)
+    return usual.unionByName(_combine_in_tiles(orders("semi"), settings, copies, with_payments))
+
+
+def _combine_gathered(
+    sources: SalesSources,
+    settings: SalesSettings,
+    copies: Copies,
+    heavy: Mapping[str, DataFrame],
+    with_payments: bool,
+) -> DataFrame:
+    """`combine` for orders that each fit a task, though their customers and products may not."""
+
+    def joined(key: str, how: str, **sides: DataFrame) -> DataFrame:
+        parts = []
+        if key in heavy:
+            apart = {name: _by_hash(side, key, heavy[key], "semi") for name, side in sides.items()}
+            sides = {name: _by_hash(side, key, heavy[key], "anti") for name, side in sides.items()}
+            left, right = (copies.apply(side, name) for name, side in apart.items())
+            parts.append(fan_out.attach_many(left, right, key, how))
+        left, right = (copies.apply(gather(side, key), name) for name, side in sides.items())
+        parts.append(restore_key(left.join(right, key, how), key))
+        return gather(union_all(parts), "order_id")
+
+    items, customers = sources.order_items, sources.shop_customers
+    products = product_details(sources, settings, Copies.KEEP)
+    lines = joined("product_id", "inner", items=items, products=products)
+    orders = joined("customer_id", "left", orders=sources.shop_orders, customers=customers)
+    sales = lines.join(orders, "order_id")
+    if with_payments:
+        payments = gather(require(sources.payments, ["order_id"]), "order_id")
+        sales = sales.join(rollup_payments(payments, settings), "order_id", "left")
+    sales = sales.join(gather(_reviews(sources, copies), "order_id"), "order_id", "left")
+    return _as_output(restore_key(sales, "order_id"), items)
+
+
+def _combine_in_tiles(
+    sources: SalesSources, settings: SalesSettings, copies: Copies, with_payments: bool
+) -> DataFrame:
+    """`combine` for orders of any size, at the price of storing both sides of every join."""
+    products, join = product_details(sources, settings, copies), fan_out.attach_many
     wanted = attach(sources.order_items, products, "product_id", "semi").select("order_id")
     orders = attach(sources.shop_orders, wanted.distinct(), "order_id", "semi")
+    narrowed = sources.replace(shop_orders=orders)
+    details = order_details(narrowed, settings, copies, join, with_payments=with_payments)
+    return enrich_items(copies.apply(sources.order_items, "items"), products, details, join)
 
-    def joined_by(join: Join) -> DataFrame:
-        narrowed = sources.replace(shop_orders=orders)
-        details = order_details(narrowed, settings, copies, join, with_payments=with_payments)
-        return enrich_items(copies.apply(sources.order_items, "items"), products, details, join)
-
-    # Planning the usual joins takes about as long as finding out whether they will do.
-    done = concurrently(
-        orders.sparkSession,
-        {"plain": lambda: joined_by(attach), "join": lambda: suitable_join(sources)},
-    )
-    return done["plain"] if done["join"] is attach else joined_by(done["join"])
 
+def _heavy_keys(sources: SalesSources, with_payments: bool) -> DataFrame:
+    """The ``_hash`` of each key that could overload a task, from one pass over the keys.
 
-def suitable_join(sources: SalesSources) -> Join:
-    """`attach`, unless one pass over the keys finds any that could overload a task."""
-    keys = {
-        "order_id": ("order_items", "shop_orders", "reviews"),
-        "customer_id": ("shop_orders", "shop_customers"),
-        "product_id": ("order_items", "products"),
-    }
+    ``kind`` is the key's place in `_TABLES_BY_KEY`; ``repeats`` marks the customers and products
+    that are listed unusually often.
+    """
     rows = union_all(
-        getattr(sources, name).selectExpr(f"{kind} AS kind", f"hash({key}) AS key", f"{at} AS side")
-        for kind, (key, names) in enumerate(keys.items())
+        getattr(sources, name).selectExpr(f"{kind} kind", f"hash({key}) _hash", f"{at} side")
+        for kind, (key, names) in enumerate(_TABLES_BY_KEY.items())
         for at, name in enumerate(names)
+        if with_payments or name != "payments"
     )
-    sides = [f"greatest(count_if(side = {side}), 1D)" for side in range(3)]
+    *sides, payments = (f"greatest(count_if(side = {side}), 1D)" for side in range(4))
+    is_large = F.expr(f"greatest({' * '.join(sides)}, {payments}) > {fan_out.TILE_ROWS}")
     # A customer's or product's repeats multiply again in each order, so far fewer are too many.
-    is_heavy = F.expr(
-        f"{' * '.join(sides)} > {fan_out.TILE_ROWS} OR kind > 0 AND {sides[1]} > {_USUAL_REPEATS}"
-    )
-    heavy = rows.groupBy("kind", "key").agg(is_heavy.alias("is_heavy")).where("is_heavy")
-    return fan_out.attach_many if heavy.count() else attach
+    repeats = F.expr(f"kind > 0 AND {sides[1]} > {_USUAL_REPEATS}")
+    judged = rows.groupBy("kind", "_hash").agg(is_large.alias("is_large"), repeats.alias("repeats"))
+    return judged.where("is_large OR repeats").drop("is_large")
+
+
+def _hashes_to_set_apart(sources: SalesSources, with_payments: bool) -> dict[str, DataFrame]:
+    """The hashes of the heavy values of each key that has any.
+
+    An order counts as heavy, too, if it refers to a customer or product that repeats.
+    """
+    keys = list(_TABLES_BY_KEY)
+    stored = materialize(_heavy_keys(sources, with_payments))
+    found = stored.groupBy("kind").agg(F.max("repeats")).collect()
+    heavy = {keys[kind]: stored.where(F.col("kind") == kind) for kind, _ in found}
+    multiplied = []
+    for key in (keys[kind] for kind, repeats in found if repeats):
+        referring = getattr(sources, _TABLES_BY_KEY[key][0])
+        rows = _by_hash(referring, key, heavy[key].where("repeats"), "semi")
+        multiplied.append(rows.selectExpr("hash(order_id) AS _hash"))
+    if multiplied:
+        orders = union_all([stored.where("kind = 0").select("_hash"), *multiplied])
+        heavy["order_id"] = materialize(orders.distinct())
+    return heavy
+
+
+def _by_hash(rows: DataFrame, key: str, hashes: DataFrame, how: str) -> DataFrame:
+    """The rows whose key has one of the hashes ("semi"), or none of them ("anti")."""
+    return rows.join(hashes.select("_hash"), F.hash(key) == F.col("_hash"), how)
+
+
+def suitable_join(sources: SalesSources) -> Join:
+    """`attach`, unless one pass over the keys finds any that could overload a task."""
+    return fan_out.attach_many if _heavy_keys(sources, with_payments=False).count() else attach
 
 
 def product_details(sources: SalesSources, settings: SalesSettings, copies: Copies) -> DataFrame:
@@ -136,8 +217,11 @@ def order_details(
     if with_payments:
         payments = rollup_payments(sources.payments, settings)
         details = attach(details, payments, "order_id", match_nulls=False)
-    reviews = sources.reviews.selectExpr("order_id", *REVIEW_COLUMNS)
-    return join(details, copies.apply(reviews, "reviews"), "order_id", "left")
+    return join(details, _reviews(sources, copies), "order_id", "left")
+
+
+def _reviews(sources: SalesSources, copies: Copies) -> DataFrame:
+    return copies.apply(sources.reviews.selectExpr("order_id", *REVIEW_COLUMNS), "reviews")
 
 
 def enrich_items(
@@ -145,6 +229,10 @@ def enrich_items(
 ) -> DataFrame:
     """Join the three sides. Where they count their copies, the counts multiply into `COPIES`."""
     sales = join(join(items, products, "product_id", "inner"), orders, "order_id", "inner")
+    return _as_output(sales, items)
+
+
+def _as_output(sales: DataFrame, items: DataFrame) -> DataFrame:
     available = sales.columns
     counts = [name for name in available if name.startswith(COPIES)]
     wanted = (*items.columns, *JOINED_COLUMNS)
@@ -167,7 +255,7 @@ def with_unknown_orders(sources: SalesSources) -> SalesSources:
     known = sources.shop_orders.selectExpr("order_id", "true AS is_known")
     ordered = sources.order_items.selectExpr("order_id", "false AS is_known")
     ids = known.union(ordered).groupBy("order_id").agg(F.max("is_known").alias("is_known"))
-    unknown = ids.where("NOT is_known").select("order_id")
+    unknown = materialize(ids.where("NOT is_known").select("order_id"))
     return sources.replace(shop_orders=union_all([sources.shop_orders, unknown]))
 
 
@@ -180,7 +268,9 @@ def count_joined_rows(sources: SalesSources, settings: SalesSettings = STANDARD)
     listings = product_details(sources, settings, Copies.KEEP).groupBy("product_id").count()
     items = sources.order_items.select("order_id", "product_id")
     lines = attach(items, listings, "product_id", "inner")
+    # Only customers with several rows multiply an order. They are usually few enough to broadcast.
     addresses = sources.shop_customers.groupBy("customer_id").count()
+    addresses = materialize(addresses.where("count > 1"))
     orders = attach(sources.shop_orders, addresses, "customer_id").fillna(1, ["count"])
     sides = [
         lines.selectExpr("order_id", "count AS lines"),

@@ -11,6 +11,8 @@ from tillroll.operators.joins import attach, union_all
 from tillroll.reports import measures
 from tillroll.sources.schemas import PURCHASED
 
+_SIDES = ("before", "after")
+
 
 def monthly_totals(fact: DataFrame, *keys: str | Column) -> DataFrame:
     """The ``rows`` and their ``revenue``, each rounded to cents, per key and purchase month."""
@@ -18,16 +20,19 @@ def monthly_totals(fact: DataFrame, *keys: str | Column) -> DataFrame:
     return months.agg(F.count("*").alias("rows"), measures.revenue_in_cents())
 
 
-def _compare(before: DataFrame, after: DataFrame, *keys: str) -> DataFrame:
-    """Two tables of `monthly_totals` side by side, with 0 where one lacks a key and month."""
-    sides = {"before": before, "after": after}
-    stacked = union_all(
+def _stack(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of two tables of `monthly_totals`, each with its figures in columns of its own."""
+    return union_all(
         table.withColumnsRenamed({name: f"{name}_{side}" for name in ("rows", "revenue")})
-        for side, table in sides.items()
+        for side, table in zip(_SIDES, (before, after))
     )
+
+
+def _compare(stacked: DataFrame, *keys: str) -> DataFrame:
+    """The two tables of a `_stack` side by side, with 0 where one lacks a key and month."""
     return stacked.groupBy(*keys, "month_start").agg(
-        *(total(f"rows_{side}").alias(f"rows_{side}") for side in sides),
-        *(total_cents(f"revenue_{side}").alias(f"revenue_{side}") for side in sides),
+        *(total(f"rows_{side}").alias(f"rows_{side}") for side in _SIDES),
+        *(total_cents(f"revenue_{side}").alias(f"revenue_{side}") for side in _SIDES),
     )
 
 
@@ -41,7 +46,7 @@ def revenue_bridge(fact: DataFrame) -> DataFrame:
     first, last = date_span(fact, PURCHASED)
     sales = monthly_totals(fact, measures.category(), "product_id")
     a_month_on = sales.withColumn("month_start", F.add_months("month_start", 1))
-    products = _compare(a_month_on, sales, "category", "product_id")
+    products = _compare(_stack(a_month_on, sales), "category", "product_id")
 
     units_before, units = F.col("rows_before"), F.col("rows_after")
     before, after = F.col("revenue_before"), F.col("revenue_after")
@@ -83,16 +88,18 @@ def restatement(before: DataFrame, after: DataFrame, updates: DataFrame) -> Data
     ``entered`` or ``left`` the fact, ``moved`` between months, or ``changed`` within one.
     """
     named = updates.select("order_id", F.lit(True).alias("is_updated")).distinct()
-    compared = _compare(before, after, "order_id")
-    # An order has at most one row per calendar month here, however many it has in the fact.
+    # An order has at most two rows per calendar month here, however many it has in the fact.
+    compared = _compare(_stack(before, after).repartition("order_id"), "order_id")
     order = Window.partitionBy("order_id")
+    in_any_month = {f"all_{side}": F.sum(f"rows_{side}").over(order) for side in _SIDES}
+    differs = "rows_before != rows_after OR revenue_before != revenue_after"
+    changes = compared.withColumns(in_any_month).where(differs)
     reason = (
         F.when(F.isnull("is_updated"), "price_bounds")
-        .when(F.sum("rows_before").over(order) == 0, "entered")
-        .when(F.sum("rows_after").over(order) == 0, "left")
+        .when(F.col("all_before") == 0, "entered")
+        .when(F.col("all_after") == 0, "left")
         .when(F.least("rows_before", "rows_after") == 0, "moved")
         .otherwise("changed")
     )
-    explained = attach(compared, named, "order_id", match_nulls=False).withColumn("reason", reason)
-    differs = "rows_before != rows_after OR revenue_before != revenue_after"
-    return explained.where(differs).drop("is_updated")
+    explained = attach(changes, named, "order_id", match_nulls=False).withColumn("reason", reason)
+    return explained.drop("is_updated", *in_any_month)

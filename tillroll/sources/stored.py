@@ -8,6 +8,7 @@ that was complete is ever removed here; expiring old folders is left to storage
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.joins import attach
+from tillroll.operators.sieve import without_keys
 from tillroll.storage.folders import Location, child, entries, exists
 
 _SNAPSHOT = "snapshot"
@@ -38,6 +40,7 @@ class _NumberedFolders:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._write_options: Mapping[str, str] = {}
         self._written_schemas: dict[str, StructType] = {}
 
     def _commit(self, number: int, kind: str) -> _Commit:
@@ -52,7 +55,7 @@ class _NumberedFolders:
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.mode("overwrite").parquet(commit.path)
+        writer.options(**self._write_options).mode("overwrite").parquet(commit.path)
         self._written_schemas[commit.kind] = rows.schema
 
     def _read(self, commits: list[_Commit]) -> DataFrame:
@@ -93,10 +96,16 @@ class KeyedTable(_NumberedFolders):
     MAX_CHANGES = 16
 
     def __init__(
-        self, spark: SparkSession, path: Location, key: str, schema: StructType | str | None = None
+        self,
+        spark: SparkSession,
+        path: Location,
+        key: str,
+        schema: StructType | str | None = None,
+        write_options: Mapping[str, str] | None = None,
     ):
         super().__init__(spark, path, schema)
         self._key = key
+        self._write_options = write_options or {}
 
     def _current(self) -> list[_Commit]:
         """The last complete snapshot and the complete changes after it."""
@@ -143,5 +152,5 @@ class KeyedTable(_NumberedFolders):
         if len(current) > 2:
             latest = changes.groupBy(self._key).agg(F.max("_commit").alias("_commit"))
             changed = attach(changed, latest, [self._key, "_commit"], "semi")
-        untouched = attach(snapshot, changes.select(self._key).distinct(), self._key, "anti")
+        untouched = without_keys(snapshot, changes, self._key)
         return untouched.unionByName(changed.drop("_removed", "_commit"))
