@@ -1,13 +1,14 @@
 """The sales jobs move and store no more rows than they must."""
 
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
-from tests.support import assert_same_rows, frame, save_tables, shop
+from tests.support import assert_same_rows, frame, row, save_tables, shop, table
 from tests.traffic import AS_IF_LARGE, best_seller_shop, shuffled_rows, watch_scratch
 from tillroll import read_sources
+from tillroll.jobs.fact_store import FactStore
 from tillroll.operators import fan_out, sieve
 from tillroll.plans.cleaning import eligible_sales
 from tillroll.plans.combine import Copies, combine, join_sales, with_unknown_orders
@@ -78,3 +79,17 @@ def test_a_restatement_shuffles_the_totals_of_unchanged_orders_once(spark, set_c
     log = restatement(before, after, frame(spark, "order_id string", [("o0",)]))
     assert shuffled_rows(log, "month_start") == 2 * ORDERS
     assert_same_rows(log.select("order_id", "reason"), [("o0", "left")])
+
+
+def test_a_refreshed_fact_is_read_without_shuffling_untouched_orders(
+    spark, shop_dir, tmp_path, monkeypatch, set_conf
+):
+    store = FactStore(tmp_path, read_sources(spark, shop_dir))
+    monkeypatch.setattr(store, "write_reports", dict)
+    store.build()
+    now = datetime(2023, 2, 1)
+    cancelled = (1, *row("shop_orders", order_status="canceled"), now, now)
+    store.refresh(table(spark, "order_updates", [cancelled]))
+    set_conf(AS_IF_LARGE)
+    assert shuffled_rows(store.read(), "revenue") == 1
+    assert store.read().count() == ORDERS - 1
