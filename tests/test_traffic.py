@@ -8,12 +8,14 @@ import pytest
 from tests.support import assert_same_rows, frame, row, save_tables, shop, table
 from tests.traffic import AS_IF_LARGE, best_seller_shop, shuffled_rows, watch_scratch
 from tillroll import read_sources
+from tillroll.jobs.batch_run import run_sales_batch
 from tillroll.jobs.fact_store import FactStore
 from tillroll.operators import fan_out, sieve
 from tillroll.plans.cleaning import eligible_sales
 from tillroll.plans.combine import Copies, combine, join_sales, with_unknown_orders
 from tillroll.reports.movements import restatement
 from tillroll.settings import STANDARD
+from tillroll.sources.csv_exports import write_csv
 
 ORDERS = 200
 
@@ -93,3 +95,13 @@ def test_a_refreshed_fact_is_read_without_shuffling_untouched_orders(
     set_conf(AS_IF_LARGE)
     assert shuffled_rows(store.read(), "revenue") == 1
     assert store.read().count() == ORDERS - 1
+
+
+def test_a_batch_run_over_compressed_exports_tiles_only_the_best_seller(
+    spark, shop_dir, tmp_path, items_stored_for_tiling
+):
+    for name, source in read_sources(spark, shop_dir).by_name().items():
+        write_csv(source, tmp_path / "in" / f"{name}.csv", "gzip")
+    fact = run_sales_batch(spark, tmp_path / "in", tmp_path / "out").outputs["sales_fact"]
+    assert_same_rows(fact.groupBy("revenue").count(), [(45.0, ORDERS)])
+    assert items_stored_for_tiling() == ORDERS // 10

@@ -22,7 +22,7 @@ from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.csv_exports import read_exports, write_csv
 from tillroll.sources.tables import SalesSources
 from tillroll.storage.folders import Location, child
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import COMPACT, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -71,7 +71,7 @@ def run_sales_batch(
     """
     exports = read_exports(spark, input_dir, file_names, single_line).by_name()
     # Every source is read several times below, so its text is parsed once, up front.
-    sources = SalesSources.load(spark, lambda name: materialize(exports[name]))
+    sources = SalesSources.load(spark, lambda name: materialize(exports[name], COMPACT))
 
     audited = AuditedSales(sources, settings)
     fact = add_features(audited.cleaned(), settings)

@@ -28,7 +28,7 @@ from tillroll.plans.orders import is_sale
 from tillroll.session import concurrently
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.tables import SalesSources
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import COMPACT, materialize
 
 # All that `AuditedSales.log` reads.
 LOGGED_COLUMNS = ("price", "review_score", "payment_value")
@@ -50,10 +50,12 @@ class AuditedSales:
         eligible = complete_sales(sources, settings, Copies.COUNT)
         if columns:
             eligible = eligible.select(*columns, COPIES)
-        joined = count_joined_rows(sources, settings)
         done = concurrently(
             eligible.sparkSession,
-            {"eligible": lambda: materialize(eligible), "joined": joined.first},
+            {
+                "eligible": lambda: materialize(eligible, COMPACT),
+                "joined": lambda: count_joined_rows(sources, settings).first(),
+            },
         )
         self._eligible = done["eligible"]
         self._joined = done["joined"]

@@ -34,13 +34,17 @@ _DIALECT = {
 }
 
 
-def write_csv(df: DataFrame, path: Location) -> DataFrame:
+def write_csv(df: DataFrame, path: Location, compression: str | None = None) -> DataFrame:
     """Write a folder of CSV files in place of an earlier one, and return its rows as stored.
 
     Every value survives the round trip, except that empty text comes back as null.
+
+    Args:
+        compression: A codec such as gzip. The readers here recognise it by the files' names.
     """
     require_replaceable(df.sparkSession, path)
-    df.write.mode("overwrite").options(**_DIALECT, emptyValue="").csv(os.fspath(path))
+    writer = df.write.mode("overwrite").options(**_DIALECT, emptyValue="")
+    writer.csv(os.fspath(path), compression=compression)
     return read_csv(df.sparkSession, path, df.schema)
 
 
