@@ -13,6 +13,7 @@ from tillroll.jobs.fact_store import FactStore
 from tillroll.operators import fan_out, sieve
 from tillroll.plans.cleaning import eligible_sales
 from tillroll.plans.combine import Copies, combine, join_sales, with_unknown_orders
+from tillroll.queries import publishing
 from tillroll.reports.movements import restatement
 from tillroll.settings import STANDARD
 from tillroll.sources.csv_exports import write_csv
@@ -105,3 +106,14 @@ def test_a_batch_run_over_compressed_exports_tiles_only_the_best_seller(
     fact = run_sales_batch(spark, tmp_path / "in", tmp_path / "out").outputs["sales_fact"]
     assert_same_rows(fact.groupBy("revenue").count(), [(45.0, ORDERS)])
     assert items_stored_for_tiling() == ORDERS // 10
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        publishing.export_fact_csv,
+    ],
+)
+def test_only_the_best_seller_is_tiled(spark, shop_dir, items_stored_for_tiling, query):
+    query(spark, shop_dir)
+    assert items_stored_for_tiling() == ORDERS // 10
