@@ -13,7 +13,7 @@ from tillroll.jobs.fact_store import FactStore
 from tillroll.operators import fan_out, sieve
 from tillroll.plans.cleaning import eligible_sales
 from tillroll.plans.combine import Copies, combine, join_sales, with_unknown_orders
-from tillroll.queries import publishing
+from tillroll.queries import publishing, sales
 from tillroll.reports.movements import restatement
 from tillroll.settings import STANDARD
 from tillroll.sources.csv_exports import write_csv
@@ -114,6 +114,7 @@ def test_a_batch_run_over_compressed_exports_tiles_only_the_best_seller(
         publishing.export_fact_csv,
         publishing.publish_fact_by_month,
         publishing.dashboard_star_export,
+        sales.quarantine_rejected_rows,
     ],
 )
 def test_only_the_best_seller_is_tiled(spark, shop_dir, items_stored_for_tiling, query):
