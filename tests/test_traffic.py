@@ -115,6 +115,7 @@ def test_a_batch_run_over_compressed_exports_tiles_only_the_best_seller(
         publishing.publish_fact_by_month,
         publishing.dashboard_star_export,
         sales.quarantine_rejected_rows,
+        sales.sales_fact,
     ],
 )
 def test_only_the_best_seller_is_tiled(spark, shop_dir, items_stored_for_tiling, query):
