@@ -117,6 +117,7 @@ def test_a_batch_run_over_compressed_exports_tiles_only_the_best_seller(
         sales.quarantine_rejected_rows,
         sales.sales_fact,
         sales.cleaning_audit,
+        sales.sales_cleaned,
     ],
 )
 def test_only_the_best_seller_is_tiled(spark, shop_dir, items_stored_for_tiling, query):
