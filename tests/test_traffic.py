@@ -13,7 +13,7 @@ from tillroll.jobs.fact_store import FactStore
 from tillroll.operators import fan_out, sieve
 from tillroll.plans.cleaning import eligible_sales
 from tillroll.plans.combine import Copies, combine, join_sales, with_unknown_orders
-from tillroll.queries import analyses, publishing, sales
+from tillroll.queries import analyses, publishing, sales, steps
 from tillroll.reports.movements import restatement
 from tillroll.settings import STANDARD
 from tillroll.sources.csv_exports import write_csv
@@ -120,6 +120,7 @@ def test_a_batch_run_over_compressed_exports_tiles_only_the_best_seller(
         sales.sales_cleaned,
         analyses.order_level_sales,
         sales.sales_joined,
+        steps.drop_duplicates,
     ],
 )
 def test_only_the_best_seller_is_tiled(spark, shop_dir, items_stored_for_tiling, query):
