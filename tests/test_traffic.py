@@ -121,6 +121,7 @@ def test_a_batch_run_over_compressed_exports_tiles_only_the_best_seller(
         analyses.order_level_sales,
         sales.sales_joined,
         steps.drop_duplicates,
+        steps.filter_delivered,
     ],
 )
 def test_only_the_best_seller_is_tiled(spark, shop_dir, items_stored_for_tiling, query):
