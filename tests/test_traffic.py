@@ -7,7 +7,7 @@ import pytest
 
 from tests.support import assert_same_rows, frame, row, save_tables, shop, table
 from tests.traffic import AS_IF_LARGE, best_seller_shop, shuffled_rows, watch_scratch
-from tillroll import read_sources
+from tillroll import SalesSettings, read_sources
 from tillroll.jobs.batch_run import run_sales_batch
 from tillroll.jobs.fact_store import FactStore
 from tillroll.operators import fan_out, sieve
@@ -127,3 +127,40 @@ def test_a_batch_run_over_compressed_exports_tiles_only_the_best_seller(
 def test_only_the_best_seller_is_tiled(spark, shop_dir, items_stored_for_tiling, query):
     query(spark, shop_dir)
     assert items_stored_for_tiling() == ORDERS // 10
+
+
+def test_a_refresh_finds_moved_orders_without_shuffling_the_reviewed_ones(
+    spark, shop_dir, tmp_path, monkeypatch, set_conf
+):
+    store = FactStore(tmp_path, read_sources(spark, shop_dir))
+    find_moved, shuffled = store._orders_moved_by, []
+
+    def watched(*arguments):
+        set_conf(AS_IF_LARGE)
+        moved = find_moved(*arguments)
+        shuffled.append(shuffled_rows(moved, "review_score"))
+        return moved
+
+    monkeypatch.setattr(store, "_orders_moved_by", watched)
+    monkeypatch.setattr(store, "write_reports", dict)
+    store.build()
+    now = datetime(2023, 2, 1)
+    store.refresh(table(spark, "order_updates", [(1, *row("shop_orders"), now, now)]))
+    assert shuffled == [0]
+
+
+def test_an_untouched_order_enters_an_empty_fact_and_leaves_it_again(spark, tmp_path, monkeypatch):
+    prices = {"cheap": 10.0, None: 20.0, "o1": 30.0}
+    sources = shop(
+        spark,
+        shop_orders=[{"order_id": "cheap"}, {"order_id": None}],
+        order_items=[{"order_id": key, "price": price} for key, price in prices.items()],
+    )
+    store = FactStore(tmp_path, sources, SalesSettings(price_quantiles=(0.25, 0.75)))
+    monkeypatch.setattr(store, "write_reports", dict)
+    store.build()
+    for day, status, expected in [(1, "delivered", [(None, 20.0)]), (2, "canceled", [])]:
+        now = datetime(2023, 2, day)
+        update = (day, *row("shop_orders", order_status=status), now, now)
+        store.refresh(table(spark, "order_updates", [update]))
+        assert_same_rows(store.read().select("order_id", "price"), expected)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tillroll.jobs.order_store import OrderStore
 from tillroll.jobs.report_files import write_reports
+from tillroll.operators.cleaning import Bounds
+from tillroll.operators.joins import union_all
 from tillroll.operators.sieve import with_keys
 from tillroll.plans.catalogue import count_selected_items
 from tillroll.plans.cleaning import CleaningFigures, eligible_sales, measure, trim_and_fill
@@ -19,7 +21,10 @@ from tillroll.sources.schemas import UPDATE_VERSION
 from tillroll.sources.stored import KeyedTable
 from tillroll.sources.tables import SalesSources
 from tillroll.storage.folders import Location, child
-from tillroll.storage.scratch import COMPACT, materialize
+from tillroll.storage.scratch import COMPACT, Scratch, materialize
+
+# All that is read to find the cleaning figures and the orders that they move.
+_MEASURED = ("order_id", "price", "review_score")
 
 
 class FactStore:
@@ -57,13 +62,15 @@ class FactStore:
         """Apply a batch of the order log, rewrite the three reports and return them."""
         self._updated_orders.merge(updates)
         current = with_keys(self._updated_orders.read(), updates, "order_id")
-        orders = materialize(current.drop(*UPDATE_VERSION))
+        orders = materialize(current.drop(*UPDATE_VERSION), COMPACT)
         self._eligible.replace(eligible_sales(self._sources_of(orders), self._settings), orders)
 
         eligible = self._eligible.read()
-        figures = measure(eligible, self._settings)
-        stale = orders.select("order_id").union(self._orders_moved_by(figures, eligible))
-        stale = materialize(stale.distinct())
+        with Scratch(self._spark, COMPACT) as scratch:
+            measured = scratch.store(eligible.select(*_MEASURED))
+            figures = measure(measured, self._settings)
+            stale = orders.select("order_id").union(self._orders_moved_by(figures, measured))
+            stale = materialize(stale.distinct(), COMPACT)
         renewed = self._finish(with_keys(eligible, stale, "order_id"), figures)
         self._fact.replace(renewed, stale)
         return self.write_reports()
@@ -91,15 +98,23 @@ class FactStore:
             "shop_customers": "customer_id",
         }
         narrowed = {
-            name: partial(materialize, with_keys(tables[name], orders, key))
+            name: partial(materialize, with_keys(tables[name], orders, key), COMPACT)
             for name, key in links.items()
         }
         return self._sources.replace(shop_orders=orders, **concurrently(self._spark, narrowed))
 
     def _orders_moved_by(self, figures: CleaningFigures, eligible: DataFrame) -> DataFrame:
-        """The orders that these figures trim or fill otherwise than the stored fact has them."""
-        columns = ["order_id", "price", "review_score"]
-        wanted = trim_and_fill(eligible.select(*columns), figures).withColumn("sign", F.lit(1))
-        both = wanted.unionByName(self.read().select(*columns, F.lit(-1).alias("sign")))
-        balances = both.groupBy(*columns).agg(F.sum("sign").alias("balance"))
-        return balances.where("balance != 0").select("order_id")
+        """The orders that these figures trim or fill otherwise than the stored fact has them.
+
+        Updated orders aside, the fact has every eligible row from its lowest to its highest price.
+        So the price alone tells who enters or leaves, and only filled scores need comparing.
+        """
+        stored, wanted = self.read().select(*_MEASURED), trim_and_fill(eligible, figures)
+        stored_prices = Bounds(*stored.agg(F.min("price"), F.max("price")).first())
+        entering = wanted.where(~stored_prices.contain("price").eqNullSafe(True))
+        leaving = stored.where(~figures.price_bounds.contain("price").eqNullSafe(True))
+
+        both = wanted.withColumn("sign", F.lit(1)).unionByName(stored.withColumn("sign", F.lit(-1)))
+        filled = with_keys(both, eligible.where("review_score IS NULL"), "order_id")
+        balances = filled.groupBy(*_MEASURED).agg(F.sum("sign").alias("balance"))
+        return union_all([entering, leaving, balances.where("balance != 0")]).select("order_id")
