@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_same_rows, frame, row, save_tables, shop, table
-from tests.traffic import AS_IF_LARGE, best_seller_shop, shuffled_rows, watch_scratch
+from tests.traffic import AS_IF_LARGE, best_seller_shop, codecs, shuffled_rows, watch_scratch
 from tillroll import SalesSettings, read_sources
 from tillroll.jobs.batch_run import run_sales_batch
 from tillroll.jobs.fact_store import FactStore
@@ -164,3 +164,11 @@ def test_an_untouched_order_enters_an_empty_fact_and_leaves_it_again(spark, tmp_
         update = (day, *row("shop_orders", order_status=status), now, now)
         store.refresh(table(spark, "order_updates", [update]))
         assert_same_rows(store.read().select("order_id", "price"), expected)
+
+
+def test_an_export_is_plain_text_made_from_compact_rows(spark, shop_dir, tmp_path, monkeypatch):
+    tables = watch_scratch(monkeypatch)
+    exported = publishing.export_fact_csv(spark, shop_dir, tmp_path)
+    assert codecs(*(each for each in tables if "price" in each.columns)) == {"ZSTD"}
+    assert all(file.endswith(".csv") for file in exported.inputFiles())
+    assert exported.count() == ORDERS

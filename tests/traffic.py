@@ -1,5 +1,7 @@
 """How many rows a job shuffles and stores on its way."""
 
+import pyarrow.parquet as pq
+
 from tests.support import row
 from tillroll.storage import scratch
 
@@ -32,6 +34,12 @@ def watch_scratch(monkeypatch) -> list:
     return tables
 
 
+def codecs(*tables) -> set[str]:
+    """The codecs with which the Parquet files behind the tables are compressed."""
+    files = (pq.read_metadata(file) for each in tables for file in each.inputFiles())
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 def best_seller_shop(orders: int) -> dict[str, list[tuple]]:
     """The seven sources for one-item orders, of which every tenth has the same product."""
     numbers = range(orders)

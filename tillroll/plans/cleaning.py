@@ -19,7 +19,7 @@ from tillroll.plans.orders import is_sale
 from tillroll.plans.payments import PAYMENT_COLUMNS
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.tables import SalesSources
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import COMPACT, materialize
 
 
 @dataclass(frozen=True)
@@ -97,5 +97,5 @@ def clean_sales(
     columns: Collection[str] | None = None,
 ) -> DataFrame:
     """Run both halves. The joins run once, now; the result is a plain scan of their output."""
-    eligible = materialize(eligible_sales(sources, settings, columns))
+    eligible = materialize(eligible_sales(sources, settings, columns), COMPACT)
     return trim_and_fill(eligible, measure(eligible, settings))
