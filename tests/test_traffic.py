@@ -172,3 +172,16 @@ def test_an_export_is_plain_text_made_from_compact_rows(spark, shop_dir, tmp_pat
     assert codecs(*(each for each in tables if "price" in each.columns)) == {"ZSTD"}
     assert all(file.endswith(".csv") for file in exported.inputFiles())
     assert exported.count() == ORDERS
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        publishing.export_fact_csv,
+    ],
+)
+def test_sales_rows_are_stored_compactly(spark, shop_dir, monkeypatch, query):
+    monkeypatch.setattr(fan_out, "TILE_ROWS", ORDERS // 20)
+    tables = watch_scratch(monkeypatch)
+    query(spark, shop_dir)
+    assert codecs(*(each for each in tables if "price" in each.columns)) == {"ZSTD"}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_column
 from tillroll.operators.joins import attach, union_all
-from tillroll.storage.scratch import materialize
+from tillroll.storage.scratch import COMPACT, materialize
 
 # The output rows of one key, or of one pair of its tiles, that are left to a single task.
 TILE_ROWS = 100_000
@@ -33,7 +33,7 @@ def attach_many(left: DataFrame, right: DataFrame, key: str, how: str = "left")
     Both sides are stored and counted first, so apply any filters before calling this.
     """
     left, right = (
-        materialize(side.withColumn("_row", F.monotonically_increasing_id()))
+        materialize(side.withColumn("_row", F.monotonically_increasing_id()), COMPACT)
         for side in (left, right)
     )
     counts = rows_per_key({"_left": left, "_right": right}, key)
