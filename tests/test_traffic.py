@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_same_rows, frame, row, save_tables, shop, table
 from tests.traffic import AS_IF_LARGE, best_seller_shop, codecs, shuffled_rows, watch_scratch
 from tillroll import SalesSettings, read_sources
+from tillroll.jobs import publish
 from tillroll.jobs.batch_run import run_sales_batch
 from tillroll.jobs.fact_store import FactStore
 from tillroll.operators import fan_out, sieve
@@ -185,3 +186,19 @@ def test_sales_rows_are_stored_compactly(spark, shop_dir, monkeypatch, query):
     tables = watch_scratch(monkeypatch)
     query(spark, shop_dir)
     assert codecs(*(each for each in tables if "price" in each.columns)) == {"ZSTD"}
+
+
+def test_months_are_gathered_without_their_features(spark, messy_dir, monkeypatch, set_conf):
+    writes, write = [], publish.write_table
+
+    def noted(rows, *arguments, **options):
+        writes.append((rows, stored := write(rows, *arguments, **options)))
+        return stored
+
+    monkeypatch.setattr(publish, "write_table", noted)
+    publishing.publish_fact_by_month(spark, messy_dir)
+    (whole, _), (latest, stored) = writes
+    assert_same_rows(stored, sales.sales_fact(spark, messy_dir))
+    set_conf(AS_IF_LARGE)
+    assert shuffled_rows(whole, "season") == shuffled_rows(latest, "season") == 0
+    assert codecs(stored) == {"ZSTD"}

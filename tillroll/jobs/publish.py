@@ -6,26 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import total_amount
+from tillroll.plans.features import add_features
+from tillroll.settings import SalesSettings
 from tillroll.sources.schemas import PURCHASED
 from tillroll.sources.tables import write_table
 from tillroll.storage.folders import Location
+from tillroll.storage.scratch import COMPACT
 
 MONTH = ("order_year", "order_month")
 
 
-def _by_month(fact: DataFrame) -> DataFrame:
+def _by_month(fact: DataFrame, settings: SalesSettings | None) -> DataFrame:
     """Gather each month into few files. Unlike a repartition, this splits a month that is large."""
-    return fact.hint("rebalance", *MONTH)
-
-
-def publish_fact(fact: DataFrame, path: Location) -> DataFrame:
-    """Replace the whole table, and return it as stored."""
-    return write_table(_by_month(fact), path, partition_by=MONTH)
-
-
-def republish_months(rows: DataFrame, path: Location) -> DataFrame:
-    """Replace just the months that occur in `rows`, and return the whole table as stored."""
-    return write_table(_by_month(rows), path, partition_by=MONTH, keep_other_partitions=True)
+    gathered = fact.hint("rebalance", *MONTH).sortWithinPartitions(*MONTH)
+    if settings is None:
+        return gathered
+    return add_features(gathered, settings, [name for name in fact.columns if name not in MONTH])
+
+
+def publish_fact(
+    fact: DataFrame, path: Location, settings: SalesSettings | None = None
+) -> DataFrame:
+    """Replace the whole table, and return it as stored.
+
+    Args:
+        settings: Those that the fact was built with. Its features are then derived after the rows
+            were gathered by month, so that they are neither shuffled nor sorted.
+    """
+    return write_table(_by_month(fact, settings), path, MONTH, write_options=COMPACT)
+
+
+def republish_months(
+    rows: DataFrame, path: Location, settings: SalesSettings | None = None
+) -> DataFrame:
+    """Like `publish_fact`, but replace just the months that occur in `rows`."""
+    months = _by_month(rows, settings)
+    return write_table(months, path, MONTH, keep_other_partitions=True, write_options=COMPACT)
 
 
 def latest_month(fact: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from tillroll.jobs.fact_store import FactStore
 from tillroll.jobs.order_store import OrderStore, arrival_batches
 from tillroll.plans.fact import load_fact
 from tillroll.reports import dashboard, movements
+from tillroll.settings import STANDARD
 from tillroll.sources.csv_exports import write_csv, write_report
 from tillroll.sources.schemas import CATEGORY, PURCHASED
 from tillroll.sources.tables import (
@@ -64,8 +65,9 @@ def publish_fact_by_month(
     """Store the fact by month, deliver the latest month once more, and list what is stored."""
     fact = load_fact(spark, data_dir)
     path = child(output_folder(spark, output_dir), "fact_by_month")
-    publish.publish_fact(fact, path)
-    return publish.month_inventory(publish.republish_months(publish.latest_month(fact), path))
+    publish.publish_fact(fact, path, STANDARD)
+    stored = publish.republish_months(publish.latest_month(fact), path, STANDARD)
+    return publish.month_inventory(stored)
 
 
 def upsert_order_updates(

@@ -122,6 +122,7 @@ def write_table(
     partition_by: Sequence[str] = (),
     *,
     keep_other_partitions: bool = False,
+    write_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored.
 
@@ -132,7 +133,7 @@ def write_table(
     require_replaceable(spark, path)
     scope = "dynamic" if keep_other_partitions else "static"
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", scope)
-    writer.partitionBy(*partition_by).parquet(path)
+    writer.options(**(write_options or {})).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(df.schema).parquet(path).selectExpr(*map(quoted, df.columns))
 
 
