@@ -202,3 +202,9 @@ def test_months_are_gathered_without_their_features(spark, messy_dir, monkeypatc
     set_conf(AS_IF_LARGE)
     assert shuffled_rows(whole, "season") == shuffled_rows(latest, "season") == 0
     assert codecs(stored) == {"ZSTD"}
+
+
+def test_the_star_is_stored_compactly(spark, shop_dir, tmp_path):
+    publishing.dashboard_star_export(spark, shop_dir, tmp_path)
+    tables = [spark.read.parquet(str(folder)) for folder in (tmp_path / "star").iterdir()]
+    assert [codecs(each) for each in tables] == [{"ZSTD"}] * 4

@@ -15,6 +15,7 @@ from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import CATEGORY, PRODUCT_MEASURES, PURCHASED, SCHEMAS
 from tillroll.sources.tables import write_tables
 from tillroll.storage.folders import Location
+from tillroll.storage.scratch import COMPACT
 
 DIMENSION_KEYS = {"dates": "date_key", "products": "product_key", "customers": "customer_key"}
 
@@ -71,7 +72,7 @@ def publish_star(
     fact: DataFrame, folder: Location, settings: SalesSettings = STANDARD
 ) -> dict[str, DataFrame]:
     """Write the four tables below the folder, and return them as stored."""
-    return write_tables(fact.sparkSession, star_tables(fact, settings), folder)
+    return write_tables(fact.sparkSession, star_tables(fact, settings), folder, COMPACT)
 
 
 def check_star(tables: Mapping[str, DataFrame]) -> DataFrame:

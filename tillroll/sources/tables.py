@@ -138,8 +138,12 @@ def write_table(
 
 
 def write_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], folder: Location
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    folder: Location,
+    write_options: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
     """Write several tables side by side, each under its name, and return them as stored."""
-    writes = {name: partial(write_table, df, child(folder, name)) for name, df in tables.items()}
+    write = partial(write_table, write_options=write_options)
+    writes = {name: partial(write, df, child(folder, name)) for name, df in tables.items()}
     return concurrently(spark, writes)
