@@ -102,7 +102,7 @@ def removed_rows(sources: SalesSources, settings: SalesSettings = STANDARD) -> D
     sales = combine(with_parsed_times(with_unknown_orders(sources)), settings, Copies.COUNT)
     has_gap = ~is_complete(settings.critical_columns)
     refusal = F.when(~is_sale(settings), "not_delivered").when(has_gap, "missing_critical")
-    judged = materialize(sales.withColumn("rule", refusal))
+    judged = materialize(sales.withColumn("rule", refusal), COMPACT)
 
     eligible = judged.where("rule IS NULL")
     is_kept = measure(eligible.select("price"), settings).price_bounds.contain("price")
