@@ -180,6 +180,7 @@ def test_an_export_is_plain_text_made_from_compact_rows(spark, shop_dir, tmp_pat
     [
         publishing.export_fact_csv,
         sales.quarantine_rejected_rows,
+        sales.sales_fact,
     ],
 )
 def test_sales_rows_are_stored_compactly(spark, shop_dir, monkeypatch, query):
