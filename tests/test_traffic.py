@@ -16,6 +16,7 @@ from tillroll.plans.cleaning import eligible_sales
 from tillroll.plans.combine import Copies, combine, join_sales, with_unknown_orders
 from tillroll.queries import analyses, publishing, sales, steps
 from tillroll.reports.movements import restatement
+from tillroll.reports.orders import order_level_sales
 from tillroll.settings import STANDARD
 from tillroll.sources.csv_exports import write_csv
 
@@ -212,3 +213,17 @@ def test_the_star_is_stored_compactly(spark, shop_dir, tmp_path):
     publishing.dashboard_star_export(spark, shop_dir, tmp_path)
     tables = [spark.read.parquet(str(folder)) for folder in (tmp_path / "star").iterdir()]
     assert [codecs(each) for each in tables] == [{"ZSTD"}] * 4
+
+
+def test_the_lines_and_the_header_of_an_order_are_each_shuffled_once(spark, shop_dir, set_conf):
+    orders = analyses.order_level_sales(spark, shop_dir)
+    set_conf({"spark.sql.adaptive.enabled": "false"})
+    assert shuffled_rows(orders) == 2 * ORDERS
+
+
+def test_setting_large_orders_apart_changes_no_total(spark, messy_dir, monkeypatch):
+    fact = sales.sales_fact(spark, messy_dir)
+    expected = order_level_sales(fact).collect()
+    assert any(order.quantity > 1 for order in expected)
+    monkeypatch.setattr(fan_out, "TILE_ROWS", 1)
+    assert_same_rows(order_level_sales(fact), expected)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import percent, total_amount
+from tillroll.operators import fan_out
 from tillroll.operators.cleaning import require
 from tillroll.operators.groups import most_frequent
 from tillroll.operators.quantiles import quantile_of_ranked, ranked_values
@@ -15,6 +16,7 @@ from tillroll.plans.payments import rollup_payments
 from tillroll.reports import measures
 from tillroll.settings import STANDARD, SalesSettings
 from tillroll.sources.schemas import DELIVERED, ITEM_COLUMNS, PURCHASED
+from tillroll.storage.scratch import materialize
 
 _TIME_FEATURES = (
     "order_year",
@@ -41,8 +43,18 @@ def order_time_features(orders: DataFrame, settings: SalesSettings = STANDARD) -
 
 
 def order_level_sales(fact: DataFrame) -> DataFrame:
-    """One row per order. Quantity and revenue count an item once, even if reviews repeat it."""
-    rows = require(fact, ["order_id"])
+    """One row per order. Quantity and revenue count an item once, even if reviews repeat it.
+
+    Usual orders are partitioned once for all groupings. Only the rows of an order that could
+    overload a task are spread anew for each of them.
+    """
+    rows = require(fact, ["order_id"]).withColumn("_hash", F.hash("order_id"))
+    large = materialize(rows.groupBy("_hash").count().where(F.col("count") > fan_out.TILE_ROWS))
+    usual = rows.join(large, "_hash", "anti").repartition("order_id")
+    return _roll_up(usual).unionByName(_roll_up(rows.join(large, "_hash", "semi")))
+
+
+def _roll_up(rows: DataFrame) -> DataFrame:
     lines = rows.select(*ITEM_COLUMNS, "revenue").distinct()
     contents = lines.groupBy("order_id").agg(
         F.count("*").alias("quantity"),
