@@ -184,6 +184,7 @@ def test_an_export_is_plain_text_made_from_compact_rows(spark, shop_dir, tmp_pat
         sales.sales_fact,
         sales.cleaning_audit,
         sales.sales_cleaned,
+        sales.sales_joined,
     ],
 )
 def test_sales_rows_are_stored_compactly(spark, shop_dir, monkeypatch, query):
