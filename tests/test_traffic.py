@@ -229,3 +229,15 @@ def test_setting_large_orders_apart_changes_no_total(spark, messy_dir, monkeypat
     assert any(order.quantity > 1 for order in expected)
     monkeypatch.setattr(fan_out, "TILE_ROWS", 1)
     assert_same_rows(order_level_sales(fact), expected)
+
+
+def test_delivered_orders_are_joined_with_their_times_parsed(spark, shop_dir, set_conf):
+    set_conf(AS_IF_LARGE)
+    nodes = [steps.filter_delivered(spark, shop_dir)._jdf.queryExecution().executedPlan()]
+    shuffled = ""
+    while nodes:
+        node = nodes.pop()
+        shuffled += node.schema().catalogString() if node.nodeName() == "Exchange" else ""
+        nodes += map(node.children().apply, range(node.children().size()))
+    assert "order_purchase_timestamp:timestamp_ntz" in shuffled
+    assert "order_purchase_timestamp:string" not in shuffled

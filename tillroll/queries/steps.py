@@ -13,7 +13,7 @@ from tillroll.operators.fan_out import attach_many
 from tillroll.operators.joins import attach, union_all
 from tillroll.operators.profiles import MISSING, RANGE, profile
 from tillroll.plans import catalogue, cleaning
-from tillroll.plans.combine import COPIES, REVIEW_COLUMNS, Copies, join_sales
+from tillroll.plans.combine import COPIES, REVIEW_COLUMNS, Copies, join_sales, with_parsed_times
 from tillroll.plans.fact import build_fact, load_fact
 from tillroll.plans.orders import is_sale, parse_order_times
 from tillroll.plans.payments import rollup_payments
@@ -93,8 +93,8 @@ def parse_timestamps(spark: SparkSession, data_dir: Location) -> DataFrame:
 
 
 def filter_delivered(spark: SparkSession, data_dir: Location) -> DataFrame:
-    """The joined rows of delivered orders."""
-    return parse_order_times(join_sales(read_sources(spark, data_dir))).where(is_sale())
+    """The joined rows of delivered orders. Times are parsed first: as text they are bulkier."""
+    return join_sales(with_parsed_times(read_sources(spark, data_dir))).where(is_sale())
 
 
 def drop_missing_critical(spark: SparkSession, data_dir: Location) -> DataFrame:
