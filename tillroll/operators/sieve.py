@@ -30,6 +30,16 @@ def without_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     return _sieved(rows, keys, key, may_occur=False).unionByName(cleared)
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Every row whose key occurs in `keys`, and some others, which an exact join must remove.
+
+    A session that has turned broadcasts off gets all the rows.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return rows
+    return _sieved(rows, keys, key, may_occur=True)
+
+
 def _sieved(rows: DataFrame, keys: DataFrame, key: str, *, may_occur: bool) -> DataFrame:
     # Equal numbers of different widths have different hashes.
     keys = keys.select(as_column(key).try_cast(rows.schema[key].dataType).alias(key))

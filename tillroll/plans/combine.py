@@ -24,6 +24,7 @@ from tillroll.operators.cleaning import require
 from tillroll.operators.copies import count_copies
 from tillroll.operators.gathering import gather, restore_key
 from tillroll.operators.joins import attach, union_all
+from tillroll.operators.sieve import likely_matches
 from tillroll.plans.catalogue import select_products
 from tillroll.plans.orders import is_sale, parse_order_times
 from tillroll.plans.payments import PAYMENT_COLUMNS, rollup_payments
@@ -123,8 +124,8 @@ def _combine_gathered(
         parts.append(restore_key(left.join(right, key, how), key))
         return gather(union_all(parts), "order_id")
 
-    items, customers = sources.order_items, sources.shop_customers
-    products = product_details(sources, settings, Copies.KEEP)
+    products, customers = product_details(sources, settings, Copies.KEEP), sources.shop_customers
+    items = likely_matches(sources.order_items, products, "product_id")
     lines = joined("product_id", "inner", items=items, products=products)
     orders = joined("customer_id", "left", orders=sources.shop_orders, customers=customers)
     sales = lines.join(orders, "order_id")
