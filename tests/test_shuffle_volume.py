@@ -7,6 +7,7 @@ from tests.traffic import AS_IF_LARGE, best_seller_shop, shuffled_rows
 from tillroll import read_sources
 from tillroll.operators import sieve
 from tillroll.plans.cleaning import eligible_sales
+from tillroll.plans.combine import count_joined_rows
 
 ORDERS = 200
 SELECTED = range(1, ORDERS, 4)
@@ -34,3 +35,12 @@ def test_items_of_other_categories_are_not_shuffled(mixed_shop, set_conf):
 def test_a_full_filter_lets_no_other_category_into_the_sales(mixed_shop, monkeypatch):
     monkeypatch.setattr(sieve, "FILTER_WORDS", 1)
     assert_same_rows(eligible_sales(mixed_shop).select("order_id"), [(f"o{n}",) for n in SELECTED])
+
+
+def test_counting_the_joined_rows_shuffles_no_item_of_another_category(mixed_shop, set_conf):
+    set_conf(NO_SMALL_TABLES)
+    items = mixed_shop.order_items
+    selected = items.where(items.product_id.isin([f"p{n}" for n in SELECTED]))
+    whole, narrowed = map(count_joined_rows, (mixed_shop, mixed_shop.replace(order_items=selected)))
+    assert shuffled_rows(whole, "product_id") == shuffled_rows(narrowed, "product_id")
+    assert_same_rows(whole, [(len(SELECTED), len(SELECTED))])

@@ -266,9 +266,10 @@ def count_joined_rows(sources: SalesSources, settings: SalesSettings = STANDARD)
     Each side is counted per key and the counts are multiplied. The work is thus linear in the
     sources, even where repeated or null keys would make the join itself enormous.
     """
-    listings = product_details(sources, settings, Copies.KEEP).groupBy("product_id").count()
-    items = sources.order_items.select("order_id", "product_id")
-    lines = attach(items, listings, "product_id", "inner")
+    products = product_details(sources, settings, Copies.KEEP)
+    items = likely_matches(sources.order_items, products, "product_id")
+    listings = products.groupBy("product_id").count()
+    lines = attach(items.select("order_id", "product_id"), listings, "product_id", "inner")
     # Only customers with several rows multiply an order. They are usually few enough to broadcast.
     addresses = sources.shop_customers.groupBy("customer_id").count()
     addresses = materialize(addresses.where("count > 1"))
