@@ -2,15 +2,16 @@
 
 import pytest
 
-from tests.support import assert_same_rows, row, save_tables
-from tests.traffic import AS_IF_LARGE, best_seller_shop, shuffled_rows
+from tests.support import assert_same_rows, row, save_tables, shop
+from tests.traffic import AS_IF_LARGE, best_seller_shop, shuffled_rows, shuffled_types
 from tillroll import read_sources
 from tillroll.operators import sieve
 from tillroll.plans.cleaning import eligible_sales
-from tillroll.plans.combine import count_joined_rows
+from tillroll.plans.combine import count_joined_rows, join_sales
 
 ORDERS = 200
 SELECTED = range(1, ORDERS, 4)
+ALIKE_IDS = [None, "", "a", "0a", "0A", "0a ", "61", "00", "ff", "ff00", "ff0061", "é", "c3a9"]
 # Broadcasts are allowed, but no table is small enough for one.
 NO_SMALL_TABLES = AS_IF_LARGE | {"spark.sql.autoBroadcastJoinThreshold": "1"}
 
@@ -44,3 +45,22 @@ def test_counting_the_joined_rows_shuffles_no_item_of_another_category(mixed_sho
     whole, narrowed = map(count_joined_rows, (mixed_shop, mixed_shop.replace(order_items=selected)))
     assert shuffled_rows(whole, "product_id") == shuffled_rows(narrowed, "product_id")
     assert_same_rows(whole, [(len(SELECTED), len(SELECTED))])
+
+
+def test_the_four_sides_of_an_order_meet_by_a_packed_key(mixed_shop, set_conf):
+    set_conf(AS_IF_LARGE)
+    assert shuffled_types(eligible_sales(mixed_shop), "order_id").count("binary") >= 4
+
+
+def test_keys_that_could_pack_alike_stay_apart_and_unchanged(spark):
+    sources = shop(
+        spark,
+        order_items=[{"order_id": k, "product_id": k, "seller_id": k} for k in ALIKE_IDS],
+        products=[{"product_id": k} for k in ALIKE_IDS],
+        shop_orders=[{"order_id": k, "customer_id": k} for k in ALIKE_IDS],
+        shop_customers=[{"customer_id": k, "customer_city": k} for k in ALIKE_IDS],
+        reviews=[{"order_id": k, "review_comment_message": k} for k in ALIKE_IDS],
+    )
+    ids = ("order_id", "product_id", "seller_id", "customer_id")
+    joined = join_sales(sources).select(*ids, "customer_city", "review_comment_message")
+    assert_same_rows(joined, [(k,) * 6 for k in ALIKE_IDS])

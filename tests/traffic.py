@@ -22,6 +22,17 @@ def shuffled_rows(df, column: str = "") -> int:
     return rows
 
 
+def shuffled_types(df, column: str) -> list[str]:
+    """The type that a column has in each shuffle that carries it, under `AS_IF_LARGE`."""
+    nodes, types = [df._jdf.queryExecution().executedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange" and column in list(node.schema().fieldNames()):
+            types.append(node.schema().apply(column).dataType().simpleString())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return types
+
+
 def watch_scratch(monkeypatch) -> list:
     """A list that gains every intermediate table stored from now on."""
     tables, through = [], scratch._through

@@ -1,8 +1,11 @@
 """One shuffle by a text key that serves every later grouping and join on that key.
 
 A null-safe join is partitioned unlike a grouping, so `attach` after a grouping moves the rows
-twice. Here null is spelled as text instead, and a plain join matches it. All rows of a key go to
-one task, so heavy keys must be set apart first.
+twice. Here the key is packed into bytes instead, null too, and a plain join matches it. All rows
+of a key go to one task, so heavy keys must be set apart first.
+
+Lower-case hex text, which the shuffle's codec cannot shrink, packs into half its length. A first
+byte FF marks everything else: alone it is null, and after a further byte comes the text as it was.
 """
 
 from __future__ import annotations
@@ -12,14 +15,28 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import as_column, quoted
 
+_IS_HEX = "lower(hex(unhex({0}))) = {0} AND NOT startswith({0}, 'ff')"
+_PACKED = "coalesce(if(" + _IS_HEX + ", unhex({0}), X'FF00' || binary({0})), X'FF')"
+_MARKED_TEXT = "if({0} = X'FF', NULL, string(substr({0}, 3)))"
+_UNPACKED = "if(startswith({0}, X'FF'), " + _MARKED_TEXT + ", lower(hex({0})))"
+
 
 def gather(rows: DataFrame, key: str) -> DataFrame:
-    """Partition by the key. Null becomes ``~``, and a key that starts with one gains another."""
-    spelled = "if(startswith({0}, '~'), '~' || {0}, coalesce({0}, '~'))"
-    return rows.withColumn(key, F.expr(spelled.format(quoted(key)))).repartition(as_column(key))
+    """Partition by the key, which stays packed until `unpack_ids`."""
+    return pack_ids(rows, key).repartition(as_column(key))
+
+
+def pack_ids(rows: DataFrame, *names: str) -> DataFrame:
+    """Turn the text columns among those named into bytes that are equal only if the texts are."""
+    return _converted(rows, names, "string", _PACKED)
+
+
+def unpack_ids(rows: DataFrame, *names: str) -> DataFrame:
+    """Give the packed columns among those named the values that they had before `pack_ids`."""
+    return _converted(rows, names, "binary", _UNPACKED)
 
 
-def restore_key(rows: DataFrame, key: str) -> DataFrame:
-    """Give the key the values that it had before `gather`."""
-    given = "if(startswith({0}, '~'), if({0} = '~', NULL, substr({0}, 2)), {0})"
-    return rows.withColumn(key, F.expr(given.format(quoted(key))))
+def _converted(rows: DataFrame, names: tuple[str, ...], from_type: str, formula: str) -> DataFrame:
+    found = (name for name, data_type in rows.dtypes if name in names and data_type == from_type)
+    columns = {name: F.expr(formula.format(quoted(name))) for name in found}
+    return rows.withColumns(columns) if columns else rows

@@ -22,7 +22,7 @@ from tillroll.functions.money import total
 from tillroll.operators import fan_out
 from tillroll.operators.cleaning import require
 from tillroll.operators.copies import count_copies
-from tillroll.operators.gathering import gather, restore_key
+from tillroll.operators.gathering import gather, unpack_ids
 from tillroll.operators.joins import attach, union_all
 from tillroll.operators.sieve import likely_matches
 from tillroll.plans.catalogue import select_products
@@ -121,7 +121,7 @@ def _combine_gathered(
             left, right = (copies.apply(side, name) for name, side in apart.items())
             parts.append(fan_out.attach_many(left, right, key, how))
         left, right = (copies.apply(gather(side, key), name) for name, side in sides.items())
-        parts.append(restore_key(left.join(right, key, how), key))
+        parts.append(unpack_ids(left.join(right, key, how), key))
         return gather(union_all(parts), "order_id")
 
     products, customers = product_details(sources, settings, Copies.KEEP), sources.shop_customers
@@ -133,7 +133,7 @@ def _combine_gathered(
         payments = gather(require(sources.payments, ["order_id"]), "order_id")
         sales = sales.join(rollup_payments(payments, settings), "order_id", "left")
     sales = sales.join(gather(_reviews(sources, copies), "order_id"), "order_id", "left")
-    return _as_output(restore_key(sales, "order_id"), items)
+    return _as_output(unpack_ids(sales, "order_id"), items)
 
 
 def _combine_in_tiles(
