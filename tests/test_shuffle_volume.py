@@ -5,9 +5,9 @@ import pytest
 from tests.support import assert_same_rows, row, save_tables, shop
 from tests.traffic import AS_IF_LARGE, best_seller_shop, shuffled_rows, shuffled_types
 from tillroll import read_sources
-from tillroll.operators import sieve
+from tillroll.operators import fan_out, sieve
 from tillroll.plans.cleaning import eligible_sales
-from tillroll.plans.combine import count_joined_rows, join_sales
+from tillroll.plans.combine import count_joined_rows, join_sales, with_unknown_orders
 
 ORDERS = 200
 SELECTED = range(1, ORDERS, 4)
@@ -64,3 +64,21 @@ def test_keys_that_could_pack_alike_stay_apart_and_unchanged(spark):
     ids = ("order_id", "product_id", "seller_id", "customer_id")
     joined = join_sales(sources).select(*ids, "customer_city", "review_comment_message")
     assert_same_rows(joined, [(k,) * 6 for k in ALIKE_IDS])
+
+
+def test_unknown_orders_are_found_by_their_packed_ids(spark, set_conf, monkeypatch):
+    set_conf(AS_IF_LARGE)
+    monkeypatch.setattr("tillroll.plans.combine.materialize", lambda rows: rows)
+    ids = [*ALIKE_IDS, "o1"]
+    sources = with_unknown_orders(shop(spark, order_items=[{"order_id": k} for k in ids * 2]))
+    assert shuffled_types(sources.shop_orders, "order_id") == ["binary"]
+    assert_same_rows(sources.shop_orders.select("order_id"), [(k,) for k in ids])
+
+
+def test_each_side_is_dealt_into_its_tiles_by_one_shuffle(spark, set_conf, monkeypatch):
+    set_conf(AS_IF_LARGE)
+    monkeypatch.setattr(fan_out, "TILE_ROWS", 4)
+    left, right = (spark.range(6).selectExpr("'a' AS k", f"id AS {n}") for n in "xy")
+    joined = fan_out.attach_many(left, right, "k")
+    assert len(shuffled_types(joined, "_tile")) == 2
+    assert_same_rows(joined, [("a", x, y) for x in range(6) for y in range(6)])

@@ -68,5 +68,7 @@ def _dealt(side: DataFrame, heavy: DataFrame, key: str, own: str, other: str) ->
             other: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)),
         }
     )
-    tile = F.struct(as_column(key), "_left", "_right")
+    parts = (as_column(key), "_left", "_right")
+    # Unless both sides agree on which parts may be null, the join casts them and shuffles again.
+    tile = F.struct(*parts).cast(copies.select(*parts).schema.toNullable())
     return copies.withColumn("_tile", tile).drop("_row", "_left", "_right")

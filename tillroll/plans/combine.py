@@ -22,7 +22,7 @@ from tillroll.functions.money import total
 from tillroll.operators import fan_out
 from tillroll.operators.cleaning import require
 from tillroll.operators.copies import count_copies
-from tillroll.operators.gathering import gather, unpack_ids
+from tillroll.operators.gathering import gather, pack_ids, unpack_ids
 from tillroll.operators.joins import attach, union_all
 from tillroll.operators.sieve import likely_matches
 from tillroll.plans.catalogue import select_products
@@ -255,8 +255,9 @@ def with_unknown_orders(sources: SalesSources) -> SalesSources:
     """
     known = sources.shop_orders.selectExpr("order_id", "true AS is_known")
     ordered = sources.order_items.selectExpr("order_id", "false AS is_known")
-    ids = known.union(ordered).groupBy("order_id").agg(F.max("is_known").alias("is_known"))
-    unknown = materialize(ids.where("NOT is_known").select("order_id"))
+    mentions = pack_ids(known.union(ordered), "order_id")
+    ids = mentions.groupBy("order_id").agg(F.max("is_known").alias("is_known"))
+    unknown = materialize(unpack_ids(ids.where("NOT is_known").select("order_id"), "order_id"))
     return sources.replace(shop_orders=union_all([sources.shop_orders, unknown]))
 
 
