@@ -82,3 +82,20 @@ def test_each_side_is_dealt_into_its_tiles_by_one_shuffle(spark, set_conf, monke
     joined = fan_out.attach_many(left, right, "k")
     assert len(shuffled_types(joined, "_tile")) == 2
     assert_same_rows(joined, [("a", x, y) for x in range(6) for y in range(6)])
+
+
+def test_copies_are_dropped_with_their_ids_packed(spark, tmp_path, set_conf, monkeypatch):
+    set_conf(AS_IF_LARGE)
+    monkeypatch.setattr(fan_out, "TILE_ROWS", ORDERS // 20)
+    twice = {name: rows * 2 for name, rows in best_seller_shop(ORDERS).items()}
+    eligible = eligible_sales(read_sources(spark, save_tables(tmp_path, twice)))
+    for name in ("order_id", "seller_id", "customer_id"):
+        assert set(shuffled_types(eligible, name)) == {"binary"}
+    assert eligible.count() == ORDERS
+
+
+def test_more_heavy_keys_than_a_filter_lists_change_no_row(mixed_shop, monkeypatch):
+    monkeypatch.setattr(fan_out, "TILE_ROWS", 1)
+    monkeypatch.setattr("tillroll.plans.combine._LISTED_HASHES", 1)
+    twice = mixed_shop.replace(order_items=mixed_shop.order_items.union(mixed_shop.order_items))
+    assert_same_rows(eligible_sales(twice).select("order_id"), [(f"o{n}",) for n in SELECTED])

@@ -48,6 +48,12 @@ JOINED_COLUMNS = (
 
 _USUAL_REPEATS = 64
 
+# So many hashes are tested by a filter, which unlike a join never shuffles the rows.
+_LISTED_HASHES = 256
+
+# These stay packed from the first shuffle to the last.
+_IDS = ("order_id", "product_id", "seller_id", "customer_id")
+
 # The tables that meet on each key. Payments come fourth, as their rows multiply nothing.
 _TABLES_BY_KEY = {
     "order_id": ("order_items", "shop_orders", "reviews", "payments"),
@@ -118,10 +124,11 @@ def _combine_gathered(
         if key in heavy:
             apart = {name: _by_hash(side, key, heavy[key], "semi") for name, side in sides.items()}
             sides = {name: _by_hash(side, key, heavy[key], "anti") for name, side in sides.items()}
-            left, right = (copies.apply(side, name) for name, side in apart.items())
+            left, right = (copies.apply(pack_ids(apart[name], *_IDS), name) for name in apart)
             parts.append(fan_out.attach_many(left, right, key, how))
-        left, right = (copies.apply(gather(side, key), name) for name, side in sides.items())
-        parts.append(unpack_ids(left.join(right, key, how), key))
+        packed = {name: pack_ids(side, *_IDS) for name, side in sides.items()}
+        left, right = (copies.apply(gather(side, key), name) for name, side in packed.items())
+        parts.append(left.join(right, key, how))
         return gather(union_all(parts), "order_id")
 
     products, customers = product_details(sources, settings, Copies.KEEP), sources.shop_customers
@@ -132,8 +139,9 @@ def _combine_gathered(
     if with_payments:
         payments = gather(require(sources.payments, ["order_id"]), "order_id")
         sales = sales.join(rollup_payments(payments, settings), "order_id", "left")
-    sales = sales.join(gather(_reviews(sources, copies), "order_id"), "order_id", "left")
-    return _as_output(unpack_ids(sales, "order_id"), items)
+    reviews = _reviews(sources.replace(reviews=pack_ids(sources.reviews, *_IDS)), copies)
+    sales = sales.join(gather(reviews, "order_id"), "order_id", "left")
+    return _as_output(unpack_ids(sales, *_IDS), items)
 
 
 def _combine_in_tiles(
@@ -190,7 +198,11 @@ def _hashes_to_set_apart(sources: SalesSources, with_payments: bool) -> dict[str
 
 def _by_hash(rows: DataFrame, key: str, hashes: DataFrame, how: str) -> DataFrame:
     """The rows whose key has one of the hashes ("semi"), or none of them ("anti")."""
-    return rows.join(hashes.select("_hash"), F.hash(key) == F.col("_hash"), how)
+    listed = [value for (value,) in hashes.select("_hash").take(_LISTED_HASHES + 1)]
+    if len(listed) > _LISTED_HASHES:
+        return rows.join(hashes.select("_hash"), F.hash(key) == F.col("_hash"), how)
+    is_listed = F.hash(key).isin(listed)
+    return rows.where(is_listed if how == "semi" else ~is_listed)
 
 
 def suitable_join(sources: SalesSources) -> Join:
