@@ -132,7 +132,9 @@ class _Site:
         return self.part("sidebar", self.several(1, 4, box))
 
     def footer(self) -> str:
-        return self.part("footer", self.maybe(0.4, self.links) + self.several(1, 2, self.blurb))
+        # Many footers are only a few words, such as a copyright line.
+        text = self.words(1, 6) if self.random.random() < 0.4 else self.several(1, 2, self.blurb)
+        return self.part("footer", self.maybe(0.4, self.links) + text)
 
     def comments(self) -> str:
         named = self.naming != "none" and self.random.random() >= self.obscurity
